@@ -1,0 +1,89 @@
+"""How a ranking develops: unbroken spells on the list, and feeds of changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from crestline.operators.ranking import top_per_window
+from crestline.operators.windows import END, FIRST, LAST, SlidingWindow
+
+# Operations of a change feed: a new row, and the old and the new values of a revised row.
+INSERT = "+I"
+UPDATE_BEFORE = "-U"
+UPDATE_AFTER = "+U"
+
+
+def spells(ranking: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
+    """One row per key and longest series of consecutive windows that list it.
+
+    A key has at most one row per window, however many events lie behind it.
+    """
+    position = F.row_number().over(Window.partitionBy(key).orderBy(END)).cast("bigint")
+    return (
+        ranking.withColumn("spell", F.col(END) - position * window.slide_ms)
+        .groupBy(key, "spell")
+        .agg(
+            F.min(END).alias(FIRST),
+            F.max(END).alias(LAST),
+            F.count("*").alias("window_count"),
+            F.min("row_num").alias("best_rank"),
+            F.max("cnt").alias("peak_cnt"),
+        )
+        .drop("spell")
+    )
+
+
+def change_feed(
+    states: DataFrame, identity: Sequence[str], version: str, values: Sequence[str]
+) -> DataFrame:
+    """Turn the successive states of rows into inserts and revisions, marked by ``op``.
+
+    ``states`` has one row per ``identity`` and ``version``. Rows are assumed never to disappear.
+    """
+    now = F.struct(*values)
+    before = F.col("before")
+    changes = (
+        F.when(before.isNull(), F.array(F.lit(INSERT)))
+        .when(before != now, F.array(F.lit(UPDATE_BEFORE), F.lit(UPDATE_AFTER)))
+    )
+    shown = F.when(F.col("op") == UPDATE_BEFORE, before).otherwise(now)
+    return (
+        states.withColumn("before", F.lag(now).over(Window.partitionBy(*identity).orderBy(version)))
+        .withColumn("op", F.explode(changes))
+        .select(version, *identity, "op", *(shown[name].alias(name) for name in values))
+    )
+
+
+def passing_rankings(runs: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
+    """Each window's top ``n`` after every ``step`` that alters it, if counts arrive in key order.
+
+    Of the keys with one count only the first ``n`` can ever be listed, and counts that sum to S
+    take fewer than ``sqrt(2 * S)`` values, so few rows per window are left to put in order.
+    """
+    viable = top_per_window(runs, key, window, n, by=["cnt"])
+    in_order = Window.partitionBy(END).orderBy(key)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    lists = viable.select(END, key, F.struct((-F.col("cnt")).alias("order"), key).alias("offer"))
+    # A place keeps the best entry offered to it, and offers the loser to the next place.
+    places = [f"place_{index}" for index in range(n)]
+    for place in places:
+        holder = F.min("offer").over(earlier)
+        loser = F.when(holder.isNotNull(), F.greatest(holder, "offer"))
+        lists = lists.withColumns({place: F.least(holder, "offer"), "offer": loser})
+    entries = F.array(*places)
+    return (
+        lists.where(F.array_contains(entries[key], F.col(key)))
+        .withColumn("step", F.count("*").over(so_far))
+        .select(END, "step", F.posexplode(F.array_compact(entries)).alias("index", "entry"))
+        .select(
+            END,
+            "step",
+            (F.col("index") + 1).cast("bigint").alias("row_num"),
+            F.col("entry")[key].alias(key),
+            (-F.col("entry.order")).alias("cnt"),
+        )
+    )
