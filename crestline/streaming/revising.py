@@ -1,0 +1,58 @@
+"""History for jobs that drop nothing as late and revise their results instead.
+
+No watermark could ever evict such a job's state, so it does not belong in Spark's state store.
+Each micro-batch files a summary of its events by period of event time. The job then recomputes the
+periods of its result that those events reach, reading only the history that bears on them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crestline.functions.times import event_ms, floor_to
+from crestline.sources.folders import Location
+from crestline.sources.periods import PERIOD, periods_of
+from crestline.sources.tables import read_stored, replace_partitions
+
+
+@dataclass(frozen=True)
+class History:
+    """Rows with an ``event_time``, each of which affects results up to ``reach_ms`` after it."""
+
+    folder: Location
+    schema: str
+    period_ms: int
+    reach_ms: int
+
+    def __post_init__(self) -> None:
+        if self.reach_ms > self.period_ms:
+            raise ValueError("a row must not reach further than the next period")
+
+    def periods_reached(self, events: DataFrame) -> list[int]:
+        """The periods of the result that the events can change."""
+        return periods_of(events, self.period_ms, event_ms(), event_ms() + self.reach_ms)
+
+    def is_in(self, time_ms: Column, periods: Collection[int]) -> Column:
+        """Whether a time lies in one of the periods."""
+        return floor_to(time_ms, self.period_ms).isin(*periods)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """File the rows of a micro-batch, in place of those of an earlier attempt at it."""
+        labels = {PERIOD: floor_to(event_ms(), self.period_ms), "batch": F.lit(batch_id)}
+        replace_partitions(rows.withColumns(labels), self.folder.path, list(labels))
+
+    def reaching(self, periods: Collection[int]) -> DataFrame:
+        """All rows that affect results in the periods, each with the ``batch`` that added it."""
+        spark, schema = self.folder.spark, f"{self.schema}, {PERIOD} bigint, batch bigint"
+        wanted = {*periods, *(period - self.period_ms for period in periods)}
+        filed = sorted(wanted.intersection(self.folder.numbers(PERIOD)))
+        if not filed:
+            return read_stored(spark, schema).drop(PERIOD)
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / f"{PERIOD}={period}").path for period in filed))
+        needed = self.is_in(event_ms(), periods) | self.is_in(event_ms() + self.reach_ms, periods)
+        return rows.where(needed).drop(PERIOD)

@@ -1,0 +1,40 @@
+"""Final window counts from Spark's own watermark and state store.
+
+The state has one row per key and open window, so this suits windows that overlap a dozen times.
+For heavier overlap see ``crestline.streaming.closing``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crestline.operators.windows import END, SlidingWindow
+from crestline.streaming.job import EndOfInput
+
+# To allow for chains of stateful operators, Spark judges lateness by a watermark that lags one
+# micro-batch behind. These queries have a single such operator and can use the current one.
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def with_watermark(events: DataFrame, delay_ms: int, end_of_input: EndOfInput) -> DataFrame:
+    """The events with a watermark that trails their latest ``event_time`` by the delay."""
+    return end_of_input.attach(events).withWatermark("event_time", f"{delay_ms} milliseconds")
+
+
+def final_counts(events: DataFrame, key: str, window: SlidingWindow, where: Column) -> DataFrame:
+    """Count watermarked events per window and key; in append mode each count comes out once.
+
+    Spark would move a filter in front of the watermark, and unwanted events would then no longer
+    advance time. They lose their key instead, and their empty counts are dropped afterwards.
+    """
+    windows = F.window(
+        "event_time", f"{window.size_ms} milliseconds", f"{window.slide_ms} milliseconds"
+    )
+    return (
+        events.select("event_time", F.when(where, F.col(key)).alias(key))
+        .groupBy(windows, key)
+        .agg(F.count(key).alias("cnt"))
+        .where(F.col("cnt") > 0)
+        .select(F.unix_millis("window.end").alias(END), key, "cnt")
+    )
