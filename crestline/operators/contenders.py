@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from crestline.functions.times import event_ms, floor_to
 from crestline.operators.windows import SlidingWindow
+from crestline.sources.scratch import estimated_bytes
+
+# Below this size the extra stages take longer than the work that they save.
+WORTHWHILE_BYTES = 8 * 2**20
 
 # Leaders looked at per block and place on the list.
 _DEPTH_PER_PLACE = 20
@@ -48,7 +52,7 @@ def contenders(
     """
     block_ms = window.size_ms // 2
     depth = min(_DEPTH_PER_PLACE * n, _LONGEST_SHORTLIST)
-    if block_ms == 0 or n >= depth:
+    if block_ms == 0 or n >= depth or estimated_bytes(events) < WORTHWHILE_BYTES:
         return events
     blocked = events.withColumn("block", floor_to(event_ms(), block_ms))
     leaders = (

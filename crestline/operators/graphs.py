@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.joins import HotKeys, Lookup
-from crestline.sources.scratch import cached, materialize
+from crestline.sources.scratch import cached, materialize, stash
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """Undirected edges without loops and repeats."""
     ends = ("source", "target")
-    return materialize(
+    return stash(
         edges.where(F.col("source") != F.col("target"))
         .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .distinct()

@@ -1,20 +1,110 @@
-"""The ready-made queries of all subjects, by name."""
+"""Everything that can be run by name: jobs on any input, and queries on a data folder."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans.feeds import queries as feeds
-from crestline.plans.models import queries as models
-from crestline.plans.shop import queries as shop
-from crestline.plans.site import queries as site
+from crestline.plans.feeds import custom, disorder, ingest
+from crestline.plans.feeds import queries as feed_queries
+from crestline.plans.models import hourly, rhythm, taste
+from crestline.plans.models import queries as model_queries
+from crestline.plans.shop import charts as shop_charts
+from crestline.plans.shop import insights, upkeep
+from crestline.plans.shop import queries as shop_queries
+from crestline.plans.shop import raw as shop_raw
+from crestline.plans.shop import streams as shop_streams
+from crestline.plans.site import charts as site_charts
+from crestline.plans.site import queries as site_queries
+from crestline.plans.site import raw as site_raw
+from crestline.plans.site import streams as site_streams
+from crestline.plans.site import traffic, visits
+from crestline.sources.tables import LINES, SHOP_EVENTS, SITE_REQUESTS
+
+
+@dataclass(frozen=True)
+class Job:
+    """A job function and what it reads. A ``schema`` of None stands for any Parquet table."""
+
+    run: Callable
+    schema: str | None
+    streaming: bool = False
+    needs_line_ids: bool = False
+
+
+JOBS = {
+    "item-report": Job(shop_raw.report_items, LINES),
+    "item-report-stream": Job(shop_raw.stream_item_reports, LINES, streaming=True),
+    "item-ranking-sql": Job(shop_raw.rank_items_with_sql, LINES),
+    "item-ranking-sql-stream": Job(shop_raw.stream_item_ranking_with_sql, LINES, streaming=True),
+    "item-counts": Job(shop_raw.publish_item_counts, LINES),
+    "item-counts-stream": Job(shop_raw.stream_item_counts, LINES, streaming=True),
+    "page-report": Job(site_raw.report_pages, LINES),
+    "page-report-stream": Job(site_raw.stream_page_reports, LINES, streaming=True),
+    "url-ranking-sql": Job(site_raw.rank_urls_with_sql, LINES),
+    "url-ranking-sql-stream": Job(site_raw.stream_url_ranking_with_sql, LINES, streaming=True),
+    "url-revisions": Job(site_raw.publish_url_revisions, LINES),
+    "top-logged-pages": Job(site_raw.rank_logged_pages, LINES),
+    "load": Job(ingest.load_lines, LINES, needs_line_ids=True),
+    "load-strict": Job(ingest.load_whole_deliveries, LINES, needs_line_ids=True),
+    "load-stream": Job(ingest.stream_lines_into_tables, LINES, streaming=True),
+    "quarantine": Job(ingest.quarantine_lines, LINES, needs_line_ids=True),
+    "disorder-profile": Job(disorder.profile_disorder, LINES, needs_line_ids=True),
+    "top-keys": Job(custom.rank_any_key, None),
+    "top-items": Job(shop_charts.rank_items, SHOP_EVENTS),
+    "top-items-per-category": Job(shop_charts.rank_items_per_category, SHOP_EVENTS),
+    "top-items-per-behavior": Job(shop_charts.rank_items_per_behavior, SHOP_EVENTS),
+    "top-items-by-viewers": Job(shop_charts.rank_items_by_viewers, SHOP_EVENTS),
+    "top-items-by-period": Job(shop_charts.publish_period_charts, SHOP_EVENTS),
+    "top-items-decayed": Job(shop_charts.rank_items_with_decay, SHOP_EVENTS),
+    "top-items-estimate": Job(shop_charts.estimate_top_items, SHOP_EVENTS),
+    "top-categories": Job(shop_charts.rank_categories, SHOP_EVENTS),
+    "rising-items": Job(shop_charts.rank_rising_items, SHOP_EVENTS),
+    "rank-moves": Job(insights.rank_moves, SHOP_EVENTS),
+    "item-spells": Job(insights.top_spells, SHOP_EVENTS),
+    "item-peaks": Job(insights.peak_windows, SHOP_EVENTS),
+    "shop-traffic": Job(insights.shop_traffic, SHOP_EVENTS),
+    "conversion": Job(insights.chart_conversion, SHOP_EVENTS),
+    "also-viewed": Job(insights.also_viewed, SHOP_EVENTS),
+    "view-quantiles": Job(insights.view_count_quantiles, SHOP_EVENTS),
+    "extract-item-views": Job(upkeep.extract_item_views, SHOP_EVENTS),
+    "merge-item-counts": Job(upkeep.merge_item_counts, SHOP_EVENTS),
+    "restate-ranking": Job(upkeep.restate_item_ranking, SHOP_EVENTS),
+    "top-items-stream": Job(shop_streams.stream_closed_item_rankings, SHOP_EVENTS, streaming=True),
+    "late-views-stream": Job(shop_streams.stream_late_views, SHOP_EVENTS, streaming=True),
+    "rank-changes-stream": Job(shop_streams.stream_rank_changes, SHOP_EVENTS, streaming=True),
+    "dedup-stream": Job(shop_streams.stream_deduplicated_ranking, SHOP_EVENTS, streaming=True),
+    "purchases-stream": Job(shop_streams.stream_purchase_matches, SHOP_EVENTS, streaming=True),
+    "forecast-views": Job(hourly.forecast_views, SHOP_EVENTS),
+    "predict-entries": Job(hourly.predict_chart_entries, SHOP_EVENTS),
+    "recommend-items": Job(taste.recommend_items, SHOP_EVENTS),
+    "cluster-day-shapes": Job(rhythm.cluster_day_shapes, SHOP_EVENTS),
+    "top-pages": Job(site_charts.rank_pages, SITE_REQUESTS),
+    "top-pages-normalized": Job(site_charts.rank_normalized_pages, SITE_REQUESTS),
+    "top-pages-per-section": Job(site_charts.rank_pages_per_section, SITE_REQUESTS),
+    "top-pages-without-floods": Job(site_charts.rank_pages_without_floods, SITE_REQUESTS),
+    "page-counts": Job(site_charts.publish_page_counts, SITE_REQUESTS),
+    "page-spells": Job(site_charts.leader_spells, SITE_REQUESTS),
+    "extract-page-views": Job(site_charts.extract_page_views, SITE_REQUESTS),
+    "site-traffic": Job(traffic.site_traffic, SITE_REQUESTS),
+    "visitors-estimate": Job(traffic.estimate_visitors, SITE_REQUESTS),
+    "top-addresses": Job(traffic.rank_addresses, SITE_REQUESTS),
+    "visitor-groups": Job(traffic.group_visitors, SITE_REQUESTS),
+    "visits": Job(visits.visits, SITE_REQUESTS),
+    "next-pages": Job(visits.rank_next_pages, SITE_REQUESTS),
+    "page-importance": Job(visits.score_pages, SITE_REQUESTS),
+    "leaderboard-stream": Job(site_streams.stream_page_leaderboard, SITE_REQUESTS, streaming=True),
+    "losses-stream": Job(site_streams.stream_lateness_losses, SITE_REQUESTS, streaming=True),
+    "spikes-stream": Job(site_streams.stream_spike_alerts, SITE_REQUESTS, streaming=True),
+    "frequent-urls-stream": Job(site_streams.stream_frequent_urls, SITE_REQUESTS, streaming=True),
+}
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (feeds, shop, site, models)
+    for module in (feed_queries, shop_queries, site_queries, model_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

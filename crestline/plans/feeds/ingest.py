@@ -36,17 +36,21 @@ def load_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
-    """Store bad lines unchanged in ``quarantine``, and return those of all feeds."""
+    """Store bad lines unchanged in ``quarantine``, and return those of all feeds.
+
+    Their numbers per feed and reason are written to ``quarantine_report``.
+    """
     replace_partitions(feed.bad_lines(lines), f"{output}/quarantine", ["feed", "delivery"])
-    return read_stored(lines.sparkSession, QUARANTINE, f"{output}/quarantine")
+    quarantine = read_stored(lines.sparkSession, QUARANTINE, f"{output}/quarantine")
+    write_table(count_faults(quarantine), f"{output}/quarantine_report")
+    return quarantine
 
 
-def report_quarantine(quarantine: DataFrame, output: str) -> DataFrame:
-    """Write the number of bad lines per feed and reason to ``quarantine_report``."""
-    counts = quarantine.groupBy("feed", "reason").agg(
+def count_faults(bad_lines: DataFrame) -> DataFrame:
+    """The number of bad lines per feed and reason, with the first of them as an example."""
+    return bad_lines.groupBy("feed", "reason").agg(
         F.count("*").alias("bad_lines"), F.min("line_id").alias("first_line_id")
     )
-    return write_table(counts, f"{output}/quarantine_report")
 
 
 def load_whole_deliveries(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:

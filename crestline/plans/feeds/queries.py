@@ -28,13 +28,6 @@ def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return in_ms.withColumnRenamed("event_time", "event_time_ms")
 
 
-def _quarantined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    output = scratch_folder(spark)
-    ingest.quarantine_lines(_lines(spark, data_dir, _BEHAVIOR), output, feed=_BEHAVIOR)
-    quarantine = ingest.quarantine_lines(_lines(spark, data_dir, _ACCESS), output, feed=_ACCESS)
-    return quarantine, ingest.report_quarantine(quarantine, output)
-
-
 def ingest_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, dated table loaded from the behaviour lines; bad lines are set aside."""
     return _loaded(spark, data_dir, _BEHAVIOR)
@@ -47,12 +40,15 @@ def ingest_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of either feed that cannot be loaded, with the reason, for repair."""
-    return _quarantined(spark, data_dir)[0]
+    output = scratch_folder(spark)
+    ingest.quarantine_lines(_lines(spark, data_dir, _BEHAVIOR), output, feed=_BEHAVIOR)
+    return ingest.quarantine_lines(_lines(spark, data_dir, _ACCESS), output, feed=_ACCESS)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad lines per feed and reason, to see which fault to repair first."""
-    return _quarantined(spark, data_dir)[1]
+    shop, site = (feed.bad_lines(_lines(spark, data_dir, feed)) for feed in (_BEHAVIOR, _ACCESS))
+    return ingest.count_faults(shop.unionByName(site))
 
 
 def strict_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:

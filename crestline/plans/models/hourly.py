@@ -7,7 +7,7 @@ judged on the hours from it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from crestline.operators.joins import Lookup
 from crestline.operators.ranking import top_n
 from crestline.plans.models.outcome import Outcome, area_under_roc, store_outcome
 from crestline.plans.presets import TOP_ITEMS
-from crestline.sources.scratch import materialize
+from crestline.sources.scratch import cached, materialize
 
 _START = "hour_start_ms"
 
@@ -153,7 +153,10 @@ def _fit_and_apply(
         *(F.lit(0.0).alias(name) for name in (*inputs, "offset")),
     )
     past = examples.where(F.col(_START) < cutoff_ms).unionByName(prior, allowMissingColumns=True)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    model: PipelineModel = Pipeline(stages=[assembler, learner.setTol(1e-3)]).fit(past)
+    # Most items have the same few small counts, so equal examples are fitted once, with a weight.
+    with cached(past.groupBy(*prior.columns).count()) as weighted:
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        learner.setParams(weightCol="count", tol=1e-3)
+        model = Pipeline(stages=[assembler, learner]).fit(weighted)
     model.write().overwrite().save(model_path)
     return model.transform(examples.where(F.col(_START) >= cutoff_ms))

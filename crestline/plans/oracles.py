@@ -7,10 +7,13 @@ from pathlib import Path
 _PLANS = Path(__file__).parent
 
 
+def with_definitions(query: str) -> str:
+    """Make a statement of a query that uses the terms of ``definitions.sql``."""
+    definitions = (_PLANS / "definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{query})"
+
+
 def oracle_statements() -> dict[str, str]:
     """One statement per query name, to run where the tables are views under their own names."""
-    definitions = (_PLANS / "definitions.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{definitions}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PLANS.glob("*/sql/*.sql"))
-    }
+    paths = sorted(_PLANS.glob("*/sql/*.sql"))
+    return {path.stem: with_definitions(path.read_text(encoding="utf-8")) for path in paths}

@@ -142,7 +142,8 @@ def publish_period_charts(events: DataFrame, output: str, *, n: int = TOP_ITEMS)
     )
     period = ["grain", "period_start_ms"]
     totals = _rolled_up(views).withColumnRenamed("cnt", "period_views")
-    charts = top_n(_rolled_up(views, "item_id"), period, "item_id", n).join(totals, period)
+    # An inner join would push a different filter into each grain, and they could share no shuffle.
+    charts = top_n(_rolled_up(views, "item_id"), period, "item_id", n).join(totals, period, "left")
     return write_table(charts, f"{output}/charts", ["grain"])
 
 

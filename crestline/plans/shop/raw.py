@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.functions.predicates import VIEW, is_item_view
-from crestline.operators.ranking import top_n, top_per_window
+from crestline.operators.ranking import top_per_window
 from crestline.operators.reports import render_reports
 from crestline.operators.sql import rank_counts_sql, rank_events_sql, window_counts_sql
 from crestline.operators.windows import END, SlidingWindow, count_runs, window_counts
@@ -17,9 +17,11 @@ from crestline.plans.presets import ITEM_DELAY_MS, ITEM_REPORT, ITEM_WINDOW, TOP
 from crestline.plans.storage import RANK_KEY, ranking_table, write_window_rows
 from crestline.sources.feeds import BehaviorFeed
 from crestline.sources.folders import Location
-from crestline.sources.scratch import materialize
+from crestline.sources.periods import periods_of
+from crestline.sources.scratch import cached, materialize
 from crestline.sources.tables import read_stored, write_table
 from crestline.sources.text import print_reports, write_reports
+from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import EndOfInput, StreamJob, append_to_table, for_each_batch
 from crestline.streaming.sinks import ReportSink
 from crestline.streaming.watermarked import PROMPT_WATERMARK, final_counts, with_watermark
@@ -100,14 +102,18 @@ def stream_item_reports(
 ) -> StreamJob:
     """Append each window's item report to ``reports`` and ``text`` once, when it closes."""
     folder = Location(lines.sparkSession, output)
-    events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
-    sink = ReportSink(folder, echo)
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        sink.append(render_reports(top_n(counts, [END], "item_id", n), ITEM_REPORT), batch_id)
-
-    writer = for_each_batch(final_counts(events, "item_id", window, is_item_view()), folder, publish)
-    return StreamJob(folder.spark, [writer], sink.read, end_of_input, PROMPT_WATERMARK)
+    sink = ReportSink(folder, ITEM_REPORT, echo)
+    return rank_closing_windows(
+        BehaviorFeed().events(lines, strict),
+        folder,
+        key="item_id",
+        where=is_item_view(),
+        window=window,
+        delay_ms=delay_ms,
+        n=n,
+        publish=sink.append,
+        published=sink.read,
+    )
 
 
 def stream_item_ranking_with_sql(
@@ -128,7 +134,10 @@ def stream_item_ranking_with_sql(
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         ranking = closed.sparkSession.sql(rank_counts_sql("{closed}", "item_id", n), closed=closed)
-        table.upsert(ranking, RANK_KEY, batch_id)
+        # The state store commits only if the counts are computed, even when the upsert is a repeat.
+        with cached(ranking):
+            periods = periods_of(ranking, table.period_ms, table.time_ms)
+            table.upsert(ranking, RANK_KEY, batch_id, periods)
 
     writer = for_each_batch(counts, folder, publish)
     return StreamJob(folder.spark, [writer], table.read, end_of_input, PROMPT_WATERMARK)

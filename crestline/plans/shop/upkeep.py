@@ -22,6 +22,7 @@ from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.storage import RANK_KEY, ranking_table, window_table
 from crestline.sources.folders import Location
+from crestline.sources.periods import periods_of
 from crestline.sources.tables import deliveries_of, write_dated_table, write_table
 
 
@@ -44,12 +45,13 @@ def merge_item_counts(
     columns = "item_id bigint, cnt bigint, first_delivery int, last_delivery int"
     table = window_table(Location(events.sparkSession, output) / "counts", columns, window)
     table.finish_merge()
-    for delivery in deliveries_of(events):
+    for delivery in sorted(set(deliveries_of(events)).difference(table.merged_versions())):
         views = events.where(is_item_view() & (F.col("delivery") == delivery))
+        periods = periods_of(views, table.period_ms, event_ms(), event_ms() + window.size_ms)
         counts = window_counts(views, ["item_id"], window).withColumns(
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
         )
-        table.merge(counts, _add_counts, version=delivery)
+        table.merge(counts, _add_counts, delivery, periods)
     return table.read()
 
 

@@ -26,7 +26,7 @@ from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import write_table
-from crestline.sources.text import print_reports, write_reports
+from crestline.sources.text import print_reports, print_rows, write_reports
 from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import StreamJob
 from crestline.streaming.sinks import ReportSink
@@ -105,6 +105,7 @@ def publish_url_revisions(
     n: int = TOP_URLS,
     utc_offset: str = SERVER_UTC_OFFSET,
     strict: bool = False,
+    echo: bool = False,
 ) -> DataFrame:
     """Write to ``revisions`` how each window's URL ranking builds up, one final count at a time.
 
@@ -113,7 +114,10 @@ def publish_url_revisions(
     runs = count_runs(AccessFeed(utc_offset).events(lines, strict), ["url"], window)
     changes = change_feed(passing_rankings(runs, "url", window, n), RANK_KEY, "step", ["url", "cnt"])
     feed = with_window_start(changes.select(END, "step", "row_num", "op", "url", "cnt"), window)
-    return write_window_rows(feed, f"{output}/revisions")
+    stored = write_window_rows(feed, f"{output}/revisions")
+    if echo:
+        print_rows(stored, [END, "step", "row_num", F.desc("op")])
+    return stored
 
 
 def stream_page_reports(
@@ -130,11 +134,7 @@ def stream_page_reports(
 ) -> StreamJob:
     """Append each window's page report to ``reports`` and ``text`` once, when it closes."""
     folder = Location(lines.sparkSession, output)
-    sink = ReportSink(folder, echo)
-
-    def publish(ranking: DataFrame, batch_id: int) -> None:
-        sink.append(render_reports(ranking, PAGE_REPORT), batch_id)
-
+    sink = ReportSink(folder, PAGE_REPORT, echo)
     return rank_closing_windows(
         AccessFeed(utc_offset).events(lines, strict),
         folder,
@@ -143,7 +143,7 @@ def stream_page_reports(
         window=window,
         delay_ms=delay_ms,
         n=n,
-        publish=publish,
+        publish=sink.append,
         published=sink.read,
     )
 

@@ -65,7 +65,7 @@ def stream_page_leaderboard(
             .where(history.is_in(F.col(END), periods))
             .withColumn("is_open", F.col(END) > marks.now())
         )
-        board.upsert(ranking, RANK_KEY, batch_id)
+        board.upsert(ranking, RANK_KEY, batch_id, periods)
 
     viewed = F.when(is_page_view(asset_endings), F.col("url")).alias("url")
     writer = for_each_batch(requests.select("delivery", "event_time", viewed), folder, step)
@@ -161,9 +161,8 @@ def stream_frequent_urls(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with_totals = batch.withColumn("url", F.explode(F.array("url", F.lit(None))))
-        counts = pane_totals(with_totals, ["url"], window)
-        summaries.merge(summarize_panes(counts, "url", error), add_up, batch_id)
         periods = periods_of(batch, period_ms, event_ms(), event_ms() + window.size_ms)
+        summaries.merge(pane_totals(with_totals, ["url"], window), add_up, batch_id, periods)
         panes = summaries.read({*periods, *(period - period_ms for period in periods)})
         listed = frequent_keys(panes, "url", window, share - error)
         frequent.replace(listed.withColumnRenamed("total", "window_requests"), periods)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.times import floor_to
@@ -51,30 +51,47 @@ class PeriodTable:
         """The versions whose changes are in the table."""
         return (self.folder / "_merged").numbers("version")
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Insert the rows, in place of stored rows with the same keys."""
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        version: int,
+        periods: Collection[int] | None = None,
+    ) -> None:
+        """Merge in the rows, in place of stored rows with the same keys."""
 
-        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new, list(keys), "left_anti"))
+        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = new.withColumn("age", F.lit(0)).unionByName(stored.withColumn("age", F.lit(1)))
+            recency = F.row_number().over(Window.partitionBy(*keys).orderBy("age"))
+            return both.withColumn("age", recency).where(F.col("age") == 1).drop("age")
 
-        self.merge(changes, replace_matches, version)
+        self.merge(changes, prefer_new, version, periods)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        version: int,
+        periods: Collection[int] | None = None,
     ) -> None:
-        """Set the touched periods to ``combine(stored, changes)``, once for each version."""
+        """Set the touched periods to ``combine(stored, changes)``, once for each version.
+
+        A caller that knows the ``periods`` of the changes saves caching them to find out.
+        """
         self.finish_merge()
         if self._receipt(version).exists():
             return
-        with cached(changes):
-            periods = periods_of(changes, self.period_ms, self.time_ms)
-            if not periods:
-                self._receipt(version).write_text()
-                return
+        if periods is None:
+            with cached(changes):
+                periods = periods_of(changes, self.period_ms, self.time_ms)
+                self.merge(changes, combine, version, periods)
+        elif periods:
             combined = self._with_period(combine(self.read(periods), changes))
-            write_table(combined.hint("rebalance", PERIOD), self._staged.path, [PERIOD])
-        (self._staged / f"_version-{version}").write_text()
-        self.finish_merge()
+            write_table(combined, self._staged.path, [PERIOD])
+            (self._staged / f"_version-{version}").write_text()
+            self.finish_merge()
+        else:
+            self._receipt(version).write_text()
 
     def finish_merge(self) -> None:
         """Put a wholly staged merge into place, if there is one that has no receipt yet."""
@@ -87,12 +104,13 @@ class PeriodTable:
                     receipt.write_text()
 
     def replace(self, rows: DataFrame, periods: Collection[int]) -> None:
-        """Make the periods hold just these rows, which must not be derived from this table."""
-        with cached(self._with_period(rows).where(F.col(PERIOD).isin(*periods))) as wanted:
-            filled = periods_of(wanted, self.period_ms, self.time_ms)
-            replace_partitions(wanted.hint("rebalance", PERIOD), self.folder.path, [PERIOD])
-        for period in set(periods).difference(filled):
-            if self._part(period).exists():
+        """Make the periods hold just their share of the rows, which must not come from this table."""
+        old_files = {period: set(self._part(period).names()) for period in periods}
+        wanted = self._with_period(rows).where(F.col(PERIOD).isin(*periods))
+        replace_partitions(wanted, self.folder.path, [PERIOD])
+        # Spark leaves a partition alone if it gets no rows, so these are emptied one by one.
+        for period, files in old_files.items():
+            if files and files == set(self._part(period).names()):
                 write_table(self.read([]), self._part(period).path)
 
     @property

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestline.sources.tables import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,6 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table.
+
+    A checkpoint inherits the size estimate of its plan, and in a loop of joins that number grows
+    until planning stalls. A table starts again from its true size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of the rows, from file sizes alone."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""

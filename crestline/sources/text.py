@@ -1,8 +1,10 @@
-"""Text reports for people to read, in window order with a blank line after each."""
+"""Output for people to read. Reports come in window order, with a blank line after each."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
@@ -16,5 +18,12 @@ def print_reports(reports: DataFrame) -> None:
         print(row.report)
 
 
+def print_rows(rows: DataFrame, order: Sequence[Column | str]) -> None:
+    """Print the column names and all rows, tab-separated, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.orderBy(*order).toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _in_order(reports: DataFrame) -> DataFrame:
     return reports.orderBy("window_end_ms").select("report")

@@ -12,6 +12,9 @@ from crestline.sources.scratch import scratch_folder
 from crestline.sources.tables import stream_table
 from crestline.streaming.job import StreamJob
 
+# Small row groups let many tasks share a delivery that is only a few files.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 class Inbox:
     """A folder into which the deliveries of a table can be released one at a time.
@@ -22,7 +25,7 @@ class Inbox:
     def __init__(self, table: DataFrame, folder: Location) -> None:
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         writer = table.withColumn("part", F.col("delivery")).write.partitionBy("part")
-        writer.parquet(self._waiting.path)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
         self._arrived.make_folder()
         self.deliveries = self._waiting.numbers("part")
         self.stream = stream_table(folder.spark, self._arrived.path, table.schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from crestline.operators.reports import ReportLayout, render_reports
 from crestline.operators.windows import END
 from crestline.sources.folders import Location
 from crestline.sources.tables import read_stored, write_table
@@ -38,10 +39,11 @@ class ReportSink:
     """Reports as a table ``reports``, as files under ``text`` and, with ``echo``, on stdout."""
 
     output: Location
+    layout: ReportLayout
     echo: bool = False
 
-    def append(self, reports: DataFrame, batch_id: int) -> None:
-        stored = self._table.append(reports, batch_id)
+    def append(self, ranking: DataFrame, batch_id: int) -> None:
+        stored = self._table.append(render_reports(ranking, self.layout), batch_id)
         if stored.isEmpty():
             return
         write_reports(stored, (self.output / "text" / f"batch={batch_id:010d}").path)
