@@ -29,10 +29,11 @@ def load_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
     Loading a delivery again replaces its rows; the rows of other deliveries stay.
     """
     events = _dated_events(lines, feed)
-    path = f"{output}/{feed.name}_events"
-    replace_partitions(events, path, ["event_date", "delivery"])
+    table = Location(lines.sparkSession, output) / f"{feed.name}_events"
+    days = [table / name for name in table.names() if name.startswith("event_date=")]
+    replace_partitions(events, table.path, ["event_date", "delivery"], _reloaded(lines, days))
     quarantine_lines(lines, output, feed=feed)
-    return read_stored(lines.sparkSession, events.schema, path)
+    return read_stored(table.spark, events.schema, table.path)
 
 
 def quarantine_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
@@ -40,8 +41,10 @@ def quarantine_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
 
     Their numbers per feed and reason are written to ``quarantine_report``.
     """
-    replace_partitions(feed.bad_lines(lines), f"{output}/quarantine", ["feed", "delivery"])
-    quarantine = read_stored(lines.sparkSession, QUARANTINE, f"{output}/quarantine")
+    table = Location(lines.sparkSession, output) / "quarantine"
+    earlier = _reloaded(lines, [table / f"feed={feed.name}"])
+    replace_partitions(feed.bad_lines(lines), table.path, ["feed", "delivery"], earlier)
+    quarantine = read_stored(table.spark, QUARANTINE, table.path)
     write_table(count_faults(quarantine), f"{output}/quarantine_report")
     return quarantine
 
@@ -122,5 +125,12 @@ def stream_both_feeds(behavior_lines: DataFrame, access_lines: DataFrame, output
     return StreamJob(shop.spark, [*shop.writers, *site.writers], published)
 
 
+def _reloaded(lines: DataFrame, parents: list[Location]) -> list[Location]:
+    """The partitions in which an earlier load of the same deliveries may have left rows."""
+    if not any(parent.exists() for parent in parents):
+        return []
+    return [parent / f"delivery={number}" for number in deliveries_of(lines) for parent in parents]
+
+
 def _dated_events(lines: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
     return feed.events(lines, strict).withColumn("event_date", utc_date(event_ms()))

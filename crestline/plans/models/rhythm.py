@@ -49,7 +49,8 @@ def cluster_day_shapes(
 
 
 def _assign_clusters(items: DataFrame, clusters: int) -> DataFrame:
-    if items.isEmpty():
+    # Spark's k-means fails on fewer than two different points.
+    if items.select("profile").distinct().limit(2).count() < 2:
         return items.withColumn("cluster", F.lit(0))
     points = items.withColumn("features", array_to_vector("profile"))
     learner = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")

@@ -105,13 +105,8 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Make the periods hold just their share of the rows, which must not come from this table."""
-        old_files = {period: set(self._part(period).names()) for period in periods}
         wanted = self._with_period(rows).where(F.col(PERIOD).isin(*periods))
-        replace_partitions(wanted, self.folder.path, [PERIOD])
-        # Spark leaves a partition alone if it gets no rows, so these are emptied one by one.
-        for period, files in old_files.items():
-            if files and files == set(self._part(period).names()):
-                write_table(self.read([]), self._part(period).path)
+        replace_partitions(wanted, self.folder.path, [PERIOD], map(self._part, periods))
 
     @property
     def _staged(self) -> Location:

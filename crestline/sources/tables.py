@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,16 @@ def write_dated_table(rows: DataFrame, path: str, time_ms: Column, name: str) ->
     return write_table(rows.withColumn(name, utc_date(time_ms)), path, [name]).drop(name)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions in which the rows lie. Doing so twice changes nothing."""
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], superseded: Iterable[Location] = ()
+) -> None:
+    """Overwrite only the partitions in which the rows lie. Doing so twice changes nothing.
+
+    Spark leaves a partition alone if it gets no rows. Those among ``superseded`` are emptied.
+    """
+    old_files = {partition: set(partition.names()) for partition in superseded}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
+    for partition, files in old_files.items():
+        if files and files == set(partition.names()):
+            write_table(rows.drop(*partition_by).limit(0), partition.path)
