@@ -1,3 +1 @@
 """Find what is trending in clickstreams and access logs, in batch and on streams."""
-
-__version__ = "0.1.0"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline.operators.joins import HotKeys, Lookup
-from crestline.sources.scratch import cached, materialize, stash
+from crestline.sources.scratch import cached, materialize, temporary_folder
+from crestline.sources.tables import write_table
+
+_ENDS = ("source", "target")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -21,45 +23,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     in total.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(True).alias("leaving")),
-        F.struct(F.col("target").alias("node"), F.lit(False).alias("leaving")),
-    )
-    nodes = materialize(
-        edges.select("weight", F.inline(ends))
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(F.col("leaving"), F.col("weight")).otherwise(0)).alias("weight_out"),
-            F.sum(F.when(F.col("leaving"), 0).otherwise(F.col("weight"))).alias("weight_in"),
-        )
-    )
+    nodes = materialize(_node_weights(edges))
     has_exit = F.col("weight_out") > 0
     node_count, with_exit = nodes.agg(F.count("*"), F.count_if(has_exit)).first()
     even_share = 1 / max(node_count, 1)
     scores, can_follow = nodes.withColumn("score", F.lit(even_share)), with_exit * even_share
 
-    # The edges are shuffled once. Each step moves only the scores and their partial sums.
-    hubs = HotKeys(edges, ["source"])
-    with cached(hubs.scatter(edges).repartition("source", "shard")) as placed:
-        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            offers = scores.where(has_exit).select(
+    # The edges are shuffled and sorted once. Each step moves only scores and their partial sums.
+    hubs, place = HotKeys(edges, ["source"]), ["source", "shard"]
+    with cached(hubs.scatter(edges).repartition(*place).sortWithinPartitions(*place)) as placed:
+        # The change shrinks by the damping factor or more with every step.
+        for _ in range(math.ceil(math.log(tolerance / 2, damping)) + 1):
+            rates = scores.where(has_exit).select(
                 F.col("node").alias("source"), (F.col("score") / F.col("weight_out")).alias("rate")
             )
-            flows = placed.join(hubs.replicate(offers), ["source", "shard"]).select(
+            flows = placed.join(hubs.replicate(rates).hint("merge"), place).select(
                 F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("inflow")
             )
             jump = (1 - damping * can_follow) * even_share
-            scores = materialize(
-                scores.withColumn("inflow", F.lit(0.0))
-                .unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.max("weight_out").alias("weight_out"),
-                    F.max("weight_in").alias("weight_in"),
-                    F.max("score").alias("old_score"),
-                    (jump + damping * F.sum("inflow")).alias("score"),
-                )
-            )
+            scores = materialize(_rescored(scores, flows, jump + damping * F.sum("inflow")))
             change, can_follow = scores.agg(
                 F.sum(F.abs(F.col("score") - F.col("old_score"))),
                 F.sum(F.when(has_exit, F.col("score"))),
@@ -69,6 +51,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     return scores.select("node", "score", "weight_in")
 
 
+def _node_weights(edges: DataFrame) -> DataFrame:
+    weight, nothing = F.col("weight"), F.lit(0).cast(edges.schema["weight"].dataType)
+    ends = F.stack(F.lit(2), "source", weight, nothing, "target", nothing, weight)
+    return (
+        edges.select(ends.alias("node", "weight_out", "weight_in"))
+        .groupBy("node")
+        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
+    )
+
+
+def _rescored(scores: DataFrame, flows: DataFrame, new_score: Column) -> DataFrame:
+    """Aggregate each node's row together with its inflows, which saves joining the two."""
+    return (
+        scores.withColumn("inflow", F.lit(0.0))
+        .unionByName(flows, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("weight_out").alias("weight_out"),
+            F.max("weight_in").alias("weight_in"),
+            F.max("score").alias("old_score"),
+            new_score.alias("score"),
+        )
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with one member of its ``component``.
 
@@ -77,19 +84,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database
     Connected Component Analysis", 2020).
     """
-    edges = _simple_graph(edges)
-    merges: list[DataFrame] = []
-    for seed in itertools.count():
-        if edges.isEmpty():
-            break
-        merge = Lookup(_merge_targets(edges, seed))
-        merges.append(merge.table)
-        for end in ("source", "target"):
-            moved = merge.join(edges.withColumnRenamed(end, "node"), ["node"])
-            edges = moved.drop("node").withColumnRenamed("component", end)
-        edges = _simple_graph(edges)
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    merges = _merge_nodes(edges)
+    labels = merges.pop() if merges else edges.limit(0).toDF("node", "component")
     for earlier in reversed(merges):
         later = Lookup(labels.toDF("component", "final"))
         labels = later.join(earlier, ["component"], "left").select(
@@ -98,12 +94,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_nodes(edges: DataFrame) -> list[DataFrame]:
+    """Merge nodes until no edge is left, and return which node went where in each pass."""
+    merges: list[DataFrame] = []
+    with temporary_folder(edges.sparkSession) as folder:
+        while True:
+            # A checkpoint would inherit the size estimate of the joins, which grows with every
+            # pass until planning stalls. A table starts again from its true size.
+            edges = write_table(_simple_graph(edges), (folder / f"pass-{len(merges)}").path)
+            if edges.isEmpty():
+                return merges
+            merge = Lookup(_merge_targets(edges, seed=len(merges)))
+            merges.append(merge.table)
+            for end in _ENDS:
+                moved = merge.join(edges.withColumnRenamed(end, "node"), ["node"])
+                edges = moved.drop("node").withColumnRenamed("component", end)
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """Undirected edges without loops and repeats."""
-    ends = ("source", "target")
-    return stash(
+    return (
         edges.where(F.col("source") != F.col("target"))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        .select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
         .distinct()
     )
 
@@ -111,12 +123,10 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     tickets = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("owner"))
-        for end in ("source", "target")
+        for end in _ENDS
     )
     return (
-        edges.select(
-            F.least(*tickets).alias("ticket"), F.explode(F.array("source", "target")).alias("node")
-        )
+        edges.select(F.least(*tickets).alias("ticket"), F.explode(F.array(*_ENDS)).alias("node"))
         .groupBy("node")
         .agg(F.min("ticket")["owner"].alias("component"))
     )

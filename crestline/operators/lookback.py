@@ -8,44 +8,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.times import floor_to
+from crestline.operators.joins import Lookup
 
 
 def look_back(
-    probes: DataFrame, counts: DataFrame, keys: Sequence[str], lookback_ms: int
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], lookback_ms: int
 ) -> DataFrame:
-    """For each distinct probe, sum the ``cnt`` of its keys over the time leading up to it.
+    """For each distinct probe, count the events with its keys in the time leading up to it.
 
     Both tables have the keys and ``time_ms``, and both ends of the range are included. The result
-    adds ``cnt`` and ``latest_ms``, the last time counted or null. The sums are running totals
+    adds ``cnt`` and ``latest_ms``, the last time counted or null. The counts are running totals
     within slots of time, so a key with many rows on both sides costs their sum, not their product.
     """
-    time, count = F.col("time_ms"), F.col("cnt")
+    time, count = F.col("time_ms"), F.col("count")
     slot = floor_to(time, lookback_ms)
-    # A row counts from its time on, is carried into the next slot, and expires there.
-    changes = [
-        (slot, time, count),
-        (slot + lookback_ms, time, count),
-        (slot + lookback_ms, time + (lookback_ms + 1), -count),
-    ]
-    steps = counts.join(probes, list(keys), "left_semi").select(
-        *keys,
-        time.alias("latest_ms"),
-        F.stack(F.lit(3), *(part for change in changes for part in change)).alias(
-            "slot", "time_ms", "cnt"
-        ),
+    asked = Lookup(probes.select(*keys).distinct())
+    # An event counts from its time on, is carried into the next slot, and expires there.
+    changes = F.stack(
+        F.lit(3),
+        *(slot, time, count),
+        *(slot + lookback_ms, time, count),
+        *(slot + lookback_ms, time + (lookback_ms + 1), -count),
     )
-    asked = probes.select(*keys, "time_ms").distinct().withColumn("slot", slot)
+    steps = (
+        asked.join(events, keys, "left_semi")
+        .groupBy(*keys, "time_ms")
+        .count()
+        .select(*keys, time.alias("latest_ms"), changes.alias("slot", "time_ms", "step"))
+    )
+    points = probes.select(*keys, "time_ms").distinct().withColumn("slot", slot)
     so_far = Window.partitionBy(*keys, "slot").orderBy("time_ms")
-    total = F.coalesce(F.sum("cnt").over(so_far), F.lit(0))
+    total = F.zeroifnull(F.sum("step").over(so_far))
+    latest = F.when(total > 0, F.max("latest_ms").over(so_far))
     return (
-        steps.unionByName(asked, allowMissingColumns=True)
-        .select(
-            *keys,
-            "time_ms",
-            count.isNull().alias("is_probe"),
-            total.alias("cnt"),
-            F.when(total > 0, F.max("latest_ms").over(so_far)).alias("latest_ms"),
-        )
-        .where("is_probe")
-        .drop("is_probe")
+        steps.unionByName(points, allowMissingColumns=True)
+        .withColumns({"cnt": total, "latest_ms": latest})
+        .where(F.isnull("step"))
+        .select(*keys, "time_ms", "cnt", "latest_ms")
     )

@@ -11,6 +11,9 @@ from crestline.functions.times import steps_in
 from crestline.operators.contenders import contenders
 from crestline.operators.windows import END, FIRST, LAST, SlidingWindow, count_runs, each_window
 
+# What identifies a row of a ranking.
+RANK_KEY = (END, "row_num")
+
 
 def top_n(rows: DataFrame, by: Sequence[str], key: str, n: int, score: str = "cnt") -> DataFrame:
     """Keep the ``n`` best rows of each group and number them as ``row_num``.
@@ -36,6 +39,7 @@ def top_per_window(
     a power of two. The rows left to expand then depend on the number of windows, not of keys.
     """
     windows = steps_in(F.col(LAST) - F.col(FIRST), window.slide_ms) + 1
+    # The half keeps the logarithm of a power of two from falling just short of its integer.
     piece = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.log2(windows + 0.5).cast("int"))
     starts = F.array_distinct(F.array(FIRST, F.col(LAST) - F.col("reach")))
     pieces = (

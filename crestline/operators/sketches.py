@@ -107,7 +107,7 @@ def summarize_panes(counts: DataFrame, key: str, error: float) -> DataFrame:
 
 
 def frequent_keys(summaries: DataFrame, key: str, window: SlidingWindow, share: float) -> DataFrame:
-    """From pane summaries, the keys whose ``est_cnt`` is at least a share of a window's ``total``."""
+    """From pane summaries, the keys whose ``est_cnt`` reaches a share of a window's ``total``."""
     totals = window_counts(summaries.where(F.isnull(key)), [], window, total=F.sum("cnt"))
     runs = count_runs(summaries.where(F.isnotnull(key)), [key], window, est_cnt=F.sum("cnt"))
     bar = F.lit(share).cast("decimal(10, 9)") * F.col("total")

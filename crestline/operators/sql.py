@@ -48,8 +48,8 @@ runs AS (
 pieces AS (
   SELECT {key}, cnt, reach, explode(array_distinct(array(first_end, last_end - reach))) AS first_end
   FROM (
-    SELECT *,
-           (shiftleft(1L, int(log2((last_end - first_end) div {slide} + 1.5))) - 1) * {slide} AS reach
+    SELECT *, (last_end - first_end) div {slide} + 1 AS windows,
+           (shiftleft(1L, int(log2(windows + 0.5D))) - 1) * {slide} AS reach
     FROM runs
     WHERE cnt > 0 AND first_end <= last_end
   )

@@ -149,7 +149,7 @@ def distinct_runs(
     name: str,
     **measures: Column,
 ) -> DataFrame:
-    """Like ``count_runs``, with the exact number of distinct non-null ``value`` s as ``name``.
+    """Like ``count_runs``, plus ``name``: the exact number of non-null values in ``value``.
 
     A value adds one where it enters the window and takes it back where it leaves. Sightings that
     follow closely enough to keep it inside do neither, so no set of values is ever built.
@@ -197,12 +197,12 @@ def _cut_at_stretches(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     """Label spans with their ``stretch`` of windows, splitting the few that lie in two."""
     length = _WINDOWS_PER_STRETCH * window.overlap * window.slide_ms
     first, last = (floor_to(F.col(end), length, origin=window.size_ms) for end in (FIRST, LAST))
-    return spans.withColumn("stretch", F.explode(F.sequence(first, last, F.lit(length)))).withColumns(
-        {
-            FIRST: F.greatest(FIRST, "stretch"),
-            LAST: F.least(LAST, F.col("stretch") + (length - window.slide_ms)),
-        }
-    )
+    stretches = F.explode(F.sequence(first, last, F.lit(length)))
+    bounds = {
+        FIRST: F.greatest(FIRST, "stretch"),
+        LAST: F.least(LAST, F.col("stretch") + (length - window.slide_ms)),
+    }
+    return spans.withColumn("stretch", stretches).withColumns(bounds)
 
 
 def _steps(

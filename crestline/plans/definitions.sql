@@ -10,7 +10,8 @@ shop AS (
 -- The latest time of all earlier deliveries.
 shop_clock AS (
   SELECT delivery,
-         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
+         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           AS seen_ms
   FROM shop GROUP BY delivery
 ),
 item_views AS (
@@ -68,7 +69,7 @@ behavior_verdicts AS (
               WHEN category_id IS NULL THEN 'bad_category'
               WHEN ms IS NULL THEN 'bad_time' END AS reason
   FROM (
-    SELECT *, [CASE WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN try_cast(trim(f) AS BIGINT) END
+    SELECT *, [if(regexp_full_match(f, ' *[+-]?[0-9]+ *'), try_cast(trim(f) AS BIGINT), NULL)
                FOR f IN fields] AS numbers
     FROM (SELECT *, string_split(line, ',') AS fields FROM behavior_lines)
   )
@@ -76,13 +77,15 @@ behavior_verdicts AS (
 logged_shop AS (SELECT * FROM behavior_verdicts WHERE reason IS NULL),
 logged_shop_clock AS (
   SELECT delivery,
-         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
+         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           AS seen_ms
   FROM logged_shop GROUP BY delivery
 ),
 -- A batch counts all lines. A stream leaves a line out of the windows closed before it came.
 logged_item_ranks AS (
   SELECT mode, window_end_ms,
-         row_number() OVER (PARTITION BY mode, window_end_ms ORDER BY count(*) DESC, item_id) AS row_num,
+         row_number() OVER (PARTITION BY mode, window_end_ms ORDER BY count(*) DESC, item_id)
+           AS row_num,
          item_id, count(*) AS cnt
   FROM (
     SELECT *, unnest(if(window_end_ms <= seen_ms, ['batch'], ['batch', 'stream'])) AS mode
@@ -106,7 +109,8 @@ access_verdicts AS (
          fields[6] AS method, fields[7] AS url,
          CASE WHEN strftime(local_time, '%d/%m/%Y:%H:%M:%S') = fields[4] AND year(local_time) > 0
               THEN epoch_ms(local_time) - 8 * 3600000 END AS ms,
-         method = 'GET' AND NOT regexp_full_match(url, '(?s).+[.](css|js|png|ico|txt|jpg)') AS is_page,
+         method = 'GET' AND NOT regexp_full_match(url, '(?s).+[.](css|js|png|ico|txt|jpg)')
+           AS is_page,
          CASE WHEN len(fields) < 7 THEN 'too_few_fields'
               WHEN ms IS NULL THEN 'bad_time'
               WHEN url = '' THEN 'empty_url' END AS reason
@@ -119,7 +123,8 @@ access_verdicts AS (
 logged_site AS (SELECT * FROM access_verdicts WHERE reason IS NULL),
 logged_site_clock AS (
   SELECT delivery,
-         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
+         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           AS seen_ms
   FROM logged_site GROUP BY delivery
 ),
 logged_url_counts AS (
@@ -136,7 +141,8 @@ logged_url_counts AS (
 ),
 logged_top_urls AS (
   SELECT mode, window_end_ms - 600000 AS window_start_ms, window_end_ms,
-         row_number() OVER (PARTITION BY mode, window_end_ms ORDER BY requests DESC, url) AS row_num,
+         row_number() OVER (PARTITION BY mode, window_end_ms ORDER BY requests DESC, url)
+           AS row_num,
          url, requests AS cnt
   FROM logged_url_counts QUALIFY row_num <= 5
 ),

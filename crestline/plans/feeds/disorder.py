@@ -36,7 +36,8 @@ def profile_disorder(
 def _outcome(window: SlidingWindow, delay_seconds: int) -> Column:
     time = F.col("time_ms")
     watermark = F.col("latest_ms") - delay_seconds * SECOND
-    misses_some, misses_all = window.first_end(time) <= watermark, window.last_end(time) <= watermark
+    misses_some = window.first_end(time) <= watermark
+    misses_all = window.last_end(time) <= watermark
     return F.struct(
         F.lit(delay_seconds).alias("delay_seconds"),
         F.count("*").alias("good_lines"),

@@ -75,23 +75,8 @@ def predict_chart_entries(
 
     The report gives the area under the ROC curve.
     """
-    item_hours = _item_hours(events, cutoff_ms, hours + 1)
-    # Each row describes the hour before its start, and so does this chart.
-    charts = materialize(
-        top_n(item_hours.select(_START, "item_id", "last_views"), [_START], "item_id", n, "last_views")
-    )
-    bars = Lookup(charts.groupBy(_START).agg(F.min("last_views").alias("bar")))
-    listings = Lookup(
-        charts.select(_START, "item_id", F.lit(True).alias("listed")).join(
-            charts.select((F.col(_START) - HOUR).alias(_START), "item_id", F.lit(1.0).alias("label")),
-            [_START, "item_id"],
-            "full",
-        )
-    )
-    examples = (
-        listings.join(bars.join(item_hours, [_START]), [_START, "item_id"], "left")
-        .where(F.isnull("listed") & (F.col(_START) < cutoff_ms + hours * HOUR))
-        .fillna(0.0, ["label"])
+    examples = _unlisted(_item_hours(events, cutoff_ms, hours + 1), n).where(
+        F.col(_START) < cutoff_ms + hours * HOUR
     )
     features = {name: _log_ratio(F.col(name), F.col("bar")) for name in _HISTORY}
     logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01)
@@ -116,10 +101,10 @@ def _item_hours(events: DataFrame, cutoff_ms: int, hours: int) -> DataFrame:
             F.count_if(to_next_hour <= 5 * MINUTE).alias("last_5_minutes"),
         )
     )
+    by_hour = Window.partitionBy("item_id").orderBy(_START)
 
     def over_hours(total: Column, first: int, last: int) -> Column:
-        frame = Window.partitionBy("item_id").orderBy(_START).rangeBetween(first * HOUR, last * HOUR)
-        return F.coalesce(total.over(frame), F.lit(0))
+        return F.zeroifnull(total.over(by_hour.rangeBetween(first * HOUR, last * HOUR)))
 
     views = F.sum("last_views")
     history = {
@@ -133,6 +118,25 @@ def _item_hours(events: DataFrame, cutoff_ms: int, hours: int) -> DataFrame:
     return materialize(hourly.withColumns(history).where(F.col(_START) < cutoff_ms + hours * HOUR))
 
 
+def _unlisted(item_hours: DataFrame, n: int) -> DataFrame:
+    """The items that missed the last hour's chart, with its lowest count as ``bar``.
+
+    ``label`` is 1 if the item is on the coming hour's chart, and otherwise 0.
+    """
+    cell = [_START, "item_id"]
+    counts = item_hours.select(*cell, "last_views")
+    charts = materialize(top_n(counts, [_START], "item_id", n, score="last_views"))
+    bars = charts.groupBy(_START).agg(F.min("last_views").alias("bar"))
+    listed = charts.select(*cell, F.lit(True).alias("listed"))
+    coming = charts.select(*cell).withColumns({_START: F.col(_START) - HOUR, "label": F.lit(1.0)})
+    return (
+        Lookup(listed.join(coming, cell, "full"))
+        .join(Lookup(bars).join(item_hours, [_START]), cell, "left")
+        .where(F.isnull("listed"))
+        .fillna(0.0, ["label"])
+    )
+
+
 def _log_ratio(count: Column, base: Column) -> Column:
     return F.log((count + 0.5) / (base + 0.5))
 

@@ -27,6 +27,7 @@ def cluster_day_shapes(
     """
     hour = hour_of_day(event_ms()).alias("hour")
     per_hour = [F.sum(F.when(F.col("hour") == at, F.col("count")).otherwise(0)) for at in _HOURS]
+    peak_hour = F.array_position("per_hour", F.array_max("per_hour")) - 1
     items = materialize(
         events.where(is_item_view())
         .groupBy("item_id", hour)
@@ -37,7 +38,7 @@ def cluster_day_shapes(
         .select(
             "item_id",
             "views",
-            (F.array_position("per_hour", F.array_max("per_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("per_hour", lambda count: count / F.col("views")).alias("profile"),
         )
     )

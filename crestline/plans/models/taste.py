@@ -29,7 +29,10 @@ WHOLE_SHOP = 2**32
 # The shop's taste counts as much as this many of the user's own views.
 PRIOR_VIEWS = 4.0
 
-_PLACES_PER_TASK_ROW = 1000
+# Nearly all users need only the first page of each shelf.
+PAGE_PLACES = 200
+
+_PAIR = ["user_id", "item_id"]
 
 
 def recommend_items(
@@ -42,45 +45,28 @@ def recommend_items(
     """
     views = events.where(is_item_view())
     is_past = F.col("event_time") < F.timestamp_millis(F.lit(cutoff_ms))
-    past = views.where(is_past)
-    items = materialize(
-        past.groupBy("item_id", "category_id")
+    items = materialize(_items(views.where(is_past)))
+    seen = materialize(views.where(is_past & present("user_id")).groupBy(*_PAIR).count())
+    shelf_views = Lookup(_on_shelves(items).groupBy("shelf").agg(F.sum("cnt").alias("shelf_views")))
+    shelves = write_table(_shelves(items, shelf_views), f"{output}/model/shelves")
+    tastes = write_table(_tastes(seen, items, shelf_views), f"{output}/model/tastes")
+
+    def compare(personal: DataFrame) -> DataFrame:
+        common = _best_unseen(tastes.where(F.col("shelf") == WHOLE_SHOP), shelves, seen, n)
+        return _count_hits(personal, common, views.where(~is_past))
+
+    return store_outcome(_best_unseen(tastes, shelves, seen, n), compare, output)
+
+
+def _items(views: DataFrame) -> DataFrame:
+    """Each item's views as ``cnt``, and the category in which it was viewed most."""
+    usual = F.max_by("category_id", F.struct(present("category_id"), "count", "category_id"))
+    return (
+        views.groupBy("item_id", "category_id")
         .count()
         .groupBy("item_id")
-        .agg(
-            F.sum("count").alias("cnt"),
-            F.max_by("category_id", F.struct(present("category_id"), "count", "category_id")).alias(
-                "category_id"
-            ),
-        )
+        .agg(F.sum("count").alias("cnt"), usual.alias("category_id"))
     )
-    seen = materialize(past.where(present("user_id")).groupBy("user_id", "item_id").count())
-    shelves = Lookup(write_table(_shelves(items), f"{output}/model/shelves"))
-    tastes = write_table(_tastes(seen, items), f"{output}/model/tastes")
-    candidates = materialize(_unseen_candidates(tastes, shelves, seen, n))
-
-    def hits(lists: DataFrame) -> DataFrame:
-        popular = top_n(candidates, ["user_id"], "item_id", n, score="shop_share")
-        both = lists.select("user_id", "item_id", F.lit(True).alias("personal")).union(
-            popular.select("user_id", "item_id", F.lit(False))
-        )
-        later = views.where(~is_past).select("user_id", "item_id", F.lit(True).alias("viewed"))
-        return (
-            both.join(later.distinct(), ["user_id", "item_id"], "left")
-            .groupBy("user_id")
-            .agg(
-                F.bool_or(F.col("viewed") & F.col("personal")).alias("hit"),
-                F.bool_or(F.col("viewed") & ~F.col("personal")).alias("baseline_hit"),
-            )
-            .agg(
-                F.count("*").alias("users"),
-                F.count_if("hit").alias("hits"),
-                F.count_if("baseline_hit").alias("baseline_hits"),
-            )
-        )
-
-    lists = top_n(candidates.drop("shop_share"), ["user_id"], "item_id", n, score="score")
-    return store_outcome(lists, hits, output)
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
@@ -89,18 +75,16 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", shelves).where(present("shelf")).drop("category_id")
 
 
-def _shelves(items: DataFrame) -> DataFrame:
+def _shelves(items: DataFrame, shelf_views: Lookup) -> DataFrame:
     """Each item's ``place`` on its shelves, and its ``share`` of their views."""
-    shelved = _on_shelves(items)
-    totals = Lookup(shelved.groupBy("shelf").agg(F.sum("cnt").alias("total")))
-    ranked = with_full_rank(shelved, ["shelf"], "item_id", range_cuts(items, "item_id"))
-    share = (F.col("cnt") / F.col("total")).alias("share")
-    return totals.join(ranked, ["shelf"]).select(
-        "shelf", F.col("row_num").alias("place"), "item_id", share
+    ranked = with_full_rank(_on_shelves(items), ["shelf"], "item_id", range_cuts(items, "item_id"))
+    share = F.col("cnt") / F.col("shelf_views")
+    return shelf_views.join(ranked, ["shelf"]).select(
+        "shelf", F.col("row_num").alias("place"), "item_id", share.alias("share")
     )
 
 
-def _tastes(seen: DataFrame, items: DataFrame) -> DataFrame:
+def _tastes(seen: DataFrame, items: DataFrame, shelf_views: Lookup) -> DataFrame:
     """Per user and shelf, the chance (``weight``) of picking from it and the items already seen."""
     categorized = Lookup(items.select("item_id", "category_id")).join(seen, ["item_id"])
     visits = materialize(
@@ -110,32 +94,53 @@ def _tastes(seen: DataFrame, items: DataFrame) -> DataFrame:
     )
     is_shop = F.col("shelf") == WHOLE_SHOP
     users = visits.where(is_shop).select("user_id", F.col("views").alias("all_views"))
-    shop_views = items.agg(F.sum("cnt")).scalar()
-    shares = _on_shelves(items).groupBy("shelf").agg(F.sum("cnt").alias("cnt"))
-    shares = Lookup(shares.select("shelf", (F.col("cnt") / shop_views).alias("shop_share")))
-    own_views = F.when(is_shop, 0).otherwise(F.col("views"))
-    weight = (own_views + PRIOR_VIEWS * F.col("shop_share")) / (F.col("all_views") + PRIOR_VIEWS)
-    return shares.join(visits.join(users, "user_id"), ["shelf"]).select(
+    shop_views = shelf_views.table.agg(F.max("shelf_views")).scalar()
+    own = F.when(is_shop, 0).otherwise(F.col("views"))
+    prior = PRIOR_VIEWS * F.col("shelf_views") / shop_views
+    weight = (own + prior) / (F.col("all_views") + PRIOR_VIEWS)
+    return shelf_views.join(visits.join(users, "user_id"), ["shelf"]).select(
         "user_id", "shelf", weight.alias("weight"), "seen_items"
     )
 
 
-def _unseen_candidates(tastes: DataFrame, shelves: Lookup, seen: DataFrame, n: int) -> DataFrame:
-    """Score each user's shelves deep enough to find ``n`` items that they have not viewed."""
-    depth = F.col("seen_items") + n
-    # A robot's depth can be most of the catalogue, so it is dealt out in pieces.
-    last = F.least(F.col("start") + (_PLACES_PER_TASK_ROW - 1), depth)
-    wanted = (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK_ROW))))
+def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Score each user's shelves just deep enough to hold ``n`` unseen items, and keep the best."""
+    depth, page = F.col("seen_items") + n, F.lit(PAGE_PLACES)
+    places = F.explode(F.sequence("start", F.least(F.col("start") + page - 1, depth)))
+    first_pages = tastes.withColumn("start", F.lit(1))
+    # A robot may have seen most of the catalogue, so its later pages are dealt out to many tasks.
+    later_pages = (
+        tastes.where(depth > page)
+        .withColumn("start", F.explode(F.sequence(page + 1, depth, page)))
         .repartition("user_id", "shelf", "start")
-        .select("user_id", "shelf", "weight", F.explode(F.sequence("start", last)).alias("place"))
     )
+    slot = ["shelf", "place"]
+    front = Lookup(shelves.where(F.col("place") <= page))
+    scores = (
+        front.join(first_pages.withColumn("place", places), slot)
+        .unionByName(later_pages.withColumn("place", places).join(shelves.hint("merge"), slot))
+        .join(seen, _PAIR, "left_anti")
+        .groupBy(*_PAIR)
+        .agg(F.max(F.col("weight") * F.col("share")).alias("score"))
+    )
+    return top_n(scores, ["user_id"], "item_id", n, score="score")
+
+
+def _count_hits(personal: DataFrame, common: DataFrame, later_views: DataFrame) -> DataFrame:
+    listed = personal.select(*_PAIR, F.lit(True).alias("is_personal")).union(
+        common.select(*_PAIR, F.lit(False))
+    )
+    viewed = later_views.select(*_PAIR, F.lit(True).alias("viewed")).distinct()
     return (
-        shelves.join(wanted, ["shelf", "place"])
-        .join(seen, ["user_id", "item_id"], "left_anti")
-        .groupBy("user_id", "item_id")
+        listed.join(viewed, _PAIR, "left")
+        .groupBy("user_id")
+        .agg(
+            F.bool_or(F.col("viewed") & F.col("is_personal")).alias("hit"),
+            F.bool_or(F.col("viewed") & ~F.col("is_personal")).alias("baseline_hit"),
+        )
         .agg(
-            F.max(F.col("weight") * F.col("share")).alias("score"),
-            F.max(F.when(F.col("shelf") == WHOLE_SHOP, F.col("share"))).alias("shop_share"),
+            F.count("*").alias("users"),
+            F.count_if("hit").alias("hits"),
+            F.count_if("baseline_hit").alias("baseline_hits"),
         )
     )

@@ -56,13 +56,14 @@ def rank_categories(
     events: DataFrame, *, window: SlidingWindow = ITEM_WINDOW, n: int = TOP_ITEMS
 ) -> DataFrame:
     """The most viewed categories, each with its number of viewed items and its leading item."""
-    views = contenders(events.where(is_item_view() & present("category_id")), "category_id", window, n)
+    categorized = events.where(is_item_view() & present("category_id"))
+    views = contenders(categorized, "category_id", window, n)
     totals = distinct_runs(views, ["category_id"], window, "item_id", "distinct_items")
     ranking = top_per_window(totals, "category_id", window, n)
     leads = top_keys(views, "item_id", window, 1, by=["category_id"]).select(
         END, "category_id", F.col("item_id").alias("lead_item_id"), F.col("cnt").alias("lead_cnt")
     )
-    return ranking.join(leads, [END, "category_id"]).select(
+    return ranking.join(leads.hint("merge"), [END, "category_id"]).select(
         *ranking.columns, "lead_item_id", "lead_cnt"
     )
 

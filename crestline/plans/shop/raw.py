@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.functions.predicates import VIEW, is_item_view
 from crestline.operators.ranking import top_per_window
-from crestline.operators.reports import render_reports
 from crestline.operators.sql import rank_counts_sql, rank_events_sql, window_counts_sql
 from crestline.operators.windows import END, SlidingWindow, count_runs, window_counts
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_REPORT, ITEM_WINDOW, TOP_ITEMS
-from crestline.plans.storage import RANK_KEY, ranking_table, write_window_rows
+from crestline.plans.storage import (
+    publish_ranking,
+    publish_reports,
+    ranking_table,
+    write_window_rows,
+)
 from crestline.sources.feeds import BehaviorFeed
 from crestline.sources.folders import Location
-from crestline.sources.periods import periods_of
-from crestline.sources.scratch import cached, materialize
-from crestline.sources.tables import read_stored, write_table
-from crestline.sources.text import print_reports, write_reports
+from crestline.sources.tables import read_stored
 from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import EndOfInput, StreamJob, append_to_table, for_each_batch
-from crestline.streaming.sinks import ReportSink
+from crestline.streaming.sinks import RankingSink, ReportSink
 from crestline.streaming.watermarked import PROMPT_WATERMARK, final_counts, with_watermark
 
 EVENTS_VIEW = "shop_events"
@@ -50,11 +51,7 @@ def report_items(
     views = BehaviorFeed().events(lines, strict).where(is_item_view())
     # One pass: parsing twice would cost more than a filter for contenders saves.
     ranking = top_per_window(count_runs(views, ["item_id"], window), "item_id", window, n)
-    reports = materialize(render_reports(ranking, ITEM_REPORT))
-    write_reports(reports, f"{output}/text")
-    if echo:
-        print_reports(reports)
-    return reports
+    return publish_reports(ranking, ITEM_REPORT, output, echo)
 
 
 def item_ranking_sql(window: SlidingWindow = ITEM_WINDOW, n: int = TOP_ITEMS) -> str:
@@ -69,10 +66,11 @@ def rank_items_with_sql(
     window: SlidingWindow = ITEM_WINDOW,
     n: int = TOP_ITEMS,
     strict: bool = False,
+    echo: bool = False,
 ) -> DataFrame:
     """Offer the lines as the view ``shop_events``, and write its item ranking to ``ranking``."""
     BehaviorFeed().events(lines, strict).select(*VIEW_COLUMNS).createOrReplaceTempView(EVENTS_VIEW)
-    return write_table(lines.sparkSession.sql(item_ranking_sql(window, n)), f"{output}/ranking")
+    return publish_ranking(lines.sparkSession.sql(item_ranking_sql(window, n)), output, echo)
 
 
 def publish_item_counts(
@@ -124,23 +122,21 @@ def stream_item_ranking_with_sql(
     delay_ms: int = ITEM_DELAY_MS,
     n: int = TOP_ITEMS,
     strict: bool = False,
+    echo: bool = False,
 ) -> StreamJob:
     """Offer the stream as ``live_shop_events``, and upsert its item ranking into ``ranking``."""
     folder = Location(lines.sparkSession, output)
     events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
     events.createOrReplaceTempView(LIVE_EVENTS_VIEW)
     counts = folder.spark.sql(window_counts_sql(LIVE_EVENTS_VIEW, "item_id", window, _IS_VIEW_SQL))
-    table = ranking_table(folder / "ranking", "item_id bigint", window)
+    sink = RankingSink(ranking_table(folder / "ranking", "item_id bigint", window), echo)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         ranking = closed.sparkSession.sql(rank_counts_sql("{closed}", "item_id", n), closed=closed)
-        # The state store commits only if the counts are computed, even when the upsert is a repeat.
-        with cached(ranking):
-            periods = periods_of(ranking, table.period_ms, table.time_ms)
-            table.upsert(ranking, RANK_KEY, batch_id, periods)
+        sink.upsert(ranking, batch_id)
 
     writer = for_each_batch(counts, folder, publish)
-    return StreamJob(folder.spark, [writer], table.read, end_of_input, PROMPT_WATERMARK)
+    return StreamJob(folder.spark, [writer], sink.table.read, end_of_input, PROMPT_WATERMARK)
 
 
 def stream_item_counts(

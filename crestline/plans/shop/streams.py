@@ -9,12 +9,13 @@ from crestline.functions.predicates import BUY, VIEW, is_item_action, is_item_vi
 from crestline.functions.times import HOUR, event_ms
 from crestline.operators.history import UPDATE_BEFORE, change_feed
 from crestline.operators.lookback import look_back
-from crestline.operators.ranking import top_keys
+from crestline.operators.ranking import RANK_KEY, top_keys
 from crestline.operators.windows import END, SlidingWindow, pane_totals
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
-from crestline.plans.storage import RANK_KEY, period_for, ranking_table
+from crestline.plans.storage import period_for, ranking_table
 from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable
+from crestline.sources.scratch import cached
 from crestline.sources.tables import deliveries_of
 from crestline.streaming.clock import DeliveryClock
 from crestline.streaming.closing import rank_closing_windows
@@ -167,6 +168,7 @@ def stream_purchase_matches(
     """
     folder = Location(events.sparkSession, output)
     pair = ["user_id", "item_id"]
+    key = [*pair, "buy_time_ms"]
     table = PeriodTable(
         folder / "matches",
         "user_id bigint, item_id bigint, buy_time_ms bigint, views bigint, last_view_ms bigint",
@@ -175,20 +177,22 @@ def stream_purchase_matches(
     )
     history = History(
         folder / "history",
-        "user_id bigint, item_id bigint, behavior string, event_time timestamp, cnt bigint",
+        "user_id bigint, item_id bigint, behavior string, event_time timestamp",
         table.period_ms,
         lookback_ms,
     )
 
     def step(actions: DataFrame, batch_id: int) -> None:
         periods = history.periods_reached(actions)
-        history.add(actions.groupBy(*actions.columns).agg(F.count("*").alias("cnt")), batch_id)
+        history.add(actions, batch_id)
         known = history.reaching(periods).withColumn("time_ms", event_ms())
         purchases, views = (known.where(F.col("behavior") == kind) for kind in (BUY, VIEW))
-        matches = look_back(purchases, views, pair, lookback_ms)
-        table.replace(matches.toDF(*pair, "buy_time_ms", "views", "last_view_ms"), periods)
-
-    actions = events.where(is_item_action(VIEW, BUY) & present("user_id")).select(
-        *pair, "behavior", F.timestamp_millis(event_ms()).alias("event_time")
-    )
+        # Only a purchase whose buyer and item occur in this micro-batch can be new or revised.
+        touched = actions.select(*pair).distinct()
+        with cached(purchases.select(*pair, "time_ms").distinct().join(touched, pair)) as affected:
+            matches = look_back(affected, views, pair, lookback_ms)
+            table.upsert(matches.toDF(*key, "views", "last_view_ms"), key, batch_id, periods)
+
+    is_used = is_item_action(VIEW, BUY) & present("user_id")
+    actions = events.where(is_used).select(*pair, "behavior", "event_time")
     return StreamJob(folder.spark, [for_each_batch(actions, folder, step)], table.read)

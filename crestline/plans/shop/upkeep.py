@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import is_item_view
 from crestline.functions.times import event_ms
 from crestline.operators.joins import Lookup
-from crestline.operators.ranking import top_per_window
+from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.windows import (
     END,
     SlidingWindow,
@@ -20,7 +20,7 @@ from crestline.operators.windows import (
 )
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.shop.charts import rank_items
-from crestline.plans.storage import RANK_KEY, ranking_table, window_table
+from crestline.plans.storage import ranking_table, window_table
 from crestline.sources.folders import Location
 from crestline.sources.periods import periods_of
 from crestline.sources.tables import deliveries_of, write_dated_table, write_table
@@ -48,9 +48,7 @@ def merge_item_counts(
     for delivery in sorted(set(deliveries_of(events)).difference(table.merged_versions())):
         views = events.where(is_item_view() & (F.col("delivery") == delivery))
         periods = periods_of(views, table.period_ms, event_ms(), event_ms() + window.size_ms)
-        counts = window_counts(views, ["item_id"], window).withColumns(
-            {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
-        )
+        counts = window_counts(views, ["item_id", "delivery"], window, added=F.count("*"))
         table.merge(counts, _add_counts, delivery, periods)
     return table.read()
 
@@ -108,12 +106,11 @@ def restate_item_ranking(
 
 
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        new.unionByName(stored)
-        .groupBy(END, "item_id")
-        .agg(
-            F.sum("cnt").alias("cnt"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+    """Upsert one delivery's counts by window and item."""
+    return stored.join(new, [END, "item_id"], "full").select(
+        END,
+        "item_id",
+        (F.zeroifnull("cnt") + F.zeroifnull("added")).alias("cnt"),
+        F.least("first_delivery", "delivery").alias("first_delivery"),
+        F.greatest("last_delivery", "delivery").alias("last_delivery"),
     )

@@ -14,7 +14,14 @@ from crestline.operators.contenders import contenders
 from crestline.operators.history import spells
 from crestline.operators.joins import Lookup
 from crestline.operators.ranking import top_keys, top_per_window
-from crestline.operators.windows import END, FIRST, LAST, SlidingWindow, distinct_runs, window_counts
+from crestline.operators.windows import (
+    END,
+    FIRST,
+    LAST,
+    SlidingWindow,
+    distinct_runs,
+    window_counts,
+)
 from crestline.plans.presets import PAGE_WINDOW, TOP_PAGES
 from crestline.plans.storage import write_window_rows
 from crestline.sources.tables import write_dated_table
@@ -82,7 +89,9 @@ def rank_pages_per_section(
         "section", site_section(F.col("url"))
     )
     totals = window_counts(views, ["section"], window, section_views=F.count("*"))
-    return top_keys(views, "url", window, n, by=["section"]).join(totals, [END, "section"])
+    # Both sides are far larger than Spark estimates, so neither may be broadcast.
+    ranking = top_keys(views, "url", window, n, by=["section"])
+    return ranking.join(totals.hint("merge"), [END, "section"])
 
 
 def rank_pages_without_floods(
@@ -93,7 +102,7 @@ def rank_pages_without_floods(
     asset_endings: Sequence[str] = ASSET_ENDINGS,
     views_per_minute: int = 20,
 ) -> DataFrame:
-    """The page chart without each clock minute in which an address exceeded ``views_per_minute``."""
+    """The page chart without an address's views in each clock minute where it had too many."""
     views = requests.where(is_page_view(asset_endings)).select(
         "ip", "event_time", "url", floor_to(event_ms(), MINUTE).alias("minute")
     )

@@ -15,21 +15,18 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import is_page_view
 from crestline.functions.urls import ASSET_ENDINGS
 from crestline.operators.history import change_feed, passing_rankings
-from crestline.operators.ranking import top_per_window
-from crestline.operators.reports import render_reports
+from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.sql import rank_events_sql
 from crestline.operators.windows import END, SlidingWindow, count_runs, with_window_start
 from crestline.plans.presets import PAGE_DELAY_MS, PAGE_REPORT, PAGE_WINDOW, TOP_PAGES, TOP_URLS
-from crestline.plans.storage import RANK_KEY, period_for, write_window_rows
+from crestline.plans.storage import period_for, publish_ranking, publish_reports, write_window_rows
 from crestline.sources.feeds import SERVER_UTC_OFFSET, AccessFeed
 from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable
-from crestline.sources.scratch import materialize
-from crestline.sources.tables import write_table
-from crestline.sources.text import print_reports, print_rows, write_reports
+from crestline.sources.text import print_rows
 from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import StreamJob
-from crestline.streaming.sinks import ReportSink
+from crestline.streaming.sinks import RankingSink, ReportSink
 
 REQUESTS_VIEW = "site_requests"
 LIVE_REQUESTS_VIEW = "live_site_requests"
@@ -69,11 +66,7 @@ def report_pages(
     ranking = rank_logged_pages(
         lines, window=window, n=n, utc_offset=utc_offset, asset_endings=asset_endings, strict=strict
     )
-    reports = materialize(render_reports(ranking, PAGE_REPORT))
-    write_reports(reports, f"{output}/text")
-    if echo:
-        print_reports(reports)
-    return reports
+    return publish_reports(ranking, PAGE_REPORT, output, echo)
 
 
 def url_ranking_sql(window: SlidingWindow = PAGE_WINDOW, n: int = TOP_URLS) -> str:
@@ -90,11 +83,12 @@ def rank_urls_with_sql(
     n: int = TOP_URLS,
     utc_offset: str = SERVER_UTC_OFFSET,
     strict: bool = False,
+    echo: bool = False,
 ) -> DataFrame:
     """Offer the lines as the view ``site_requests``, and write its URL ranking to ``ranking``."""
     requests = AccessFeed(utc_offset).events(lines, strict).select(*VIEW_COLUMNS)
     requests.createOrReplaceTempView(REQUESTS_VIEW)
-    return write_table(lines.sparkSession.sql(url_ranking_sql(window, n)), f"{output}/ranking")
+    return publish_ranking(lines.sparkSession.sql(url_ranking_sql(window, n)), output, echo)
 
 
 def publish_url_revisions(
@@ -112,7 +106,8 @@ def publish_url_revisions(
     The counts arrive in URL order. Applying a window's changes by ``step`` gives its ranking.
     """
     runs = count_runs(AccessFeed(utc_offset).events(lines, strict), ["url"], window)
-    changes = change_feed(passing_rankings(runs, "url", window, n), RANK_KEY, "step", ["url", "cnt"])
+    rankings = passing_rankings(runs, "url", window, n)
+    changes = change_feed(rankings, RANK_KEY, "step", ["url", "cnt"])
     feed = with_window_start(changes.select(END, "step", "row_num", "op", "url", "cnt"), window)
     stored = write_window_rows(feed, f"{output}/revisions")
     if echo:
@@ -158,6 +153,7 @@ def stream_url_ranking_with_sql(
     where: str = "true",
     utc_offset: str = SERVER_UTC_OFFSET,
     strict: bool = False,
+    echo: bool = False,
 ) -> StreamJob:
     """Offer the stream as ``live_site_requests``, and upsert its URL ranking into ``ranking``.
 
@@ -173,9 +169,10 @@ def stream_url_ranking_with_sql(
         F.col(END),
         period_for(window.size_ms),
     )
+    sink = RankingSink(table, echo)
 
     def publish(ranking: DataFrame, batch_id: int) -> None:
-        table.upsert(with_window_start(ranking.drop("closed_after"), window), RANK_KEY, batch_id)
+        sink.upsert(with_window_start(ranking.drop("closed_after"), window), batch_id)
 
     return rank_closing_windows(
         folder.spark.sql(f"SELECT *, ({where}) AS counted FROM {LIVE_REQUESTS_VIEW}"),

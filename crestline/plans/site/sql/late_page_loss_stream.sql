@@ -1,6 +1,7 @@
 WITH clock AS (
   SELECT delivery,
-         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
+         max(max(ms)) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+           AS seen_ms
   FROM site GROUP BY delivery
 )
 SELECT window_end_ms, views - dropped AS counted, dropped, dropped / views AS loss_share

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import is_page_view, present
 from crestline.functions.times import event_ms
 from crestline.functions.urls import ASSET_ENDINGS
-from crestline.operators.ranking import top_keys
+from crestline.operators.ranking import RANK_KEY, top_keys
 from crestline.operators.sketches import frequent_keys, summarize_panes
 from crestline.operators.windows import (
     END,
@@ -26,7 +26,7 @@ from crestline.operators.windows import (
     with_previous_window,
 )
 from crestline.plans.presets import PAGE_DELAY_MS, PAGE_WINDOW, TOP_PAGES
-from crestline.plans.storage import RANK_KEY, window_table
+from crestline.plans.storage import window_table
 from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable, periods_of
 from crestline.streaming.clock import DeliveryClock
@@ -99,7 +99,8 @@ def stream_lateness_losses(
         history.add(pane_totals(views, ["watermark_ms"], window), batch_id)
         losses.replace(_window_losses(history.reaching(periods), window), periods)
 
-    flagged = requests.select("delivery", "event_time", is_page_view(asset_endings).alias("is_view"))
+    is_view = is_page_view(asset_endings).alias("is_view")
+    flagged = requests.select("delivery", "event_time", is_view)
     return StreamJob(folder.spark, [for_each_batch(flagged, folder, step)], losses.read)
 
 
@@ -177,7 +178,7 @@ def _window_losses(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     late = spans_until(spans, window, watermark).select(FIRST, LAST, F.lit(0), "cnt")
     runs = sum_spans(on_time.union(late).toDF(FIRST, LAST, "counted", "dropped"), [], window)
     loss_share = F.col("dropped") / (F.col("dropped") + F.col("counted"))
-    return each_window(runs.where(F.col("dropped") > 0), window).withColumn("loss_share", loss_share)
+    return each_window(runs.where("dropped > 0").withColumn("loss_share", loss_share), window)
 
 
 def _spike_starts(

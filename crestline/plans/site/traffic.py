@@ -14,7 +14,13 @@ from crestline.operators.graphs import connected_components
 from crestline.operators.joins import Lookup
 from crestline.operators.ranking import top_per_window
 from crestline.operators.sketches import approximate_distinct
-from crestline.operators.windows import END, SlidingWindow, distinct_runs, each_window, window_counts
+from crestline.operators.windows import (
+    END,
+    SlidingWindow,
+    distinct_runs,
+    each_window,
+    window_counts,
+)
 from crestline.plans.presets import PAGE_WINDOW
 from crestline.sources.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""The layout of the tables that jobs keep up to date."""
+"""How jobs lay out their results in an output folder."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.times import HOUR
+from crestline.operators.ranking import RANK_KEY
+from crestline.operators.reports import ReportLayout, render_reports
 from crestline.operators.windows import END, SlidingWindow
 from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable
-from crestline.sources.tables import write_dated_table
-
-RANK_KEY = (END, "row_num")
+from crestline.sources.scratch import materialize
+from crestline.sources.tables import write_dated_table, write_table
+from crestline.sources.text import print_reports, print_rows, write_reports
 
 
 def period_for(reach_ms: int) -> int:
@@ -32,3 +34,20 @@ def ranking_table(folder: Location, key_column: str, window: SlidingWindow) -> P
 def write_window_rows(rows: DataFrame, path: str) -> DataFrame:
     """Store rows by the UTC date of their window end, and return the stored table."""
     return write_dated_table(rows, path, F.col(END), "window_date")
+
+
+def publish_ranking(ranking: DataFrame, output: str, echo: bool) -> DataFrame:
+    """Store the table ``ranking`` and return it; with ``echo``, print it too."""
+    stored = write_table(ranking, f"{output}/ranking")
+    if echo:
+        print_rows(stored, RANK_KEY)
+    return stored
+
+
+def publish_reports(ranking: DataFrame, layout: ReportLayout, output: str, echo: bool) -> DataFrame:
+    """Write a ranking's reports to ``text`` and return them; with ``echo``, print them too."""
+    reports = materialize(render_reports(ranking, layout))
+    write_reports(reports, f"{output}/text")
+    if echo:
+        print_reports(reports)
+    return reports

@@ -6,10 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -17,11 +16,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SINGLE_MACHINE_SETTINGS = {
+_CLUSTER_DEFAULTS = {
+    # Streaming state may be larger than the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     # Let inputs and shuffles of a few megabytes use every core.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -30,10 +38,14 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
-    if master:
-        builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. Without ``master``, the one given to ``spark-submit`` is used.
+
+    The defaults for a cluster or a single machine apply only where the deployment sets no value.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    is_local = spark.sparkContext.master.startswith("local")
+    for name, value in (_SINGLE_MACHINE_DEFAULTS if is_local else _CLUSTER_DEFAULTS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

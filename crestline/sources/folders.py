@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,16 +19,16 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The entries of a folder; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
@@ -38,12 +39,12 @@ class Location:
         return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
 
     def move_to(self, target: Location) -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        system, path = self.resolve()
+        if not system.rename(path, target.resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,13 +52,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

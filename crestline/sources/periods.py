@@ -104,7 +104,7 @@ class PeriodTable:
                     receipt.write_text()
 
     def replace(self, rows: DataFrame, periods: Collection[int]) -> None:
-        """Make the periods hold just their share of the rows, which must not come from this table."""
+        """Make the periods hold just their share of the rows, which must come from elsewhere."""
         wanted = self._with_period(rows).where(F.col(PERIOD).isin(*periods))
         replace_partitions(wanted, self.folder.path, [PERIOD], map(self._part, periods))
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.sources.tables import write_table
+from crestline.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,21 +35,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/crestline-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """Make a new folder in the shared folder, and remove it when the block ends."""
+    folder = Location(spark, scratch_folder(spark))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        system, path = folder.resolve()
+        system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as a Parquet table.
-
-    A checkpoint inherits the size estimate of its plan, and in a loop of joins that number grows
-    until planning stalls. A table starts again from its true size.
-    """
-    return write_table(rows, scratch_folder(rows.sparkSession))
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the size of the rows, from file sizes alone."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

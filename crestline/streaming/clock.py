@@ -41,7 +41,8 @@ class Watermarks:
     def closing_delivery(self, window_end_ms: Column) -> Column:
         """The first delivery of the micro-batch that brought the watermark to a window's end."""
         closers = [
-            F.when(window_end_ms <= _bigint(mark), delivery) for delivery, mark in self.after.items()
+            F.when(window_end_ms <= _bigint(mark), delivery)
+            for delivery, mark in self.after.items()
         ]
         return F.coalesce(*closers, F.lit(None).cast("int"))
 

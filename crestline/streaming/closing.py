@@ -66,7 +66,8 @@ def rank_closing_windows(
 
             closed = sum_spans(spans_until(spans, window, marks.now()), [key], window)
             ranking = top_per_window(closed, key, window, n)
-            publish(ranking.withColumn("closed_after", marks.closing_delivery(F.col(END))), batch_id)
+            closer = marks.closing_delivery(F.col(END))
+            publish(ranking.withColumn("closed_after", closer), batch_id)
 
             still_open = spans_after(spans, window, marks.now()).groupBy(key, FIRST, LAST)
             write_table(still_open.agg(F.sum("cnt").alias("cnt")), open_panes(batch_id))

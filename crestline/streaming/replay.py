@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.sources.folders import Location
-from crestline.sources.scratch import scratch_folder
+from crestline.sources.scratch import scratch_folder, temporary_folder
 from crestline.sources.tables import stream_table
 from crestline.streaming.job import StreamJob
 
@@ -36,24 +36,22 @@ class Inbox:
             (self._waiting / f"part={delivery}").move_to(self._arrived / f"part-{delivery}")
 
 
-def replay(make_job: Callable[..., StreamJob], *tables: DataFrame, finish: bool = True) -> DataFrame:
+def replay(
+    make_job: Callable[..., StreamJob], *tables: DataFrame, finish: bool = True
+) -> DataFrame:
     """Feed tables to ``make_job(*streams, output)`` and return what the job has published.
 
     The job stops after every delivery and resumes from its checkpoint for the next. Unless
     ``finish`` is false, the windows that are still open after the last one are closed.
     """
     spark = tables[0].sparkSession
-    folder = Location(spark, scratch_folder(spark))
-    inboxes = [Inbox(table, folder / f"input-{index}") for index, table in enumerate(tables)]
-    job = make_job(*(inbox.stream for inbox in inboxes), (folder / "output").path)
-    deliveries = sorted({delivery for inbox in inboxes for delivery in inbox.deliveries})
-    for index, delivery in enumerate(deliveries):
-        if index:
+    with temporary_folder(spark) as folder:
+        inboxes = [Inbox(table, folder / f"input-{index}") for index, table in enumerate(tables)]
+        job = make_job(*(inbox.stream for inbox in inboxes), scratch_folder(spark))
+        for delivery in sorted({number for inbox in inboxes for number in inbox.deliveries}):
+            for inbox in inboxes:
+                inbox.release(delivery)
             job.catch_up()
-        for inbox in inboxes:
-            inbox.release(delivery)
-    if finish:
-        job.finish()
-    else:
-        job.catch_up()
+        if finish:
+            job.finish()
     return job.published()

@@ -1,16 +1,20 @@
-"""Append-only outputs for ``foreachBatch`` that a repeated micro-batch cannot duplicate."""
+"""Outputs for ``foreachBatch`` that a repeated micro-batch cannot duplicate."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from crestline.operators.ranking import RANK_KEY
 from crestline.operators.reports import ReportLayout, render_reports
 from crestline.operators.windows import END
 from crestline.sources.folders import Location
+from crestline.sources.periods import PeriodTable, periods_of
+from crestline.sources.scratch import cached
 from crestline.sources.tables import read_stored, write_table
-from crestline.sources.text import print_reports, write_reports
+from crestline.sources.text import print_reports, print_rows, write_reports
 
 
 @dataclass(frozen=True)
@@ -25,15 +29,31 @@ class BatchTable:
         columns = read_stored(self.folder.spark, self.schema).columns
         return write_table(rows.select(*columns), self._path(batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all micro-batches, or of those before a given one."""
-        batches = [number for number in self.folder.numbers("batch") if before is None or number < before]
+        batches = [number for number in self.folder.numbers("batch") if number < before]
         return read_stored(self.folder.spark, self.schema, *map(self._path, batches))
 
     def _path(self, batch_id: int) -> str:
         return (self.folder / f"batch={batch_id}").path
 
 
+@dataclass(frozen=True)
+class RankingSink:
+    """Ranks upserted into a table by window end and rank, and with ``echo`` printed too."""
+
+    table: PeriodTable
+    echo: bool = False
+
+    def upsert(self, ranking: DataFrame, batch_id: int) -> None:
+        # The ranking is computed even for a repeat, because a state store commits only then.
+        with cached(ranking):
+            periods = periods_of(ranking, self.table.period_ms, self.table.time_ms)
+            self.table.upsert(ranking, RANK_KEY, batch_id, periods)
+            if self.echo and periods:
+                print_rows(ranking, RANK_KEY)
+
+
 @dataclass(frozen=True)
 class ReportSink:
     """Reports as a table ``reports``, as files under ``text`` and, with ``echo``, on stdout."""

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from crestline.operators import contenders, joins
+from crestline.plans.models import taste
 from crestline.session import build_session
 from tests import samples
 
@@ -11,6 +12,8 @@ from tests import samples
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The data is tiny, so quick compilation matters more than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset and summer time: no result may depend on it.
@@ -53,3 +56,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(contenders, "WORTHWHILE_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(taste, "PAGE_PLACES", 3)

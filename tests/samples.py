@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All addresses, accounts and broken lines are made up for tests."""
+"""Small tables full of edge cases. Addresses, accounts and broken lines are made up for tests."""
 
 from __future__ import annotations
 

@@ -86,18 +86,19 @@ def test_previous_event_across_slices(spark):
 
 def test_look_back_includes_both_ends(spark):
     draw = random.Random(4).randrange
-    counts = [(draw(3), draw(-90, 90), draw(1, 4)) for _ in range(40)]
+    events = [(draw(3), draw(-90, 90)) for _ in range(40)]
+    events += events[:10]
     probes = [(key, time) for key in range(4) for time in range(-100, 110)] * 2
     result = look_back(
         spark.createDataFrame(probes, "key int, time_ms bigint"),
-        spark.createDataFrame(counts, "key int, time_ms bigint, cnt bigint"),
+        spark.createDataFrame(events, "key int, time_ms bigint"),
         ["key"],
         lookback_ms=10,
     )
     expected = []
     for key, time in set(probes):
-        hits = [(at, n) for owner, at, n in counts if owner == key and time - 10 <= at <= time]
-        expected.append((key, time, sum(n for _, n in hits), max(hits, default=[None])[0]))
+        hits = [at for owner, at in events if owner == key and time - 10 <= at <= time]
+        expected.append((key, time, len(hits), max(hits, default=None)))
     assert bag(result) == bag(expected)
 
 
