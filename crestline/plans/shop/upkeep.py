@@ -23,6 +23,7 @@ from crestline.plans.shop.charts import rank_items
 from crestline.plans.storage import ranking_table, window_table
 from crestline.sources.folders import Location
 from crestline.sources.periods import periods_of
+from crestline.sources.scratch import materialize
 from crestline.sources.tables import deliveries_of, write_dated_table, write_table
 
 
@@ -91,8 +92,8 @@ def restate_item_ranking(
     table = ranking_table(folder / "ranking", "item_id bigint", window)
     table.finish_merge()
     if not table.merged_versions():
-        on_time = rank_items_on_time(events, window=window, delay_ms=delay_ms, n=n)
-        table.upsert(on_time, RANK_KEY, version=0)
+        on_time = materialize(rank_items_on_time(events, window=window, delay_ms=delay_ms, n=n))
+        table.upsert(on_time, RANK_KEY, 0, table.periods_for(on_time))
     version = table.merged_versions()[-1] + 1
 
     corrected = rank_items(events, window=window, n=n)
@@ -101,7 +102,8 @@ def restate_item_ranking(
     same_count = F.col("cnt").eqNullSafe(F.col("published_cnt"))
     changed = corrected.join(published, list(RANK_KEY), "left").where(~(same_item & same_count))
     corrections = write_table(changed, (folder / "corrections" / f"version={version}").path)
-    table.upsert(corrections.select(*corrected.columns), RANK_KEY, version)
+    ranks = corrections.select(*corrected.columns)
+    table.upsert(ranks, RANK_KEY, version, table.periods_for(ranks))
     return corrections
 
 

@@ -60,12 +60,9 @@ def stream_page_leaderboard(
             # Windows that were open may close now, even if they got no further view.
             periods.update(board.periods_after(marks.initial))
         history.add(pane_totals(views, ["url"], window), batch_id)
-        ranking = (
-            top_keys(history.reaching(periods), "url", window, n, weight="cnt")
-            .where(history.is_in(F.col(END), periods))
-            .withColumn("is_open", F.col(END) > marks.now())
-        )
-        board.upsert(ranking, RANK_KEY, batch_id, periods)
+        ranking = top_keys(history.reaching(periods), "url", window, n, weight="cnt")
+        entries = ranking.withColumn("is_open", F.col(END) > marks.now())
+        board.upsert(entries, RANK_KEY, batch_id, periods)
 
     viewed = F.when(is_page_view(asset_endings), F.col("url")).alias("url")
     writer = for_each_batch(requests.select("delivery", "event_time", viewed), folder, step)

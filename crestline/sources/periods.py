@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crestline.functions.times import floor_to
 from crestline.sources.folders import Location
-from crestline.sources.scratch import cached
 from crestline.sources.tables import read_stored, replace_partitions, write_table
 
 PERIOD = "period_ms"
@@ -43,6 +42,10 @@ class PeriodTable:
         paths = (folder.path for folder in folders)
         return read_stored(self.folder.spark, self.schema, *paths)
 
+    def periods_for(self, rows: DataFrame) -> list[int]:
+        """The periods to which rows of this table's kind belong."""
+        return periods_of(rows, self.period_ms, self.time_ms)
+
     def periods_after(self, time_ms: int) -> list[int]:
         """The stored periods that end after a time."""
         return [start for start in self.folder.numbers(PERIOD) if start + self.period_ms > time_ms]
@@ -52,13 +55,9 @@ class PeriodTable:
         return (self.folder / "_merged").numbers("version")
 
     def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        version: int,
-        periods: Collection[int] | None = None,
+        self, changes: DataFrame, keys: Sequence[str], version: int, periods: Collection[int]
     ) -> None:
-        """Merge in the rows, in place of stored rows with the same keys."""
+        """Merge rows into the given periods, in place of stored rows with the same keys."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = new.withColumn("age", F.lit(0)).unionByName(stored.withColumn("age", F.lit(1)))
@@ -72,26 +71,19 @@ class PeriodTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         version: int,
-        periods: Collection[int] | None = None,
+        periods: Collection[int],
     ) -> None:
-        """Set the touched periods to ``combine(stored, changes)``, once for each version.
-
-        A caller that knows the ``periods`` of the changes saves caching them to find out.
-        """
+        """Set the periods to their share of ``combine(stored, changes)``, once for each version."""
         self.finish_merge()
         if self._receipt(version).exists():
             return
-        if periods is None:
-            with cached(changes):
-                periods = periods_of(changes, self.period_ms, self.time_ms)
-                self.merge(changes, combine, version, periods)
-        elif periods:
-            combined = self._with_period(combine(self.read(periods), changes))
-            write_table(combined, self._staged.path, [PERIOD])
-            (self._staged / f"_version-{version}").write_text()
-            self.finish_merge()
-        else:
+        if not periods:
             self._receipt(version).write_text()
+            return
+        combined = self._within(combine(self.read(periods), changes), periods)
+        write_table(combined, self._staged.path, [PERIOD])
+        (self._staged / f"_version-{version}").write_text()
+        self.finish_merge()
 
     def finish_merge(self) -> None:
         """Put a wholly staged merge into place, if there is one that has no receipt yet."""
@@ -105,8 +97,8 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Make the periods hold just their share of the rows, which must come from elsewhere."""
-        wanted = self._with_period(rows).where(F.col(PERIOD).isin(*periods))
-        replace_partitions(wanted, self.folder.path, [PERIOD], map(self._part, periods))
+        parts = map(self._part, periods)
+        replace_partitions(self._within(rows, periods), self.folder.path, [PERIOD], parts)
 
     @property
     def _staged(self) -> Location:
@@ -120,3 +112,6 @@ class PeriodTable:
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PERIOD, floor_to(self.time_ms, self.period_ms))
+
+    def _within(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
+        return self._with_period(rows).where(F.col(PERIOD).isin(*periods))

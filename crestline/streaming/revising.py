@@ -49,10 +49,10 @@ class History:
         """All rows that affect results in the periods, each with the ``batch`` that added it."""
         spark, schema = self.folder.spark, f"{self.schema}, {PERIOD} bigint, batch bigint"
         wanted = {*periods, *(period - self.period_ms for period in periods)}
-        filed = sorted(wanted.intersection(self.folder.numbers(PERIOD)))
+        parts = (self.folder / f"{PERIOD}={period}" for period in sorted(wanted))
+        filed = [part.path for part in parts if part.exists()]
         if not filed:
             return read_stored(spark, schema).drop(PERIOD)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*((self.folder / f"{PERIOD}={period}").path for period in filed))
+        rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*filed)
         needed = self.is_in(event_ms(), periods) | self.is_in(event_ms() + self.reach_ms, periods)
         return rows.where(needed).drop(PERIOD)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from crestline.operators.ranking import RANK_KEY
 from crestline.operators.reports import ReportLayout, render_reports
 from crestline.operators.windows import END
 from crestline.sources.folders import Location
-from crestline.sources.periods import PeriodTable, periods_of
+from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import cached
 from crestline.sources.tables import read_stored, write_table
 from crestline.sources.text import print_reports, print_rows, write_reports
@@ -27,15 +26,12 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of the rows, and return them as stored."""
         columns = read_stored(self.folder.spark, self.schema).columns
-        return write_table(rows.select(*columns), self._path(batch_id))
+        return write_table(rows.select(*columns), (self.folder / f"batch={batch_id}").path)
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The rows of all micro-batches, or of those before a given one."""
-        batches = [number for number in self.folder.numbers("batch") if number < before]
-        return read_stored(self.folder.spark, self.schema, *map(self._path, batches))
-
-    def _path(self, batch_id: int) -> str:
-        return (self.folder / f"batch={batch_id}").path
+        rows = read_stored(self.folder.spark, f"{self.schema}, batch bigint", self.folder.path)
+        return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -48,7 +44,7 @@ class RankingSink:
     def upsert(self, ranking: DataFrame, batch_id: int) -> None:
         # The ranking is computed even for a repeat, because a state store commits only then.
         with cached(ranking):
-            periods = periods_of(ranking, self.table.period_ms, self.table.time_ms)
+            periods = self.table.periods_for(ranking)
             self.table.upsert(ranking, RANK_KEY, batch_id, periods)
             if self.echo and periods:
                 print_rows(ranking, RANK_KEY)

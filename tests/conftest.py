@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
-from crestline.operators import contenders, joins
-from crestline.plans.models import taste
 from crestline.session import build_session
 from tests import samples
+from tests.support import paths_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The data is tiny, so quick compilation matters more than fast code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset and summer time: no result may depend on it.
@@ -51,9 +53,23 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Make small inputs take the paths meant for large ones: pre-filters and sharded joins."""
-    monkeypatch.setattr(contenders, "WORTHWHILE_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
-    monkeypatch.setattr(taste, "PAGE_PLACES", 3)
+def as_if_large():
+    with paths_for_large_data():
+        yield
+
+
+@pytest.fixture(scope="session")
+def for_each_name(spark):
+    """Run ``work(session, name)`` side by side for the selected tests that use a fixture.
+
+    On tiny tables a query spends its time planning, on one core. The result maps names to futures.
+    """
+    ensure_callback_server_started(spark.sparkContext._gateway)
+
+    def run(request, work):
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = sorted({test.callspec.params["name"] for test in tests})
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {name: pool.submit(work, spark.newSession(), name) for name in names}
+
+    return run

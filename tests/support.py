@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.operators import contenders, joins
 from crestline.operators.windows import SlidingWindow
-from crestline.plans.oracles import with_definitions
+from crestline.plans.models import taste
+from crestline.plans.oracles import oracle_statements, with_definitions
 from tests.samples import SCHEMAS
 
 
+@contextmanager
+def paths_for_large_data() -> Iterator[None]:
+    """Make small inputs take the paths meant for large ones: pre-filters and sharded joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(contenders, "WORTHWHILE_BYTES", 0)
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(joins, "ROWS_PER_SHARD", 5)
+        patch.setattr(taste, "PAGE_PLACES", 3)
+        yield
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floating-point values cut to twelve significant digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -32,6 +47,17 @@ def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def contents(rows: DataFrame) -> tuple[list[str], Counter]:
+    """The column names and rows of a result."""
+    return rows.columns, bag(rows)
+
+
+def expected_contents(data_dir: str, name: str) -> tuple[list[str], Counter]:
+    """The column names and rows that a query's statement in SQL gives."""
+    columns, rows = run_duckdb(data_dir, oracle_statements()[name])
+    return columns, bag(rows)
+
+
 def ask(data_dir: str, query: str) -> list[tuple]:
     """The rows of a DuckDB query that may use the shared definitions."""
     return run_duckdb(data_dir, with_definitions(query))[1]

@@ -4,34 +4,47 @@ import pytest
 
 from crestline.plans.catalog import QUERIES
 from crestline.plans.oracles import oracle_statements
-from tests.support import bag, run_duckdb
+from tests.support import contents, expected_contents, paths_for_large_data
 
-STATEMENTS = oracle_statements()
+EXACT = list(oracle_statements())
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    columns, expected = run_duckdb(data_dir, STATEMENTS[name])
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
-    return expected
+def query_on(data_dir):
+    return lambda session, name: contents(QUERIES[name](session, data_dir))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows_by_the_paths_for_large_data(
-    spark, awkward_tables, as_if_large, name
-):
-    assert check(spark, name, awkward_tables)
+@pytest.fixture(scope="module")
+def on_typical_rows(request, for_each_name, small_tables):
+    return for_each_name(request, query_on(small_tables))
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if not name.endswith("_stream")])
-def test_batch_query_matches_sql_on_typical_rows(spark, small_tables, name):
-    assert check(spark, name, small_tables)
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, for_each_name, awkward_tables):
+    with paths_for_large_data():
+        return for_each_name(request, query_on(awkward_tables))
+
+
+@pytest.fixture(scope="module")
+def on_unusable_rows(request, for_each_name, barren_tables):
+    return for_each_name(request, query_on(barren_tables))
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_typical_rows(on_typical_rows, small_tables, name):
+    columns, rows = on_typical_rows[name].result()
+    assert rows and (columns, rows) == expected_contents(small_tables, name)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_awkward_rows_by_the_paths_for_large_data(on_awkward_rows, awkward_tables, name):
+    columns, rows = on_awkward_rows[name].result()
+    assert rows and (columns, rows) == expected_contents(awkward_tables, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_tables_that_have_no_usable_row(spark, barren_tables, name):
-    if name in STATEMENTS:
-        check(spark, name, barren_tables)
+def test_tables_without_a_usable_row(on_unusable_rows, barren_tables, name):
+    columns, rows = on_unusable_rows[name].result()
+    if name in EXACT:
+        assert (columns, rows) == expected_contents(barren_tables, name)
     else:
-        assert QUERIES[name](spark, barren_tables).collect() == []
+        assert not rows

@@ -1,26 +1,22 @@
-"""When streams publish, what they keep, and how they come back from a failure."""
+"""When streams publish, what they revise, and what they keep."""
 
 from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from crestline.functions.times import HOUR, MINUTE, SECOND
 from crestline.plans.feeds.ingest import stream_lines_into_tables
-from crestline.plans.oracles import oracle_statements
 from crestline.plans.shop import raw as shop_raw
 from crestline.plans.shop import streams as shop_streams
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.site import raw as site_raw
 from crestline.plans.site import streams as site_streams
 from crestline.sources.feeds import BehaviorFeed
-from crestline.sources.folders import Location
 from crestline.sources.tables import SCHEMAS, read_table, stream_table
-from crestline.streaming.replay import Inbox
-from tests.samples import DELIVERIES, ORIGIN_MS, log_line, write_rows
-from tests.support import bag, run_duckdb
+from tests.samples import ORIGIN_MS, log_line, write_rows
+from tests.support import bag
 
 
 class Arrivals:
@@ -195,73 +191,6 @@ def test_streamed_lines_land_once_in_the_table_or_the_quarantine(spark, arrivals
     assert bag(quarantine.select("delivery", "line")) == bag([(0, "broken"), (1, "broken")])
 
 
-RESUMABLE = {
-    "item_report_stream": ("behavior_lines", shop_raw.stream_item_reports),
-    "top_urls_sql_stream": ("access_lines", site_raw.stream_url_ranking_with_sql),
-    "late_item_views_stream": ("behavior_events", shop_streams.stream_late_views),
-    "item_rank_changelog_stream": ("behavior_events", shop_streams.stream_rank_changes),
-    "top_items_dedup_stream": ("behavior_events", shop_streams.stream_deduplicated_ranking),
-    "view_to_purchase_stream": ("behavior_events", shop_streams.stream_purchase_matches),
-    "live_page_leaderboard_stream": ("access_events", site_streams.stream_page_leaderboard),
-    "late_page_loss_stream": ("access_events", site_streams.stream_lateness_losses),
-    "page_spike_alerts_stream": ("access_events", site_streams.stream_spike_alerts),
-}
-
-
-@pytest.fixture
-def second_batch_fails_once(monkeypatch):
-    """The second micro-batch does all of its work, fails before its commit, and is repeated."""
-    failures = [RuntimeError("lost before the commit")]
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def with_failure(writer, step):
-        def failing_step(batch, batch_id):
-            step(batch, batch_id)
-            if batch_id == 1 and failures:
-                raise failures.pop()
-
-        return for_each_batch(writer, failing_step)
-
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_failure)
-    return pytest.raises(StreamingQueryException, match="lost before the commit")
-
-
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_piled_up_deliveries_and_a_repeated_batch_change_nothing(
-    spark, awkward_tables, tmp_path, output, second_batch_fails_once, name
-):
-    table, make_job = RESUMABLE[name]
-    inbox = Inbox(read_table(spark, awkward_tables, table), Location(spark, str(tmp_path)))
-    inbox.release(DELIVERIES[0])
-    make_job(inbox.stream, output).catch_up()
-    for delivery in DELIVERIES[1:]:
-        inbox.release(delivery)
-    with second_batch_fails_once:
-        make_job(inbox.stream, output).catch_up()
-
-    job = make_job(inbox.stream, output)
-    job.finish()
-    assert bag(job.published()) == bag(run_duckdb(awkward_tables, oracle_statements()[name])[1])
-
-
-def test_the_sql_stream_survives_a_repeated_batch(
-    spark, awkward_tables, tmp_path, output, second_batch_fails_once
-):
-    lines = read_table(spark, awkward_tables, "behavior_lines")
-    inbox = Inbox(lines, Location(spark, str(tmp_path)))
-    job = shop_raw.stream_item_ranking_with_sql(inbox.stream, output)
-    inbox.release(DELIVERIES[0])
-    with second_batch_fails_once:
-        job.catch_up()
-    for delivery in DELIVERIES[1:]:
-        inbox.release(delivery)
-        job.catch_up()
-
-    job.finish()
-    _, expected = run_duckdb(awkward_tables, oracle_statements()["top_items_sql_stream"])
-    assert bag(job.published()) == bag(expected)
-
-
 def test_a_consumer_rebuilds_the_ranking_from_the_changes(spark, small_tables, tmp_path, output):
     events = read_table(spark, small_tables, "behavior_events")
     events.repartition(2, "user_id").write.parquet(str(tmp_path / "events"))

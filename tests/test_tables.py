@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crestline.plans.oracles import oracle_statements
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.shop.upkeep import merge_item_counts, restate_item_ranking
 from crestline.sources import periods
@@ -14,9 +13,10 @@ from crestline.sources.folders import Location
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import scratch_folder, shared_folder
 from crestline.sources.tables import read_table, replace_partitions, write_table
-from tests.support import bag, run_duckdb
+from tests.support import bag, contents, expected_contents
 
 SCHEMA = "at bigint, key string, value int"
+KEYS = ["at", "key"]
 
 
 class Stopped(Exception):
@@ -27,14 +27,15 @@ class Stopped(Exception):
 def table(spark, output):
     table = PeriodTable(Location(spark, output), SCHEMA, F.col("at"), 10)
     rows = spark.createDataFrame([(-1, "a", 1), (1, "a", 1), (1, "b", 1), (25, "a", 1)], SCHEMA)
-    table.upsert(rows, ["at", "key"], version=0)
+    table.upsert(rows, KEYS, 0, table.periods_for(rows))
     return table
 
 
-def test_upsert_rewrites_only_the_touched_periods(spark, table, output):
+def test_upsert_rewrites_only_the_given_periods_and_only_once(spark, table, output):
+    changes = [(1, "a", 2), (9, "a", 2), (26, "in another period", 2)]
     untouched = set(table.read([-10, 20]).inputFiles())
-    table.upsert(spark.createDataFrame([(1, "a", 2), (9, "a", 2)], SCHEMA), ["at", "key"], 1)
-    table.upsert(spark.createDataFrame([(1, "a", 3)], SCHEMA), ["at", "key"], 1)
+    table.upsert(spark.createDataFrame(changes, SCHEMA), KEYS, 1, [0])
+    table.upsert(spark.createDataFrame([(1, "a", 3)], SCHEMA), KEYS, 1, [0])
 
     expected = bag([(-1, "a", 1), (1, "a", 2), (1, "b", 1), (9, "a", 2), (25, "a", 1)])
     assert bag(table.read()) == expected
@@ -64,9 +65,9 @@ def test_a_restart_completes_a_stopped_merge_in_any_order(
         with pytest.raises(Stopped):
             merge_item_counts(events.where("delivery = 2"), output)
 
-    _, expected = run_duckdb(awkward_tables, oracle_statements()["item_counts_incremental_merge"])
-    assert bag(merge_item_counts(events, output)) == bag(expected)
-    assert bag(merge_item_counts(events, output)) == bag(expected)
+    expected = expected_contents(awkward_tables, "item_counts_incremental_merge")
+    assert contents(merge_item_counts(events, output)) == expected
+    assert contents(merge_item_counts(events, output)) == expected
 
 
 def test_restatement_leaves_the_corrected_ranking(spark, awkward_tables, output):
