@@ -17,7 +17,7 @@ from crestline.plans.models.outcome import Outcome
 from crestline.session import build_session
 from crestline.sources.feeds import SERVER_UTC_OFFSET, AccessFeed, BehaviorFeed
 from crestline.sources.lines import read_lines, stream_lines
-from crestline.sources.tables import LINES, stream_table, write_table
+from crestline.sources.tables import LINES, read_folder, stream_folder, write_table
 from crestline.streaming.job import StreamJob
 
 
@@ -148,10 +148,12 @@ def _open_input(spark: SparkSession, job: Job, arguments: argparse.Namespace) ->
     if job.streaming:
         if is_text:
             return stream_lines(spark, arguments.input, arguments.max_files)
-        return stream_table(spark, arguments.input, job.schema, arguments.max_files)
+        return stream_folder(spark, arguments.input, job.schema, arguments.max_files)
     if is_text:
         return read_lines(spark, arguments.input, numbered=job.needs_line_ids)
-    return (spark.read.schema(job.schema) if job.schema else spark.read).parquet(arguments.input)
+    if job.schema:
+        return read_folder(spark, arguments.input, job.schema)
+    return spark.read.parquet(arguments.input)
 
 
 def _run_stream(job: StreamJob, arguments: argparse.Namespace) -> None:

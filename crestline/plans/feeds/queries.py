@@ -12,8 +12,8 @@ from crestline.operators.windows import SlidingWindow
 from crestline.plans.feeds import custom, disorder, ingest
 from crestline.sources.feeds import AccessFeed, BehaviorFeed, Feed
 from crestline.sources.scratch import scratch_folder
-from crestline.sources.tables import read_table
-from crestline.streaming.replay import replay
+from crestline.sources.tables import read_table, stream_table
+from crestline.streaming.replay import backfill
 
 _BEHAVIOR, _ACCESS = BehaviorFeed(), AccessFeed()
 
@@ -59,9 +59,9 @@ def strict_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly tally of both typed tables after streaming the lines in, with restarts."""
-    feeds = (_lines(spark, data_dir, feed) for feed in (_BEHAVIOR, _ACCESS))
-    return replay(ingest.stream_both_feeds, *feeds)
+    """An hourly tally of both typed tables after streaming all lines into them."""
+    feeds = (stream_table(spark, data_dir, table) for table in ("behavior_lines", "access_lines"))
+    return backfill(ingest.stream_both_feeds, *feeds)
 
 
 def arrival_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The shop jobs with their defaults, over the tables of a data folder.
 
 Windows last an hour and slide by five minutes, lists have five places, and ``_ms`` columns are
-epoch milliseconds. Jobs that write do so in a new scratch folder. Streams are replayed delivery by
-delivery, with a stop and a restart after each.
+epoch milliseconds. Jobs that write do so in a new scratch folder. Streams that depend on the order
+of arrival are replayed delivery by delivery, with a restart after each; the others read the table
+in place.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.plans.shop import charts, insights, raw, streams, upkeep
 from crestline.sources.scratch import scratch_folder
-from crestline.sources.tables import read_table
-from crestline.streaming.replay import replay
+from crestline.sources.tables import read_table, stream_table
+from crestline.streaming.replay import backfill, replay
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_events")
 
 
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "behavior_events")
+
+
 def item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A text report of each window's most viewed items, from raw lines."""
     return raw.report_items(_lines(spark, data_dir), scratch_folder(spark))
@@ -171,9 +176,9 @@ def item_rank_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item ranking of a feed that re-sends events, with each view counted once."""
-    return replay(streams.stream_deduplicated_ranking, _events(spark, data_dir))
+    return backfill(streams.stream_deduplicated_ranking, _event_stream(spark, data_dir))
 
 
 def view_to_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's views of the item in the hour before."""
-    return replay(streams.stream_purchase_matches, _events(spark, data_dir))
+    return backfill(streams.stream_purchase_matches, _event_stream(spark, data_dir))

@@ -25,7 +25,7 @@ from crestline.sources.tables import read_stored
 from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import EndOfInput, StreamJob, append_to_table, for_each_batch
 from crestline.streaming.sinks import RankingSink, ReportSink
-from crestline.streaming.watermarked import PROMPT_WATERMARK, final_counts, with_watermark
+from crestline.streaming.watermarked import final_counts, stateful_settings, with_watermark
 
 EVENTS_VIEW = "shop_events"
 COUNTS_VIEW = "item_window_counts"
@@ -135,8 +135,8 @@ def stream_item_ranking_with_sql(
         ranking = closed.sparkSession.sql(rank_counts_sql("{closed}", "item_id", n), closed=closed)
         sink.upsert(ranking, batch_id)
 
-    writer = for_each_batch(counts, folder, publish)
-    return StreamJob(folder.spark, [writer], sink.table.read, end_of_input, PROMPT_WATERMARK)
+    writer, settings = for_each_batch(counts, folder, publish), stateful_settings(folder.spark)
+    return StreamJob(folder.spark, [writer], sink.table.read, end_of_input, settings)
 
 
 def stream_item_counts(
@@ -156,8 +156,8 @@ def stream_item_counts(
     def published() -> DataFrame:
         return read_stored(folder.spark, COUNTS_SCHEMA, (folder / "counts").path)
 
-    writer = append_to_table(counts, folder, "counts")
-    return StreamJob(folder.spark, [writer], published, end_of_input, PROMPT_WATERMARK)
+    writer, settings = append_to_table(counts, folder, "counts"), stateful_settings(folder.spark)
+    return StreamJob(folder.spark, [writer], published, end_of_input, settings)
 
 
 def follow_item_counts(spark: SparkSession, output: str) -> DataFrame:

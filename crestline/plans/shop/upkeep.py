@@ -46,7 +46,9 @@ def merge_item_counts(
     columns = "item_id bigint, cnt bigint, first_delivery int, last_delivery int"
     table = window_table(Location(events.sparkSession, output) / "counts", columns, window)
     table.finish_merge()
-    for delivery in sorted(set(deliveries_of(events)).difference(table.merged_versions())):
+    pending = set(deliveries_of(events)).difference(table.merged_versions())
+    # Newest first: in a backlog, late views then meet old periods while these are still small.
+    for delivery in sorted(pending, reverse=True):
         views = events.where(is_item_view() & (F.col("delivery") == delivery))
         periods = periods_of(views, table.period_ms, event_ms(), event_ms() + window.size_ms)
         counts = window_counts(views, ["item_id", "delivery"], window, added=F.count("*"))

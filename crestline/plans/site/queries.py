@@ -1,8 +1,8 @@
 """The site jobs with their defaults, over the tables of a data folder.
 
 Windows last ten minutes and slide by five seconds, and ``_ms`` columns are epoch milliseconds.
-Jobs that write do so in a new scratch folder. Streams are replayed delivery by delivery, with a
-stop and a restart after each.
+Jobs that write do so in a new scratch folder. Streams that depend on the order of arrival are
+replayed delivery by delivery, with a restart after each; the others read the table in place.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.plans.site import charts, raw, streams, traffic, visits
 from crestline.sources.scratch import scratch_folder
-from crestline.sources.tables import read_table
-from crestline.streaming.replay import replay
+from crestline.sources.tables import read_table, stream_table
+from crestline.streaming.replay import backfill, replay
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_events")
 
 
+def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "access_events")
+
+
 def page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A text report of each window's three most viewed pages, from raw lines."""
     return raw.report_pages(_lines(spark, data_dir), scratch_folder(spark))
@@ -125,7 +129,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_page_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top-three board after the last delivery, open windows included."""
-    return replay(streams.stream_page_leaderboard, _requests(spark, data_dir))
+    return backfill(streams.stream_page_leaderboard, _request_stream(spark, data_dir))
 
 
 def late_page_loss_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +139,9 @@ def late_page_loss_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a page's views triple against the ten minutes before."""
-    return replay(streams.stream_spike_alerts, _requests(spark, data_dir))
+    return backfill(streams.stream_spike_alerts, _request_stream(spark, data_dir))
 
 
 def approx_frequent_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that take 5% of a window's requests, from state of a fixed size per pane."""
-    return replay(streams.stream_frequent_urls, _requests(spark, data_dir))
+    return backfill(streams.stream_frequent_urls, _request_stream(spark, data_dir))

@@ -22,6 +22,10 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self.resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def make_folder(self) -> None:
         system, path = self.resolve()
         system.mkdirs(path)

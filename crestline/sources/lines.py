@@ -5,12 +5,12 @@ Files below a folder named ``delivery=N`` belong to delivery N, and all others t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline.operators.joins import Lookup
 from crestline.sources.scratch import materialize
-from crestline.sources.tables import arrival_options
+from crestline.sources.tables import arrival_options, delivery_from_path
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -28,15 +28,10 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
     return _unnumbered(spark.readStream.options(**arrival_options(max_files)).text(path))
 
 
-def _delivery() -> Column:
-    path = F.col("_metadata.file_path")
-    number = F.substring_index(F.substring_index(path, "/delivery=", -1), "/", 1)
-    return F.when(path.contains("/delivery="), number.cast("int")).otherwise(0).alias("delivery")
-
-
 def _unnumbered(text: DataFrame) -> DataFrame:
     line_id = F.lit(None).cast("bigint").alias("line_id")
-    return text.select(line_id, _delivery(), F.col("value").alias("line"))
+    delivery = delivery_from_path().alias("delivery")
+    return text.select(line_id, delivery, F.col("value").alias("line"))
 
 
 def _numbered(text: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def _numbered(text: DataFrame) -> DataFrame:
     # Stored, because a second scan may split the files differently.
     lines = materialize(
         text.select(
-            _delivery(),
+            delivery_from_path().alias("delivery"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),

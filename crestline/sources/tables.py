@@ -35,6 +35,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed's table of a data folder as a stream, read where it lies."""
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
+    path = table.path if table.is_folder() else f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_stored(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """The declared columns of the rows under the paths; a path that was never written has none."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -50,11 +58,29 @@ def deliveries_of(rows: DataFrame) -> list[int]:
     return sorted(row.delivery for row in rows.select("delivery").distinct().collect())
 
 
-def stream_table(
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A feed's Parquet table at any path. Without a ``delivery`` column it is all delivery 0."""
+    rows = spark.read.schema(schema).parquet(path)
+    has_deliveries = "delivery" in spark.read.parquet(path).columns
+    return rows if has_deliveries else rows.withColumn("delivery", F.lit(0))
+
+
+def stream_folder(
     spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(schema).options(**arrival_options(max_files)).parquet(path)
+    """Follow a feed's Parquet files as they arrive anywhere below a folder.
+
+    Rows that do not state their ``delivery`` take it from the path, as text lines do.
+    """
+    rows = spark.readStream.schema(schema).options(**arrival_options(max_files)).parquet(path)
+    return rows.withColumn("delivery", F.coalesce("delivery", delivery_from_path()))
+
+
+def delivery_from_path() -> Column:
+    """N for a row whose file lies below a folder named ``delivery=N``, and otherwise 0."""
+    path = F.col("_metadata.file_path")
+    number = F.substring_index(F.substring_index(path, "/delivery=", -1), "/", 1)
+    return F.when(path.contains("/delivery="), number.cast("int")).otherwise(0)
 
 
 def arrival_options(max_files: int | None) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Run a streaming job over a stored table, delivery by delivery, as it would have run live."""
+"""Run a streaming job over stored tables: as it would have run live, or as fast as it can."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crestline.sources.folders import Location
 from crestline.sources.scratch import scratch_folder, temporary_folder
-from crestline.sources.tables import stream_table
+from crestline.sources.tables import stream_folder
 from crestline.streaming.job import StreamJob
 
 # Small row groups let many tasks share a delivery that is only a few files.
@@ -28,7 +28,7 @@ class Inbox:
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
         self._arrived.make_folder()
         self.deliveries = self._waiting.numbers("part")
-        self.stream = stream_table(folder.spark, self._arrived.path, table.schema)
+        self.stream = stream_folder(folder.spark, self._arrived.path, table.schema)
 
     def release(self, delivery: int) -> None:
         """Let the files of a delivery arrive, if the table has it."""
@@ -55,3 +55,13 @@ def replay(
         if finish:
             job.finish()
     return job.published()
+
+
+def backfill(make_job: Callable[..., StreamJob], *streams: DataFrame) -> DataFrame:
+    """Let ``make_job(*streams, output)`` catch up, and return what it has published.
+
+    For jobs whose result does not depend on the order of arrival, this saves a replay's copy.
+    """
+    job = make_job(*streams, scratch_folder(streams[0].sparkSession))
+    job.catch_up()
+    return job.published()

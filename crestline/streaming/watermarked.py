@@ -6,15 +6,25 @@ For heavier overlap see ``crestline.streaming.closing``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.operators.windows import END, SlidingWindow
 from crestline.streaming.job import EndOfInput
 
-# To allow for chains of stateful operators, Spark judges lateness by a watermark that lags one
-# micro-batch behind. These queries have a single such operator and can use the current one.
-PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def stateful_settings(spark: SparkSession) -> dict[str, str]:
+    """The session settings with which a query on ``final_counts`` should start."""
+    # To allow for chains of stateful operators, Spark judges lateness by a watermark that lags one
+    # micro-batch behind. These queries have a single such operator and can use the current one.
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    # State partitions are never coalesced, and the default of 200 swamps a single machine.
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        settings[_PARTITIONS] = str(context.defaultParallelism)
+    return settings
 
 
 def with_watermark(events: DataFrame, delay_ms: int, end_of_input: EndOfInput) -> DataFrame:

@@ -129,6 +129,21 @@ def test_jobs_on_text_write_their_tables(spark, run_on, output, text, command, t
     assert spark.read.parquet(f"{output}/{table}").count() == rows
 
 
+@pytest.mark.parametrize("loader", ["load", "load-strict", "load-stream"])
+def test_loaded_tables_feed_batch_and_streaming_jobs(spark, tmp_path, loader):
+    lines, loaded, result = (str(tmp_path / name) for name in ("lines", "loaded", "result"))
+    for delivery, text in {1: BEHAVIOR_LINES, 2: "8,9,100,pv,1511658000\n"}.items():
+        Path(lines, f"delivery={delivery}").mkdir(parents=True)
+        Path(lines, f"delivery={delivery}", "feed.txt").write_text(text)
+    call(spark, loader, "--feed", "behavior", "--input", lines, "--output", loaded)
+
+    for job in ("late-views-stream", "extract-item-views"):
+        call(spark, job, "--input", f"{loaded}/behavior_events", "--output", result)
+    late = spark.read.parquet(f"{result}/late_views").select("delivery", "missed_windows")
+    assert bag(late) == bag([(2, 1)])
+    assert spark.read.parquet(f"{result}/item_views").count() == 11
+
+
 def test_any_key_of_any_table(spark, awkward_tables, output):
     call(
         spark,

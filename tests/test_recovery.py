@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from crestline.plans.feeds.ingest import stream_both_feeds
 from crestline.plans.shop import raw as shop_raw
 from crestline.plans.shop import streams as shop_streams
 from crestline.plans.site import raw as site_raw
@@ -13,7 +14,7 @@ from crestline.sources.folders import Location
 from crestline.sources.tables import read_table
 from crestline.streaming.replay import Inbox, replay
 from tests.samples import DELIVERIES, ORIGIN_MS
-from tests.support import ask, bag, contents, expected_contents
+from tests.support import ask, bag, contents, expected_contents, paths_for_large_data
 
 ON_SPARKS_WATERMARK = {
     "item_window_counts_stream": ("behavior_lines", shop_raw.stream_item_counts),
@@ -101,3 +102,22 @@ def cut_at_midnight(request, for_each_name, awkward_tables):
 @pytest.mark.parametrize("name", INDIFFERENT_TO_CUTS)
 def test_a_cut_between_two_periods(cut_at_midnight, awkward_tables, name):
     assert cut_at_midnight[name].result() == expected_contents(awkward_tables, name)
+
+
+@pytest.fixture(scope="module")
+def delivery_by_delivery(request, for_each_name, small_tables):
+    def run(session, name):
+        if name == "ingest_feeds_stream":
+            tables, make_job = ("behavior_lines", "access_lines"), stream_both_feeds
+        else:
+            *tables, make_job = STREAMS[name]
+        inputs = [read_table(session, small_tables, table) for table in tables]
+        return contents(replay(make_job, *inputs))
+
+    with paths_for_large_data():
+        return for_each_name(request, run)
+
+
+@pytest.mark.parametrize("name", [*INDIFFERENT_TO_CUTS, "ingest_feeds_stream"])
+def test_a_restart_after_every_delivery(delivery_by_delivery, small_tables, name):
+    assert delivery_by_delivery[name].result() == expected_contents(small_tables, name)

@@ -14,9 +14,10 @@ from crestline.plans.shop.charts import rank_items
 from crestline.plans.site import raw as site_raw
 from crestline.plans.site import streams as site_streams
 from crestline.sources.feeds import BehaviorFeed
-from crestline.sources.tables import SCHEMAS, read_table, stream_table
+from crestline.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
+from crestline.streaming.replay import backfill
 from tests.samples import ORIGIN_MS, log_line, write_rows
-from tests.support import bag
+from tests.support import bag, contents, expected_contents
 
 
 class Arrivals:
@@ -25,7 +26,7 @@ class Arrivals:
     def __init__(self, spark, tmp_path, table):
         self._folder, self._table, self._delivery = tmp_path / table, table, 0
         self._folder.mkdir()
-        self.stream = stream_table(spark, str(self._folder), SCHEMAS[table])
+        self.stream = stream_folder(spark, str(self._folder), SCHEMAS[table])
 
     def lines(self, *texts):
         self._deliver([(at, self._delivery, text) for at, text in enumerate(texts)])
@@ -191,10 +192,18 @@ def test_streamed_lines_land_once_in_the_table_or_the_quarantine(spark, arrivals
     assert bag(quarantine.select("delivery", "line")) == bag([(0, "broken"), (1, "broken")])
 
 
+def test_a_partitioned_table_streams_in_place(spark, awkward_tables, tmp_path):
+    events = read_table(spark, awkward_tables, "behavior_events")
+    events.write.partitionBy("delivery").parquet(str(tmp_path / "behavior_events.parquet"))
+    stream = stream_table(spark, str(tmp_path), "behavior_events")
+    late = backfill(shop_streams.stream_late_views, stream)
+    assert contents(late) == expected_contents(awkward_tables, "late_item_views_stream")
+
+
 def test_a_consumer_rebuilds_the_ranking_from_the_changes(spark, small_tables, tmp_path, output):
     events = read_table(spark, small_tables, "behavior_events")
     events.repartition(2, "user_id").write.parquet(str(tmp_path / "events"))
-    stream = stream_table(spark, str(tmp_path / "events"), events.schema, max_files=1)
+    stream = stream_folder(spark, str(tmp_path / "events"), events.schema, max_files=1)
     job = shop_streams.stream_rank_changes(stream, output)
     job.catch_up()
     assert bag(shop_streams.apply_rank_changes(job.published())) == bag(rank_items(events))
