@@ -16,6 +16,7 @@ from crestline.plans.catalog import JOBS, QUERIES, Job
 from crestline.plans.models.outcome import Outcome
 from crestline.session import build_session
 from crestline.sources.feeds import SERVER_UTC_OFFSET, AccessFeed, BehaviorFeed
+from crestline.sources.folders import output_path
 from crestline.sources.lines import read_lines, stream_lines
 from crestline.sources.tables import LINES, read_folder, stream_folder, write_table
 from crestline.streaming.job import StreamJob
@@ -45,7 +46,8 @@ _OPTIONS = {
     "where": ("--where", {"help": "SQL condition for the rows that count"}),
     "time_column": ("--time-column", {"help": "column with the event time"}),
     "key": ("--key", {"help": "column to rank"}),
-    "delay_seconds": ("--delays", {"type": int, "nargs": "+", "help": "candidates, in seconds"}),
+    "delays": ("--delays", {"type": int, "nargs": "+", "help": "candidates, in seconds"}),
+    "tolerance_ms": ("--tolerance", {"type": duration_ms, "help": "lead that is still normal"}),
     "gap_ms": ("--gap", {"type": duration_ms, "help": "longest pause within a visit"}),
     "lookback_ms": ("--lookback", {"type": duration_ms, "help": "time before a purchase"}),
     "views_per_minute": ("--views-per-minute", {"type": positive_int, "help": "more is a flood"}),
@@ -167,6 +169,6 @@ def _run_stream(job: StreamJob, arguments: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        write_table(result, f"{output}/result")
+        write_table(result, output_path(result, output, "result"))
     else:
         result.show(truncate=80)

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.times import SECOND, event_ms, floor_to
+from crestline.sources.scratch import materialize
 
 _RANGES_PER_PARTITION = 4
 _MOST_RANGES = 50_000
@@ -21,8 +21,7 @@ _MOST_RANGES = 50_000
 
 def range_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into similar ranges, a few per shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_PARTITION * partitions, _MOST_RANGES)
+    ranges = _range_count(rows)
     shares = [index / ranges for index in range(1, ranges)]
     quantiles = F.percentile_approx(F.col(column).cast("double"), shares, accuracy=4 * ranges)
     return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
@@ -80,28 +79,28 @@ def with_full_rank(
     )
 
 
-def with_previous_event(
-    events: DataFrame, actor: str, value: str, slice_ms: int = 10 * SECOND
-) -> DataFrame:
-    """One row per distinct actor, time and value, with the actor's ``previous`` time and value.
+def with_previous_row(rows: DataFrame) -> DataFrame:
+    """Order the distinct rows by all of their columns, and add the one before as ``previous``.
 
-    Events are ordered by ``event_time``, then by ``value``. A busy actor is sorted one slice of
-    time at a time; only the first and last event of each slice meet in a second sort.
+    The pieces are ranges of whole rows, so they stay even however many rows share their first
+    columns. Only the first and last row of each piece meet in a second sort.
     """
-    event = F.struct("event_time", value)
-    in_slice = Window.partitionBy(actor, "slice").orderBy("event_time", value)
-    is_inner = F.col("previous").isNotNull() & F.col("has_next")
-    return (
-        events.select(actor, "event_time", value)
-        .distinct()
-        .withColumn("slice", floor_to(event_ms(), slice_ms))
-        .withColumns(
-            {
-                "previous": F.lag(event).over(in_slice),
-                "has_next": F.lead("event_time").over(in_slice).isNotNull(),
-            }
-        )
-        .withColumn("slice", F.when(is_inner, F.col("slice")))
-        .withColumn("previous", F.coalesce("previous", F.lag(event).over(in_slice)))
-        .drop("slice", "has_next")
+    order, row = rows.columns, F.struct(*rows.columns)
+    in_piece = Window.partitionBy("piece").orderBy(*order)
+    is_edge = F.isnull("previous") | F.lead("piece").over(in_piece).isNull()
+    # Stored, because every run of a range shuffle picks its own bounds.
+    linked = materialize(
+        rows.distinct()
+        .repartitionByRange(_range_count(rows), *order)
+        .withColumn("piece", F.spark_partition_id())
+        .withColumn("previous", F.lag(row).over(in_piece))
+        .select(*order, "previous", is_edge.alias("is_edge"))
     )
+    across = F.coalesce("previous", F.lag(row).over(Window.orderBy(*order)))
+    edges = linked.where("is_edge").withColumn("previous", across)
+    return linked.where("NOT is_edge").unionByName(edges).drop("is_edge")
+
+
+def _range_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_RANGES_PER_PARTITION * partitions, _MOST_RANGES)

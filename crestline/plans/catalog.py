@@ -53,6 +53,7 @@ JOBS = {
     "load-stream": Job(ingest.stream_lines_into_tables, LINES, streaming=True),
     "quarantine": Job(ingest.quarantine_lines, LINES, needs_line_ids=True),
     "disorder-profile": Job(disorder.profile_disorder, LINES, needs_line_ids=True),
+    "clock-audit": Job(disorder.audit_clocks, "event_time timestamp, delivery int"),
     "top-keys": Job(custom.rank_any_key, None),
     "top-items": Job(shop_charts.rank_items, SHOP_EVENTS),
     "top-items-per-category": Job(shop_charts.rank_items_per_category, SHOP_EVENTS),

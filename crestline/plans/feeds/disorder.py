@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.times import SECOND, event_ms
+from crestline.functions.predicates import present
+from crestline.functions.times import HOUR, MINUTE, SECOND, event_ms, floor_to
 from crestline.operators.ordering import range_cuts, with_earlier_max
 from crestline.operators.windows import SlidingWindow
 from crestline.plans.presets import PAGE_WINDOW
@@ -19,9 +20,9 @@ def profile_disorder(
     *,
     feed: Feed,
     window: SlidingWindow = PAGE_WINDOW,
-    delay_seconds: Sequence[int] = (0, 5, 60, 3600),
+    delays: Sequence[int] = (0, 5, 60, 3600),
 ) -> DataFrame:
-    """For each candidate delay, how many lines would be late, and miss some or all windows.
+    """For each delay in seconds, how many lines would be late, and miss some or all windows.
 
     This is the worst case, in which the watermark moves after every line, in ``line_id`` order.
     """
@@ -29,10 +30,36 @@ def profile_disorder(
     arrivals = with_earlier_max(
         times, "line_id", "time_ms", "latest_ms", range_cuts(lines, "line_id")
     )
-    outcomes = F.array(*(_outcome(window, delay) for delay in delay_seconds))
+    outcomes = F.array(*(_outcome(window, delay) for delay in delays))
     return arrivals.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
+def audit_clocks(events: DataFrame, *, tolerance_ms: int = HOUR) -> DataFrame:
+    """Find the deliveries in which a fast clock would drag a watermark ahead of everything else.
+
+    ``bulk_end_ms`` is the end of the minute by which 99% of a delivery's events had happened.
+    ``runaway_events`` lie at least the tolerance beyond it, in whole minutes.
+    """
+    minutes = (
+        events.where(present("event_time"))
+        .groupBy("delivery", floor_to(event_ms(), MINUTE).alias("minute"))
+        .agg(F.count("*").alias("cnt"), F.max(event_ms()).alias("latest_ms"))
+    )
+    delivery = Window.partitionBy("delivery")
+    so_far, total = F.sum("cnt").over(delivery.orderBy("minute")), F.sum("cnt").over(delivery)
+    is_runaway = F.col("minute") >= F.col("bulk_end_ms") + tolerance_ms
+    return (
+        minutes.withColumn("past_bulk", F.when(100 * so_far >= 99 * total, F.col("minute")))
+        .withColumn("bulk_end_ms", F.min("past_bulk").over(delivery) + MINUTE)
+        .groupBy("delivery", "bulk_end_ms")
+        .agg(
+            F.max("latest_ms").alias("latest_ms"),
+            F.sum("cnt").alias("timed_events"),
+            F.sum(F.when(is_runaway, F.col("cnt")).otherwise(0)).alias("runaway_events"),
+        )
+    )
+
+
 def _outcome(window: SlidingWindow, delay_seconds: int) -> Column:
     time = F.col("time_ms")
     watermark = F.col("latest_ms") - delay_seconds * SECOND

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.times import HOUR, event_ms, floor_to, utc_date
 from crestline.sources.feeds import AccessFeed, BehaviorFeed, Feed
-from crestline.sources.folders import Location
+from crestline.sources.folders import Location, output_folder, output_path
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import deliveries_of, read_stored, replace_partitions, write_table
 from crestline.streaming.job import StreamJob, append_to_table
@@ -29,7 +29,7 @@ def load_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
     Loading a delivery again replaces its rows; the rows of other deliveries stay.
     """
     events = _dated_events(lines, feed)
-    table = Location(lines.sparkSession, output) / f"{feed.name}_events"
+    table = output_folder(lines.sparkSession, output) / f"{feed.name}_events"
     days = [table / name for name in table.names() if name.startswith("event_date=")]
     replace_partitions(events, table.path, ["event_date", "delivery"], _reloaded(lines, days))
     quarantine_lines(lines, output, feed=feed)
@@ -41,11 +41,11 @@ def quarantine_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
 
     Their numbers per feed and reason are written to ``quarantine_report``.
     """
-    table = Location(lines.sparkSession, output) / "quarantine"
+    table = output_folder(lines.sparkSession, output) / "quarantine"
     earlier = _reloaded(lines, [table / f"feed={feed.name}"])
     replace_partitions(feed.bad_lines(lines), table.path, ["feed", "delivery"], earlier)
     quarantine = read_stored(table.spark, QUARANTINE, table.path)
-    write_table(count_faults(quarantine), f"{output}/quarantine_report")
+    write_table(count_faults(quarantine), output_path(lines, output, "quarantine_report"))
     return quarantine
 
 
@@ -63,7 +63,8 @@ def load_whole_deliveries(lines: DataFrame, output: str, *, feed: Feed) -> DataF
     Deliveries that the ledger shows as loaded are skipped; failed ones are tried again.
     """
     spark = lines.sparkSession
-    events_path, ledger_path = f"{output}/{feed.name}_events", f"{output}/ledger"
+    events_path = output_path(lines, output, f"{feed.name}_events")
+    ledger_path = output_path(lines, output, "ledger")
     is_loaded = (F.col("feed") == feed.name) & (F.col("status") == "loaded")
     done = deliveries_of(read_stored(spark, LEDGER, ledger_path).where(is_loaded))
     audit = materialize(
@@ -90,7 +91,7 @@ def load_whole_deliveries(lines: DataFrame, output: str, *, feed: Feed) -> DataF
 
 def stream_lines_into_tables(lines: DataFrame, output: str, *, feed: Feed) -> StreamJob:
     """Append each arriving line exactly once to ``<feed>_events`` or ``<feed>_quarantine``."""
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     events = _dated_events(lines, feed)
     writers = [
         append_to_table(events, folder, f"{feed.name}_events").partitionBy("event_date"),

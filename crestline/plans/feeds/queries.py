@@ -6,10 +6,12 @@ Jobs that write do so in a new scratch folder. ``_ms`` columns are epoch millise
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crestline.functions.times import event_ms
 from crestline.operators.windows import SlidingWindow
 from crestline.plans.feeds import custom, disorder, ingest
+from crestline.plans.presets import ITEM_WINDOW
 from crestline.sources.feeds import AccessFeed, BehaviorFeed, Feed
 from crestline.sources.scratch import scratch_folder
 from crestline.sources.tables import read_table, stream_table
@@ -69,6 +71,22 @@ def arrival_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return disorder.profile_disorder(_lines(spark, data_dir, _ACCESS), feed=_ACCESS)
 
 
+def behavior_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many behaviour lines the item streams would lose at delays from none to six hours."""
+    lines, delays = _lines(spark, data_dir, _BEHAVIOR), (0, 300, 3600, 21600)
+    return disorder.profile_disorder(lines, feed=_BEHAVIOR, window=ITEM_WINDOW, delays=delays)
+
+
+def runaway_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and delivery, the events so far ahead that they would close windows early."""
+
+    def audit(feed: Feed) -> DataFrame:
+        events = read_table(spark, data_dir, f"{feed.name}_events")
+        return disorder.audit_clocks(events).select(F.lit(feed.name).alias("feed"), "*")
+
+    return audit(_BEHAVIOR).unionByName(audit(_ACCESS))
+
+
 def top_keys_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active users of the table ``events``, per day sliding by five hours."""
     window = SlidingWindow.of("24 hours", "5 hours")

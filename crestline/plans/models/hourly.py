@@ -19,6 +19,7 @@ from crestline.operators.joins import Lookup
 from crestline.operators.ranking import top_n
 from crestline.plans.models.outcome import Outcome, area_under_roc, store_outcome
 from crestline.plans.presets import TOP_ITEMS
+from crestline.sources.folders import output_path
 from crestline.sources.scratch import cached, materialize
 
 _START = "hour_start_ms"
@@ -45,13 +46,8 @@ def forecast_views(events: DataFrame, output: str, *, cutoff_ms: int, hours: int
     features = {name: _log_ratio(F.col(name), last) for name in _HISTORY[1:]}
     features |= {"rarity": 1 / last, "steadiness": F.log("active_hours")}
     poisson = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-4)
-    scored = _fit_and_apply(
-        examples.withColumns({"label": actual.cast("double"), "offset": F.log(last)}),
-        features,
-        poisson,
-        cutoff_ms,
-        f"{output}/model",
-    )
+    labelled = examples.withColumns({"label": actual.cast("double"), "offset": F.log(last)})
+    scored = _fit_and_apply(labelled, features, poisson, cutoff_ms, output)
     # The absolute error is least at the median, which for a Poisson count is close to this.
     mean = F.greatest("prediction", F.lit(0.1))
     median = F.floor(mean + 1 / 3 - 0.02 / mean).cast("double")
@@ -80,7 +76,7 @@ def predict_chart_entries(
     )
     features = {name: _log_ratio(F.col(name), F.col("bar")) for name in _HISTORY}
     logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01)
-    scores = _fit_and_apply(examples, features, logistic, cutoff_ms, f"{output}/model").select(
+    scores = _fit_and_apply(examples, features, logistic, cutoff_ms, output).select(
         _START, "item_id", (F.col("label") > 0).alias("entered"), F.col("prediction").alias("score")
     )
     return store_outcome(scores, lambda stored: area_under_roc(stored, "entered", "score"), output)
@@ -146,7 +142,7 @@ def _fit_and_apply(
     features: dict[str, Column],
     learner: GeneralizedLinearRegression,
     cutoff_ms: int,
-    model_path: str,
+    output: str,
 ) -> DataFrame:
     """Fit on the hours before the cutoff, save the model, and add ``prediction`` to the rest."""
     inputs = {f"feature_{name}": column for name, column in features.items()}
@@ -162,5 +158,5 @@ def _fit_and_apply(
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         learner.setParams(weightCol="count", tol=1e-3)
         model = Pipeline(stages=[assembler, learner]).fit(weighted)
-    model.write().overwrite().save(model_path)
+    model.write().overwrite().save(output_path(examples, output, "model"))
     return model.transform(examples.where(F.col(_START) >= cutoff_ms))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestline.sources.folders import output_path
 from crestline.sources.tables import write_table
 
 
@@ -22,8 +23,8 @@ def store_outcome(
     predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output: str
 ) -> Outcome:
     """Write the predictions, then the report that ``evaluate`` makes of them."""
-    stored = write_table(predictions, f"{output}/predictions")
-    return Outcome(stored, write_table(evaluate(stored), f"{output}/report"))
+    stored = write_table(predictions, output_path(predictions, output, "predictions"))
+    return Outcome(stored, write_table(evaluate(stored), output_path(stored, output, "report")))
 
 
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> DataFrame:

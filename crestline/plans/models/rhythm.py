@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_item_view
 from crestline.functions.times import event_ms, hour_of_day
+from crestline.sources.folders import output_path
 from crestline.sources.scratch import cached, materialize
 from crestline.sources.tables import write_table
 
@@ -45,7 +46,7 @@ def cluster_day_shapes(
     assigned = _assign_clusters(items, clusters)
     centre = F.array(*(F.avg(F.col("profile")[at]) for at in _HOURS)).alias("profile")
     centres = assigned.groupBy("cluster").agg(F.count("*").alias("items"), centre)
-    write_table(centres, f"{output}/centres")
+    write_table(centres, output_path(centres, output, "centres"))
     return assigned.select("item_id", "views", "peak_hour", "cluster")
 
 

@@ -20,6 +20,7 @@ from crestline.operators.ordering import range_cuts, with_full_rank
 from crestline.operators.ranking import top_n
 from crestline.plans.models.outcome import Outcome, store_outcome
 from crestline.plans.presets import TOP_ITEMS
+from crestline.sources.folders import output_path
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import write_table
 
@@ -43,13 +44,14 @@ def recommend_items(
     The model is saved as the tables ``model/shelves`` and ``model/tastes``. The report counts the
     users who viewed a listed item later, beside the same count for the most viewed unseen items.
     """
+    model = output_path(events, output, "model")
     views = events.where(is_item_view())
     is_past = F.col("event_time") < F.timestamp_millis(F.lit(cutoff_ms))
     items = materialize(_items(views.where(is_past)))
     seen = materialize(views.where(is_past & present("user_id")).groupBy(*_PAIR).count())
     shelf_views = Lookup(_on_shelves(items).groupBy("shelf").agg(F.sum("cnt").alias("shelf_views")))
-    shelves = write_table(_shelves(items, shelf_views), f"{output}/model/shelves")
-    tastes = write_table(_tastes(seen, items, shelf_views), f"{output}/model/tastes")
+    shelves = write_table(_shelves(items, shelf_views), f"{model}/shelves")
+    tastes = write_table(_tastes(seen, items, shelf_views), f"{model}/tastes")
 
     def compare(personal: DataFrame) -> DataFrame:
         common = _best_unseen(tastes.where(F.col("shelf") == WHOLE_SHOP), shelves, seen, n)

@@ -24,6 +24,7 @@ from crestline.operators.windows import (
     with_previous_window,
 )
 from crestline.plans.presets import ITEM_WINDOW, TOP_ITEMS
+from crestline.sources.folders import output_path
 from crestline.sources.tables import write_table
 
 # Length and origin of each calendar grain. Each is rolled up from the one before.
@@ -145,7 +146,7 @@ def publish_period_charts(events: DataFrame, output: str, *, n: int = TOP_ITEMS)
     totals = _rolled_up(views).withColumnRenamed("cnt", "period_views")
     # An inner join would push a different filter into each grain, and they could share no shuffle.
     charts = top_n(_rolled_up(views, "item_id"), period, "item_id", n).join(totals, period, "left")
-    return write_table(charts, f"{output}/charts", ["grain"])
+    return write_table(charts, output_path(charts, output, "charts"), ["grain"])
 
 
 def _rolled_up(counts: DataFrame, *keys: str) -> DataFrame:
@@ -154,4 +155,4 @@ def _rolled_up(counts: DataFrame, *keys: str) -> DataFrame:
         start = floor_to(F.col("period_start_ms"), length, origin).alias("period_start_ms")
         counts = counts.groupBy(start, *keys).agg(F.sum("cnt").alias("cnt"))
         levels.append(counts.withColumn("grain", F.lit(grain)))
-    return reduce(lambda left, right: left.unionByName(right), levels)
+    return reduce(DataFrame.unionByName, levels)

@@ -16,8 +16,8 @@ from crestline.functions.predicates import (
     present,
 )
 from crestline.functions.times import DAY, event_ms, floor_to
+from crestline.operators.changes import spells
 from crestline.operators.contenders import contenders
-from crestline.operators.history import spells
 from crestline.operators.joins import Lookup
 from crestline.operators.ordering import range_cuts, with_full_rank
 from crestline.operators.ranking import top_n, top_per_window

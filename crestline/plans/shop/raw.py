@@ -20,7 +20,7 @@ from crestline.plans.storage import (
     write_window_rows,
 )
 from crestline.sources.feeds import BehaviorFeed
-from crestline.sources.folders import Location
+from crestline.sources.folders import Location, output_folder
 from crestline.sources.tables import read_stored
 from crestline.streaming.closing import rank_closing_windows
 from crestline.streaming.job import EndOfInput, StreamJob, append_to_table, for_each_batch
@@ -78,7 +78,7 @@ def publish_item_counts(
 ) -> DataFrame:
     """Write every item's views per window to ``counts``, offered as ``item_window_counts``."""
     views = BehaviorFeed().events(lines, strict).where(is_item_view())
-    counts = write_window_rows(window_counts(views, ["item_id"], window), f"{output}/counts")
+    counts = write_window_rows(window_counts(views, ["item_id"], window), output, "counts")
     counts.createOrReplaceTempView(COUNTS_VIEW)
     return counts
 
@@ -99,7 +99,7 @@ def stream_item_reports(
     echo: bool = False,
 ) -> StreamJob:
     """Append each window's item report to ``reports`` and ``text`` once, when it closes."""
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     sink = ReportSink(folder, ITEM_REPORT, echo)
     return rank_closing_windows(
         BehaviorFeed().events(lines, strict),
@@ -125,7 +125,7 @@ def stream_item_ranking_with_sql(
     echo: bool = False,
 ) -> StreamJob:
     """Offer the stream as ``live_shop_events``, and upsert its item ranking into ``ranking``."""
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
     events.createOrReplaceTempView(LIVE_EVENTS_VIEW)
     counts = folder.spark.sql(window_counts_sql(LIVE_EVENTS_VIEW, "item_id", window, _IS_VIEW_SQL))
@@ -148,7 +148,7 @@ def stream_item_counts(
     strict: bool = False,
 ) -> StreamJob:
     """Append final item counts to ``counts``, also offered as ``live_item_window_counts``."""
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
     counts = final_counts(events, "item_id", window, is_item_view())
     counts.createOrReplaceTempView(LIVE_COUNTS_VIEW)

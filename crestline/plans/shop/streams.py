@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from crestline.functions.predicates import BUY, VIEW, is_item_action, is_item_view, present
 from crestline.functions.times import HOUR, event_ms
-from crestline.operators.history import UPDATE_BEFORE, change_feed
+from crestline.operators.changes import UPDATE_BEFORE, change_feed
 from crestline.operators.lookback import look_back
 from crestline.operators.ranking import RANK_KEY, top_keys
 from crestline.operators.windows import END, SlidingWindow, pane_totals
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.storage import period_for, ranking_table
-from crestline.sources.folders import Location
+from crestline.sources.folders import output_folder
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import cached
 from crestline.sources.tables import deliveries_of
 from crestline.streaming.clock import DeliveryClock
 from crestline.streaming.closing import rank_closing_windows
+from crestline.streaming.history import History
 from crestline.streaming.job import StreamJob, for_each_batch
-from crestline.streaming.revising import History
 from crestline.streaming.sinks import BatchTable
 
 
@@ -33,7 +33,7 @@ def stream_closed_item_rankings(
     n: int = TOP_ITEMS,
 ) -> StreamJob:
     """Append each window's item ranking to ``ranking`` when it closes; made for scheduled runs."""
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     table = BatchTable(
         folder / "ranking",
         f"{END} bigint, row_num bigint, item_id bigint, cnt bigint, closed_after int",
@@ -59,7 +59,7 @@ def stream_late_views(
     delay_ms: int = ITEM_DELAY_MS,
 ) -> StreamJob:
     """Append the views that come too late for at least one window to ``late_views``."""
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     clock = DeliveryClock(folder / "state", delay_ms)
     table = BatchTable(
         folder / "late_views",
@@ -84,7 +84,7 @@ def stream_rank_changes(
     events: DataFrame, output: str, *, window: SlidingWindow = ITEM_WINDOW, n: int = TOP_ITEMS
 ) -> StreamJob:
     """Append to ``changes`` what each delivery inserts into the item ranking or revises in it."""
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     history = History(
         folder / "history",
         "item_id bigint, delivery int, event_time timestamp, cnt bigint",
@@ -138,7 +138,7 @@ def stream_deduplicated_ranking(
 
     A copy has its original's time, so it is only compared with the views of the same period.
     """
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     table = ranking_table(folder / "ranking", "item_id bigint", window)
     identity = ("user_id", "item_id", "event_time")
     history = History(
@@ -166,7 +166,7 @@ def stream_purchase_matches(
 
     A view that arrives after its purchase revises the match.
     """
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     pair = ["user_id", "item_id"]
     key = [*pair, "buy_time_ms"]
     table = PeriodTable(

@@ -20,11 +20,11 @@ from crestline.operators.windows import (
 )
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.shop.charts import rank_items
-from crestline.plans.storage import ranking_table, window_table
-from crestline.sources.folders import Location
+from crestline.plans.storage import ranking_table, window_table, write_events
+from crestline.sources.folders import output_folder
 from crestline.sources.periods import periods_of
 from crestline.sources.scratch import materialize
-from crestline.sources.tables import deliveries_of, write_dated_table, write_table
+from crestline.sources.tables import deliveries_of, write_table
 
 
 def extract_item_views(events: DataFrame, output: str) -> DataFrame:
@@ -32,7 +32,7 @@ def extract_item_views(events: DataFrame, output: str) -> DataFrame:
     views = events.where(is_item_view()).select(
         "user_id", "item_id", "category_id", event_ms().alias("event_time_ms")
     )
-    return write_dated_table(views, f"{output}/item_views", F.col("event_time_ms"), "event_date")
+    return write_events(views, output, "item_views")
 
 
 def merge_item_counts(
@@ -44,7 +44,7 @@ def merge_item_counts(
     table records its deliveries, so a replay changes nothing and a restart completes a merge.
     """
     columns = "item_id bigint, cnt bigint, first_delivery int, last_delivery int"
-    table = window_table(Location(events.sparkSession, output) / "counts", columns, window)
+    table = window_table(output_folder(events.sparkSession, output) / "counts", columns, window)
     table.finish_merge()
     pending = set(deliveries_of(events)).difference(table.merged_versions())
     # Newest first: in a backlog, late views then meet old periods while these are still small.
@@ -90,7 +90,7 @@ def restate_item_ranking(
     If nothing is published there yet, the on-time ranking is published first. Each restatement's
     changes are kept under ``corrections``.
     """
-    folder = Location(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output)
     table = ranking_table(folder / "ranking", "item_id bigint", window)
     table.finish_merge()
     if not table.merged_versions():

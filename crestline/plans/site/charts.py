@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import is_fetch, is_page_view, present
 from crestline.functions.times import MINUTE, event_ms, floor_to
 from crestline.functions.urls import ASSET_ENDINGS, is_asset, normalized_path, site_section
+from crestline.operators.changes import spells
 from crestline.operators.contenders import contenders
-from crestline.operators.history import spells
 from crestline.operators.joins import Lookup
 from crestline.operators.ranking import top_keys, top_per_window
 from crestline.operators.windows import (
@@ -23,8 +23,7 @@ from crestline.operators.windows import (
     window_counts,
 )
 from crestline.plans.presets import PAGE_WINDOW, TOP_PAGES
-from crestline.plans.storage import write_window_rows
-from crestline.sources.tables import write_dated_table
+from crestline.plans.storage import write_events, write_window_rows
 
 
 def extract_page_views(
@@ -34,7 +33,7 @@ def extract_page_views(
     views = requests.where(is_page_view(asset_endings)).select(
         "ip", "user_id", event_ms().alias("event_time_ms"), "url"
     )
-    return write_dated_table(views, f"{output}/page_views", F.col("event_time_ms"), "event_date")
+    return write_events(views, output, "page_views")
 
 
 def publish_page_counts(
@@ -46,7 +45,7 @@ def publish_page_counts(
 ) -> DataFrame:
     """Write every page's views per window to ``counts``, as a base for dashboards."""
     counts = window_counts(requests.where(is_page_view(asset_endings)), ["url"], window)
-    return write_window_rows(counts, f"{output}/counts")
+    return write_window_rows(counts, output, "counts")
 
 
 def rank_pages(

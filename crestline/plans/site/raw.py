@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_page_view
 from crestline.functions.urls import ASSET_ENDINGS
-from crestline.operators.history import change_feed, passing_rankings
+from crestline.operators.changes import change_feed, passing_rankings
 from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.sql import rank_events_sql
 from crestline.operators.windows import END, SlidingWindow, count_runs, with_window_start
 from crestline.plans.presets import PAGE_DELAY_MS, PAGE_REPORT, PAGE_WINDOW, TOP_PAGES, TOP_URLS
 from crestline.plans.storage import period_for, publish_ranking, publish_reports, write_window_rows
 from crestline.sources.feeds import SERVER_UTC_OFFSET, AccessFeed
-from crestline.sources.folders import Location
+from crestline.sources.folders import output_folder
 from crestline.sources.periods import PeriodTable
 from crestline.sources.text import print_rows
 from crestline.streaming.closing import rank_closing_windows
@@ -109,7 +109,7 @@ def publish_url_revisions(
     rankings = passing_rankings(runs, "url", window, n)
     changes = change_feed(rankings, RANK_KEY, "step", ["url", "cnt"])
     feed = with_window_start(changes.select(END, "step", "row_num", "op", "url", "cnt"), window)
-    stored = write_window_rows(feed, f"{output}/revisions")
+    stored = write_window_rows(feed, output, "revisions")
     if echo:
         print_rows(stored, [END, "step", "row_num", F.desc("op")])
     return stored
@@ -128,7 +128,7 @@ def stream_page_reports(
     echo: bool = False,
 ) -> StreamJob:
     """Append each window's page report to ``reports`` and ``text`` once, when it closes."""
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     sink = ReportSink(folder, PAGE_REPORT, echo)
     return rank_closing_windows(
         AccessFeed(utc_offset).events(lines, strict),
@@ -159,7 +159,7 @@ def stream_url_ranking_with_sql(
 
     ``where`` is a SQL condition on the view that says which requests count.
     """
-    folder = Location(lines.sparkSession, output)
+    folder = output_folder(lines.sparkSession, output)
     requests = AccessFeed(utc_offset).events(lines, strict).select(*VIEW_COLUMNS)
     watermarked = requests.withWatermark("event_time", f"{delay_ms} milliseconds")
     watermarked.createOrReplaceTempView(LIVE_REQUESTS_VIEW)

@@ -27,11 +27,11 @@ from crestline.operators.windows import (
 )
 from crestline.plans.presets import PAGE_DELAY_MS, PAGE_WINDOW, TOP_PAGES
 from crestline.plans.storage import window_table
-from crestline.sources.folders import Location
+from crestline.sources.folders import output_folder
 from crestline.sources.periods import PeriodTable, periods_of
 from crestline.streaming.clock import DeliveryClock
+from crestline.streaming.history import History
 from crestline.streaming.job import StreamJob, for_each_batch
-from crestline.streaming.revising import History
 
 _URL_PANES = "url string, event_time timestamp, cnt bigint"
 
@@ -46,7 +46,7 @@ def stream_page_leaderboard(
     asset_endings: Sequence[str] = ASSET_ENDINGS,
 ) -> StreamJob:
     """Upsert page ranks into ``board`` as requests arrive; ``is_open`` marks provisional ones."""
-    folder = Location(requests.sparkSession, output)
+    folder = output_folder(requests.sparkSession, output)
     columns = "row_num bigint, url string, cnt bigint, is_open boolean"
     board = window_table(folder / "board", columns, window)
     history = History(folder / "history", _URL_PANES, board.period_ms, window.size_ms)
@@ -78,7 +78,7 @@ def stream_lateness_losses(
     asset_endings: Sequence[str] = ASSET_ENDINGS,
 ) -> StreamJob:
     """Keep in ``losses`` how many page views came after their window had closed."""
-    folder = Location(requests.sparkSession, output)
+    folder = output_folder(requests.sparkSession, output)
     columns = "counted bigint, dropped bigint, loss_share double"
     losses = window_table(folder / "losses", columns, window)
     history = History(
@@ -116,7 +116,7 @@ def stream_spike_alerts(
     length earlier. Late requests can add, move or withdraw an alert.
     """
     window.require_whole_slides()
-    folder = Location(requests.sparkSession, output)
+    folder = output_folder(requests.sparkSession, output)
     alerts = window_table(folder / "alerts", "url string, cnt bigint, prev_cnt bigint", window)
     reach_ms = 2 * window.size_ms + window.slide_ms
     history = History(folder / "history", _URL_PANES, alerts.period_ms, reach_ms)
@@ -148,7 +148,7 @@ def stream_frequent_urls(
     """
     if not 0 < error < share:
         raise ValueError("the error must be positive and smaller than the share")
-    folder = Location(requests.sparkSession, output)
+    folder = output_folder(requests.sparkSession, output)
     columns = "url string, est_cnt bigint, window_requests bigint"
     frequent = window_table(folder / "frequent", columns, window)
     period_ms = frequent.period_ms

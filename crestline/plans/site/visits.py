@@ -11,7 +11,7 @@ from crestline.functions.predicates import is_page_view, present
 from crestline.functions.times import MINUTE
 from crestline.functions.urls import ASSET_ENDINGS
 from crestline.operators.graphs import page_rank
-from crestline.operators.ordering import with_previous_event
+from crestline.operators.ordering import with_previous_row
 from crestline.operators.ranking import top_n
 from crestline.operators.sessions import session_values
 from crestline.plans.presets import TOP_PAGES
@@ -45,9 +45,10 @@ def page_moves(
     """How often (``cnt``) a visit went from ``url`` straight to a different ``next_url``."""
     views = requests.where(is_page_view(asset_endings) & present("ip"))
     pause_us = F.unix_micros("event_time") - F.unix_micros("previous.event_time")
+    same_visit = (F.col("previous.ip") == F.col("ip")) & (pause_us <= gap_ms * 1000)
     return (
-        with_previous_event(views, "ip", "url")
-        .where((F.col("previous.url") != F.col("url")) & (pause_us <= gap_ms * 1000))
+        with_previous_row(views.select("ip", "event_time", "url"))
+        .where(same_visit & (F.col("previous.url") != F.col("url")))
         .groupBy(F.col("previous.url").alias("url"), F.col("url").alias("next_url"))
         .agg(F.count("*").alias("cnt"))
     )

@@ -9,7 +9,7 @@ from crestline.functions.times import HOUR
 from crestline.operators.ranking import RANK_KEY
 from crestline.operators.reports import ReportLayout, render_reports
 from crestline.operators.windows import END, SlidingWindow
-from crestline.sources.folders import Location
+from crestline.sources.folders import Location, output_path
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import write_dated_table, write_table
@@ -31,14 +31,20 @@ def ranking_table(folder: Location, key_column: str, window: SlidingWindow) -> P
     return window_table(folder, f"row_num bigint, {key_column}, cnt bigint", window)
 
 
-def write_window_rows(rows: DataFrame, path: str) -> DataFrame:
+def write_window_rows(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Store rows by the UTC date of their window end, and return the stored table."""
-    return write_dated_table(rows, path, F.col(END), "window_date")
+    return write_dated_table(rows, output_path(rows, output, name), F.col(END), "window_date")
+
+
+def write_events(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Store rows by the UTC date of their ``event_time_ms``, and return the stored table."""
+    path = output_path(rows, output, name)
+    return write_dated_table(rows, path, F.col("event_time_ms"), "event_date")
 
 
 def publish_ranking(ranking: DataFrame, output: str, echo: bool) -> DataFrame:
     """Store the table ``ranking`` and return it; with ``echo``, print it too."""
-    stored = write_table(ranking, f"{output}/ranking")
+    stored = write_table(ranking, output_path(ranking, output, "ranking"))
     if echo:
         print_rows(stored, RANK_KEY)
     return stored
@@ -47,7 +53,7 @@ def publish_ranking(ranking: DataFrame, output: str, echo: bool) -> DataFrame:
 def publish_reports(ranking: DataFrame, layout: ReportLayout, output: str, echo: bool) -> DataFrame:
     """Write a ranking's reports to ``text`` and return them; with ``echo``, print them too."""
     reports = materialize(render_reports(ranking, layout))
-    write_reports(reports, f"{output}/text")
+    write_reports(reports, output_path(reports, output, "text"))
     if echo:
         print_reports(reports)
     return reports

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_CLAIM = "_crestline"
 
 
 @dataclass(frozen=True)
@@ -67,3 +69,22 @@ class Location:
         """The Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def output_folder(spark: SparkSession, path: str) -> Location:
+    """Claim a folder for a job's tables, which a rerun will replace.
+
+    Only a new or empty folder can be claimed, so a mistyped path never costs anyone's data.
+    """
+    folder = Location(spark, path)
+    names = folder.names()
+    if _CLAIM not in names:
+        if names:
+            raise FileExistsError(f"{path} is not empty, and is not the output of an earlier run")
+        (folder / _CLAIM).write_text()
+    return folder
+
+
+def output_path(rows: DataFrame, output: str, name: str) -> str:
+    """Where in a claimed output folder the rows go as the table ``name``."""
+    return (output_folder(rows.sparkSession, output) / name).path

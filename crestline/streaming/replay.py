@@ -48,12 +48,13 @@ def replay(
     with temporary_folder(spark) as folder:
         inboxes = [Inbox(table, folder / f"input-{index}") for index, table in enumerate(tables)]
         job = make_job(*(inbox.stream for inbox in inboxes), scratch_folder(spark))
-        for delivery in sorted({number for inbox in inboxes for number in inbox.deliveries}):
+        deliveries = sorted({number for inbox in inboxes for number in inbox.deliveries})
+        for delivery in deliveries:
             for inbox in inboxes:
                 inbox.release(delivery)
+            if finish and job.end_of_input and delivery == deliveries[-1]:
+                job.end_of_input.send()
             job.catch_up()
-        if finish:
-            job.finish()
     return job.published()
 
 

@@ -100,6 +100,15 @@ def test_a_rerun_with_other_options_replaces_the_reports(run_on, output):
     assert written_reports(output) == [report]
 
 
+def test_a_folder_with_other_data_is_never_written_to(run_on, output):
+    notes = Path(output, "text", "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        run_on(BEHAVIOR_LINES, "item-report")
+    assert notes.read_text() == "keep me"
+
+
 def test_a_strict_failure_leaves_the_earlier_reports(run_on, output):
     run_on(BEHAVIOR_LINES + "oops\n", "item-report")
     with pytest.raises(Exception, match="bad behavior line"):

@@ -7,14 +7,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from crestline.operators.history import change_feed, passing_rankings
+from crestline.operators.changes import change_feed, passing_rankings
 from crestline.operators.joins import HotKeys, Lookup, byte_size
 from crestline.operators.lookback import look_back
 from crestline.operators.ordering import (
     range_cuts,
     with_earlier_max,
     with_full_rank,
-    with_previous_event,
+    with_previous_row,
 )
 from crestline.operators.windows import END, SlidingWindow, count_runs
 from crestline.plans.site.queries import url_rank_revision_feed
@@ -70,18 +70,11 @@ def test_full_rank_with_many_ties(spark):
     )
 
 
-def test_previous_event_across_slices(spark):
+def test_previous_row_when_most_rows_share_their_first_columns(spark):
     pick = random.Random(3).choice
-    events = [(pick("aab"), pick(range(200)), pick("xyz")) for _ in range(400)]
-    table = timed(spark, events, "who string, event_time bigint, page string")
-    result = with_previous_event(table, "who", "page", slice_ms=7).select(
-        *("who", F.unix_millis("event_time"), "page"),
-        *(F.unix_millis("previous.event_time"), "previous.page"),
-    )
-    assert bag(result) == bag(
-        (*event, *(before[1:] if before[0] == event[0] else (None, None)))
-        for before, event in pairwise([("nobody", 0, ""), *sorted(set(events))])
-    )
+    events = [(pick("aaab"), pick([5, 5, 5, 6, 7]), pick(range(200))) for _ in range(400)]
+    result = with_previous_row(spark.createDataFrame(events, "who string, time int, page int"))
+    assert bag(result) == bag((*now, then) for then, now in pairwise([None, *sorted(set(events))]))
 
 
 def test_look_back_includes_both_ends(spark):
