@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.functions.fields import checked_utc_offset
-from crestline.functions.times import SECOND, duration_ms
+from crestline.functions.times import SECOND, duration_ms, duration_text
 from crestline.operators.windows import SlidingWindow
 from crestline.plans.catalog import JOBS, QUERIES, Job
 from crestline.plans.models.outcome import Outcome
@@ -34,10 +34,14 @@ def positive_int(text: str) -> int:
     return int(text)
 
 
-# How each keyword parameter of a job is given on the command line.
+# How the parameters of jobs are given on the command line.
 _OPTIONS = {
+    "format": ("--format", {"choices": ["text", "parquet"], "help": "how the lines are stored"}),
+    "feed": ("--feed", {"choices": ["behavior", "access"], "help": "what the lines hold"}),
+    "size": ("--size", {"type": duration_ms, "help": "length of a window"}),
+    "slide": ("--slide", {"type": duration_ms, "help": "time from one window to the next"}),
     "n": ("--top", {"type": positive_int, "help": "places on each list"}),
-    "delay_ms": ("--delay", {"type": duration_ms, "help": "disorder to wait for, as '1 minute'"}),
+    "delay_ms": ("--delay", {"type": duration_ms, "help": "disorder to wait for"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on a bad line"}),
     "echo": ("--print", {"action": "store_true", "help": "also print the results"}),
     "utc_offset": ("--utc-offset", {"type": checked_utc_offset, "help": "zone of the log times"}),
@@ -66,12 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[*]; not with spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        command = commands.add_parser(
-            name,
-            help=inspect.getdoc(job.run).splitlines()[0].replace("``", ""),
-            description=inspect.getdoc(job.run).replace("``", ""),
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
+        description = inspect.getdoc(job.run).replace("``", "'")
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_job_options(command, job)
 
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
@@ -99,9 +100,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if "size" in arguments and not 0 < arguments.slide <= arguments.size:
+        parser.error("--slide must be positive and no longer than --size")
     with build_session(f"crestline {arguments.command}", arguments.master) as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except FileExistsError as refusal:
+            parser.error(str(refusal))
 
 
 def _keywords(function: Callable) -> list[inspect.Parameter]:
@@ -113,7 +120,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--input", required=True, help="folder to read")
     command.add_argument("--output", required=True, help="folder that holds the job's tables")
     if job.schema == LINES:
-        command.add_argument("--format", choices=["text", "parquet"], default="text", help="input")
+        _add_option(command, "format", "text")
     if job.streaming:
         mode = command.add_mutually_exclusive_group()
         mode.add_argument("--follow", metavar="INTERVAL", help="keep running, as '10 seconds'")
@@ -121,18 +128,24 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--max-files", type=positive_int, help="files per micro-batch")
     for parameter in _keywords(job.run):
         if parameter.name == "window":
-            size, slide = parameter.default.size_ms, parameter.default.slide_ms
-            command.add_argument("--size", type=duration_ms, default=size, help="as '1 hour'")
-            command.add_argument("--slide", type=duration_ms, default=slide, help="as '5 minutes'")
-        elif parameter.name == "feed":
-            command.add_argument("--feed", choices=["behavior", "access"], required=True)
-            flag, details = _OPTIONS["utc_offset"]
-            command.add_argument(flag, default=SERVER_UTC_OFFSET, **details)
+            _add_option(command, "size", parameter.default.size_ms)
+            _add_option(command, "slide", parameter.default.slide_ms)
         else:
-            flag, details = _OPTIONS[parameter.name]
-            is_required = parameter.default is parameter.empty
-            need = {"required": True} if is_required else {"default": parameter.default}
-            command.add_argument(flag, dest=parameter.name, **need, **details)
+            _add_option(command, parameter.name, parameter.default)
+        if parameter.name == "feed":
+            _add_option(command, "utc_offset", SERVER_UTC_OFFSET)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag, details = _OPTIONS[name]
+    option = command.add_argument(flag, dest=name, **details)
+    if default is inspect.Parameter.empty:
+        option.required = True
+    elif not isinstance(default, bool):
+        option.default = default
+        if option.type is duration_ms:
+            option.default, option.metavar = duration_text(default), "DURATION"
+        option.help += " (default: %(default)s)"
 
 
 def _job_options(function: Callable, arguments: argparse.Namespace) -> dict[str, object]:

@@ -36,6 +36,13 @@ def duration_ms(text: str) -> int:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def duration_text(milliseconds: int) -> str:
+    """A duration in its largest whole unit, as ``duration_ms`` and Spark read it."""
+    unit = max((name for name in _UNITS if milliseconds % _UNITS[name] == 0), key=_UNITS.get)
+    count = milliseconds // _UNITS[unit]
+    return f"{count} {unit}{'' if count == 1 else 's'}" if count else "0 seconds"
+
+
 def event_ms() -> Column:
     """The ``event_time`` column in whole epoch milliseconds."""
     return F.unix_millis("event_time")

@@ -5,13 +5,14 @@ View names, keys and conditions are SQL fragments and are inserted as they are.
 
 from __future__ import annotations
 
+from crestline.functions.times import duration_text
 from crestline.operators.windows import SlidingWindow
 
 _WINDOW_COUNTS = """\
 SELECT unix_millis(window.end) AS window_end_ms, {key}, count({key}) AS cnt
 -- Unwanted rows lose their key instead of being filtered, so they still move a watermark.
 FROM (SELECT event_time, CASE WHEN {where} THEN {key} END AS {key} FROM {view})
-GROUP BY window(event_time, '{size} milliseconds', '{slide} milliseconds'), {key}
+GROUP BY window(event_time, '{size}', '{slide}'), {key}
 HAVING cnt > 0"""
 
 _RANK_COUNTS = """\
@@ -73,9 +74,8 @@ WHERE row_num <= {n}"""
 
 def window_counts_sql(view: str, key: str, window: SlidingWindow, where: str = "true") -> str:
     """Count per window and key with Spark's ``window``; also valid on a watermarked stream."""
-    return _WINDOW_COUNTS.format(
-        view=view, key=key, where=where, size=window.size_ms, slide=window.slide_ms
-    )
+    size, slide = duration_text(window.size_ms), duration_text(window.slide_ms)
+    return _WINDOW_COUNTS.format(view=view, key=key, where=where, size=size, slide=slide)
 
 
 def rank_counts_sql(counts_view: str, key: str, n: int) -> str:

@@ -2,8 +2,7 @@
 
 Windows last an hour and slide by five minutes, lists have five places, and ``_ms`` columns are
 epoch milliseconds. Jobs that write do so in a new scratch folder. Streams that depend on the order
-of arrival are replayed delivery by delivery, with a restart after each; the others read the table
-in place.
+of arrival are replayed delivery by delivery; the others read the table in place.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crestline.plans.shop import charts, insights, raw, streams, upkeep
 from crestline.sources.scratch import scratch_folder
 from crestline.sources.tables import read_table, stream_table
-from crestline.streaming.replay import backfill, replay
+from crestline.streaming.replay import backfill, replay, replay_nonstop
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def top_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking table that SQL over a stream of raw lines keeps up to date."""
-    return replay(raw.stream_item_ranking_with_sql, _lines(spark, data_dir))
+    return replay_nonstop(raw.stream_item_ranking_with_sql, _lines(spark, data_dir))
 
 
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def top_items_from_counts_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final item counts that a stream publishes as its windows close."""
-    return replay(raw.stream_item_counts, _lines(spark, data_dir))
+    return replay_nonstop(raw.stream_item_counts, _lines(spark, data_dir))
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:

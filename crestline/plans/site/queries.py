@@ -2,7 +2,7 @@
 
 Windows last ten minutes and slide by five seconds, and ``_ms`` columns are epoch milliseconds.
 Jobs that write do so in a new scratch folder. Streams that depend on the order of arrival are
-replayed delivery by delivery, with a restart after each; the others read the table in place.
+replayed delivery by delivery; the others read the table in place.
 """
 
 from __future__ import annotations

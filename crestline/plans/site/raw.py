@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_page_view
+from crestline.functions.times import duration_text
 from crestline.functions.urls import ASSET_ENDINGS
 from crestline.operators.changes import change_feed, passing_rankings
 from crestline.operators.ranking import RANK_KEY, top_per_window
@@ -161,7 +162,7 @@ def stream_url_ranking_with_sql(
     """
     folder = output_folder(lines.sparkSession, output)
     requests = AccessFeed(utc_offset).events(lines, strict).select(*VIEW_COLUMNS)
-    watermarked = requests.withWatermark("event_time", f"{delay_ms} milliseconds")
+    watermarked = requests.withWatermark("event_time", duration_text(delay_ms))
     watermarked.createOrReplaceTempView(LIVE_REQUESTS_VIEW)
     table = PeriodTable(
         folder / "ranking",

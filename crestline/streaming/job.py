@@ -68,12 +68,16 @@ class StreamJob:
             for query in queries:
                 query.awaitTermination()
 
-    def finish(self) -> None:
-        """Catch up, then close all open windows for good: later events would all be late."""
-        self.catch_up()
+    def end_input(self) -> None:
+        """Let the next micro-batch close all windows for good: later events would all be late."""
         if self.end_of_input:
             self.end_of_input.send()
-            self.catch_up()
+
+    def finish(self) -> None:
+        """Catch up, then end the input and publish the windows that were still open."""
+        self.catch_up()
+        self.end_input()
+        self.catch_up()
 
     @contextmanager
     def running(self, **trigger) -> Iterator[list[StreamingQuery]]:

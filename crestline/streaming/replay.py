@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +53,26 @@ def replay(
         for delivery in deliveries:
             for inbox in inboxes:
                 inbox.release(delivery)
-            if finish and job.end_of_input and delivery == deliveries[-1]:
-                job.end_of_input.send()
+            if finish and delivery == deliveries[-1]:
+                job.end_input()
             job.catch_up()
     return job.published()
 
 
+def replay_nonstop(make_job: Callable[..., StreamJob], table: DataFrame) -> DataFrame:
+    """Like ``replay``, in one run, which spares a job on Spark's state store reloading it."""
+    with temporary_folder(table.sparkSession) as folder:
+        inbox = Inbox(table, folder)
+        job = make_job(inbox.stream, scratch_folder(folder.spark))
+        arrivals = [partial(inbox.release, delivery) for delivery in inbox.deliveries]
+        with job.running(processingTime="0 seconds") as queries:
+            for arrive in (*arrivals, job.end_input):
+                arrive()
+                for query in queries:
+                    query.processAllAvailable()
+    return job.published()
+
+
 def backfill(make_job: Callable[..., StreamJob], *streams: DataFrame) -> DataFrame:
     """Let ``make_job(*streams, output)`` catch up, and return what it has published.
 

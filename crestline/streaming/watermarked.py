@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.functions.times import duration_text
 from crestline.operators.windows import END, SlidingWindow
 from crestline.streaming.job import EndOfInput
 
@@ -29,7 +30,7 @@ def stateful_settings(spark: SparkSession) -> dict[str, str]:
 
 def with_watermark(events: DataFrame, delay_ms: int, end_of_input: EndOfInput) -> DataFrame:
     """The events with a watermark that trails their latest ``event_time`` by the delay."""
-    return end_of_input.attach(events).withWatermark("event_time", f"{delay_ms} milliseconds")
+    return end_of_input.attach(events).withWatermark("event_time", duration_text(delay_ms))
 
 
 def final_counts(events: DataFrame, key: str, window: SlidingWindow, where: Column) -> DataFrame:
@@ -38,9 +39,7 @@ def final_counts(events: DataFrame, key: str, window: SlidingWindow, where: Colu
     Spark would move a filter in front of the watermark, and unwanted events would then no longer
     advance time. They lose their key instead, and their empty counts are dropped afterwards.
     """
-    windows = F.window(
-        "event_time", f"{window.size_ms} milliseconds", f"{window.slide_ms} milliseconds"
-    )
+    windows = F.window("event_time", duration_text(window.size_ms), duration_text(window.slide_ms))
     return (
         events.select("event_time", F.when(where, F.col(key)).alias(key))
         .groupBy(windows, key)

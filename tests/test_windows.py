@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crestline.functions.times import HOUR, MINUTE, duration_ms
+from crestline.functions.times import HOUR, MINUTE, duration_ms, duration_text
 from crestline.operators import contenders as contenders_module
 from crestline.operators.contenders import contenders
 from crestline.operators.ranking import top_keys, top_n
@@ -130,7 +130,8 @@ def test_missed_windows(spark):
 def test_durations():
     assert duration_ms("1 hour") == HOUR
     assert duration_ms(" 90 Minutes ") == 90 * MINUTE
-    assert duration_ms("0 seconds") == 0
+    for text in ("0 seconds", "1 hour", "90 minutes", "1500 milliseconds"):
+        assert duration_text(duration_ms(text)) == text
 
 
 @pytest.mark.parametrize("text", ["", "5", "-1 hour", "1.5 hours", "2 months"])
