@@ -1,10 +1,13 @@
-"""The stored results between the steps of an operator. They outlive any executor."""
+"""What the steps of an operator hand to each other. All of it outlives any executor."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -41,6 +44,19 @@ def join_side(rows: DataFrame) -> DataFrame:
     return table.hint("broadcast" if size <= threshold else "merge")
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size to the tasks, together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    model: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """About what a value takes in a row in memory."""
     if isinstance(kind, StructType):
