@@ -82,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into whichever of itself and its neighbours has the smallest
     hash, with a new hash every time. The graph shrinks by a constant factor on average, so even a
     long chain takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", 2020).
+    Connected Component Analysis", 2020). Every other pass, starting with the first, compares the
+    nodes themselves instead, which collapses a star around its least node at once.
     """
     merges = _merge_nodes(edges)
     labels = merges.pop() if merges else edges.limit(0).toDF("node", "component")
@@ -121,10 +122,8 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("owner"))
-        for end in _ENDS
-    )
+    draws = {end: F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0) for end in _ENDS}
+    tickets = (F.struct(draws[end].alias("draw"), F.col(end).alias("owner")) for end in _ENDS)
     return (
         edges.select(F.least(*tickets).alias("ticket"), F.explode(F.array(*_ENDS)).alias("node"))
         .groupBy("node")
