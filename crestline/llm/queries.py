@@ -5,20 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.llm.benchmark_leaks import flag_leaks
+from crestline.llm.convnet import ByteNet
 from crestline.llm.exact_copies import find_exact_copies
 from crestline.llm.language import identify_languages, train_language_model
 from crestline.llm.mixing import Mix, cycled_weights, mix_sources
+from crestline.llm.near_copies import join_near_copies
 from crestline.llm.pii import find_personal_data
+from crestline.llm.quality import score_quality, train_quality_model
+from crestline.llm.repeated_lines import remove_repeated_lines
 from crestline.sources.tables import read_table
 
 _CORE_KINDS = ("email", "ip", "card", "phone")
 
+# What ``exact_dedup`` returns, in DuckDB's SQL.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def is_held_out() -> Column:
     """The third of the documents, fixed by id, that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> ByteNet:
+    """The classifier that the folder's labels teach, without those of held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half corpora from sources weighted 5, 2, 1 in turn, none read more than twice."""
     return mix_sources(docs, cycled_weights(docs, (5, 2, 1)), share=1.5, max_epochs=2)
@@ -43,6 +65,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is of good quality."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies, and how many documents it is similar to."""
+    return join_near_copies(read_table(spark, data_dir, "documents")).drop("doc_key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words the standard mix takes, and its source's target."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
@@ -55,8 +88,20 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the lines that repeat earlier ones."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "lines_removed")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of identical texts, of which the largest id stays."""
     copies = find_exact_copies(read_table(spark, data_dir, "documents"), keep_largest=True)
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it leaks the benchmark, and which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_leaks(docs, benchmark).select("doc_id", "contaminated", "item_ids", "overlap")

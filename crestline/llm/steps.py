@@ -20,7 +20,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
 
 
@@ -28,7 +28,7 @@ def stored(rows: DataFrame) -> DataFrame:
 def stored_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep wide rows as Parquet for the length of a block, so each reader picks its columns."""
     with temporary_folder(rows.sparkSession) as folder:
-        with _releasing_shuffles(rows.sparkSession):
+        with releasing_shuffles(rows.sparkSession):
             table = write_table(rows, (folder / "rows").path)
         yield table
 
@@ -72,7 +72,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a step's shuffle files as soon as its result is safe.
 
     Otherwise they stay on the executors' disks until some later garbage collection.

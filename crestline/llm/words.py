@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +60,13 @@ class Words:
             lowered.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds)
         )
 
+    @cached_property
+    def vocabulary_hashes(self) -> np.ndarray:
+        return hash_words(self.vocabulary)
+
     def hashes(self) -> np.ndarray:
         """The hash of each word of each text."""
-        return hash_words(self.vocabulary)[self.codes]
+        return self.vocabulary_hashes[self.codes]
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,7 @@ def count_words(
             holders = np.bincount(
                 distinct_within(words.codes, bounds)[0], minlength=len(words.vocabulary)
             )
-            np.add.at(counts, hash_words(words.vocabulary) % np.uint64(slots), holders)
+            np.add.at(counts, words.vocabulary_hashes % np.uint64(slots), holders)
             counts[slots] += np.count_nonzero(np.diff(bounds))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used.astype(np.int32), "units": counts[used]})
