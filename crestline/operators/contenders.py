@@ -20,21 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.times import event_ms, floor_to
+from crestline.operators.joins import Lookup
 from crestline.operators.windows import SlidingWindow
-from crestline.sources.scratch import estimated_bytes
-
-# Below this size the extra stages take longer than the work that they save.
-WORTHWHILE_BYTES = 8 * 2**20
 
 # Leaders looked at per block and place on the list.
 _DEPTH_PER_PLACE = 20
 
-# These limits keep the broadcast shortlists under 80 MB. A block that breaks one of them has no
-# shortlist and keeps all of its events.
-_MOST_SHORTLISTS = 32_768
-_LONGEST_SHORTLIST = 256
-_LONGEST_GROUP_BYTES = 256
-
 
 def contenders(
     events: DataFrame,
@@ -50,9 +41,8 @@ def contenders(
     aggregate to rank by, a count by default. It may be any score that never falls when events are
     added and is at most the sum of its parts, such as a distinct count.
     """
-    block_ms = window.size_ms // 2
-    depth = min(_DEPTH_PER_PLACE * n, _LONGEST_SHORTLIST)
-    if block_ms == 0 or n >= depth or estimated_bytes(events) < WORTHWHILE_BYTES:
+    block_ms, depth = window.size_ms // 2, _DEPTH_PER_PLACE * n
+    if block_ms == 0:
         return events
     blocked = events.withColumn("block", floor_to(event_ms(), block_ms))
     leaders = (
@@ -64,13 +54,9 @@ def contenders(
         .where(F.col("place") <= depth)
         .withColumn("key_hash", F.xxhash64(key))
     )
-    shortlists = _shortlists(leaders, by, block_ms, n, depth)
+    shortlists = Lookup(_shortlists(leaders, by, block_ms, n, depth))
     listed = F.col("shortlist").isNull() | F.array_contains("shortlist", F.xxhash64(key))
-    return (
-        blocked.join(F.broadcast(shortlists), ["block", *by], "left")
-        .where(listed)
-        .select(*events.columns)
-    )
+    return shortlists.join(blocked, ["block", *by], "left").where(listed).select(*events.columns)
 
 
 def _shortlists(
@@ -90,12 +76,5 @@ def _shortlists(
         )
     )
     passing = F.filter("leaders", lambda leader: 3 * leader["score"] >= F.col("bar"))
-    group_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in by)))
-    return (
-        surroundings.where(3 * F.col("best_unseen") < F.col("bar"))
-        .select("block", *by, "bar", F.array_distinct(passing["key_hash"]).alias("shortlist"))
-        .where((F.size("shortlist") <= _LONGEST_SHORTLIST) & (group_bytes <= _LONGEST_GROUP_BYTES))
-        .orderBy(F.desc("bar"))
-        .limit(_MOST_SHORTLISTS)
-        .drop("bar")
-    )
+    proven = surroundings.where(3 * F.col("best_unseen") < F.col("bar"))
+    return proven.select("block", *by, F.array_distinct(passing["key_hash"]).alias("shortlist"))

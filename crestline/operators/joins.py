@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from crestline.sources.scratch import materialize
 
@@ -38,16 +38,26 @@ class Lookup:
 
 
 def byte_size(table: DataFrame) -> int:
-    """The size of a table of plain columns as Spark holds its rows in memory."""
-    width = F.lit(8 + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name!r}")
+    """The size of a table as Spark holds its rows in memory."""
+    width = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(8))
     return table.agg(F.sum(width)).first()[0] or 0
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    elif isinstance(kind, ArrayType):
+        start = F.lit(16).cast("bigint")
+        content = F.aggregate(value, start, lambda total, x: total + _bytes(x, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
+        return F.lit(8)
+    else:
+        raise TypeError(f"cannot measure a value of type {kind.simpleString()}")
+    return 8 + F.zeroifnull(content).cast("bigint")
+
+
 class HotKeys:
     """The most frequent keys of a table, each with the number of shards that it needs.
 

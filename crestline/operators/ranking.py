@@ -65,10 +65,11 @@ def top_keys(
     """The ``n`` most frequent keys of stored events per window and group, with their ``cnt``.
 
     If a row stands for several events, ``weight`` names the column that says how many. The rows
-    may be scanned twice, and must have no null in ``event_time``, ``key`` or ``by``.
+    are scanned twice, and must have no null in ``event_time``, ``key`` or ``by``.
     """
     count = F.sum(weight) if weight else F.count("*")
-    relevant = contenders(events, key, window, n, by, count)
+    needed = events.select("event_time", key, *by, *([weight] if weight else []))
+    relevant = contenders(needed, key, window, n, by, count)
     return top_per_window(count_runs(relevant, [key, *by], window, cnt=count), key, window, n, by)
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.operators import contenders, joins
+from crestline.operators import joins
 from crestline.operators.windows import SlidingWindow
 from crestline.plans.models import taste
 from crestline.plans.oracles import oracle_statements, with_definitions
@@ -20,9 +20,8 @@ from tests.samples import SCHEMAS
 
 @contextmanager
 def paths_for_large_data() -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: pre-filters and sharded joins."""
+    """Make small inputs take the paths meant for large ones: sharded joins and paging."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(contenders, "WORTHWHILE_BYTES", 0)
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "ROWS_PER_SHARD", 5)
         patch.setattr(taste, "PAGE_PLACES", 3)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crestline.functions.times import HOUR, MINUTE, duration_ms, duration_text
-from crestline.operators import contenders as contenders_module
+from crestline.operators import joins
 from crestline.operators.contenders import contenders
 from crestline.operators.ranking import top_keys, top_n
 from crestline.operators.sql import rank_counts_sql, rank_events_sql, window_counts_sql
@@ -76,12 +76,10 @@ def test_dataframe_and_sql_rankings(spark, as_if_large, window):
     assert bag(spark.sql(rank_counts_sql(counts, "key", 2))) == expected
 
 
-@pytest.mark.parametrize("most_shortlists", [32_768, 3])
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("n", [1, 3])
-def test_contenders_drop_events_but_none_that_matter(
-    spark, as_if_large, monkeypatch, n, most_shortlists
-):
-    monkeypatch.setattr(contenders_module, "_MOST_SHORTLISTS", most_shortlists)
+def test_contenders_drop_events_but_none_that_matter(spark, monkeypatch, n, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     window = SlidingWindow(1001, 100)
     events = long_tailed_events(n)
     relevant = contenders(timed(spark, events, EVENTS), "key", window, n)
