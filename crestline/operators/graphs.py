@@ -12,6 +12,7 @@ from crestline.sources.scratch import cached, materialize, temporary_folder
 from crestline.sources.tables import write_table
 
 _ENDS = ("source", "target")
+_STEPS_PER_QUERY = 5
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -24,31 +25,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     edges = materialize(edges)
     nodes = materialize(_node_weights(edges))
-    has_exit = F.col("weight_out") > 0
+    score, has_exit = F.col("score"), F.col("weight_out") > 0
     node_count, with_exit = nodes.agg(F.count("*"), F.count_if(has_exit)).first()
     even_share = 1 / max(node_count, 1)
     scores, can_follow = nodes.withColumn("score", F.lit(even_share)), with_exit * even_share
+    hubs, place = HotKeys(edges, ["source"]), ["source", "shard"]
+
+    def step(placed: DataFrame, start: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+        rates = scores.where(has_exit).select(
+            F.col("node").alias("source"), (score / F.col("weight_out")).alias("rate")
+        )
+        flows = placed.join(hubs.replicate(rates).hint("merge"), place).select(
+            F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("inflow")
+        )
+        return _rescored(start, flows, jump + damping * F.sum("inflow"))
 
     # The edges are shuffled and sorted once. Each step moves only scores and their partial sums.
-    hubs, place = HotKeys(edges, ["source"]), ["source", "shard"]
-    with cached(hubs.scatter(edges).repartition(*place).sortWithinPartitions(*place)) as placed:
-        # The change shrinks by the damping factor or more with every step.
-        for _ in range(math.ceil(math.log(tolerance / 2, damping)) + 1):
-            rates = scores.where(has_exit).select(
-                F.col("node").alias("source"), (F.col("score") / F.col("weight_out")).alias("rate")
-            )
-            flows = placed.join(hubs.replicate(rates).hint("merge"), place).select(
-                F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("inflow")
-            )
-            jump = (1 - damping * can_follow) * even_share
-            scores = materialize(_rescored(scores, flows, jump + damping * F.sum("inflow")))
-            change, can_follow = scores.agg(
-                F.sum(F.abs(F.col("score") - F.col("old_score"))),
-                F.sum(F.when(has_exit, F.col("score"))),
-            ).first()
-            if change is None or change < tolerance:
+    with (
+        cached(hubs.scatter(edges).repartition(*place).sortWithinPartitions(*place)) as placed,
+        temporary_folder(edges.sparkSession) as folder,
+    ):
+        # Several steps run as one query, with the share of jumps that they started from. Scaling
+        # the scores back to a total of 1 makes up for that, and leaves the limit as it is.
+        for leg in range(math.ceil(math.log(tolerance / 2, damping)) + 1):
+            start, jump = scores, (1 - damping * can_follow) * even_share
+            for _ in range(_STEPS_PER_QUERY):
+                scores = step(placed, start, scores, jump)
+            scores = write_table(scores, (folder / f"scores-{leg % 2}").path)
+            sums = (score, F.when(has_exit, score), F.abs(score - F.col("old_score")))
+            total, leaving, change = scores.agg(*(F.zeroifnull(F.sum(x)) for x in sums)).first()
+            scores = scores.withColumn("score", score / total).drop("old_score")
+            if change < tolerance:
                 break
-    return scores.select("node", "score", "weight_in")
+            can_follow = leaving / total
+        return materialize(scores.select("node", "score", "weight_in"))
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
