@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,13 @@ def positive_int(text: str) -> int:
 # How the parameters of jobs are given on the command line.
 _OPTIONS = {
     "format": ("--format", {"choices": ["text", "parquet"], "help": "how the lines are stored"}),
+    "delivery": ("--delivery", {"type": int, "help": "number for rows that state none"}),
+    "replace": ("--replace", {"action": "store_true", "help": "overwrite changed deliveries"}),
+    "table": ("--table", {"help": "output folder of the job that stored the rows"}),
+    "archive": ("--archive", {"help": "folder for the counts of expired rows"}),
+    "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "first UTC date to keep"}),
+    "fold_after": ("--fold-after", {"type": positive_int, "help": "deliveries to fold at once"}),
+    "wait_ms": ("--wait", {"type": duration_ms, "help": "time that a cart gets to be bought"}),
     "feed": ("--feed", {"choices": ["behavior", "access"], "help": "what the lines hold"}),
     "size": ("--size", {"type": duration_ms, "help": "length of a window"}),
     "slide": ("--slide", {"type": duration_ms, "help": "time from one window to the next"}),
@@ -88,7 +95,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _deliver(QUERIES[arguments.name](spark, arguments.data), arguments.output)
         return
     job = JOBS[arguments.command]
-    source, options = _open_input(spark, job, arguments), _job_options(job.run, arguments)
+    options = _job_options(job.run, arguments)
+    if job.folders:
+        job.run(spark, *(getattr(arguments, name) for name in job.folders), **options)
+        return
+    source = _open_input(spark, job, arguments)
     if "output" not in inspect.signature(job.run).parameters:
         _deliver(job.run(source, **options), arguments.output)
         return
@@ -117,8 +128,13 @@ def _keywords(function: Callable) -> list[inspect.Parameter]:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("--input", required=True, help="folder to read")
-    command.add_argument("--output", required=True, help="folder that holds the job's tables")
+    for name in job.folders:
+        _add_option(command, name, inspect.Parameter.empty)
+    if not job.folders:
+        command.add_argument("--input", required=True, help="folder to read")
+        command.add_argument("--output", required=True, help="folder that holds the job's tables")
+    if job.schema and not job.streaming:
+        _add_option(command, "delivery", 0)
     if job.schema == LINES:
         _add_option(command, "format", "text")
     if job.streaming:
@@ -165,9 +181,9 @@ def _open_input(spark: SparkSession, job: Job, arguments: argparse.Namespace) ->
             return stream_lines(spark, arguments.input, arguments.max_files)
         return stream_folder(spark, arguments.input, job.schema, arguments.max_files)
     if is_text:
-        return read_lines(spark, arguments.input, numbered=job.needs_line_ids)
+        return read_lines(spark, arguments.input, job.needs_line_ids, arguments.delivery)
     if job.schema:
-        return read_folder(spark, arguments.input, job.schema)
+        return read_folder(spark, arguments.input, job.schema, arguments.delivery)
     return spark.read.parquet(arguments.input)
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.operators.ranking import top_per_window
+from crestline.functions.times import floor_to
+from crestline.operators.ranking import top_n
 from crestline.operators.windows import END, FIRST, LAST, SlidingWindow
 
 # Operations of a change feed: a new row, and the old and the new values of a revised row.
@@ -19,21 +20,33 @@ UPDATE_AFTER = "+U"
 def spells(ranking: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
     """One row per key and longest series of consecutive windows that list it.
 
-    A key has at most one row per window, however many events lie behind it.
+    Spells are found within each stretch of time. Only those that touch the edge of a stretch are
+    then joined up, so a key that is always listed costs one row per stretch there.
     """
-    position = F.row_number().over(Window.partitionBy(key).orderBy(END)).cast("bigint")
-    return (
-        ranking.withColumn("spell", F.col(END) - position * window.slide_ms)
-        .groupBy(key, "spell")
-        .agg(
-            F.min(END).alias(FIRST),
-            F.max(END).alias(LAST),
-            F.count("*").alias("window_count"),
-            F.min("row_num").alias("best_rank"),
-            F.max("cnt").alias("peak_cnt"),
+    step = window.slide_ms
+    stretch = floor_to(F.col(FIRST), window.stretch_ms, origin=window.size_ms)
+    is_inside = (F.col(FIRST) > stretch) & (F.col(LAST) + step < stretch + window.stretch_ms)
+
+    def joined_up(parts: DataFrame, within: Column) -> DataFrame:
+        so_far = F.sum("window_count").over(Window.partitionBy(key, "within").orderBy(FIRST))
+        return (
+            parts.withColumn("within", within)
+            .withColumn("spell", F.col(LAST) - so_far * step)
+            .groupBy(key, "within", "spell")
+            .agg(
+                F.min(FIRST).alias(FIRST),
+                F.max(LAST).alias(LAST),
+                F.sum("window_count").alias("window_count"),
+                F.min("best_rank").alias("best_rank"),
+                F.max("peak_cnt").alias("peak_cnt"),
+            )
+            .drop("within", "spell")
         )
-        .drop("spell")
+
+    listings = ranking.select(key, END, END, F.lit(1), "row_num", "cnt").toDF(
+        key, FIRST, LAST, "window_count", "best_rank", "peak_cnt"
     )
+    return joined_up(joined_up(listings, stretch), F.when(is_inside, F.col(FIRST)))
 
 
 def change_feed(
@@ -57,33 +70,19 @@ def change_feed(
     )
 
 
-def passing_rankings(runs: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
-    """Each window's top ``n`` after every ``step`` that alters it, if counts arrive in key order.
+def rankings_as_of(offers: DataFrame, key: str, n: int, version: str) -> DataFrame:
+    """Each window's top ``n`` as of every version that makes an offer to it.
 
-    Of the keys with one count only the first ``n`` can ever be listed, and counts that sum to S
-    take fewer than ``sqrt(2 * S)`` values, so few rows per window are left to put in order.
+    An offer is a key's new ``cnt`` in a window; those without a version come first. Counts only
+    grow, so a version need offer no more than its ``n`` best, and the rows here are few.
     """
-    viable = top_per_window(runs, key, window, n, by=["cnt"])
-    in_order = Window.partitionBy(END).orderBy(key)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    lists = viable.select(END, key, F.struct((-F.col("cnt")).alias("order"), key).alias("offer"))
-    # A place keeps the best entry offered to it, and offers the loser to the next place.
-    places = [f"place_{index}" for index in range(n)]
-    for place in places:
-        holder = F.min("offer").over(earlier)
-        loser = F.when(holder.isNotNull(), F.greatest(holder, "offer"))
-        lists = lists.withColumns({place: F.least(holder, "offer"), "offer": loser})
-    entries = F.array(*places)
-    return (
-        lists.where(F.array_contains(entries[key], F.col(key)))
-        .withColumn("step", F.count("*").over(so_far))
-        .select(END, "step", F.posexplode(F.array_compact(entries)).alias("index", "entry"))
-        .select(
-            END,
-            "step",
-            (F.col("index") + 1).cast("bigint").alias("row_num"),
-            F.col("entry")[key].alias(key),
-            (-F.col("entry.order")).alias("cnt"),
-        )
+    best = top_n(offers, [END, version], key, n)
+    versions = F.collect_set(version).over(Window.partitionBy(END))
+    standing = (
+        best.withColumn("as_of", versions)
+        .withColumn("as_of", F.explode("as_of"))
+        .where(F.isnull(version) | (F.col(version) <= F.col("as_of")))
+        .groupBy(END, F.col("as_of").alias(version), key)
+        .agg(F.max("cnt").alias("cnt"))
     )
+    return top_n(standing, [END, version], key, n)

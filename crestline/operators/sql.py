@@ -5,6 +5,8 @@ View names, keys and conditions are SQL fragments and are inserted as they are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from crestline.functions.times import duration_text
 from crestline.operators.windows import SlidingWindow
 
@@ -23,36 +25,48 @@ FROM (
 )
 WHERE row_num <= {n}"""
 
-_RANK_EVENTS = """\
+_COUNT_RUNS = """\
 WITH timed AS (
-  SELECT {key}, unix_millis(event_time) AS time_ms
+  -- Unwanted rows lose their key instead of being filtered, so their time still counts.
+  SELECT {by}CASE WHEN {where} THEN {key} END AS {key}, unix_millis(event_time) AS time_ms
   FROM {view}
-  WHERE {where} AND {key} IS NOT NULL AND event_time IS NOT NULL
 ),
 -- Events that lie in the same windows are counted together.
 panes AS (
-  SELECT {key}, count(*) AS cnt,
+  SELECT {by}{key}, count({key}) AS cnt, max(time_ms) AS latest_ms,
          time_ms - pmod(time_ms - {size}, {slide}) + {slide} AS first_end,
          time_ms - pmod(time_ms, {slide}) + {size} AS last_end
   FROM timed
   GROUP BY ALL
 ),
--- A key's count steps up at a pane's first window and down after its last.
-runs AS (
-  SELECT {key}, step_at AS first_end,
-         lead(step_at) OVER (PARTITION BY {key} ORDER BY step_at) - {slide} AS last_end,
-         sum(step) OVER (PARTITION BY {key} ORDER BY step_at ROWS UNBOUNDED PRECEDING) AS cnt
+-- A key's count steps up at a pane's first window and down after its last. Each stretch of
+-- windows starts again from nothing, so no task sorts the whole history of a busy key.
+steps AS (
+  SELECT {by}{key}, latest_ms, stretch, step_at, step
   FROM panes
-  LATERAL VIEW stack(2, first_end, cnt, last_end + {slide}, -cnt) AS step_at, step
-),
+  LATERAL VIEW explode(sequence(first_end - pmod(first_end - {size}, {stretch}),
+                                last_end, {stretch})) AS stretch
+  LATERAL VIEW stack(2, greatest(first_end, stretch), cnt,
+                        least(last_end + {slide}, stretch + {stretch}), -cnt) AS step_at, step
+)
+SELECT {by}{key}, step_at AS first_end_ms,
+       lead(step_at) OVER (PARTITION BY {by}{key}, stretch ORDER BY step_at) - {slide}
+         AS last_end_ms,
+       sum(step) OVER (PARTITION BY {by}{key}, stretch ORDER BY step_at ROWS UNBOUNDED PRECEDING)
+         AS cnt,
+       latest_ms
+FROM steps"""
+
+_RANK_RUNS = """\
 -- Two pieces whose length is a power of two cover a run of windows with the same count.
-pieces AS (
-  SELECT {key}, cnt, reach, explode(array_distinct(array(first_end, last_end - reach))) AS first_end
+WITH pieces AS (
+  SELECT {key}, cnt, reach,
+         explode(array_distinct(array(first_end_ms, last_end_ms - reach))) AS first_end
   FROM (
-    SELECT *, (last_end - first_end) div {slide} + 1 AS windows,
+    SELECT *, (last_end_ms - first_end_ms) div {slide} + 1 AS windows,
            (shiftleft(1L, int(log2(windows + 0.5D))) - 1) * {slide} AS reach
-    FROM runs
-    WHERE cnt > 0 AND first_end <= last_end
+    FROM {runs}
+    WHERE cnt > 0 AND first_end_ms <= last_end_ms
   )
 ),
 -- Only the best of equal pieces can be listed, so only they are expanded to windows.
@@ -83,8 +97,25 @@ def rank_counts_sql(counts_view: str, key: str, n: int) -> str:
     return _RANK_COUNTS.format(counts=counts_view, key=key, n=n)
 
 
+def count_runs_sql(
+    view: str, key: str, window: SlidingWindow, where: str = "true", by: Sequence[str] = ()
+) -> str:
+    """The windowed count without a copy per window, apart for each value of ``by``.
+
+    A row gives a key's ``cnt`` in all windows from ``first_end_ms`` to ``last_end_ms``, which may
+    be none. The largest ``latest_ms`` is the latest time of any event, counted or not.
+    """
+    lengths = {"size": window.size_ms, "slide": window.slide_ms, "stretch": window.stretch_ms}
+    groups = "".join(f"{name}, " for name in by)
+    return _COUNT_RUNS.format(view=view, key=key, where=where, by=groups, **lengths)
+
+
+def rank_runs_sql(runs_view: str, key: str, window: SlidingWindow, n: int) -> str:
+    """The top ``n`` of each window in a view of counts as ``count_runs_sql`` gives them."""
+    return _RANK_RUNS.format(runs=runs_view, key=key, n=n, slide=window.slide_ms)
+
+
 def rank_events_sql(view: str, key: str, window: SlidingWindow, n: int, where: str = "true") -> str:
-    """The top ``n`` of each window in a view of stored events, without a copy per window."""
-    return _RANK_EVENTS.format(
-        view=view, key=key, where=f"({where})", n=n, size=window.size_ms, slide=window.slide_ms
-    )
+    """The top ``n`` of each window in a view of stored events."""
+    runs = count_runs_sql(f"(SELECT * FROM {view} WHERE {where})", key, window)
+    return rank_runs_sql(f"(\n{runs}\n)", key, window, n)

@@ -53,6 +53,11 @@ class SlidingWindow:
         """The largest number of windows that hold one event."""
         return -(-self.size_ms // self.slide_ms)
 
+    @property
+    def stretch_ms(self) -> int:
+        """The length of the stretches of time at which work on one key is split."""
+        return _WINDOWS_PER_STRETCH * self.overlap * self.slide_ms
+
     def require_whole_slides(self) -> None:
         """Fail unless every window starts where an earlier one ends."""
         if self.size_ms % self.slide_ms:
@@ -195,7 +200,7 @@ def with_window_start(rows: DataFrame, window: SlidingWindow) -> DataFrame:
 
 def _cut_at_stretches(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     """Label spans with their ``stretch`` of windows, splitting the few that lie in two."""
-    length = _WINDOWS_PER_STRETCH * window.overlap * window.slide_ms
+    length = window.stretch_ms
     first, last = (floor_to(F.col(end), length, origin=window.size_ms) for end in (FIRST, LAST))
     stretches = F.explode(F.sequence(first, last, F.lit(length)))
     bounds = {

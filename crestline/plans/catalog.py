@@ -8,20 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans.feeds import custom, disorder, ingest
+from crestline.plans.feeds import custom, disorder, ingest, repair
 from crestline.plans.feeds import queries as feed_queries
 from crestline.plans.models import hourly, rhythm, taste
 from crestline.plans.models import queries as model_queries
+from crestline.plans.shop import carts, insights, upkeep
 from crestline.plans.shop import charts as shop_charts
-from crestline.plans.shop import insights, upkeep
 from crestline.plans.shop import queries as shop_queries
 from crestline.plans.shop import raw as shop_raw
 from crestline.plans.shop import streams as shop_streams
 from crestline.plans.site import charts as site_charts
 from crestline.plans.site import queries as site_queries
 from crestline.plans.site import raw as site_raw
+from crestline.plans.site import retention, traffic, visits
 from crestline.plans.site import streams as site_streams
-from crestline.plans.site import traffic, visits
 from crestline.sources.tables import LINES, SHOP_EVENTS, SITE_REQUESTS
 
 
@@ -34,6 +34,13 @@ class Job:
     streaming: bool = False
     needs_line_ids: bool = False
 
+    @property
+    def folders(self) -> list[str]:
+        """For a job that maintains stored tables instead of reading an input: their parameters."""
+        first, *rest = inspect.signature(self.run).parameters.values()
+        positional = [item.name for item in rest if item.kind is not item.KEYWORD_ONLY]
+        return positional if first.name == "spark" else []
+
 
 JOBS = {
     "item-report": Job(shop_raw.report_items, LINES),
@@ -42,16 +49,22 @@ JOBS = {
     "item-ranking-sql-stream": Job(shop_raw.stream_item_ranking_with_sql, LINES, streaming=True),
     "item-counts": Job(shop_raw.publish_item_counts, LINES),
     "item-counts-stream": Job(shop_raw.stream_item_counts, LINES, streaming=True),
+    "rank-counts-stream": Job(
+        shop_raw.stream_ranking_from_counts, shop_raw.COUNTS_SCHEMA, streaming=True
+    ),
     "page-report": Job(site_raw.report_pages, LINES),
     "page-report-stream": Job(site_raw.stream_page_reports, LINES, streaming=True),
     "url-ranking-sql": Job(site_raw.rank_urls_with_sql, LINES),
     "url-ranking-sql-stream": Job(site_raw.stream_url_ranking_with_sql, LINES, streaming=True),
-    "url-revisions": Job(site_raw.publish_url_revisions, LINES),
+    "url-counts-sql-stream": Job(site_raw.stream_url_counts_with_sql, LINES, streaming=True),
     "top-logged-pages": Job(site_raw.rank_logged_pages, LINES),
     "load": Job(ingest.load_lines, LINES, needs_line_ids=True),
     "load-strict": Job(ingest.load_whole_deliveries, LINES, needs_line_ids=True),
     "load-stream": Job(ingest.stream_lines_into_tables, LINES, streaming=True),
     "quarantine": Job(ingest.quarantine_lines, LINES, needs_line_ids=True),
+    "replay-quarantine": Job(repair.replay_quarantine, None),
+    "store-requests": Job(retention.store_requests, SITE_REQUESTS),
+    "expire-requests": Job(retention.expire_requests, None),
     "disorder-profile": Job(disorder.profile_disorder, LINES, needs_line_ids=True),
     "clock-audit": Job(disorder.audit_clocks, "event_time timestamp, delivery int"),
     "top-keys": Job(custom.rank_any_key, None),
@@ -79,6 +92,7 @@ JOBS = {
     "rank-changes-stream": Job(shop_streams.stream_rank_changes, SHOP_EVENTS, streaming=True),
     "dedup-stream": Job(shop_streams.stream_deduplicated_ranking, SHOP_EVENTS, streaming=True),
     "purchases-stream": Job(shop_streams.stream_purchase_matches, SHOP_EVENTS, streaming=True),
+    "abandoned-carts-stream": Job(carts.stream_abandoned_carts, SHOP_EVENTS, streaming=True),
     "forecast-views": Job(hourly.forecast_views, SHOP_EVENTS),
     "predict-entries": Job(hourly.predict_chart_entries, SHOP_EVENTS),
     "recommend-items": Job(taste.recommend_items, SHOP_EVENTS),

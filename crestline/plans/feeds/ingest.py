@@ -1,17 +1,20 @@
 """Load raw lines into typed tables, leniently, strictly or continuously.
 
 Each feed has its own table ``<feed>_events`` in the output folder, with the columns that the jobs
-on typed events expect. Give each of the three ways of loading its own output folder.
+on typed events expect. Each of the three ways of loading needs its own output folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions.times import HOUR, event_ms, floor_to, utc_date
 from crestline.sources.feeds import AccessFeed, BehaviorFeed, Feed
-from crestline.sources.folders import Location, output_folder, output_path
+from crestline.sources.folders import Location, output_folder
+from crestline.sources.register import ConflictingDelivery, DeliveryRegister, Intake
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import deliveries_of, read_stored, replace_partitions, write_table
 from crestline.streaming.job import StreamJob, append_to_table
@@ -23,29 +26,44 @@ LEDGER = (
 )
 
 
-def load_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
+def loaded_folder(spark: SparkSession, output: str) -> Location:
+    """The folder in which ``load_lines`` keeps its tables."""
+    return output_folder(spark, output, "load")
+
+
+def load_lines(lines: DataFrame, output: str, *, feed: Feed, replace: bool = False) -> DataFrame:
     """Store good lines by UTC date and delivery, quarantine the bad ones, and return the table.
 
-    Loading a delivery again replaces its rows; the rows of other deliveries stay.
+    Loading a delivery again leaves its files untouched. Other lines under a stored delivery's
+    number are refused, unless they are to ``replace`` it. A stream that follows the table sees the
+    replacement as further rows, so start such followers afresh.
     """
-    events = _dated_events(lines, feed)
-    table = output_folder(lines.sparkSession, output) / f"{feed.name}_events"
-    days = [table / name for name in table.names() if name.startswith("event_date=")]
-    replace_partitions(events, table.path, ["event_date", "delivery"], _reloaded(lines, days))
-    quarantine_lines(lines, output, feed=feed)
+    folder, events = loaded_folder(lines.sparkSession, output), dated_events(lines, feed)
+    table = folder / f"{feed.name}_events"
+    with _taking_in(lines, folder, feed, replace) as intake:
+        intake.store(events, table, ["event_date"])
+        intake.store(feed.bad_lines(lines), folder / "quarantine", ["feed"])
+        report_quarantine(folder)
     return read_stored(table.spark, events.schema, table.path)
 
 
-def quarantine_lines(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
+def quarantine_lines(
+    lines: DataFrame, output: str, *, feed: Feed, replace: bool = False
+) -> DataFrame:
     """Store bad lines unchanged in ``quarantine``, and return those of all feeds.
 
     Their numbers per feed and reason are written to ``quarantine_report``.
     """
-    table = output_folder(lines.sparkSession, output) / "quarantine"
-    earlier = _reloaded(lines, [table / f"feed={feed.name}"])
-    replace_partitions(feed.bad_lines(lines), table.path, ["feed", "delivery"], earlier)
-    quarantine = read_stored(table.spark, QUARANTINE, table.path)
-    write_table(count_faults(quarantine), output_path(lines, output, "quarantine_report"))
+    folder = output_folder(lines.sparkSession, output, "quarantine")
+    with _taking_in(lines, folder, feed, replace) as intake:
+        intake.store(feed.bad_lines(lines), folder / "quarantine", ["feed"])
+        return report_quarantine(folder)
+
+
+def report_quarantine(folder: Location) -> DataFrame:
+    """Bring ``quarantine_report`` up to date, and return the quarantine."""
+    quarantine = read_stored(folder.spark, QUARANTINE, (folder / "quarantine").path)
+    write_table(count_faults(quarantine), (folder / "quarantine_report").path)
     return quarantine
 
 
@@ -56,19 +74,20 @@ def count_faults(bad_lines: DataFrame) -> DataFrame:
     )
 
 
-def load_whole_deliveries(lines: DataFrame, output: str, *, feed: Feed) -> DataFrame:
+def load_whole_deliveries(
+    lines: DataFrame, output: str, *, feed: Feed, replace: bool = False
+) -> DataFrame:
     """Load only deliveries without a bad line, and return the ``ledger`` of all feeds.
 
     Every line is checked before anything is written, and a delivery appears as one partition.
-    Deliveries that the ledger shows as loaded are skipped; failed ones are tried again.
+    Failed deliveries may be sent again. Loaded ones are skipped if they are unchanged; other lines
+    under their number are refused, unless they are faultless and are to ``replace`` them.
     """
     spark = lines.sparkSession
-    events_path = output_path(lines, output, f"{feed.name}_events")
-    ledger_path = output_path(lines, output, "ledger")
-    is_loaded = (F.col("feed") == feed.name) & (F.col("status") == "loaded")
-    done = deliveries_of(read_stored(spark, LEDGER, ledger_path).where(is_loaded))
+    folder = output_folder(spark, output, "strict load")
+    table, ledger = folder / f"{feed.name}_events", folder / "ledger"
     audit = materialize(
-        feed.verdicts(lines.where(~F.col("delivery").isin(done)))
+        feed.verdicts(lines)
         .groupBy("feed", "delivery")
         .agg(
             F.count("*").alias("total_lines"),
@@ -77,22 +96,26 @@ def load_whole_deliveries(lines: DataFrame, output: str, *, feed: Feed) -> DataF
         )
         .withColumn("status", F.when(F.col("bad_lines") == 0, "loaded").otherwise("failed"))
     )
+    failed = deliveries_of(audit.where(F.col("status") == "failed"))
+    if taken := set(failed).intersection(_register(folder, feed).numbers()):
+        raise ConflictingDelivery(f"delivery {min(taken)} is already stored with other rows")
 
-    is_clean = F.col("delivery").isin(deliveries_of(audit.where(is_loaded)))
-    events = _dated_events(lines.where(is_clean), feed, strict=True)
-    replace_partitions(events, events_path, ["delivery"])
+    is_clean = ~F.col("delivery").isin(failed)
+    events = dated_events(lines.where(is_clean), feed, strict=True)
+    with _taking_in(lines.where(is_clean), folder, feed, replace) as intake:
+        intake.store(events, table)
 
-    stored = read_stored(spark, events.schema, events_path).where(is_clean)
-    sizes = stored.groupBy("delivery").agg(F.count("*").alias("stored_rows"))
-    entries = audit.join(sizes, "delivery", "left").fillna(0, ["stored_rows"])
-    replace_partitions(entries, ledger_path, ["feed", "delivery"])
-    return read_stored(spark, LEDGER, ledger_path)
+    stored = read_stored(spark, events.schema, table.path)
+    sizes = stored.where(F.col("delivery").isin(deliveries_of(audit))).groupBy("delivery").count()
+    entries = audit.join(sizes.withColumnRenamed("count", "stored_rows"), "delivery", "left")
+    replace_partitions(entries.fillna(0, ["stored_rows"]), ledger.path, ["feed", "delivery"])
+    return read_stored(spark, LEDGER, ledger.path)
 
 
 def stream_lines_into_tables(lines: DataFrame, output: str, *, feed: Feed) -> StreamJob:
     """Append each arriving line exactly once to ``<feed>_events`` or ``<feed>_quarantine``."""
-    folder = output_folder(lines.sparkSession, output)
-    events = _dated_events(lines, feed)
+    folder = output_folder(lines.sparkSession, output, "streamed load")
+    events = dated_events(lines, feed)
     writers = [
         append_to_table(events, folder, f"{feed.name}_events").partitionBy("event_date"),
         append_to_table(feed.bad_lines(lines), folder, f"{feed.name}_quarantine"),
@@ -126,12 +149,18 @@ def stream_both_feeds(behavior_lines: DataFrame, access_lines: DataFrame, output
     return StreamJob(shop.spark, [*shop.writers, *site.writers], published)
 
 
-def _reloaded(lines: DataFrame, parents: list[Location]) -> list[Location]:
-    """The partitions in which an earlier load of the same deliveries may have left rows."""
-    if not any(parent.exists() for parent in parents):
-        return []
-    return [parent / f"delivery={number}" for number in deliveries_of(lines) for parent in parents]
+def dated_events(lines: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
+    """The good lines as typed events, with their UTC ``event_date``."""
+    return feed.events(lines, strict).withColumn("event_date", utc_date(event_ms()))
 
 
-def _dated_events(lines: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
-    return feed.events(lines, strict).withColumn("event_date", utc_date(event_ms()))
+def _register(folder: Location, feed: Feed) -> DeliveryRegister:
+    return DeliveryRegister(folder / "_deliveries" / feed.name)
+
+
+def _taking_in(
+    lines: DataFrame, folder: Location, feed: Feed, replace: bool
+) -> AbstractContextManager[Intake]:
+    # The same lines give other events if they are read in another time zone.
+    as_read = lines.select("line_id", "delivery", "line", F.lit(repr(feed)).alias("reading"))
+    return _register(folder, feed).taking_in(as_read, replace)

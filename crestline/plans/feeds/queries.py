@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crestline.functions.times import event_ms
 from crestline.operators.windows import SlidingWindow
-from crestline.plans.feeds import custom, disorder, ingest
+from crestline.plans.feeds import custom, disorder, ingest, repair
 from crestline.plans.presets import ITEM_WINDOW
 from crestline.sources.feeds import AccessFeed, BehaviorFeed, Feed
 from crestline.sources.scratch import scratch_folder
@@ -47,6 +47,15 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_lines(_lines(spark, data_dir, _ACCESS), output, feed=_ACCESS)
 
 
+def replay_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded behaviour events after the quarantined lines that can be mended have joined."""
+    output = scratch_folder(spark)
+    ingest.load_lines(_lines(spark, data_dir, _BEHAVIOR), output, feed=_BEHAVIOR)
+    fields = ("user_id", "item_id", "category_id", "behavior", event_ms().alias("event_time_ms"))
+    events = repair.replay_quarantine(spark, output)
+    return events.select("line_id", "delivery", *fields, "repaired")
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad lines per feed and reason, to see which fault to repair first."""
     shop, site = (feed.bad_lines(_lines(spark, data_dir, feed)) for feed in (_BEHAVIOR, _ACCESS))

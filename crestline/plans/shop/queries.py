@@ -1,18 +1,18 @@
 """The shop jobs with their defaults, over the tables of a data folder.
 
 Windows last an hour and slide by five minutes, lists have five places, and ``_ms`` columns are
-epoch milliseconds. Jobs that write do so in a new scratch folder. Streams that depend on the order
-of arrival are replayed delivery by delivery; the others read the table in place.
+epoch milliseconds. Jobs that write do so in a new scratch folder. Streams read their table in
+place, as a backlog of deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans.shop import charts, insights, raw, streams, upkeep
+from crestline.plans.shop import carts, charts, insights, raw, streams, upkeep
 from crestline.sources.scratch import scratch_folder
 from crestline.sources.tables import read_table, stream_table
-from crestline.streaming.replay import backfill, replay, replay_nonstop
+from crestline.streaming.replay import backfill, replay
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_events")
 
 
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "behavior_lines")
+
+
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "behavior_events")
 
@@ -34,7 +38,7 @@ def item_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item reports as a stream without any delay publishes them."""
-    return replay(raw.stream_item_reports, _lines(spark, data_dir))
+    return backfill(raw.stream_item_reports, _line_stream(spark, data_dir))
 
 
 def top_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def top_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking table that SQL over a stream of raw lines keeps up to date."""
-    return replay_nonstop(raw.stream_item_ranking_with_sql, _lines(spark, data_dir))
+    return backfill(raw.stream_item_ranking_with_sql, _line_stream(spark, data_dir))
 
 
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,14 @@ def top_items_from_counts_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final item counts that a stream publishes as its windows close."""
-    return replay_nonstop(raw.stream_item_counts, _lines(spark, data_dir))
+    return backfill(raw.stream_item_counts, _line_stream(spark, data_dir))
+
+
+def top_items_from_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item ranking that a second job keeps by following the published counts."""
+    published = scratch_folder(spark)
+    raw.stream_item_counts(_line_stream(spark, data_dir), published).finish()
+    return backfill(raw.stream_ranking_from_counts, raw.follow_item_counts(spark, published))
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,17 +171,17 @@ def top_items_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings closed by one scheduled run per delivery, with an hour's delay."""
-    return replay(streams.stream_closed_item_rankings, _events(spark, data_dir), finish=False)
+    return replay(streams.stream_closed_item_rankings, _events(spark, data_dir))
 
 
 def late_item_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of views that missed some or all of their windows."""
-    return replay(streams.stream_late_views, _events(spark, data_dir))
+    return backfill(streams.stream_late_views, _event_stream(spark, data_dir))
 
 
 def item_rank_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of inserts and revisions from which a consumer can rebuild the ranking."""
-    return replay(streams.stream_rank_changes, _events(spark, data_dir))
+    return backfill(streams.stream_rank_changes, _event_stream(spark, data_dir))
 
 
 def top_items_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +192,8 @@ def top_items_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_to_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's views of the item in the hour before."""
     return backfill(streams.stream_purchase_matches, _event_stream(spark, data_dir))
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each cart whose item was not bought within the hour."""
+    return backfill(carts.stream_abandoned_carts, _event_stream(spark, data_dir))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.functions.predicates import VIEW, is_item_view
 from crestline.operators.ranking import top_per_window
-from crestline.operators.sql import rank_counts_sql, rank_events_sql, window_counts_sql
-from crestline.operators.windows import END, SlidingWindow, count_runs, window_counts
+from crestline.operators.sql import rank_counts_sql, rank_events_sql, rank_runs_sql
+from crestline.operators.windows import END, SlidingWindow, count_runs, each_window, window_counts
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_REPORT, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.storage import (
     publish_ranking,
@@ -21,11 +21,11 @@ from crestline.plans.storage import (
 )
 from crestline.sources.feeds import BehaviorFeed
 from crestline.sources.folders import Location, output_folder
-from crestline.sources.tables import read_stored
-from crestline.streaming.closing import rank_closing_windows
-from crestline.streaming.job import EndOfInput, StreamJob, append_to_table, for_each_batch
-from crestline.streaming.sinks import RankingSink, ReportSink
-from crestline.streaming.watermarked import final_counts, stateful_settings, with_watermark
+from crestline.sources.tables import stream_folder
+from crestline.streaming.closing import ClosingCounts
+from crestline.streaming.deliveries import Arrivals
+from crestline.streaming.job import StreamJob, for_each_batch
+from crestline.streaming.sinks import BatchTable, RankingSink, ReportSink
 
 EVENTS_VIEW = "shop_events"
 COUNTS_VIEW = "item_window_counts"
@@ -99,19 +99,13 @@ def stream_item_reports(
     echo: bool = False,
 ) -> StreamJob:
     """Append each window's item report to ``reports`` and ``text`` once, when it closes."""
-    folder = output_folder(lines.sparkSession, output)
+    folder, counts = _closing_counts(lines, output, "item reports", window, delay_ms, strict, n=n)
     sink = ReportSink(folder, ITEM_REPORT, echo)
-    return rank_closing_windows(
-        BehaviorFeed().events(lines, strict),
-        folder,
-        key="item_id",
-        where=is_item_view(),
-        window=window,
-        delay_ms=delay_ms,
-        n=n,
-        publish=sink.append,
-        published=sink.read,
-    )
+
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        sink.append(top_per_window(runs, "item_id", window, n), arrivals.number)
+
+    return counts.job(is_item_view(), publish, sink.read)
 
 
 def stream_item_ranking_with_sql(
@@ -125,18 +119,14 @@ def stream_item_ranking_with_sql(
     echo: bool = False,
 ) -> StreamJob:
     """Offer the stream as ``live_shop_events``, and upsert its item ranking into ``ranking``."""
-    folder = output_folder(lines.sparkSession, output)
-    events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
-    events.createOrReplaceTempView(LIVE_EVENTS_VIEW)
-    counts = folder.spark.sql(window_counts_sql(LIVE_EVENTS_VIEW, "item_id", window, _IS_VIEW_SQL))
+    folder, counts = _closing_counts(lines, output, "item ranking", window, delay_ms, strict, n=n)
     sink = RankingSink(ranking_table(folder / "ranking", "item_id bigint", window), echo)
+    statement = rank_runs_sql("{closed}", "item_id", window, n)
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        ranking = closed.sparkSession.sql(rank_counts_sql("{closed}", "item_id", n), closed=closed)
-        sink.upsert(ranking, batch_id)
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        sink.upsert(folder.spark.sql(statement, closed=runs), arrivals.number)
 
-    writer, settings = for_each_batch(counts, folder, publish), stateful_settings(folder.spark)
-    return StreamJob(folder.spark, [writer], sink.table.read, end_of_input, settings)
+    return counts.sql_job(LIVE_EVENTS_VIEW, _IS_VIEW_SQL, publish, sink.table.read)
 
 
 def stream_item_counts(
@@ -148,26 +138,52 @@ def stream_item_counts(
     strict: bool = False,
 ) -> StreamJob:
     """Append final item counts to ``counts``, also offered as ``live_item_window_counts``."""
-    folder = output_folder(lines.sparkSession, output)
-    events, end_of_input = _watermarked_events(lines, folder, delay_ms, strict)
-    counts = final_counts(events, "item_id", window, is_item_view())
-    counts.createOrReplaceTempView(LIVE_COUNTS_VIEW)
+    folder, counts = _closing_counts(lines, output, "item counts", window, delay_ms, strict)
+    table = BatchTable(folder / "counts", COUNTS_SCHEMA)
+    table.folder.make_folder()
+    follow_item_counts(folder.spark, output).createOrReplaceTempView(LIVE_COUNTS_VIEW)
 
-    def published() -> DataFrame:
-        return read_stored(folder.spark, COUNTS_SCHEMA, (folder / "counts").path)
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        table.append(each_window(runs, window), arrivals.number)
 
-    writer, settings = append_to_table(counts, folder, "counts"), stateful_settings(folder.spark)
-    return StreamJob(folder.spark, [writer], published, end_of_input, settings)
+    return counts.job(is_item_view(), publish, table.read)
 
 
-def follow_item_counts(spark: SparkSession, output: str) -> DataFrame:
+def follow_item_counts(spark: SparkSession, output: str, max_files: int | None = None) -> DataFrame:
     """The counts that ``stream_item_counts`` publishes, as a stream for another application."""
-    return spark.readStream.schema(COUNTS_SCHEMA).parquet(f"{output}/counts")
+    return stream_folder(spark, f"{output}/counts", COUNTS_SCHEMA, max_files)
+
+
+def stream_ranking_from_counts(counts: DataFrame, output: str, *, n: int = TOP_ITEMS) -> StreamJob:
+    """Follow published item counts, and keep each window's most viewed items in ``ranking``.
+
+    The ranking is SQL over the view ``live_item_window_counts``. A window's counts may arrive
+    piecemeal: the items listed so far compete with the new ones.
+    """
+    folder = output_folder(counts.sparkSession, output, "ranking from counts", n=n)
+    table = ranking_table(folder / "ranking", "item_id bigint", ITEM_WINDOW)
+    counts.createOrReplaceTempView(LIVE_COUNTS_VIEW)
+
+    def rerank(listed: DataFrame, new: DataFrame) -> DataFrame:
+        # A micro-batch has a session of its own, in which the view stands for the counts at hand.
+        new.unionByName(listed.drop("row_num")).createOrReplaceTempView(LIVE_COUNTS_VIEW)
+        return new.sparkSession.sql(rank_counts_sql(LIVE_COUNTS_VIEW, "item_id", n))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, rerank, batch_id, table.periods_for(batch))
 
+    return StreamJob(folder.spark, [for_each_batch(counts, folder, step)], table.read)
 
-def _watermarked_events(
-    lines: DataFrame, folder: Location, delay_ms: int, strict: bool
-) -> tuple[DataFrame, EndOfInput]:
-    end_of_input = EndOfInput(folder / "end_of_input")
-    events = BehaviorFeed().events(lines, strict).select(*VIEW_COLUMNS)
-    return with_watermark(events, delay_ms, end_of_input), end_of_input
+
+def _closing_counts(
+    lines: DataFrame,
+    output: str,
+    job: str,
+    window: SlidingWindow,
+    delay_ms: int,
+    strict: bool,
+    **settings: object,
+) -> tuple[Location, ClosingCounts]:
+    spark, events = lines.sparkSession, BehaviorFeed().events(lines, strict).select(*VIEW_COLUMNS)
+    folder = output_folder(spark, output, job, window=window, delay_ms=delay_ms, **settings)
+    return folder, ClosingCounts(events, folder, "item_id", window, delay_ms)

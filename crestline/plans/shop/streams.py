@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from crestline.functions.predicates import BUY, VIEW, is_item_action, is_item_view, present
 from crestline.functions.times import HOUR, event_ms
-from crestline.operators.changes import UPDATE_BEFORE, change_feed
+from crestline.operators.changes import UPDATE_BEFORE, change_feed, rankings_as_of
 from crestline.operators.lookback import look_back
-from crestline.operators.ranking import RANK_KEY, top_keys
+from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.windows import END, SlidingWindow, pane_totals
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
-from crestline.plans.storage import period_for, ranking_table
+from crestline.plans.shop.growing import GrowingRanking
+from crestline.plans.storage import period_for
 from crestline.sources.folders import output_folder
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import cached
-from crestline.sources.tables import deliveries_of
-from crestline.streaming.clock import DeliveryClock
-from crestline.streaming.closing import rank_closing_windows
+from crestline.streaming.clock import LATEST, WATERMARK
+from crestline.streaming.closing import ClosingCounts
+from crestline.streaming.deliveries import Arrivals, delivery_job
 from crestline.streaming.history import History
 from crestline.streaming.job import StreamJob, for_each_batch
 from crestline.streaming.sinks import BatchTable
@@ -33,22 +34,20 @@ def stream_closed_item_rankings(
     n: int = TOP_ITEMS,
 ) -> StreamJob:
     """Append each window's item ranking to ``ranking`` when it closes; made for scheduled runs."""
-    folder = output_folder(events.sparkSession, output)
+    settings = {"window": window, "delay_ms": delay_ms, "n": n}
+    folder = output_folder(events.sparkSession, output, "closed item rankings", **settings)
     table = BatchTable(
         folder / "ranking",
         f"{END} bigint, row_num bigint, item_id bigint, cnt bigint, closed_after int",
     )
-    return rank_closing_windows(
-        events,
-        folder,
-        key="item_id",
-        where=is_item_view(),
-        window=window,
-        delay_ms=delay_ms,
-        n=n,
-        publish=table.append,
-        published=table.read,
-    )
+
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        ranking = top_per_window(runs, "item_id", window, n)
+        closed = arrivals.clock.with_first_to_reach(ranking, F.col(END), "closed_after")
+        table.append(closed, arrivals.number)
+
+    counts = ClosingCounts(events, folder, "item_id", window, delay_ms)
+    return counts.job(is_item_view(), publish, table.read)
 
 
 def stream_late_views(
@@ -59,63 +58,54 @@ def stream_late_views(
     delay_ms: int = ITEM_DELAY_MS,
 ) -> StreamJob:
     """Append the views that come too late for at least one window to ``late_views``."""
-    folder = output_folder(events.sparkSession, output)
-    clock = DeliveryClock(folder / "state", delay_ms)
+    settings = {"window": window, "delay_ms": delay_ms}
+    folder = output_folder(events.sparkSession, output, "late views", **settings)
     table = BatchTable(
         folder / "late_views",
         "delivery int, user_id bigint, item_id bigint, event_time_ms bigint, "
         "watermark_ms bigint, missed_windows int",
     )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        watermark = clock.advance(batch, batch_id).on_arrival()
-        lateness = {
-            "event_time_ms": event_ms(),
-            "watermark_ms": watermark,
-            "missed_windows": window.missed(event_ms(), watermark).cast("int"),
-        }
-        views = batch.where(is_item_view()).withColumns(lateness)
-        table.append(views.where(F.col("missed_windows") > 0), batch_id)
+    def summarize(batch: DataFrame) -> DataFrame:
+        viewed = F.when(is_item_view(), F.col("item_id")).alias("item_id")
+        return batch.select("delivery", "user_id", viewed, event_ms().alias(LATEST))
+
+    def settle(arrivals: Arrivals) -> None:
+        time = F.col(LATEST)
+        missed = window.missed(time, F.col(WATERMARK)).cast("int")
+        views = arrivals.clock.on_arrival(arrivals.rows.where(present("item_id")))
+        late = views.withColumns({"event_time_ms": time, "missed_windows": missed})
+        table.append(late.where(missed > 0), arrivals.number)
 
-    return StreamJob(folder.spark, [for_each_batch(events, folder, step)], table.read)
+    return delivery_job(events, folder, summarize, settle, table.read, delay_ms)
 
 
 def stream_rank_changes(
     events: DataFrame, output: str, *, window: SlidingWindow = ITEM_WINDOW, n: int = TOP_ITEMS
 ) -> StreamJob:
-    """Append to ``changes`` what each delivery inserts into the item ranking or revises in it."""
-    folder = output_folder(events.sparkSession, output)
-    history = History(
-        folder / "history",
-        "item_id bigint, delivery int, event_time timestamp, cnt bigint",
-        period_for(window.size_ms),
-        window.size_ms,
-    )
+    """Append to ``changes`` what each delivery inserts into the item ranking or revises in it.
+
+    The current ``ranking`` is kept too. Deliveries that wait together still get their own changes.
+    """
+    folder = output_folder(events.sparkSession, output, "rank changes", window=window, n=n)
+    ranking = GrowingRanking(folder, window)
     feed = BatchTable(
         folder / "changes",
         f"delivery int, {END} bigint, row_num bigint, op string, item_id bigint, cnt bigint",
     )
 
-    def step(views: DataFrame, batch_id: int) -> None:
-        periods = history.periods_reached(views)
-        history.add(pane_totals(views, ["item_id", "delivery"], window), batch_id)
-        # Deliveries that arrive together still get one ranking each.
-        as_of = F.explode(F.lit(deliveries_of(views)).cast("array<int>"))
-        known = (
-            history.reaching(periods)
-            .withColumn("as_of", as_of)
-            .where((F.col("batch") < batch_id) | (F.col("delivery") <= F.col("as_of")))
-        )
-        rankings = top_keys(known, "item_id", window, n, by=["as_of"], weight="cnt")
-        states = rankings.withColumnRenamed("as_of", "delivery").unionByName(
-            apply_rank_changes(feed.read(before=batch_id)), allowMissingColumns=True
-        )
-        touched = states.where(history.is_in(F.col(END), periods))
-        changes = change_feed(touched, RANK_KEY, "delivery", ["item_id", "cnt"])
-        feed.append(changes.where(present("delivery")), batch_id)
-
-    views = events.where(is_item_view()).select("item_id", "event_time", "delivery")
-    return StreamJob(folder.spark, [for_each_batch(views, folder, step)], feed.read)
+    def summarize(batch: DataFrame) -> DataFrame:
+        return pane_totals(batch.where(is_item_view()), ["item_id", "delivery"], window)
+
+    def settle(arrivals: Arrivals) -> None:
+        listed, offers = ranking.offers(arrivals.rows, arrivals.number, "delivery")
+        states = rankings_as_of(offers, "item_id", n, "delivery")
+        states = states.unionByName(listed, allowMissingColumns=True)
+        changes = change_feed(states, RANK_KEY, "delivery", ["item_id", "cnt"])
+        published = feed.append(changes.where(present("delivery")), arrivals.number)
+        ranking.update(apply_rank_changes(published), arrivals.number)
+
+    return delivery_job(events, folder, summarize, settle, feed.read)
 
 
 def apply_rank_changes(changes: DataFrame) -> DataFrame:
@@ -136,27 +126,26 @@ def stream_deduplicated_ranking(
 ) -> StreamJob:
     """Keep ``ranking`` current, counting views with the same user, item and time only once.
 
-    A copy has its original's time, so it is only compared with the views of the same period.
+    A copy has its original's time, so it is only compared with the views of the same hour.
     """
-    folder = output_folder(events.sparkSession, output)
-    table = ranking_table(folder / "ranking", "item_id bigint", window)
+    folder = output_folder(events.sparkSession, output, "distinct views", window=window, n=n)
+    ranking = GrowingRanking(folder, window)
     identity = ("user_id", "item_id", "event_time")
-    history = History(
-        folder / "history",
-        "user_id bigint, item_id bigint, event_time timestamp",
-        table.period_ms,
-        window.size_ms,
-    )
+    seen = History(folder / "seen", "user_id bigint, item_id bigint, event_time timestamp", HOUR, 0)
 
     def step(views: DataFrame, batch_id: int) -> None:
-        periods = history.periods_reached(views)
-        seen = history.reaching(periods).where(F.col("batch") < batch_id)
-        is_copy = [views[name].eqNullSafe(seen[name]) for name in identity]
-        history.add(views.distinct().join(seen, is_copy, "left_anti"), batch_id)
-        table.replace(top_keys(history.reaching(periods), "item_id", window, n), periods)
+        hours = seen.periods_reached(views)
+        earlier = seen.reaching(hours).where(F.col("batch") < batch_id)
+        is_copy = [views[name].eqNullSafe(earlier[name]) for name in identity]
+        seen.add(views.distinct().join(earlier, is_copy, "left_anti"), batch_id)
+
+        fresh = seen.reaching(hours).where(F.col("batch") == batch_id)
+        panes = pane_totals(fresh, ["item_id", "batch"], window)
+        _, offers = ranking.offers(panes, batch_id, "batch")
+        ranking.update(rankings_as_of(offers, "item_id", n, "batch").drop("batch"), batch_id)
 
     views = events.where(is_item_view()).select(*identity)
-    return StreamJob(folder.spark, [for_each_batch(views, folder, step)], table.read)
+    return StreamJob(folder.spark, [for_each_batch(views, folder, step)], ranking.table.read)
 
 
 def stream_purchase_matches(
@@ -166,7 +155,7 @@ def stream_purchase_matches(
 
     A view that arrives after its purchase revises the match.
     """
-    folder = output_folder(events.sparkSession, output)
+    folder = output_folder(events.sparkSession, output, "purchase matches", lookback_ms=lookback_ms)
     pair = ["user_id", "item_id"]
     key = [*pair, "buy_time_ms"]
     table = PeriodTable(
@@ -178,7 +167,7 @@ def stream_purchase_matches(
     history = History(
         folder / "history",
         "user_id bigint, item_id bigint, behavior string, event_time timestamp",
-        table.period_ms,
+        max(lookback_ms, HOUR),
         lookback_ms,
     )
 
@@ -188,10 +177,11 @@ def stream_purchase_matches(
         known = history.reaching(periods).withColumn("time_ms", event_ms())
         purchases, views = (known.where(F.col("behavior") == kind) for kind in (BUY, VIEW))
         # Only a purchase whose buyer and item occur in this micro-batch can be new or revised.
-        touched = actions.select(*pair).distinct()
-        with cached(purchases.select(*pair, "time_ms").distinct().join(touched, pair)) as affected:
-            matches = look_back(affected, views, pair, lookback_ms)
-            table.upsert(matches.toDF(*key, "views", "last_view_ms"), key, batch_id, periods)
+        reached = purchases.where(history.is_in(event_ms(), periods)).select(*pair, "time_ms")
+        with cached(reached.distinct().join(actions.select(*pair).distinct(), pair)) as affected:
+            found = look_back(affected, views, pair, lookback_ms)
+            with cached(found.toDF(*key, "views", "last_view_ms")) as matches:
+                table.upsert(matches, key, batch_id, table.periods_for(matches))
 
     is_used = is_item_action(VIEW, BUY) & present("user_id")
     actions = events.where(is_used).select(*pair, "behavior", "event_time")

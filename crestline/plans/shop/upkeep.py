@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_item_view
-from crestline.functions.times import event_ms
+from crestline.functions.times import event_ms, floor_to
 from crestline.operators.joins import Lookup
 from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.windows import (
     END,
+    FIRST,
+    LAST,
     SlidingWindow,
     as_spans,
+    count_runs,
+    each_window,
     pane_totals,
     spans_after,
     sum_spans,
-    window_counts,
 )
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.storage import ranking_table, window_table, write_events
-from crestline.sources.folders import output_folder
-from crestline.sources.periods import periods_of
+from crestline.sources.folders import Notebook, output_folder
+from crestline.sources.register import DeliveryRegister
 from crestline.sources.scratch import materialize
-from crestline.sources.tables import deliveries_of, write_table
+from crestline.sources.tables import read_stored, write_table
+
+_DELTAS = f"delivery int, item_id bigint, {FIRST} bigint, {LAST} bigint, cnt bigint"
 
 
 def extract_item_views(events: DataFrame, output: str) -> DataFrame:
@@ -36,23 +41,44 @@ def extract_item_views(events: DataFrame, output: str) -> DataFrame:
 
 
 def merge_item_counts(
-    events: DataFrame, output: str, *, window: SlidingWindow = ITEM_WINDOW
+    events: DataFrame, output: str, *, window: SlidingWindow = ITEM_WINDOW, fold_after: int = 4
 ) -> DataFrame:
-    """Add each delivery that is not merged yet to the item window counts in ``counts``.
+    """Merge each new delivery into the stored item window counts, and return them.
 
-    Only the periods that a delivery touches are rewritten, and the order does not matter. The
-    table records its deliveries, so a replay changes nothing and a restart completes a merge.
+    A delivery's counts are appended to ``deltas``, so a late view costs a row or two and rewrites
+    nothing. Once ``fold_after`` deliveries wait there, they are upserted together into the periods
+    of ``counts`` that they touch. The result adds those that still wait. The order of deliveries
+    does not matter, a replay changes nothing, and a restart completes a merge.
     """
+    folder = output_folder(events.sparkSession, output, "merged item counts", window=window)
     columns = "item_id bigint, cnt bigint, first_delivery int, last_delivery int"
-    table = window_table(output_folder(events.sparkSession, output) / "counts", columns, window)
-    table.finish_merge()
-    pending = set(deliveries_of(events)).difference(table.merged_versions())
-    # Newest first: in a backlog, late views then meet old periods while these are still small.
-    for delivery in sorted(pending, reverse=True):
-        views = events.where(is_item_view() & (F.col("delivery") == delivery))
-        periods = periods_of(views, table.period_ms, event_ms(), event_ms() + window.size_ms)
-        counts = window_counts(views, ["item_id", "delivery"], window, added=F.count("*"))
-        table.merge(counts, _add_counts, delivery, periods)
+    table, deltas = window_table(folder / "counts", columns, window), folder / "deltas"
+    views = events.where(is_item_view()).select("delivery", "item_id", "event_time")
+    with DeliveryRegister(folder / "_deliveries").taking_in(views) as intake:
+        intake.store(count_runs(views, ["delivery", "item_id"], window), deltas)
+
+    def runs_of(deliveries: list[int]) -> DataFrame:
+        runs = read_stored(folder.spark, _DELTAS, deltas.path)
+        return runs.where(F.col("delivery").isin(deliveries))
+
+    def add_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
+        return _add_counts(stored, each_window(runs, window))
+
+    def complete(fold: dict) -> None:
+        if fold["version"] not in table.merged_versions():
+            runs, length = runs_of(fold["deliveries"]), table.period_ms
+            reached = F.sequence(floor_to(F.col(FIRST), length), LAST, F.lit(length))
+            periods = table.periods_for(runs.select(F.explode(reached).alias(END)))
+            table.merge(runs, add_runs, fold["version"], periods)
+
+    folds = Notebook(folder / "_folds")
+    complete(last := folds.read() or {"version": 0, "deliveries": [], "before": []})
+    folded = last["before"] + last["deliveries"]
+    waiting = sorted(set(deltas.numbers("delivery")).difference(folded))
+    if len(waiting) < fold_after:
+        return add_runs(table.read(), runs_of(waiting)) if waiting else table.read()
+    folds.write(fold := {"version": last["version"] + 1, "deliveries": waiting, "before": folded})
+    complete(fold)
     return table.read()
 
 
@@ -90,7 +116,8 @@ def restate_item_ranking(
     If nothing is published there yet, the on-time ranking is published first. Each restatement's
     changes are kept under ``corrections``.
     """
-    folder = output_folder(events.sparkSession, output)
+    settings = {"window": window, "delay_ms": delay_ms, "n": n}
+    folder = output_folder(events.sparkSession, output, "restated ranking", **settings)
     table = ranking_table(folder / "ranking", "item_id bigint", window)
     table.finish_merge()
     if not table.merged_versions():
@@ -110,11 +137,15 @@ def restate_item_ranking(
 
 
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert one delivery's counts by window and item."""
-    return stored.join(new, [END, "item_id"], "full").select(
-        END,
-        "item_id",
-        (F.zeroifnull("cnt") + F.zeroifnull("added")).alias("cnt"),
-        F.least("first_delivery", "delivery").alias("first_delivery"),
-        F.greatest("last_delivery", "delivery").alias("last_delivery"),
+    """Upsert the counts of deliveries by window and item."""
+    delivery = F.col("delivery")
+    labelled = new.withColumns({"first_delivery": delivery, "last_delivery": delivery})
+    return (
+        stored.unionByName(labelled.drop("delivery"))
+        .groupBy(END, "item_id")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.min("first_delivery").alias("first_delivery"),
+            F.max("last_delivery").alias("last_delivery"),
+        )
     )

@@ -1,18 +1,20 @@
 """The site jobs with their defaults, over the tables of a data folder.
 
 Windows last ten minutes and slide by five seconds, and ``_ms`` columns are epoch milliseconds.
-Jobs that write do so in a new scratch folder. Streams that depend on the order of arrival are
-replayed delivery by delivery; the others read the table in place.
+Jobs that write do so in a new scratch folder. Streams read their table in place, as a backlog of
+deliveries.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans.site import charts, raw, streams, traffic, visits
+from crestline.plans.site import charts, raw, retention, streams, traffic, visits
 from crestline.sources.scratch import scratch_folder
 from crestline.sources.tables import read_table, stream_table
-from crestline.streaming.replay import backfill, replay
+from crestline.streaming.replay import backfill
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_events")
 
 
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "access_lines")
+
+
 def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "access_events")
 
@@ -34,7 +40,7 @@ def page_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page reports as a stream with a minute's delay publishes them."""
-    return replay(raw.stream_page_reports, _lines(spark, data_dir))
+    return backfill(raw.stream_page_reports, _line_stream(spark, data_dir))
 
 
 def top_urls_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +50,12 @@ def top_urls_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_urls_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL ranking table kept up to date from a SQL view of arriving lines."""
-    return replay(raw.stream_url_ranking_with_sql, _lines(spark, data_dir))
+    return backfill(raw.stream_url_ranking_with_sql, _line_stream(spark, data_dir))
 
 
-def url_rank_revision_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every insert and revision by which each window's top five URLs build up."""
-    return raw.publish_url_revisions(_lines(spark, data_dir), scratch_folder(spark))
+def url_window_counts_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL's final count per window, from SQL over a view of arriving lines."""
+    return backfill(raw.stream_url_counts_with_sql, _line_stream(spark, data_dir))
 
 
 def top_pages_own_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +68,13 @@ def page_views_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.extract_page_views(_requests(spark, data_dir), scratch_folder(spark))
 
 
+def request_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log and its archive once the requests from before 6 March 2024 have expired."""
+    table, archive = scratch_folder(spark), scratch_folder(spark)
+    retention.store_requests(_requests(spark, data_dir), table)
+    return retention.expire_requests(spark, table, archive, cutoff=date(2024, 3, 6))
+
+
 def page_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's views per window."""
     return charts.publish_page_counts(_requests(spark, data_dir), scratch_folder(spark))
@@ -134,7 +147,7 @@ def live_page_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_page_loss_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views that each closed window lost, to tell which rankings are incomplete."""
-    return replay(streams.stream_lateness_losses, _requests(spark, data_dir))
+    return backfill(streams.stream_lateness_losses, _request_stream(spark, data_dir))
 
 
 def page_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,21 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_page_view
-from crestline.functions.times import duration_text
 from crestline.functions.urls import ASSET_ENDINGS
-from crestline.operators.changes import change_feed, passing_rankings
-from crestline.operators.ranking import RANK_KEY, top_per_window
-from crestline.operators.sql import rank_events_sql
-from crestline.operators.windows import END, SlidingWindow, count_runs, with_window_start
+from crestline.operators.ranking import top_per_window
+from crestline.operators.sql import rank_events_sql, rank_runs_sql
+from crestline.operators.windows import (
+    END,
+    SlidingWindow,
+    count_runs,
+    each_window,
+    with_window_start,
+)
 from crestline.plans.presets import PAGE_DELAY_MS, PAGE_REPORT, PAGE_WINDOW, TOP_PAGES, TOP_URLS
-from crestline.plans.storage import period_for, publish_ranking, publish_reports, write_window_rows
+from crestline.plans.storage import period_for, publish_ranking, publish_reports
 from crestline.sources.feeds import SERVER_UTC_OFFSET, AccessFeed
-from crestline.sources.folders import output_folder
+from crestline.sources.folders import Location, output_folder
 from crestline.sources.periods import PeriodTable
-from crestline.sources.text import print_rows
-from crestline.streaming.closing import rank_closing_windows
+from crestline.streaming.closing import ClosingCounts
+from crestline.streaming.deliveries import Arrivals
 from crestline.streaming.job import StreamJob
-from crestline.streaming.sinks import RankingSink, ReportSink
+from crestline.streaming.sinks import BatchTable, RankingSink, ReportSink
 
 REQUESTS_VIEW = "site_requests"
 LIVE_REQUESTS_VIEW = "live_site_requests"
@@ -92,30 +96,6 @@ def rank_urls_with_sql(
     return publish_ranking(lines.sparkSession.sql(url_ranking_sql(window, n)), output, echo)
 
 
-def publish_url_revisions(
-    lines: DataFrame,
-    output: str,
-    *,
-    window: SlidingWindow = PAGE_WINDOW,
-    n: int = TOP_URLS,
-    utc_offset: str = SERVER_UTC_OFFSET,
-    strict: bool = False,
-    echo: bool = False,
-) -> DataFrame:
-    """Write to ``revisions`` how each window's URL ranking builds up, one final count at a time.
-
-    The counts arrive in URL order. Applying a window's changes by ``step`` gives its ranking.
-    """
-    runs = count_runs(AccessFeed(utc_offset).events(lines, strict), ["url"], window)
-    rankings = passing_rankings(runs, "url", window, n)
-    changes = change_feed(rankings, RANK_KEY, "step", ["url", "cnt"])
-    feed = with_window_start(changes.select(END, "step", "row_num", "op", "url", "cnt"), window)
-    stored = write_window_rows(feed, output, "revisions")
-    if echo:
-        print_rows(stored, [END, "step", "row_num", F.desc("op")])
-    return stored
-
-
 def stream_page_reports(
     lines: DataFrame,
     output: str,
@@ -129,19 +109,14 @@ def stream_page_reports(
     echo: bool = False,
 ) -> StreamJob:
     """Append each window's page report to ``reports`` and ``text`` once, when it closes."""
-    folder = output_folder(lines.sparkSession, output)
+    settings = {"job": "page reports", "n": n, "asset_endings": asset_endings}
+    folder, counts = _closing_counts(lines, output, window, delay_ms, utc_offset, strict, settings)
     sink = ReportSink(folder, PAGE_REPORT, echo)
-    return rank_closing_windows(
-        AccessFeed(utc_offset).events(lines, strict),
-        folder,
-        key="url",
-        where=is_page_view(asset_endings),
-        window=window,
-        delay_ms=delay_ms,
-        n=n,
-        publish=sink.append,
-        published=sink.read,
-    )
+
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        sink.append(top_per_window(runs, "url", window, n), arrivals.number)
+
+    return counts.job(is_page_view(asset_endings), publish, sink.read)
 
 
 def stream_url_ranking_with_sql(
@@ -160,10 +135,8 @@ def stream_url_ranking_with_sql(
 
     ``where`` is a SQL condition on the view that says which requests count.
     """
-    folder = output_folder(lines.sparkSession, output)
-    requests = AccessFeed(utc_offset).events(lines, strict).select(*VIEW_COLUMNS)
-    watermarked = requests.withWatermark("event_time", duration_text(delay_ms))
-    watermarked.createOrReplaceTempView(LIVE_REQUESTS_VIEW)
+    settings = {"job": "URL ranking", "n": n, "where": where}
+    folder, counts = _closing_counts(lines, output, window, delay_ms, utc_offset, strict, settings)
     table = PeriodTable(
         folder / "ranking",
         f"window_start_ms bigint, {END} bigint, row_num bigint, url string, cnt bigint",
@@ -171,18 +144,50 @@ def stream_url_ranking_with_sql(
         period_for(window.size_ms),
     )
     sink = RankingSink(table, echo)
+    statement = rank_runs_sql("{closed}", "url", window, n)
 
-    def publish(ranking: DataFrame, batch_id: int) -> None:
-        sink.upsert(with_window_start(ranking.drop("closed_after"), window), batch_id)
-
-    return rank_closing_windows(
-        folder.spark.sql(f"SELECT *, ({where}) AS counted FROM {LIVE_REQUESTS_VIEW}"),
-        folder,
-        key="url",
-        where=F.col("counted"),
-        window=window,
-        delay_ms=delay_ms,
-        n=n,
-        publish=publish,
-        published=table.read,
-    )
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        ranking = folder.spark.sql(statement, closed=runs)
+        sink.upsert(with_window_start(ranking, window), arrivals.number)
+
+    return counts.sql_job(LIVE_REQUESTS_VIEW, where, publish, table.read)
+
+
+def stream_url_counts_with_sql(
+    lines: DataFrame,
+    output: str,
+    *,
+    window: SlidingWindow = PAGE_WINDOW,
+    delay_ms: int = PAGE_DELAY_MS,
+    where: str = "true",
+    utc_offset: str = SERVER_UTC_OFFSET,
+    strict: bool = False,
+) -> StreamJob:
+    """Offer the stream as ``live_site_requests``, and append its final URL counts to ``counts``.
+
+    ``where`` is a SQL condition on the view that says which requests count.
+    """
+    settings = {"job": "URL counts", "where": where}
+    folder, counts = _closing_counts(lines, output, window, delay_ms, utc_offset, strict, settings)
+    columns = f"window_start_ms bigint, {END} bigint, url string, cnt bigint"
+    table = BatchTable(folder / "counts", columns)
+
+    def publish(runs: DataFrame, arrivals: Arrivals) -> None:
+        table.append(with_window_start(each_window(runs, window), window), arrivals.number)
+
+    return counts.sql_job(LIVE_REQUESTS_VIEW, where, publish, table.read)
+
+
+def _closing_counts(
+    lines: DataFrame,
+    output: str,
+    window: SlidingWindow,
+    delay_ms: int,
+    utc_offset: str,
+    strict: bool,
+    settings: dict[str, object],
+) -> tuple[Location, ClosingCounts]:
+    shared = {"window": window, "delay_ms": delay_ms, "utc_offset": utc_offset}
+    folder = output_folder(lines.sparkSession, output, **settings, **shared)
+    requests = AccessFeed(utc_offset).events(lines, strict).select(*VIEW_COLUMNS)
+    return folder, ClosingCounts(requests, folder, "url", window, delay_ms)

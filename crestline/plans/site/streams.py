@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_page_view, present
@@ -29,7 +29,8 @@ from crestline.plans.presets import PAGE_DELAY_MS, PAGE_WINDOW, TOP_PAGES
 from crestline.plans.storage import window_table
 from crestline.sources.folders import output_folder
 from crestline.sources.periods import PeriodTable, periods_of
-from crestline.streaming.clock import DeliveryClock
+from crestline.streaming.clock import LATEST, WATERMARK
+from crestline.streaming.deliveries import Arrivals, delivery_job
 from crestline.streaming.history import History
 from crestline.streaming.job import StreamJob, for_each_batch
 
@@ -46,27 +47,30 @@ def stream_page_leaderboard(
     asset_endings: Sequence[str] = ASSET_ENDINGS,
 ) -> StreamJob:
     """Upsert page ranks into ``board`` as requests arrive; ``is_open`` marks provisional ones."""
-    folder = output_folder(requests.sparkSession, output)
+    settings = {"window": window, "delay_ms": delay_ms, "n": n, "asset_endings": asset_endings}
+    folder = output_folder(requests.sparkSession, output, "page leaderboard", **settings)
     columns = "row_num bigint, url string, cnt bigint, is_open boolean"
     board = window_table(folder / "board", columns, window)
     history = History(folder / "history", _URL_PANES, board.period_ms, window.size_ms)
-    clock = DeliveryClock(folder / "state", delay_ms)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        marks = clock.advance(batch, batch_id)
-        views = batch.where(present("url"))
-        periods = set(history.periods_reached(views))
-        if marks.initial is not None:
+    def summarize(batch: DataFrame) -> DataFrame:
+        viewed = batch.withColumn("url", F.when(is_page_view(asset_endings), F.col("url")))
+        measures = {"cnt": F.count("url"), LATEST: F.max(event_ms())}
+        return pane_totals(viewed, ["delivery", "url"], window, **measures)
+
+    def settle(arrivals: Arrivals) -> None:
+        clock = arrivals.clock
+        panes = arrivals.rows.where(present("url")).select("url", "event_time", "cnt")
+        periods = set(history.periods_reached(panes))
+        if clock.initial is not None:
             # Windows that were open may close now, even if they got no further view.
-            periods.update(board.periods_after(marks.initial))
-        history.add(pane_totals(views, ["url"], window), batch_id)
+            periods.update(board.periods_after(clock.initial))
+        history.add(panes, arrivals.number)
         ranking = top_keys(history.reaching(periods), "url", window, n, weight="cnt")
-        entries = ranking.withColumn("is_open", F.col(END) > marks.now())
-        board.upsert(entries, RANK_KEY, batch_id, periods)
+        entries = ranking.withColumn("is_open", F.col(END) > clock.now())
+        board.upsert(entries, RANK_KEY, arrivals.number, periods)
 
-    viewed = F.when(is_page_view(asset_endings), F.col("url")).alias("url")
-    writer = for_each_batch(requests.select("delivery", "event_time", viewed), folder, step)
-    return StreamJob(folder.spark, [writer], board.read)
+    return delivery_job(requests, folder, summarize, settle, board.read, delay_ms)
 
 
 def stream_lateness_losses(
@@ -78,7 +82,8 @@ def stream_lateness_losses(
     asset_endings: Sequence[str] = ASSET_ENDINGS,
 ) -> StreamJob:
     """Keep in ``losses`` how many page views came after their window had closed."""
-    folder = output_folder(requests.sparkSession, output)
+    settings = {"window": window, "delay_ms": delay_ms, "asset_endings": asset_endings}
+    folder = output_folder(requests.sparkSession, output, "lateness losses", **settings)
     columns = "counted bigint, dropped bigint, loss_share double"
     losses = window_table(folder / "losses", columns, window)
     history = History(
@@ -87,18 +92,18 @@ def stream_lateness_losses(
         losses.period_ms,
         window.size_ms,
     )
-    clock = DeliveryClock(folder / "state", delay_ms)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        watermark = clock.advance(batch, batch_id).on_arrival()
-        views = batch.where("is_view").withColumn("watermark_ms", watermark)
-        periods = history.periods_reached(views)
-        history.add(pane_totals(views, ["watermark_ms"], window), batch_id)
+    def summarize(batch: DataFrame) -> DataFrame:
+        measures = {"cnt": F.count_if(is_page_view(asset_endings)), LATEST: F.max(event_ms())}
+        return pane_totals(batch, ["delivery"], window, **measures)
+
+    def settle(arrivals: Arrivals) -> None:
+        panes = arrivals.clock.on_arrival(arrivals.rows.where(F.col("cnt") > 0))
+        periods = history.periods_reached(panes)
+        history.add(panes.select(WATERMARK, "event_time", "cnt"), arrivals.number)
         losses.replace(_window_losses(history.reaching(periods), window), periods)
 
-    is_view = is_page_view(asset_endings).alias("is_view")
-    flagged = requests.select("delivery", "event_time", is_view)
-    return StreamJob(folder.spark, [for_each_batch(flagged, folder, step)], losses.read)
+    return delivery_job(requests, folder, summarize, settle, losses.read, delay_ms)
 
 
 def stream_spike_alerts(
@@ -116,7 +121,8 @@ def stream_spike_alerts(
     length earlier. Late requests can add, move or withdraw an alert.
     """
     window.require_whole_slides()
-    folder = output_folder(requests.sparkSession, output)
+    settings = {"min_views": min_views, "growth": growth, "asset_endings": asset_endings}
+    folder = output_folder(requests.sparkSession, output, "spike alerts", window=window, **settings)
     alerts = window_table(folder / "alerts", "url string, cnt bigint, prev_cnt bigint", window)
     reach_ms = 2 * window.size_ms + window.slide_ms
     history = History(folder / "history", _URL_PANES, alerts.period_ms, reach_ms)
@@ -148,7 +154,8 @@ def stream_frequent_urls(
     """
     if not 0 < error < share:
         raise ValueError("the error must be positive and smaller than the share")
-    folder = output_folder(requests.sparkSession, output)
+    settings = {"window": window, "share": share, "error": error}
+    folder = output_folder(requests.sparkSession, output, "frequent URLs", **settings)
     columns = "url string, est_cnt bigint, window_requests bigint"
     frequent = window_table(folder / "frequent", columns, window)
     period_ms = frequent.period_ms
@@ -183,10 +190,7 @@ def _spike_starts(
 ) -> DataFrame:
     runs = sum_spans(with_previous_window(as_spans(panes, window), window), ["url"], window)
     spiking = (F.col("cnt") >= min_views) & (F.col("cnt") >= growth * F.col("prev_cnt"))
-    spiked_until = F.lag(LAST).over(Window.partitionBy("url").orderBy(FIRST))
-    return (
-        runs.where(spiking)
-        .withColumn("goes_on", spiked_until.eqNullSafe(F.col(FIRST) - window.slide_ms))
-        .where(~F.col("goes_on"))
-        .select(F.col(FIRST).alias(END), "url", "cnt", "prev_cnt")
-    )
+    spikes = runs.where(spiking)
+    continued = spikes.select("url", (F.col(LAST) + window.slide_ms).alias(FIRST))
+    starts = spikes.join(continued.hint("merge"), ["url", FIRST], "left_anti")
+    return starts.select(F.col(FIRST).alias(END), "url", "cnt", "prev_cnt")

@@ -36,7 +36,7 @@ class Feed(ABC):
         Bad lines are skipped, or fail the job if ``strict``. Works on batches and on streams.
         """
         checked = self._checked(lines)
-        event = F.struct(*checked.drop("line_id", "delivery", "line", "reason").columns)
+        event = F.struct(*checked.columns[checked.columns.index("reason") + 1 :])
         complaint = F.format_string(f"bad {self.name} line (%s): %s", "reason", "line")
         one_or_none = F.when(F.col("reason").isNull(), F.array(event))
         if strict:
@@ -48,8 +48,9 @@ class Feed(ABC):
     def verdicts(self, lines: DataFrame) -> DataFrame:
         """Every line with the first ``reason`` why it is bad, or null if it is good."""
         reason = F.explode(F.array("reason")).alias("reason")
+        origin = [name for name in ("line", "file") if name in lines.columns]
         return self._checked(lines).select(
-            F.lit(self.name).alias("feed"), "line_id", "delivery", reason, "line"
+            F.lit(self.name).alias("feed"), "line_id", "delivery", reason, *origin
         )
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class Feed(ABC):
         return (
             lines.withColumn("fields", split)
             .withColumns(values)
-            .select("line_id", "delivery", "line", reason.alias("reason"), *values)
+            .select(*lines.drop("reason", *values).columns, reason.alias("reason"), *values)
         )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -71,17 +73,48 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def output_folder(spark: SparkSession, path: str) -> Location:
-    """Claim a folder for a job's tables, which a rerun will replace.
+@dataclass(frozen=True)
+class Notebook:
+    """A small JSON value that survives a stop at any moment, even in the middle of a write.
+
+    Two files take turns, and the later of those that are whole counts.
+    """
+
+    folder: Location
+
+    def read(self) -> dict | None:
+        """The value written last, if any."""
+        return self._latest()[1]
+
+    def write(self, value: dict | None) -> None:
+        turn = self._latest()[0] + 1
+        (self.folder / f"{turn % 2}.json").write_text(json.dumps([turn, value]))
+
+    def _latest(self) -> list:
+        pages = [[0, None]]
+        for name in self.folder.names():
+            with suppress(json.JSONDecodeError):
+                pages.append(json.loads((self.folder / name).read_text()))
+        return max(pages, key=lambda page: page[0])
+
+
+def output_folder(spark: SparkSession, path: str, job: str = "", **settings: object) -> Location:
+    """Claim a folder for a job's tables, which a rerun will replace or update.
 
-    Only a new or empty folder can be claimed, so a mistyped path never costs anyone's data.
+    Only a new or empty folder can be claimed, so a mistyped path never costs anyone's data. A job
+    that builds on its earlier output names itself and the ``settings`` that shape that output. The
+    folder is then refused to other jobs, and to other settings.
     """
     folder = Location(spark, path)
+    claim = json.dumps({"job": job, **settings}, default=str) if job else ""
     names = folder.names()
     if _CLAIM not in names:
         if names:
             raise FileExistsError(f"{path} is not empty, and is not the output of an earlier run")
-        (folder / _CLAIM).write_text()
+        (folder / _CLAIM).write_text(claim)
+    elif json.loads((held := (folder / _CLAIM).read_text()) or "{}") != json.loads(claim or "{}"):
+        owner, caller = (text or "a job that replaces its tables" for text in (held, claim))
+        raise FileExistsError(f"{path} holds the output of {owner}, not of {caller}")
     return folder
 
 

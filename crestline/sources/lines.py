@@ -1,6 +1,7 @@
 """Folders of headerless text files, read as rows of ``line_id``, ``delivery`` and ``line``.
 
-Files below a folder named ``delivery=N`` belong to delivery N, and all others to delivery 0.
+Files below a folder named ``delivery=N`` belong to delivery N. All others belong to one
+delivery, by default number 0.
 """
 
 from __future__ import annotations
@@ -12,35 +13,41 @@ from crestline.operators.joins import Lookup
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import arrival_options, delivery_from_path
 
+# Leaves room for deliveries that are numbered by date, like 20240307.
+LINE_IDS_PER_DELIVERY = 10**11
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+
+def read_lines(
+    spark: SparkSession, path: str, numbered: bool = False, delivery: int = 0
+) -> DataFrame:
     """Read every text file below a folder.
 
-    With ``numbered``, which costs a checkpoint, ``line_id`` counts the lines from 1 in the order
-    of delivery, file name and place in the file. Otherwise it is null.
+    With ``numbered``, which costs a checkpoint, ``line_id`` is the delivery times 10**11 plus the
+    line's number in it, counted from 1 by file name and place in the file. It is thus unique
+    across deliveries, whichever of them are read together. Otherwise it is null.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    return _numbered(text) if numbered else _unnumbered(text)
+    return (_numbered if numbered else _unnumbered)(text, delivery_from_path(delivery))
 
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow the text files that arrive below a folder. ``line_id`` is null."""
-    return _unnumbered(spark.readStream.options(**arrival_options(max_files)).text(path))
+    """Follow the text files that arrive below a folder. Lines have a ``file``, no ``line_id``."""
+    text = spark.readStream.options(**arrival_options(max_files)).text(path)
+    return _unnumbered(text, delivery_from_path(), F.col("_metadata.file_path").alias("file"))
 
 
-def _unnumbered(text: DataFrame) -> DataFrame:
+def _unnumbered(text: DataFrame, delivery: Column, *more: Column) -> DataFrame:
     line_id = F.lit(None).cast("bigint").alias("line_id")
-    delivery = delivery_from_path().alias("delivery")
-    return text.select(line_id, delivery, F.col("value").alias("line"))
+    return text.select(line_id, delivery.alias("delivery"), F.col("value").alias("line"), *more)
 
 
-def _numbered(text: DataFrame) -> DataFrame:
+def _numbered(text: DataFrame, delivery: Column) -> DataFrame:
     """Number lines without sorting them: a task reads each split of a file in order."""
     split = ["delivery", "file", "offset"]
     # Stored, because a second scan may split the files differently.
     lines = materialize(
         text.select(
-            delivery_from_path().alias("delivery"),
+            delivery.alias("delivery"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
@@ -48,7 +55,8 @@ def _numbered(text: DataFrame) -> DataFrame:
         )
     )
     # The only sort is over one row per split.
-    lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
+    so_far = F.sum("lines").over(Window.partitionBy("delivery").orderBy("file", "offset"))
+    lines_before = F.col("delivery") * LINE_IDS_PER_DELIVERY + so_far - F.col("lines")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))

@@ -26,9 +26,10 @@ class PeriodTable:
     """A table with one writer, partitioned by the period in which ``time_ms`` lies.
 
     It is plain Parquet to its readers. A merge first stores the new contents of the touched
-    periods under ``_staged``, then copies them into place, and last notes its version under
+    periods under ``_staged``, then puts them into place, and last notes its version under
     ``_merged``. A stop before the staged copy is whole leaves the table as it was. After that,
-    the next merge finishes the job.
+    the next merge finishes the job. New periods move into place by a rename; only those that
+    replace stored ones are written a second time.
     """
 
     folder: Location
@@ -38,9 +39,8 @@ class PeriodTable:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The whole table, or the given periods without listing the others."""
-        folders = [self.folder] if periods is None else [self._part(period) for period in periods]
-        paths = (folder.path for folder in folders)
-        return read_stored(self.folder.spark, self.schema, *paths)
+        folders = [self.folder] if periods is None else self._stored_parts(periods)
+        return read_stored(self.folder.spark, self.schema, *(folder.path for folder in folders))
 
     def periods_for(self, rows: DataFrame) -> list[int]:
         """The periods to which rows of this table's kind belong."""
@@ -91,15 +91,21 @@ class PeriodTable:
             if name.startswith("_version-"):
                 receipt = self._receipt(int(name.removeprefix("_version-")))
                 if not receipt.exists():
-                    staged = read_stored(self.folder.spark, self.schema, self._staged.path)
-                    replace_partitions(self._with_period(staged), self.folder.path, [PERIOD])
+                    self._install()
                     receipt.write_text()
 
     def replace(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Make the periods hold just their share of the rows, which must come from elsewhere."""
-        parts = map(self._part, periods)
+        parts = self._stored_parts(periods)
         replace_partitions(self._within(rows, periods), self.folder.path, [PERIOD], parts)
 
+    def _install(self) -> None:
+        for period in set(self._staged.numbers(PERIOD)).difference(self.folder.numbers(PERIOD)):
+            (self._staged / f"{PERIOD}={period}").move_to(self._part(period))
+        if self._staged.numbers(PERIOD):
+            staged = read_stored(self.folder.spark, self.schema, self._staged.path)
+            replace_partitions(self._with_period(staged), self.folder.path, [PERIOD])
+
     @property
     def _staged(self) -> Location:
         return self.folder / "_staged" / "rows"
@@ -107,6 +113,9 @@ class PeriodTable:
     def _part(self, period: int) -> Location:
         return self.folder / f"{PERIOD}={period}"
 
+    def _stored_parts(self, periods: Collection[int]) -> list[Location]:
+        return [self._part(start) for start in set(self.folder.numbers(PERIOD)) & set(periods)]
+
     def _receipt(self, version: int) -> Location:
         return self.folder / "_merged" / f"version={version}"
 

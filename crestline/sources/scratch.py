@@ -35,16 +35,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/crestline-{uuid.uuid4().hex}"
 
 
+class OwnFolders:
+    """Working folders that this run has made, and therefore the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: list[Location] = []
+
+    def make(self, folder: Location) -> None:
+        """Make a folder. One that exists already is left to whoever made it."""
+        if not folder.exists():
+            folder.make_folder()
+            self._made.append(folder)
+
+    def remove(self) -> None:
+        while self._made:
+            system, path = self._made.pop().resolve()
+            system.delete(path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[Location]:
     """Make a new folder in the shared folder, and remove it when the block ends."""
-    folder = Location(spark, scratch_folder(spark))
-    folder.make_folder()
+    folder, own = Location(spark, scratch_folder(spark)), OwnFolders()
+    own.make(folder)
     try:
         yield folder
     finally:
-        system, path = folder.resolve()
-        system.delete(path, True)
+        own.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,11 +70,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's guess at the size of the rows, from file sizes alone."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""

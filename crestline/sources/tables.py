@@ -28,6 +28,11 @@ SCHEMAS = {
     "access_events": SITE_REQUESTS,
 }
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
+# By default Spark silently skips files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder. Tables other than the feeds bring their own schema."""
@@ -36,11 +41,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed's table of a data folder as a stream, read where it lies."""
+    """A feed's table of a data folder as a stream, read in place in bounded micro-batches."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     path = table.path if table.is_folder() else f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    pace = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.options(maxBytesPerTrigger=pace, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_stored(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
@@ -58,11 +65,11 @@ def deliveries_of(rows: DataFrame) -> list[int]:
     return sorted(row.delivery for row in rows.select("delivery").distinct().collect())
 
 
-def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A feed's Parquet table at any path. Without a ``delivery`` column it is all delivery 0."""
+def read_folder(spark: SparkSession, path: str, schema: str, delivery: int = 0) -> DataFrame:
+    """A feed's Parquet table at any path. Without a column for it, it is all one ``delivery``."""
     rows = spark.read.schema(schema).parquet(path)
     has_deliveries = "delivery" in spark.read.parquet(path).columns
-    return rows if has_deliveries else rows.withColumn("delivery", F.lit(0))
+    return rows if has_deliveries else rows.withColumn("delivery", F.lit(delivery))
 
 
 def stream_folder(
@@ -73,21 +80,22 @@ def stream_folder(
     Rows that do not state their ``delivery`` take it from the path, as text lines do.
     """
     rows = spark.readStream.schema(schema).options(**arrival_options(max_files)).parquet(path)
+    if "delivery" not in rows.columns:
+        return rows
     return rows.withColumn("delivery", F.coalesce("delivery", delivery_from_path()))
 
 
-def delivery_from_path() -> Column:
-    """N for a row whose file lies below a folder named ``delivery=N``, and otherwise 0."""
+def delivery_from_path(otherwise: int = 0) -> Column:
+    """N for a row whose file lies below a folder named ``delivery=N``."""
     path = F.col("_metadata.file_path")
     number = F.substring_index(F.substring_index(path, "/delivery=", -1), "/", 1)
-    return F.when(path.contains("/delivery="), number.cast("int")).otherwise(0)
+    return F.when(path.contains("/delivery="), number.cast("int")).otherwise(otherwise)
 
 
 def arrival_options(max_files: int | None) -> dict[str, str]:
     """Options of a file stream that takes at most ``max_files`` files per micro-batch."""
     limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-    # By default Spark silently skips files that are a week older than the newest it has seen.
-    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+    return {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE, **limit}
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

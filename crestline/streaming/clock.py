@@ -1,79 +1,51 @@
 """A watermark that jobs can read, and that moves with deliveries instead of micro-batches.
 
 Spark drops late rows without saying which, and its watermark depends on how the stream happens to
-be cut. Here a row is judged by the latest ``event_time`` of all earlier deliveries, even if several
-of them piled up while the job was stopped. The files of one delivery must arrive together.
+be cut. Here a row is judged by the latest event time of all earlier deliveries.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.functions.times import event_ms
-from crestline.sources.folders import Location
-
-
-@dataclass(frozen=True)
-class Watermarks:
-    """The watermarks around a micro-batch and each of its deliveries; None until there is one."""
-
-    initial: int | None
-    before: dict[int, int | None]
-    after: dict[int, int | None]
-    final: int | None
-
-    def on_arrival(self) -> Column:
-        """The watermark that a row's ``delivery`` met."""
-        marks = [
-            F.when(F.col("delivery") == delivery, _bigint(mark))
-            for delivery, mark in self.before.items()
-        ]
-        return F.coalesce(*marks, _bigint(None))
-
-    def now(self) -> Column:
-        """The watermark after the whole micro-batch."""
-        return _bigint(self.final)
+from crestline.operators.joins import Lookup
 
-    def closing_delivery(self, window_end_ms: Column) -> Column:
-        """The first delivery of the micro-batch that brought the watermark to a window's end."""
-        closers = [
-            F.when(window_end_ms <= _bigint(mark), delivery)
-            for delivery, mark in self.after.items()
-        ]
-        return F.coalesce(*closers, F.lit(None).cast("int"))
+# The latest event time behind a row, and the watermark that the row's delivery met.
+LATEST = "latest_ms"
+WATERMARK = "watermark_ms"
 
 
-@dataclass(frozen=True)
 class DeliveryClock:
-    """Remembers the latest event time from one micro-batch to the next.
+    """The watermarks over whole deliveries, whose rows have ``delivery`` and ``latest_ms``.
 
-    Micro-batches write to two files in turn, so a repeated one still finds its predecessor's.
+    ``initial`` is the watermark before all of them and ``final`` the one after. Either is None
+    until some row has had a time.
     """
 
-    folder: Location
-    delay_ms: int
-
-    def advance(self, batch: DataFrame, batch_id: int) -> Watermarks:
-        """Take note of a micro-batch with the columns ``delivery`` and ``event_time``."""
-        latest = json.loads(self._slot(batch_id - 1).read_text()) if batch_id else None
-        initial, before, after = self._watermark(latest), {}, {}
-        for delivery, newest in sorted(batch.groupBy("delivery").agg(F.max(event_ms())).collect()):
-            before[delivery] = self._watermark(latest)
-            latest = max((time for time in (latest, newest) if time is not None), default=None)
-            after[delivery] = self._watermark(latest)
-        self._slot(batch_id).write_text(json.dumps(latest))
-        return Watermarks(initial, before, after, self._watermark(latest))
-
-    def _watermark(self, latest_ms: int | None) -> int | None:
-        return None if latest_ms is None else latest_ms - self.delay_ms
+    def __init__(self, rows: DataFrame, initial: int | None, delay_ms: int) -> None:
+        # This sorts one row per delivery.
+        earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+        met = F.greatest(F.max("own").over(earlier), F.lit(initial).cast("bigint"))
+        self._marks = Lookup(
+            rows.groupBy("delivery")
+            .agg((F.max(LATEST) - delay_ms).alias("own"))
+            .select("delivery", met.alias(WATERMARK), F.greatest(met, "own").alias("left"))
+        )
+        self.initial = initial
+        self.final = self._marks.table.agg(F.greatest(F.max("left"), F.lit(initial))).first()[0]
 
-    def _slot(self, batch_id: int) -> Location:
-        return self.folder / f"latest-{batch_id % 2}.json"
-
-
-def _bigint(value: int | None) -> Column:
-    return F.lit(value).cast("bigint")
+    def now(self) -> Column:
+        """The watermark after all the deliveries."""
+        return F.lit(self.final).cast("bigint")
+
+    def on_arrival(self, rows: DataFrame) -> DataFrame:
+        """Add the ``watermark_ms`` that each row's delivery met."""
+        return self._marks.join(rows, ["delivery"]).drop("left")
+
+    def with_first_to_reach(self, rows: DataFrame, time_ms: Column, name: str) -> DataFrame:
+        """Add the first of the deliveries that took the watermark to a time, or null."""
+        in_order = F.sort_array(F.collect_list(F.struct("delivery", "left")))
+        reaching = F.filter(name, lambda mark: mark["left"] >= time_ms)
+        marked = rows.withColumn(name, self._marks.table.agg(in_order).scalar())
+        return marked.withColumn(name, F.get(reaching, 0)["delivery"])

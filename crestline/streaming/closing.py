@@ -1,8 +1,8 @@
-"""Final rankings of closing windows, with one row of state per key and pane.
+"""Final counts of closing windows, with one row of state per key and pane.
 
 A streaming ``window`` aggregation keeps a state row per key and *window*: 120 for every pane when
-ten minutes slide by five seconds. Here each micro-batch ranks the windows that it closes with the
-batch operators, and hands the panes that still reach an open window on to the next one.
+ten minutes slide by five seconds. Here the windows that close are summed with the batch operators,
+and only the panes that still reach an open window are carried over.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestline.operators.ranking import top_per_window
+from crestline.functions.times import duration_text, event_ms
+from crestline.operators.sql import count_runs_sql
 from crestline.operators.windows import (
-    END,
     FIRST,
     LAST,
     SlidingWindow,
@@ -25,54 +25,79 @@ from crestline.operators.windows import (
     sum_spans,
 )
 from crestline.sources.folders import Location
-from crestline.sources.scratch import cached
-from crestline.sources.tables import write_table
-from crestline.streaming.clock import DeliveryClock
-from crestline.streaming.job import EndOfInput, StreamJob, for_each_batch
-
-
-def rank_closing_windows(
-    events: DataFrame,
-    output: Location,
-    *,
-    key: str,
-    where: Column,
-    window: SlidingWindow,
-    delay_ms: int,
-    n: int,
-    publish: Callable[[DataFrame, int], None],
-    published: Callable[[], DataFrame],
-) -> StreamJob:
-    """Call ``publish(ranking, batch_id)`` with the top ``n`` of each window once it has closed.
-
-    Every event moves the watermark, but only those that meet ``where`` are counted, and a late
-    one only in its windows that are still open. ``closed_after`` in the ranking is the delivery
-    that closed the window. ``publish`` must tolerate being repeated with the same arguments.
+from crestline.streaming.clock import LATEST, WATERMARK
+from crestline.streaming.deliveries import Arrivals, delivery_job
+from crestline.streaming.job import EndOfInput, StreamJob
+
+
+class ClosingCounts:
+    """A stream's events, counted per ``key`` in sliding windows that each close once.
+
+    Every event moves the watermark, whether or not it is counted. A late one counts only in those
+    of its windows that are still open.
     """
-    clock = DeliveryClock(output / "state", delay_ms)
-
-    def open_panes(batch_id: int) -> str:
-        return (output / "state" / f"panes-{batch_id % 2}").path
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        measures = {"cnt": F.count(key), "latest": F.max("event_time")}
-        with cached(pane_totals(batch, [key, "delivery"], window, **measures)) as panes:
-            marks = clock.advance(panes.withColumn("event_time", F.col("latest")), batch_id)
-            counted = as_spans(panes.where(F.col("cnt") > 0), window)
-            spans = spans_after(counted, window, marks.on_arrival()).select(key, FIRST, LAST, "cnt")
-            if batch_id:
-                reader = batch.sparkSession.read.schema(spans.schema)
-                spans = spans.unionByName(reader.parquet(open_panes(batch_id - 1)))
-
-            closed = sum_spans(spans_until(spans, window, marks.now()), [key], window)
-            ranking = top_per_window(closed, key, window, n)
-            closer = marks.closing_delivery(F.col(END))
-            publish(ranking.withColumn("closed_after", closer), batch_id)
-
-            still_open = spans_after(spans, window, marks.now()).groupBy(key, FIRST, LAST)
-            write_table(still_open.agg(F.sum("cnt").alias("cnt")), open_panes(batch_id))
-
-    end_of_input = EndOfInput(output / "end_of_input")
-    keyed = events.select("delivery", "event_time", F.when(where, F.col(key)).alias(key))
-    writer = for_each_batch(end_of_input.attach(keyed), output, step)
-    return StreamJob(output.spark, [writer], published, end_of_input)
+
+    def __init__(
+        self, events: DataFrame, output: Location, key: str, window: SlidingWindow, delay_ms: int
+    ) -> None:
+        self._output, self._key, self._window, self._delay_ms = output, key, window, delay_ms
+        self._ending = EndOfInput(output / "end_of_input")
+        self._events = self._ending.attach(events)
+
+    def job(
+        self,
+        where: Column,
+        publish: Callable[[DataFrame, Arrivals], None],
+        published: Callable[[], DataFrame],
+    ) -> StreamJob:
+        """Call ``publish(runs, arrivals)`` with the runs of the windows that have just closed.
+
+        It must tolerate being repeated with the same arguments.
+        """
+
+        def summarize(events: DataFrame) -> DataFrame:
+            keyed = events.withColumn(self._key, F.when(where, F.col(self._key)))
+            measures = {"cnt": F.count(self._key), LATEST: F.max(event_ms())}
+            panes = pane_totals(keyed, ["delivery", self._key], self._window, **measures)
+            return as_spans(panes, self._window)
+
+        return self._job(summarize, publish, published)
+
+    def sql_job(
+        self,
+        view: str,
+        where: str,
+        publish: Callable[[DataFrame, Arrivals], None],
+        published: Callable[[], DataFrame],
+    ) -> StreamJob:
+        """Like ``job``, with the events offered as a ``view`` and counted by SQL over it.
+
+        Other SQL may aggregate the view too. It has a watermark with the job's delay, and the end
+        of the job's input closes its last windows.
+        """
+        watermarked = self._events.withWatermark("event_time", duration_text(self._delay_ms))
+        watermarked.createOrReplaceTempView(view)
+        statement = count_runs_sql(view, self._key, self._window, where, by=["delivery"])
+
+        def summarize(events: DataFrame) -> DataFrame:
+            # A micro-batch has a session of its own, in which the view stands for its rows.
+            events.createOrReplaceTempView(view)
+            return events.sparkSession.sql(statement)
+
+        return self._job(summarize, publish, published)
+
+    def _job(self, summarize: Callable, publish: Callable, published: Callable) -> StreamJob:
+        key, window = self._key, self._window
+
+        def settle(arrivals: Arrivals) -> None:
+            now = arrivals.clock.now()
+            counted = arrivals.clock.on_arrival(arrivals.rows.where(F.col("cnt") > 0))
+            on_time = spans_after(counted, window, F.col(WATERMARK))
+            spans = arrivals.with_carried(on_time.select(key, FIRST, LAST, "cnt"))
+            publish(sum_spans(spans_until(spans, window, now), [key], window), arrivals)
+            still_open = spans_after(spans, window, now).groupBy(key, FIRST, LAST)
+            arrivals.carry_over(still_open.agg(F.sum("cnt").alias("cnt")))
+
+        return delivery_job(
+            self._events, self._output, summarize, settle, published, self._delay_ms, self._ending
+        )

@@ -43,14 +43,15 @@ class History:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """File the rows of a micro-batch, in place of those of an earlier attempt at it."""
         labels = {PERIOD: floor_to(event_ms(), self.period_ms), "batch": F.lit(batch_id)}
-        replace_partitions(rows.withColumns(labels), self.folder.path, list(labels))
+        filed = rows.withColumns(labels).hint("rebalance", PERIOD)
+        replace_partitions(filed, self.folder.path, list(labels))
 
     def reaching(self, periods: Collection[int]) -> DataFrame:
         """All rows that affect results in the periods, each with the ``batch`` that added it."""
         spark, schema = self.folder.spark, f"{self.schema}, {PERIOD} bigint, batch bigint"
-        wanted = {*periods, *(period - self.period_ms for period in periods)}
-        parts = (self.folder / f"{PERIOD}={period}" for period in sorted(wanted))
-        filed = [part.path for part in parts if part.exists()]
+        wanted = {*periods, *(period - self.period_ms for period in periods if self.reach_ms)}
+        stored = wanted.intersection(self.folder.numbers(PERIOD))
+        filed = [(self.folder / f"{PERIOD}={period}").path for period in sorted(stored)]
         if not filed:
             return read_stored(spark, schema).drop(PERIOD)
         rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*filed)

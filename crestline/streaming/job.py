@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+import time
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from crestline.functions.times import SECOND, duration_ms
 from crestline.sources.folders import Location
 
 # The start of the year 20000, later than any window that a four-digit year can lie in.
@@ -21,7 +23,7 @@ _LAST_DELIVERY = 2**31 - 1
 class EndOfInput:
     """The signal that a finite input is complete, since a file stream cannot tell by itself.
 
-    It reaches the job as one row without a key, later than any event, which closes all windows.
+    It reaches the job as one last delivery: a row without a key, later than any event.
     """
 
     folder: Location
@@ -47,49 +49,41 @@ class EndOfInput:
 class StreamJob:
     """Checkpointed streaming queries, and a way to read what they have published.
 
-    ``settings`` are session settings that the queries take with them when they start.
+    ``on_drained`` is called whenever the queries have processed all the files that they found.
     """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     published: Callable[[], DataFrame]
     end_of_input: EndOfInput | None = None
-    settings: Mapping[str, str] = field(default_factory=dict)
-
-    def follow(self, interval: str = "10 seconds") -> None:
-        """Look for new files at an interval, until interrupted or until a query fails."""
-        with self.running(processingTime=interval) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+    on_drained: Callable[[], None] | None = None
 
     def catch_up(self) -> None:
         """Process the files that have arrived and stop. Open windows wait for the next run."""
-        with self.running(availableNow=True) as queries:
+        with ExitStack() as stack:
+            queries = []
+            for writer in self.writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                stack.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
+        if self.on_drained:
+            self.on_drained()
 
-    def end_input(self) -> None:
-        """Let the next micro-batch close all windows for good: later events would all be late."""
-        if self.end_of_input:
-            self.end_of_input.send()
+    def follow(self, interval: str = "10 seconds") -> None:
+        """Catch up at an interval, until interrupted or until a query fails."""
+        seconds = duration_ms(interval) / SECOND
+        while True:
+            next_start = time.monotonic() + seconds
+            self.catch_up()
+            time.sleep(max(0, next_start - time.monotonic()))
 
     def finish(self) -> None:
-        """Catch up, then end the input and publish the windows that were still open."""
-        self.catch_up()
-        self.end_input()
+        """Catch up and close all windows for good: any later event would be late."""
+        if self.end_of_input:
+            self.end_of_input.send()
         self.catch_up()
 
-    @contextmanager
-    def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
-        """Start the queries from their checkpoints, and stop them when the block ends."""
-        with ExitStack() as stack:
-            queries = []
-            with _session_settings(self.spark, self.settings):
-                for writer in self.writers:
-                    queries.append(writer.trigger(**trigger).start())
-                    stack.callback(queries[-1].stop)
-            yield queries
-
 
 def for_each_batch(
     stream: DataFrame, output: Location, step: Callable[[DataFrame, int], None]
@@ -104,12 +98,3 @@ def append_to_table(stream: DataFrame, output: Location, name: str) -> DataStrea
     return stream.writeStream.format("parquet").options(
         path=(output / name).path, checkpointLocation=(output / "checkpoint" / name).path
     )
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    with ExitStack() as stack:
-        for name, value in settings.items():
-            stack.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
-        yield

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +22,13 @@ class Inbox:
     The table is copied once, in parallel and without a shuffle. A delivery may be many files.
     """
 
-    def __init__(self, table: DataFrame, folder: Location) -> None:
+    def __init__(self, table: DataFrame, folder: Location, max_files: int | None = None) -> None:
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         writer = table.withColumn("part", F.col("delivery")).write.partitionBy("part")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
         self._arrived.make_folder()
         self.deliveries = self._waiting.numbers("part")
-        self.stream = stream_folder(folder.spark, self._arrived.path, table.schema)
+        self.stream = stream_folder(folder.spark, self._arrived.path, table.schema, max_files)
 
     def release(self, delivery: int) -> None:
         """Let the files of a delivery arrive, if the table has it."""
@@ -37,47 +36,28 @@ class Inbox:
             (self._waiting / f"part={delivery}").move_to(self._arrived / f"part-{delivery}")
 
 
-def replay(
-    make_job: Callable[..., StreamJob], *tables: DataFrame, finish: bool = True
-) -> DataFrame:
+def replay(make_job: Callable[..., StreamJob], *tables: DataFrame) -> DataFrame:
     """Feed tables to ``make_job(*streams, output)`` and return what the job has published.
 
-    The job stops after every delivery and resumes from its checkpoint for the next. Unless
-    ``finish`` is false, the windows that are still open after the last one are closed.
+    The job stops after every delivery and resumes from its checkpoint for the next, as it would
+    under a scheduler. Windows that are open after the last delivery stay open.
     """
     spark = tables[0].sparkSession
     with temporary_folder(spark) as folder:
         inboxes = [Inbox(table, folder / f"input-{index}") for index, table in enumerate(tables)]
         job = make_job(*(inbox.stream for inbox in inboxes), scratch_folder(spark))
-        deliveries = sorted({number for inbox in inboxes for number in inbox.deliveries})
-        for delivery in deliveries:
+        for delivery in sorted({number for inbox in inboxes for number in inbox.deliveries}):
             for inbox in inboxes:
                 inbox.release(delivery)
-            if finish and delivery == deliveries[-1]:
-                job.end_input()
             job.catch_up()
     return job.published()
 
 
-def replay_nonstop(make_job: Callable[..., StreamJob], table: DataFrame) -> DataFrame:
-    """Like ``replay``, in one run, which spares a job on Spark's state store reloading it."""
-    with temporary_folder(table.sparkSession) as folder:
-        inbox = Inbox(table, folder)
-        job = make_job(inbox.stream, scratch_folder(folder.spark))
-        arrivals = [partial(inbox.release, delivery) for delivery in inbox.deliveries]
-        with job.running(processingTime="0 seconds") as queries:
-            for arrive in (*arrivals, job.end_input):
-                arrive()
-                for query in queries:
-                    query.processAllAvailable()
-    return job.published()
-
-
 def backfill(make_job: Callable[..., StreamJob], *streams: DataFrame) -> DataFrame:
-    """Let ``make_job(*streams, output)`` catch up, and return what it has published.
+    """Run ``make_job(*streams, output)`` to the end of its input, and return what it published.
 
-    For jobs whose result does not depend on the order of arrival, this saves a replay's copy.
+    No job's result depends on how many deliveries are waiting, so tables need no copy for this.
     """
     job = make_job(*streams, scratch_folder(streams[0].sparkSession))
-    job.catch_up()
+    job.finish()
     return job.published()

@@ -1,10 +1,11 @@
-"""Outputs for ``foreachBatch`` that a repeated micro-batch cannot duplicate."""
+"""Outputs of streaming jobs that a repeated step cannot duplicate."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from crestline.operators.ranking import RANK_KEY
 from crestline.operators.reports import ReportLayout, render_reports
@@ -18,20 +19,25 @@ from crestline.sources.text import print_reports, print_rows, write_reports
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with one folder per micro-batch, which a repeat of that batch rewrites."""
+    """An append-only Parquet table, which other jobs can follow as a stream.
+
+    Each numbered batch of rows appears whole, by a rename, and is never written again.
+    """
 
     folder: Location
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of the rows, and return them as stored."""
-        columns = read_stored(self.folder.spark, self.schema).columns
-        return write_table(rows.select(*columns), (self.folder / f"batch={batch_id}").path)
+        draft, batch = self.folder / "_draft" / "rows", self.folder / f"batch={batch_id}"
+        if not batch.exists():
+            write_table(rows.select(*StructType.fromDDL(self.schema).names), draft.path)
+            draft.move_to(batch)
+        return read_stored(self.folder.spark, self.schema, batch.path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all micro-batches, or of those before a given one."""
-        rows = read_stored(self.folder.spark, f"{self.schema}, batch bigint", self.folder.path)
-        return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return read_stored(self.folder.spark, self.schema, self.folder.path)
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,6 @@ class RankingSink:
     echo: bool = False
 
     def upsert(self, ranking: DataFrame, batch_id: int) -> None:
-        # The ranking is computed even for a repeat, because a state store commits only then.
         with cached(ranking):
             periods = self.table.periods_for(ranking)
             self.table.upsert(ranking, RANK_KEY, batch_id, periods)
@@ -60,8 +65,6 @@ class ReportSink:
 
     def append(self, ranking: DataFrame, batch_id: int) -> None:
         stored = self._table.append(render_reports(ranking, self.layout), batch_id)
-        if stored.isEmpty():
-            return
         write_reports(stored, (self.output / "text" / f"batch={batch_id:010d}").path)
         if self.echo:
             print_reports(stored)

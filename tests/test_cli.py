@@ -6,6 +6,7 @@ import pytest
 
 from crestline import cli
 from crestline.plans.catalog import JOBS
+from crestline.sources.register import ConflictingDelivery
 from tests.support import ask, bag
 
 BEHAVIOR_LINES = """\
@@ -147,10 +148,62 @@ def test_loaded_tables_feed_batch_and_streaming_jobs(spark, tmp_path, loader):
     call(spark, loader, "--feed", "behavior", "--input", lines, "--output", loaded)
 
     for job in ("late-views-stream", "extract-item-views"):
-        call(spark, job, "--input", f"{loaded}/behavior_events", "--output", result)
-    late = spark.read.parquet(f"{result}/late_views").select("delivery", "missed_windows")
-    assert bag(late) == bag([(2, 1)])
-    assert spark.read.parquet(f"{result}/item_views").count() == 11
+        call(spark, job, "--input", f"{loaded}/behavior_events", "--output", f"{result}/{job}")
+    late = spark.read.parquet(f"{result}/late-views-stream/late_views")
+    assert bag(late.select("delivery", "missed_windows")) == bag([(2, 1)])
+    assert spark.read.parquet(f"{result}/extract-item-views/item_views").count() == 11
+
+
+@pytest.mark.parametrize("loader", ["load", "load-strict"])
+def test_a_second_flat_folder_is_refused_added_or_put_in_place(spark, run_on, output, loader):
+    def line_ids():
+        return [row.line_id for row in spark.read.parquet(f"{output}/behavior_events").collect()]
+
+    command, next_day = [loader, "--feed", "behavior"], "8,9,100,pv,1511758000\n"
+    run_on(BEHAVIOR_LINES, *command)
+    for text in (next_day, "broken\n"):
+        with pytest.raises(ConflictingDelivery):
+            run_on(text, *command)
+    assert len(line_ids()) == 12
+    run_on(next_day, *command, "--delivery", "20171127")
+    assert len(line_ids()) == len(set(line_ids())) == 13
+    run_on(next_day, *command, "--replace")
+    assert len(line_ids()) == 2
+
+
+def test_loading_again_leaves_a_followers_counts_unchanged(spark, run_on, output, tmp_path):
+    board = str(tmp_path / "board")
+    for _ in range(2):
+        run_on(ACCESS_LINES.splitlines()[0], "load", "--feed", "access")
+        call(spark, "leaderboard-stream", "--input", f"{output}/access_events", "--output", board)
+    assert {row.cnt for row in spark.read.parquet(f"{board}/board").collect()} == {1}
+
+
+@pytest.mark.parametrize(
+    "second", [["merge-item-counts", "--size", "30 minutes"], ["dedup-stream"], ["top-items"]]
+)
+def test_stored_state_is_refused_to_other_settings_and_jobs(spark, barren_tables, output, second):
+    folders = ["--input", f"{barren_tables}/behavior_events.parquet", "--output", output]
+    call(spark, "merge-item-counts", *folders)
+    with pytest.raises(FileExistsError, match="merged item counts"):
+        call(spark, *second, *folders)
+
+
+def test_maintenance_of_stored_tables(spark, run_on, awkward_tables, output, tmp_path):
+    run_on("1;2;3;pv;4\n", "load", "--feed", "behavior")
+    call(spark, "replay-quarantine", "--table", output)
+    assert spark.read.parquet(f"{output}/behavior_events").count() == 1
+
+    log, archive = str(tmp_path / "log"), str(tmp_path / "archive")
+    requests = f"{awkward_tables}/access_events.parquet"
+    call(spark, "store-requests", "--input", requests, "--output", log)
+    call(spark, "expire-requests", "--table", log, "--archive", archive, "--cutoff", "2030-01-01")
+    assert spark.read.parquet(f"{log}/requests").where("event_time IS NOT NULL").isEmpty()
+
+
+def test_a_streamed_quarantine_names_the_file(spark, run_on, output):
+    run_on("broken\n", "load-stream", "--feed", "behavior")
+    assert spark.read.parquet(f"{output}/behavior_quarantine").first().file.endswith("/feed.txt")
 
 
 def test_any_key_of_any_table(spark, awkward_tables, output):

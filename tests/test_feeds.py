@@ -1,14 +1,17 @@
 """Parsing and loading. The broken lines are made up for these tests."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crestline.functions.times import DAY, HOUR, MINUTE
 from crestline.functions.urls import is_asset, normalized_path, site_section
-from crestline.plans.feeds import ingest
+from crestline.plans.feeds import ingest, repair
 from crestline.plans.shop.charts import rank_items
 from crestline.sources.feeds import AccessFeed, BehaviorFeed
+from crestline.sources.folders import Location
 from crestline.sources.lines import read_lines
 from crestline.sources.tables import LINES
 from tests.samples import ORIGIN_MS, log_line
@@ -131,17 +134,18 @@ def test_url_functions(spark):
 
 def test_text_lines_are_numbered_in_order_across_splits(spark, tmp_path):
     files = {"z.log": 0, "delivery=2/a": 2, "delivery=2/b": 2, "delivery=10/a": 10}
+    numbers = {delivery: count(delivery * 10**11 + 1) for delivery in files.values()}
     expected = []
     for name, delivery in files.items():
         texts = [f"{name} {number}" if number % 7 else "" for number in range(1, 60)]
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\r\n".join(texts))
-        expected += [(delivery, text) for text in texts]
+        expected += [(next(numbers[delivery]), delivery, text) for text in texts]
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "256")
     lines = read_lines(session, str(tmp_path), numbered=True)
-    assert bag(lines) == bag((number, *line) for number, line in enumerate(expected, 1))
+    assert bag(lines) == bag(expected)
 
 
 def test_loading_again_adds_no_rows_and_keeps_other_deliveries(spark, output):
@@ -161,7 +165,7 @@ def test_loading_again_adds_no_rows_and_keeps_other_deliveries(spark, output):
 def test_a_repaired_delivery_replaces_all_of_its_earlier_rows(spark, output):
     ingest.load_lines(as_lines(spark, ["1,2,3,pv,4", "1,2,3,pv"]), output, feed=BehaviorFeed())
     repaired = as_lines(spark, ["1,2,3,pv,86400", "1,2,3,pv,86401"])
-    assert ingest.load_lines(repaired, output, feed=BehaviorFeed()).count() == 2
+    assert ingest.load_lines(repaired, output, feed=BehaviorFeed(), replace=True).count() == 2
     assert spark.read.parquet(f"{output}/quarantine").count() == 0
 
 
@@ -180,3 +184,41 @@ def test_strict_load_retries_failed_deliveries_and_skips_loaded_ones(spark, outp
     table = spark.read.parquet(f"{output}/behavior_events")
     assert table.count() == 5
     assert files < set(table.inputFiles())
+
+
+def test_a_load_that_stopped_halfway_keeps_the_files_that_it_has_shown(spark, output, monkeypatch):
+    lines, move_to = as_lines(spark, ["1,2,3,pv,4", "1,2,3,pv,86400"]), Location.move_to
+
+    def move_and_stop(source, target):
+        move_to(source, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_and_stop)
+        ingest.load_lines(lines, output, feed=BehaviorFeed())
+    shown = set(spark.read.parquet(f"{output}/behavior_events").inputFiles())
+    stored = ingest.load_lines(lines, output, feed=BehaviorFeed())
+    assert stored.count() == 2
+    assert shown < set(stored.inputFiles())
+
+
+def test_mended_lines_move_once_even_after_a_stop(spark, output, monkeypatch):
+    mendable = ["1;2;3;pv;4", '"1",2,3," PV",1700000000123,x']
+    hopeless = ["1,2,3,pv, 1700000000123", "1,2,3,pv,17000000001234", "a;b"]
+    lines = as_lines(spark, ['1,2,3,"pv";,4', *hopeless], 1).union(as_lines(spark, mendable, 2))
+    ingest.load_lines(lines, output, feed=BehaviorFeed())
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repair, "replace_partitions", stop)
+        repair.replay_quarantine(spark, output)
+    for _ in range(2):
+        events = in_ms(repair.replay_quarantine(spark, output))
+        assert bag(events.select("behavior", "event_time", "repaired")) == bag(
+            [('"pv";', 4000, False), ("pv", 4000, True), (" PV", 1_700_000_000_000, True)]
+        )
+        ingest.load_lines(lines, output, feed=BehaviorFeed())
+        quarantine = spark.read.parquet(f"{output}/quarantine")
+        assert sorted(row.line for row in quarantine.collect()) == hopeless

@@ -1,13 +1,12 @@
 """Joins, orderings and change feeds against brute force."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from crestline.operators.changes import change_feed, passing_rankings
+from crestline.operators.changes import spells
 from crestline.operators.joins import HotKeys, Lookup, byte_size
 from crestline.operators.lookback import look_back
 from crestline.operators.ordering import (
@@ -16,9 +15,8 @@ from crestline.operators.ordering import (
     with_full_rank,
     with_previous_row,
 )
-from crestline.operators.windows import END, SlidingWindow, count_runs
-from crestline.plans.site.queries import url_rank_revision_feed
-from tests.support import ask, bag, count_by_hand, plan_of, timed
+from crestline.operators.windows import END, SlidingWindow
+from tests.support import bag, plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,8 +40,9 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
     table = spark.createDataFrame([("é" * 500,), (None,)], "key string")
     assert byte_size(table) == 2 * 16 + 1000
     assert "BroadcastHashJoin" in plan_of(Lookup(table).join(table, ["key"]))
-    with pytest.raises(TypeError, match="nested"):
-        byte_size(table.select(F.array("key")))
+    assert byte_size(table.select(F.array("key", "key").alias("keys"))) > 2000
+    with pytest.raises(TypeError, match="cannot measure"):
+        byte_size(table.select(F.create_map(F.lit(1), "key").alias("pairs")))
 
 
 def test_earlier_max_across_ranges(spark):
@@ -95,32 +94,15 @@ def test_look_back_includes_both_ends(spark):
     assert bag(result) == bag(expected)
 
 
-def test_passing_rankings_equal_inserting_one_count_at_a_time(spark):
-    chance, window = random.Random(5), SlidingWindow(30, 10)
-    events = [(f"k{chance.randrange(15)}", chance.randrange(100)) for _ in range(300)]
-    runs = count_runs(timed(spark, events, "key string, event_time bigint"), ["key"], window)
-    rankings = passing_rankings(runs, "key", window, 3)
-    feed = change_feed(rankings, [END, "row_num"], "step", ["key", "cnt"])
-
-    expected, boards, steps = [], defaultdict(list), Counter()
-    for (end, key), count in sorted(count_by_hand(events, window).items()):
-        old = boards[end]
-        boards[end] = sorted([*old, (key, count)], key=lambda entry: -entry[1])[:3]
-        steps[end] += boards[end] != old
-        for index, entry in enumerate(boards[end]):
-            place = (steps[end], end, index + 1)
-            if index == len(old):
-                expected.append((*place, "+I", *entry))
-            elif entry != old[index]:
-                expected += [(*place, "-U", *old[index]), (*place, "+U", *entry)]
-    assert bag(feed) == bag(expected)
-
-
-def test_url_revisions_lead_to_the_url_ranking(spark, awkward_tables):
-    feed = url_rank_revision_feed(spark, awkward_tables).where("op != '-U'").orderBy("step")
-    board = {(row.window_end_ms, row.row_num): (row.url, row.cnt) for row in feed.collect()}
-    ranking = ask(
-        awkward_tables,
-        "SELECT window_end_ms, row_num, url, cnt FROM logged_top_urls WHERE mode = 'batch'",
-    )
-    assert bag((*place, *entry) for place, entry in board.items()) == bag(ranking)
+def test_spells_run_across_stretches(spark):
+    chance, window = random.Random(5), SlidingWindow(10, 10)
+    ends = range(-3 * window.stretch_ms, 3 * window.stretch_ms, 10)
+    listed = {(key, end) for key in range(3) for end in ends if chance.random() >= key / 12}
+    expected = []
+    for key, first in listed:
+        if (key, first - 10) not in listed:
+            last = next(end for end in count(first, 10) if (key, end + 10) not in listed)
+            expected.append((key, first, last, (last - first) // 10 + 1, 1, last))
+    columns = f"key int, {END} bigint, row_num bigint, cnt bigint"
+    ranking = spark.createDataFrame([(key, end, 1, end) for key, end in listed], columns)
+    assert bag(spells(ranking, "key", window)) == bag(expected)

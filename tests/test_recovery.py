@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from crestline.plans.feeds.ingest import stream_both_feeds
 from crestline.plans.shop import raw as shop_raw
 from crestline.plans.shop import streams as shop_streams
+from crestline.plans.shop.carts import stream_abandoned_carts
+from crestline.plans.shop.queries import item_window_counts_stream
 from crestline.plans.site import raw as site_raw
 from crestline.plans.site import streams as site_streams
-from crestline.sources.folders import Location
+from crestline.sources.folders import Location, Notebook
 from crestline.sources.tables import read_table
 from crestline.streaming.replay import Inbox, replay
 from tests.samples import DELIVERIES, ORIGIN_MS
 from tests.support import ask, bag, contents, expected_contents, paths_for_large_data
 
-ON_SPARKS_WATERMARK = {
+BY_DELIVERY = {
     "item_window_counts_stream": ("behavior_lines", shop_raw.stream_item_counts),
     "top_items_sql_stream": ("behavior_lines", shop_raw.stream_item_ranking_with_sql),
-}
-BY_DELIVERY = {
     "item_report_stream": ("behavior_lines", shop_raw.stream_item_reports),
+    "page_report_stream": ("access_lines", site_raw.stream_page_reports),
     "top_urls_sql_stream": ("access_lines", site_raw.stream_url_ranking_with_sql),
+    "url_window_counts_sql_stream": ("access_lines", site_raw.stream_url_counts_with_sql),
+    "top_items_resume_stream": ("behavior_events", shop_streams.stream_closed_item_rankings),
     "late_item_views_stream": ("behavior_events", shop_streams.stream_late_views),
     "item_rank_changelog_stream": ("behavior_events", shop_streams.stream_rank_changes),
+    "abandoned_carts_stream": ("behavior_events", stream_abandoned_carts),
     "late_page_loss_stream": ("access_events", site_streams.stream_lateness_losses),
 }
 INDIFFERENT_TO_CUTS = {
@@ -33,7 +37,7 @@ INDIFFERENT_TO_CUTS = {
     "live_page_leaderboard_stream": ("access_events", site_streams.stream_page_leaderboard),
     "page_spike_alerts_stream": ("access_events", site_streams.stream_spike_alerts),
 }
-STREAMS = ON_SPARKS_WATERMARK | BY_DELIVERY | INDIFFERENT_TO_CUTS
+STREAMS = BY_DELIVERY | INDIFFERENT_TO_CUTS
 
 
 def lose_last_commit(output):
@@ -44,8 +48,8 @@ def lose_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_with_a_crash(table, make_job, folder, arrivals):
-    inbox = Inbox(table, Location(table.sparkSession, str(folder)))
+def run_with_a_crash(table, make_job, folder, arrivals, max_files=None):
+    inbox = Inbox(table, Location(table.sparkSession, str(folder)), max_files)
     output = str(folder / "output")
     for index, deliveries in enumerate(arrivals):
         for delivery in deliveries:
@@ -54,29 +58,67 @@ def run_with_a_crash(table, make_job, folder, arrivals):
         if index == 1:
             lose_last_commit(output)
     job = make_job(inbox.stream, output)
-    job.finish()
+    leaves_windows_open = make_job is shop_streams.stream_closed_item_rankings
+    (job.catch_up if leaves_windows_open else job.finish)()
     return job.published()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["one by one", "piled up", "piled up and split"])
 def after_a_crash(request, for_each_name, awkward_tables, tmp_path_factory):
+    """Split deliveries have three files each, which are read one at a time in a mixed order."""
     folder = tmp_path_factory.mktemp("crashes")
+    one_by_one = [[delivery] for delivery in DELIVERIES]
+    arrivals = one_by_one if request.param == "one by one" else [DELIVERIES[:1], DELIVERIES[1:]]
+    files, max_files = (3, 1) if "split" in request.param else (1, None)
 
     def run(session, name):
         table, make_job = STREAMS[name]
-        one_by_one = [[delivery] for delivery in DELIVERIES]
-        arrivals = one_by_one if name in ON_SPARKS_WATERMARK else [DELIVERIES[:1], DELIVERIES[1:]]
-        rows = read_table(session, awkward_tables, table)
-        return contents(run_with_a_crash(rows, make_job, folder / name, arrivals))
+        rows = read_table(session, awkward_tables, table).repartition(files)
+        return contents(run_with_a_crash(rows, make_job, folder / name, arrivals, max_files))
 
     return for_each_name(request, run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_repeated_batch_and_piled_up_deliveries(after_a_crash, awkward_tables, name):
+def test_a_repeated_batch_however_deliveries_arrive(after_a_crash, awkward_tables, name):
     assert after_a_crash[name].result() == expected_contents(awkward_tables, name)
 
 
+@pytest.mark.parametrize("name", ["top_items_sql_stream", "item_rank_changelog_stream"])
+def test_a_stop_after_publishing_while_more_arrives(spark, awkward_tables, tmp_path, name):
+    table, make_job = STREAMS[name]
+    inbox = Inbox(read_table(spark, awkward_tables, table), Location(spark, str(tmp_path)))
+    output, write = str(tmp_path / "output"), Notebook.write
+
+    def stop_before_noting_success(notebook, value):
+        if not value["begun"]:
+            raise InterruptedError
+        write(notebook, value)
+
+    inbox.release(DELIVERIES[0])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Notebook, "write", stop_before_noting_success)
+        make_job(inbox.stream, output).catch_up()
+    for delivery in DELIVERIES[1:]:
+        inbox.release(delivery)
+    job = make_job(inbox.stream, output)
+    job.finish()
+    assert contents(job.published()) == expected_contents(awkward_tables, name)
+
+
+def test_a_follower_ranks_counts_that_arrive_piecemeal(spark, awkward_tables, tmp_path, output):
+    item_window_counts_stream(spark, awkward_tables).repartition(3).write.parquet(
+        str(tmp_path / "counts")
+    )
+    counts = shop_raw.follow_item_counts(spark, str(tmp_path), max_files=1)
+    shop_raw.stream_ranking_from_counts(counts, output).catch_up()
+    lose_last_commit(output)
+    job = shop_raw.stream_ranking_from_counts(counts, output)
+    job.catch_up()
+    expected = expected_contents(awkward_tables, "top_items_from_counts_stream")
+    assert contents(job.published()) == expected
+
+
 def test_a_repeated_batch_is_not_counted_twice_in_the_summaries(spark, awkward_tables, tmp_path):
     requests = read_table(spark, awkward_tables, "access_events")
     arrivals = [DELIVERIES[:1], DELIVERIES[1:]]

@@ -2,19 +2,27 @@
 
 from collections import Counter
 from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crestline.functions.times import HOUR, MINUTE, SECOND
+from crestline.operators.sql import rank_counts_sql, window_counts_sql
+from crestline.operators.windows import window_counts
 from crestline.plans.feeds.ingest import stream_lines_into_tables
+from crestline.plans.presets import PAGE_WINDOW
 from crestline.plans.shop import raw as shop_raw
 from crestline.plans.shop import streams as shop_streams
+from crestline.plans.shop.carts import stream_abandoned_carts
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.site import raw as site_raw
 from crestline.plans.site import streams as site_streams
-from crestline.sources.feeds import BehaviorFeed
+from crestline.sources.feeds import AccessFeed, BehaviorFeed
+from crestline.sources.lines import stream_lines
 from crestline.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
+from crestline.streaming import job as job_module
 from crestline.streaming.replay import backfill
 from tests.samples import ORIGIN_MS, log_line, write_rows
 from tests.support import bag, contents, expected_contents
@@ -67,13 +75,13 @@ def test_final_counts_drop_a_late_view_only_from_closed_windows(spark, arrivals,
         [behavior_line(3, 7200, "buy")],
     ]
     published = []
-    with job.running(processingTime="0 seconds") as (query,):
-        for lines in deliveries:
-            source.lines(*lines)
-            query.processAllAvailable()
-            published.append(job.published().count())
-        # Only the windows of the purchase, which has moved time without being counted, are left.
-        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 12
+    for lines in deliveries:
+        source.lines(*lines)
+        job.catch_up()
+        published.append(job.published().count())
+    # The purchase has moved time without being counted, so nothing is left.
+    assert spark.read.parquet(f"{output}/state/carried-0").count() == 0
+    assert not any(Path(output, "state", "staged").iterdir())
 
     expected = [(ORIGIN_MS + step * 5 * MINUTE, 1, 1 if step <= 2 else 2) for step in range(1, 13)]
     expected += [(ORIGIN_MS + step * 5 * MINUTE, 2, 1) for step in range(3, 15)]
@@ -99,13 +107,13 @@ def test_page_reports_wait_a_minute_and_leave_no_state_behind(spark, arrivals, o
     assert ends_after(log_line(ORIGIN_MS, "/a"), log_line(ORIGIN_MS + 64 * SECOND, "/a.js")) == []
     assert ends_after(log_line(ORIGIN_MS + 70 * SECOND, "/b", "POST")) == [5000, 10000]
     still_open = [("/a", ORIGIN_MS + 15 * SECOND, ORIGIN_MS + 10 * MINUTE, 1)]
-    assert bag(spark.read.parquet(f"{output}/state/panes-1")) == bag(still_open)
+    assert bag(spark.read.parquet(f"{output}/state/carried-1")) == bag(still_open)
 
     job = site_raw.stream_page_reports(source.stream, output)
     job.finish()
     job.finish()
     assert job.published().count() == 120
-    assert spark.read.parquet(f"{output}/state/panes-0").count() == 0
+    assert spark.read.parquet(f"{output}/state/carried-0").count() == 0
 
 
 def test_a_sql_condition_picks_the_requests_to_rank(spark, arrivals, output):
@@ -117,9 +125,87 @@ def test_a_sql_condition_picks_the_requests_to_rank(spark, arrivals, output):
     assert spark.table(site_raw.LIVE_REQUESTS_VIEW).isStreaming
 
 
+def test_a_users_windowed_sql_over_the_live_log_gets_its_last_windows(
+    spark, arrivals, output, tmp_path
+):
+    source = arrivals("access_lines")
+    job = site_raw.stream_url_counts_with_sql(source.stream, output)
+    counts = spark.sql(window_counts_sql(site_raw.LIVE_REQUESTS_VIEW, "url", PAGE_WINDOW))
+    writer = counts.writeStream.option("checkpointLocation", str(tmp_path / "user"))
+    query = writer.format("memory").queryName("users_counts").start()
+    try:
+        for time_ms in (ORIGIN_MS, ORIGIN_MS + 7 * MINUTE):
+            source.lines(*(log_line(time_ms, url) for url in ("/a", "/a", "/b")))
+            query.processAllAvailable()
+        job.finish()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    requests = AccessFeed().events(spark.read.parquet(str(tmp_path / "access_lines")))
+    expected = bag(window_counts(requests, ["url"], PAGE_WINDOW))
+    assert bag(spark.table("users_counts")) == expected
+    assert bag(job.published().drop("window_start_ms")) == expected
+
+
+def test_sql_ranks_the_live_counts_as_a_batch_would(spark, arrivals, output, tmp_path):
+    source = arrivals("behavior_lines")
+    publisher = shop_raw.stream_item_counts(source.stream, output)
+    live = spark.table(shop_raw.LIVE_COUNTS_VIEW)
+    follower = shop_raw.stream_ranking_from_counts(live, str(tmp_path / "follower"), n=2)
+    for start, run in ((0, publisher.catch_up), (3000, publisher.finish)):
+        source.lines(*(behavior_line(at * at % 7, start + 100 * at) for at in range(30)))
+        run()
+        follower.catch_up()
+    lines = spark.read.parquet(str(tmp_path / "behavior_lines"))
+    shop_raw.publish_item_counts(lines, str(tmp_path / "batch"))
+    expected = spark.sql(rank_counts_sql(shop_raw.COUNTS_VIEW, "item_id", 2))
+    assert bag(follower.published()) == bag(expected)
+
+
+def test_following_a_flat_folder_closes_windows(spark, tmp_path, output, monkeypatch):
+    folder, seen = tmp_path / "flat", []
+    folder.mkdir()
+    job = shop_raw.stream_item_counts(stream_lines(spark, str(folder)), output)
+
+    def between_runs(seconds):
+        seen.append(job.published().count())
+        if len(seen) == 3:
+            raise InterruptedError
+        (folder / f"{len(seen)}.txt").write_text(behavior_line(1, 600 * len(seen)))
+
+    monkeypatch.setattr(job_module, "time", SimpleNamespace(monotonic=int, sleep=between_runs))
+    with pytest.raises(InterruptedError):
+        job.follow("1 second")
+    assert seen == [0, 0, 2]
+
+
+def test_a_cart_is_decided_once_by_what_is_known_at_its_deadline(spark, arrivals, output):
+    source = arrivals("behavior_events")
+    job = stream_abandoned_carts(source.stream, output)
+    deliveries = [
+        [action(HOUR - 1, "buy", 1), action(-1, "buy", 2)],
+        [action(0, "cart", user) for user in (1, 2, 2, 3, 4, 5)],
+        [action(HOUR, "buy", 3), action(0, "buy", 4), action(1, "cart", 6)],
+        [action(5, "buy", 5), action(0, "cart", 2), action(0, "cart", 7)],
+    ]
+    for events in deliveries:
+        source.events(*events)
+        job.catch_up()
+    assert bag(job.published()) == bag((user, 2, ORIGIN_MS, 2) for user in (2, 3, 5))
+    state = spark.read.parquet(f"{output}/state/carried-1")
+    assert bag(state.where("behavior = 'cart'").select("user_id")) == bag([(6,)])
+
+
 @pytest.mark.parametrize(
     "make_job",
-    [shop_raw.stream_item_reports, shop_raw.stream_item_counts, site_raw.stream_page_reports],
+    [
+        shop_raw.stream_item_reports,
+        shop_raw.stream_item_counts,
+        shop_raw.stream_item_ranking_with_sql,
+        site_raw.stream_page_reports,
+        site_raw.stream_url_ranking_with_sql,
+        site_raw.stream_url_counts_with_sql,
+    ],
 )
 def test_a_strict_stream_fails_on_a_bad_line(arrivals, output, make_job):
     source = arrivals("behavior_lines")

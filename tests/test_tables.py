@@ -1,5 +1,6 @@
 """Tables that jobs update in place, and what a stop at the worst moment does to them."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.shop.upkeep import merge_item_counts, restate_item_ranking
+from crestline.plans.site import retention
 from crestline.sources import periods
-from crestline.sources.folders import Location
+from crestline.sources.folders import Location, Notebook
 from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import scratch_folder, shared_folder
 from crestline.sources.tables import read_table, replace_partitions, write_table
-from tests.support import bag, contents, expected_contents
+from tests.samples import ORIGIN_MS
+from tests.support import bag, contents, expected_contents, timed
 
 SCHEMA = "at bigint, key string, value int"
 KEYS = ["at", "key"]
+LATE_VIEW = "item_id bigint, behavior string, event_time bigint, delivery int"
 
 
 class Stopped(Exception):
@@ -54,7 +58,7 @@ def test_a_restart_completes_a_stopped_merge_in_any_order(
     spark, awkward_tables, output, monkeypatch, write
 ):
     events = read_table(spark, awkward_tables, "behavior_events")
-    merge_item_counts(events.where("delivery = 10"), output)
+    merge_item_counts(events.where("delivery = 10"), output, fold_after=1)
 
     def write_some_rows_and_stop(rows, *arguments):
         write(rows.where("item_id = 7"), *arguments)
@@ -63,11 +67,47 @@ def test_a_restart_completes_a_stopped_merge_in_any_order(
     with monkeypatch.context() as patch:
         patch.setattr(periods, write.__name__, write_some_rows_and_stop)
         with pytest.raises(Stopped):
-            merge_item_counts(events.where("delivery = 2"), output)
+            merge_item_counts(events.where("delivery = 2"), output, fold_after=1)
 
     expected = expected_contents(awkward_tables, "item_counts_incremental_merge")
     assert contents(merge_item_counts(events, output)) == expected
     assert contents(merge_item_counts(events, output)) == expected
+    merge_item_counts(events, output, fold_after=1)
+    assert contents(spark.read.parquet(f"{output}/counts").drop("period_ms")) == expected
+
+
+def test_one_late_view_rewrites_nothing(spark, awkward_tables, output):
+    def files():
+        return set(map(str, Path(output).rglob("*.parquet")))
+
+    events = read_table(spark, awkward_tables, "behavior_events")
+    views_before = merge_item_counts(events, output, fold_after=1).agg(F.sum("cnt")).first()[0]
+    before = files()
+    late = timed(spark, [(7, "pv", ORIGIN_MS, 11)], LATE_VIEW)
+    assert merge_item_counts(late, output).agg(F.sum("cnt")).first()[0] == views_before + 12
+    assert before < files()
+    # One run of windows, which this view has cut in two at the edge of a stretch.
+    assert spark.read.parquet(*files() - before).count() == 2
+
+
+def test_expiry_in_steps_with_a_stop_and_late_requests(spark, small_tables, tmp_path, monkeypatch):
+    requests = read_table(spark, small_tables, "access_events")
+    log, archive, cutoff = str(tmp_path / "log"), str(tmp_path / "archive"), date(2024, 3, 6)
+    retention.store_requests(requests.where("delivery != 2"), log)
+    retention.expire_requests(spark, log, archive, cutoff=date(2024, 3, 1))
+
+    def stop(*arguments):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(retention, "write_table", stop)
+        retention.expire_requests(spark, log, archive, cutoff=cutoff)
+    for _ in range(2):
+        retention.store_requests(requests, log)
+        both = retention.expire_requests(spark, log, archive, cutoff=cutoff)
+        assert contents(both) == expected_contents(small_tables, "request_log_retention")
+    on_disk = spark.read.parquet(*map(str, Path(log).rglob("*.parquet")))
+    assert on_disk.where("event_time < TIMESTAMP '2024-03-06 00:00:00Z'").isEmpty()
 
 
 def test_restatement_leaves_the_corrected_ranking(spark, awkward_tables, output):
@@ -77,6 +117,16 @@ def test_restatement_leaves_the_corrected_ranking(spark, awkward_tables, output)
     assert restate_item_ranking(events, output).count() == 0
 
 
+def test_a_note_survives_a_torn_write(spark, output):
+    notebook = Notebook(Location(spark, output))
+    assert notebook.read() is None
+    notebook.write({"step": 1})
+    (notebook.folder / "0.json").write_text('[2, {"ste')
+    assert notebook.read() == {"step": 1}
+    notebook.write({"step": 2})
+    assert notebook.read() == {"step": 2}
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
