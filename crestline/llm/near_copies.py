@@ -61,10 +61,10 @@ class Banding:
         seeds = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
         # Multiplying by an odd number permutes the 32-bit numbers.
         factors = (seeds.astype(np.uint32) | 1).reshape(self.rows, self.bands)
-        narrow = tokens.astype(np.uint32)
+        narrow, starts = tokens.astype(np.uint32), bounds[:-1]
         hashes, permuted = seeds[: self.bands], np.empty_like(narrow)
         for row in factors:
-            minima = [np.minimum.reduceat(np.multiply(narrow, x, permuted), bounds[:-1]) for x in row]
+            minima = [np.minimum.reduceat(np.multiply(narrow, x, permuted), starts) for x in row]
             hashes = scramble(hashes + np.column_stack(minima))
         return hashes.view(np.int64)
 
@@ -79,10 +79,11 @@ def join_near_copies(
     more similar one more surely. A class is everything connected by links; it is named after its
     smallest id, whose document is kept.
 
-    A text of fewer than ``n`` words is a single n-gram, and a long one is read whole. A text without
-    words links only to identical texts, and null equals empty. Repeated rows link to each other and
-    share one result. Ties between equal ids are broken by a hash of the text, and a row without an
-    id names a class only if no member has one. Other columns are ignored; no rows give no rows.
+    A text of fewer than ``n`` words is a single n-gram, and a long one is read whole. A text
+    without words links only to identical texts, and null equals empty. Repeated rows link to each
+    other and share one result. Ties between equal ids are broken by a hash of the text, and a row
+    without an id names a class only if no member has one. Other columns are ignored, and an empty
+    table gives no rows.
     """
     banding = Banding.for_recall(threshold, recall)
     texts = docs.select(doc_key().alias("doc_key"), readable_text().alias("text"))

@@ -22,7 +22,6 @@ from crestline.llm.arrays import (
     owners_of,
     range_pairs,
     ranges,
-    run_bounds,
     to_lists,
     unite,
 )

@@ -42,7 +42,9 @@ def remove_repeated_lines(
     ).select(F.struct("doc_key.*", "line").alias("place"), "text")
     rarity = share(docs.sparkSession, count_words(lines, count_slots))
     sketch = map_texts(
-        F.col("text"), lambda texts: sketch_sets(*_word_sets(texts, rarity.value), threshold), SKETCH
+        F.col("text"),
+        lambda texts: sketch_sets(*_word_sets(texts, rarity.value), threshold),
+        SKETCH,
     )
 
     with ExitStack() as tables:

@@ -8,10 +8,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
+from crestline.operators.joins import byte_size
 from crestline.sources.scratch import materialize, temporary_folder
 from crestline.sources.tables import write_table
 
@@ -39,9 +38,8 @@ def join_side(rows: DataFrame) -> DataFrame:
     They are broadcast if they fit the session's threshold for that, and shuffled otherwise.
     """
     table = stored(rows)
-    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table.hint("broadcast" if size <= threshold else "merge")
+    return table.hint("broadcast" if byte_size(table) <= threshold else "merge")
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -57,20 +55,6 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.model),)
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About what a value takes in a row in memory."""
-    if isinstance(kind, StructType):
-        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
-    elif isinstance(kind, ArrayType):
-        start = F.lit(16).cast("bigint")
-        content = F.aggregate(value, start, lambda total, x: total + _bytes(x, kind.elementType))
-    elif isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
-    else:
-        content = F.lit(0)
-    return 8 + F.coalesce(content, F.lit(0)).cast("bigint")
-
-
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a step's shuffle files as soon as its result is safe.

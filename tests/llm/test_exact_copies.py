@@ -43,7 +43,8 @@ def test_one_row_stays_where_ids_tie_or_are_null(spark):
 
 
 def test_dropping_by_normalized_text(spark):
-    docs = with_clashing_columns(table(spark, [(1, " A\n b"), (1, " A\n b"), (2, "a B"), (3, "ab")]))
+    rows = [(1, " A\n b"), (1, " A\n b"), (2, "a B"), (3, "ab")]
+    docs = with_clashing_columns(table(spark, rows))
     kept = drop_exact_copies(docs, fold_case_and_space)
     assert kept.columns == docs.columns
     assert sorted(row.text for row in kept.collect()) == [" A\n b", "ab"]

@@ -69,7 +69,8 @@ def test_backoff_matches_the_restatement(spark):
 def test_odd_rows(spark):
     training = [(1, "abc abd", "zz"), (1, "abc", "zz"), (2, "xyz", "bb"), (3, "abc " * 9, None)]
     model = train_language_model(table(spark, [*training, (4, None, "cc"), (5, "1", "dd")], TAGGED))
-    texts = [None, "", "12 ?! \u0301", "ЖЖ", "abc", "abc", "abc " * 999 + "xyz " * 200_000, "x" * 10**5]
+    texts = [None, "", "12 ?! \u0301", "ЖЖ", "abc", "abc"]
+    texts += ["abc " * 999 + "xyz " * 200_000, "x" * 10**5]
     docs = with_clashing_columns(table(spark, [(None, text) for text in texts]))
     rows = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["und"] * 3 + ["zz"] * 3 + ["bb"] * 2

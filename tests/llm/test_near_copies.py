@@ -27,7 +27,7 @@ def classes_by_hand(rows, n=5, threshold=0.8):
         return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, 1))}
 
     sets = [grams(text) for _, text in rows]
-    near = [{j for j, other in enumerate(sets) if is_similar(one, other, threshold)} for one in sets]
+    near = [{j for j, b in enumerate(sets) if is_similar(a, b, threshold)} for a in sets]
     result = Counter()
     for (doc_id, _), linked in zip(rows, near):
         members = linked

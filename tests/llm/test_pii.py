@@ -42,7 +42,8 @@ def core_spans_by_hand(text):
 
 
 def spans_of(spark, texts):
-    return [row.spans for row in sorted(find_personal_data(table(spark, enumerate(texts))).collect())]
+    found = find_personal_data(table(spark, enumerate(texts)))
+    return [row.spans for row in sorted(found.collect())]
 
 
 def test_random_fragments_match_plain_patterns(spark):

@@ -38,7 +38,8 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     table(spark, rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
     table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{path}/labels.parquet")
-    table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = table(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return path
 
 

@@ -25,7 +25,7 @@ def cleaned_by_hand(rows, threshold=0.8):
         kept, lines = [], text.split("\n")
         for line in lines:
             words = set(words_of(line))
-            like_sized = (other for other in earlier if len(words) <= 2 * len(other) <= 4 * len(words))
+            like_sized = (seen for seen in earlier if len(words) <= 2 * len(seen) <= 4 * len(words))
             if not words or not any(is_similar(words, other, threshold) for other in like_sized):
                 kept.append(line)
             earlier.append(words)
@@ -40,8 +40,8 @@ def corpus():
     lines = [prose(draw, vocabulary[:12], draw.randint(0, 9)) for _ in range(250)]
     for length in (5, 10, 30, 62, 66, 170, 180, 420, 930, 2000, 4200, 9000):
         base = draw.sample(vocabulary, length)
-        copies = 25 if length < 200 else 5
-        lines += [edited(draw, base, draw.randint(0, length // 4), vocabulary) for _ in range(copies)]
+        for _ in range(25 if length < 200 else 5):
+            lines.append(edited(draw, base, draw.randint(0, length // 4), vocabulary))
         lines += [base, base[: length * 4 // 5], base[: length * 4 // 5 - 1]]
     lines += [["a", "very", "common", "line"]] * 200
     draw.shuffle(lines)

@@ -23,7 +23,7 @@ RULES = [
 def test_parsing_and_rules_on_odd_rows(spark):
     long_path = "/" + "é1" * 100_000
     expected = [
-        ("HTTP://WWW.Example.ORG/es/A?q=/x#f", "www.example.org", "/es/A", "example.org/es/", BLOCK),
+        ("HTTP://M.Example.ORG/es/A?q=/x#f", "m.example.org", "/es/A", "example.org/es/", BLOCK),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", ALLOW),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", ALLOW),
         ("http://example.org?to=http://x/", "example.org", "", None, ALLOW),
