@@ -53,22 +53,26 @@ def with_findings(
 
     ``findings`` has at most one row per ``doc_key``. It arrives as a struct, or as null.
     """
-    name = spare_name(docs)
-    packed = findings.select(F.struct("*").alias(name))
-    joined = docs.join(packed, doc_key() == F.col(name)["doc_key"], "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    keyed, key = _keyed(docs)
+    name = spare_name(keyed)
+    packed = findings.select(F.col("doc_key").alias(key), F.struct("*").alias(name))
+    return keyed.join(packed, key, "left").withColumns(dict(columns(F.col(name)))).drop(key, name)
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of each document whose ``doc_key`` is among the chosen."""
-    name = spare_name(docs)
-    keys = chosen.select(F.col("doc_key").alias(name))
-    kept = docs.withColumn(name, doc_key()).join(keys, name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    keyed, key = _keyed(docs)
+    kept = keyed.join(chosen.select(F.col("doc_key").alias(key)), key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def drop_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc_key`` is not among the chosen."""
-    name = spare_name(docs)
-    keys = chosen.select(F.col("doc_key").alias(name))
-    return docs.join(keys, doc_key() == F.col(name), "left_anti")
+    keyed, key = _keyed(docs)
+    return keyed.join(chosen.select(F.col("doc_key").alias(key)), key, "left_anti").drop(key)
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add the key as a column, so that a text is not shuffled merely to be hashed again."""
+    key = spare_name(docs)
+    return docs.withColumn(key, doc_key()), key

@@ -1,6 +1,7 @@
 """Decontamination on planted leaks. The benchmark and its paraphrases are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ from crestline.llm.steps import share
 from crestline.llm.words import Words, count_words, hash_words
 from crestline.sources.tables import read_table
 from tests.llm.corpora import invent_words, prose, table, with_clashing_columns, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 
 ITEMS = "item_id bigint, text string, answer string"
 
@@ -122,6 +123,8 @@ def test_query_finds_exactly_the_quoted_items(spark, medium_tables):
 
     docs, items = spelled("documents"), spelled("benchmark")
     expected = {i: [j for j in sorted(items) if items[j] in text] for i, text in docs.items()}
-    result = queries.decontamination(spark, medium_tables).collect()
+    flagged = queries.decontamination(spark, medium_tables)
+    assert not re.search("(Exchange|Join) .*text", plan_of(flagged))
+    result = flagged.collect()
     assert {row.doc_id: row.item_ids for row in result} == expected
     assert any(row.contaminated for row in result)
