@@ -18,6 +18,7 @@ from crestline.operators.windows import (
     LAST,
     SlidingWindow,
     as_spans,
+    count_runs,
     distinct_runs,
     pane_totals,
     sum_spans,
@@ -61,7 +62,8 @@ def rank_categories(
     views = contenders(categorized, "category_id", window, n)
     totals = distinct_runs(views, ["category_id"], window, "item_id", "distinct_items")
     ranking = top_per_window(totals, "category_id", window, n)
-    leads = top_keys(views, "item_id", window, 1, by=["category_id"]).select(
+    items = count_runs(views, ["category_id", "item_id"], window)
+    leads = top_per_window(items, "item_id", window, 1, by=["category_id"]).select(
         END, "category_id", F.col("item_id").alias("lead_item_id"), F.col("cnt").alias("lead_cnt")
     )
     return ranking.join(leads.hint("merge"), [END, "category_id"]).select(

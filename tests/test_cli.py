@@ -232,4 +232,5 @@ def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit) as stop:
         cli.main([command, "--help"])
     assert stop.value.code == 0
-    assert "--output" in capsys.readouterr().out
+    in_place = command in ("replay-quarantine", "expire-requests")
+    assert ("--table" if in_place else "--output") in capsys.readouterr().out
