@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,26 +14,35 @@ def split_bits(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
 
 
-def with_group_totals(
-    rows: DataFrame,
-    by: str,
-    totals: Mapping[str, Column],
-    spread_by: str,
-    having: Column | None = None,
-) -> DataFrame:
-    """Add aggregates of its group to each row, and keep the groups that satisfy ``having``.
+@dataclass(frozen=True, eq=False)
+class SaltedGroups:
+    """Aggregates per value of ``by``, and their way back to the rows.
 
     Unlike a window, this never gathers a group: the totals are pre-aggregated, and travel back
     once for each salt that the group's rows have drawn from their column ``spread_by``.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(1 << split_bits(rows))))
-    groups = salted.groupBy(by).agg(
-        *(total.alias(name) for name, total in totals.items()), F.collect_set("salt").alias("salt")
-    )
-    if having is not None:
-        groups = groups.where(having)
-    per_salt = groups.withColumn("salt", F.explode("salt")).hint("merge")
-    return salted.join(per_salt, [by, "salt"]).drop("salt")
+
+    rows: DataFrame
+    by: str
+    spread_by: str
+
+    def totals(self, **aggregates: Column) -> DataFrame:
+        """One row per group."""
+        named = (total.alias(name) for name, total in aggregates.items())
+        return self._salted().groupBy(self.by).agg(*named, F.collect_set("salt").alias("salt"))
+
+    def rows_with(self, totals: DataFrame) -> DataFrame:
+        """The rows of the groups among ``totals``, each with its group's columns."""
+        per_salt = totals.withColumn("salt", F.explode("salt")).hint("merge")
+        return self._salted().join(per_salt, [self.by, "salt"]).drop("salt")
+
+    def rows_with_totals(self, **aggregates: Column) -> DataFrame:
+        """All rows, each with the aggregates of its group."""
+        return self.rows_with(self.totals(**aggregates))
+
+    def _salted(self) -> DataFrame:
+        salts = F.lit(1 << split_bits(self.rows))
+        return self.rows.withColumn("salt", F.pmod(F.hash(self.spread_by), salts))
 
 
 def with_sum_before(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crestline.llm.arrays import bounds_of, gram_hashes, owners_of, run_bounds, scramble, to_lists
 from crestline.llm.batches import map_texts
 from crestline.llm.documents import doc_key, keep_documents, readable_text
-from crestline.llm.groups import with_group_totals
+from crestline.llm.groups import SaltedGroups
 from crestline.llm.set_join import check_threshold, link_sets, plan_tiles, set_digests
 from crestline.llm.steps import join_side, stored
 from crestline.llm.words import Words, hash_words
@@ -143,13 +143,10 @@ def _verified_links(texts: DataFrame, sets: DataFrame, n: int, threshold: float)
         return to_lists(grams.view(np.int64), bounds)
 
     nodes = sets.withColumn("node", F.xxhash64("digest"))
-    candidates = with_group_totals(
-        nodes.select("node", "size", F.explode("bands").alias("bucket")),
-        "bucket",
-        {"anchor": F.min("node"), "members": F.count("*")},
-        spread_by="node",
-        having=F.col("members") > 1,
-    )
+    postings = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    buckets = SaltedGroups(postings, "bucket", spread_by="node")
+    totals = buckets.totals(anchor=F.min("node"), members=F.count("*"))
+    candidates = buckets.rows_with(totals.where(F.col("members") > 1))
     wanted = nodes.select(
         "node", "doc_key", F.col("digest").alias("member"), F.col("copies").alias("weight")
     ).join(plan_tiles(candidates).hint("merge"), "node")
@@ -173,8 +170,8 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
             F.coalesce("component", "digest").alias("component"),
         )
     )
-    totals = {"leader": F.min("doc_key"), "class_size": F.sum("copies")}
-    return with_group_totals(stored(members), "component", totals, "digest").select(
+    classes = SaltedGroups(stored(members), "component", spread_by="digest")
+    return classes.rows_with_totals(leader=F.min("doc_key"), class_size=F.sum("copies")).select(
         *("digest", "n_links", "class_size"),
         F.col("leader.doc_id").alias("class_id"),
         F.col("leader.tag").alias("leader_tag"),

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from crestline.llm.arrays import distinct_within, to_lists
 from crestline.llm.batches import map_texts
 from crestline.llm.documents import doc_key, readable_text, with_findings
 from crestline.llm.expressions import let
-from crestline.llm.groups import with_group_totals
+from crestline.llm.groups import SaltedGroups
 from crestline.llm.prefix_filter import SKETCH, candidate_buckets, sketch_sets
 from crestline.llm.set_join import check_threshold, link_sets, plan_tiles
 from crestline.llm.steps import join_side, share, stored, stored_table
@@ -28,8 +29,8 @@ def remove_repeated_lines(
 
     Lines end at line feeds, and are similar if their sets of words have a Jaccard similarity of at
     least ``threshold``. Earlier means in a document with a smaller id, or higher up in the same
-    one; the earlier line may itself be removed. The join is exact. Rarity is counted in a table of
-    ``count_slots`` slots, whose size affects only the speed.
+    one; the earlier line may itself be removed. The join is exact. Rarity is counted over all
+    documents in a table of ``count_slots`` slots, whose size affects only the speed.
 
     Every row is returned. Lines without words stay, so null and empty texts are unchanged; long
     lines are compared whole. Rows that repeat both id and text are one document and share its
@@ -37,22 +38,15 @@ def remove_repeated_lines(
     last. An input column ``lines_removed`` is replaced, and an empty table gives no rows.
     """
     check_threshold(threshold)
-    lines = docs.select(
-        doc_key().alias("doc_key"), F.posexplode(_lines()).alias("line", "text")
-    ).select(F.struct("doc_key.*", "line").alias("place"), "text")
-    rarity = share(docs.sparkSession, count_words(lines, count_slots))
-    sketch = map_texts(
-        F.col("text"),
-        lambda texts: sketch_sets(*_word_sets(texts, rarity.value), threshold),
-        SKETCH,
-    )
+    texts = docs.select(doc_key().alias("doc_key"), readable_text().alias("text"))
+    rarity = share(docs.sparkSession, count_words(texts, count_slots))
 
     with ExitStack() as tables:
-        with stored_table(lines.select("place", sketch.alias("sketch"))) as table:
-            sketches = table.select("place", "sketch.*").where(F.col("size") > 0)
-            equal = stored(_later_equal_lines(sketches))
-            distinct = tables.enter_context(stored_table(_first_of_each_set(sketches)))
-        similar = _later_similar_lines(docs, distinct, rarity, threshold)
+        with stored_table(_line_sketches(texts, rarity, threshold)) as sketches:
+            copies = SaltedGroups(sketches, "digest", spread_by="place")
+            distinct = tables.enter_context(stored_table(_first_of_each_set(copies)))
+            equal = stored(_later_equal_lines(copies, distinct))
+        similar = _later_similar_lines(texts, distinct, rarity, threshold)
 
     places = equal.union(similar).select("place.*")
     removals = places.groupBy(F.struct("unnamed", "doc_id", "tag").alias("doc_key")).agg(
@@ -76,46 +70,55 @@ def _word_sets(texts: pa.Array, rarity: WordCounts) -> tuple[np.ndarray, np.ndar
     return hashes[order][ranks], bounds
 
 
-def _later_equal_lines(sketches: DataFrame) -> DataFrame:
-    """The ``place`` of each line that has the same set of words as an earlier one."""
-    totals = {"first": F.min("place"), "copies": F.count("*")}
-    copies = with_group_totals(
-        sketches.select("digest", "place"), "digest", totals, "place", F.col("copies") > 1
+def _line_sketches(texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """The ``place`` and the sketch of every line that has a word."""
+
+    def sketch_lines(batch: pa.Array) -> pa.ListArray:
+        lines = pc.split_pattern(batch, "\n")
+        sketches = sketch_sets(*_word_sets(lines.flatten(), rarity.value), threshold)
+        return to_lists(sketches, lines.offsets.to_numpy())
+
+    per_line = F.posexplode(map_texts(F.col("text"), sketch_lines, f"array<struct<{SKETCH}>>"))
+    return (
+        texts.select("doc_key", per_line.alias("line", "sketch"))
+        .select(F.struct("doc_key.*", "line").alias("place"), "sketch.*")
+        .where(F.col("size") > 0)
     )
-    return copies.where(F.col("place") != F.col("first")).select("place")
 
 
-def _first_of_each_set(sketches: DataFrame) -> DataFrame:
-    same_for_all = (F.first(name).alias(name) for name in ("size", "prefix", "bitmap"))
-    firsts = sketches.groupBy("digest").agg(F.min("place").alias("place"), *same_for_all)
-    return firsts.withColumn("node", F.xxhash64("digest")).drop("digest")
+def _first_of_each_set(copies: SaltedGroups) -> DataFrame:
+    same_for_all = {name: F.first(name) for name in ("size", "prefix", "bitmap")}
+    return copies.totals(first=F.min("place"), copies=F.count("*"), **same_for_all)
+
+
+def _later_equal_lines(copies: SaltedGroups, distinct: DataFrame) -> DataFrame:
+    """The ``place`` of each line that has the same set of words as an earlier one."""
+    repeated = distinct.where(F.col("copies") > 1).drop("size", "prefix", "bitmap")
+    return copies.rows_with(repeated).where(F.col("place") != F.col("first")).select("place")
 
 
 def _later_similar_lines(
-    docs: DataFrame, distinct: DataFrame, rarity: Broadcast, threshold: float
+    texts: DataFrame, distinct: DataFrame, rarity: Broadcast, threshold: float
 ) -> DataFrame:
     """The ``place`` of each distinct line that is similar to an earlier one."""
 
-    def word_lists(texts: pa.Array) -> pa.ListArray:
-        tokens, bounds = _word_sets(texts, rarity.value)
+    def word_lists(lines: pa.Array) -> pa.ListArray:
+        tokens, bounds = _word_sets(lines, rarity.value)
         return to_lists(tokens.view(np.int64), bounds)
 
-    tiles = plan_tiles(candidate_buckets(distinct, threshold))
-    request = F.struct(F.col("place").alias("member"), "block", "partners")
+    nodes = distinct.withColumn("node", F.xxhash64("digest"))
+    tiles = plan_tiles(candidate_buckets(nodes, threshold))
+    request = F.struct(F.col("first").alias("member"), "block", "partners")
     wanted = (
-        distinct.join(tiles.hint("merge"), "node")
-        .groupBy(F.col("place").dropFields("line").alias("doc_key"))
+        nodes.join(tiles.hint("merge"), "node")
+        .groupBy(F.col("first").dropFields("line").alias("doc_key"))
         .agg(F.collect_list(request).alias("requests"))
     )
 
     def answered(lines: Column) -> Column:
         return F.transform("requests", lambda x: x.withField("text", lines[x["member"]["line"]]))
 
-    fetched = (
-        docs.select(doc_key().alias("doc_key"), "text")
-        .join(join_side(wanted), "doc_key")
-        .select(F.inline(let(_lines(), answered)))
-    )
+    fetched = texts.join(join_side(wanted), "doc_key").select(F.inline(let(_lines(), answered)))
     tokens = map_texts(F.col("text"), word_lists, "array<bigint>")
     links = link_sets(fetched.withColumns({"tokens": tokens, "weight": F.lit(1)}), threshold)
     return links.where("has_earlier").select(F.col("member").alias("place"))

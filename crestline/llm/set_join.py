@@ -26,7 +26,7 @@ from crestline.llm.arrays import (
     unite,
 )
 from crestline.llm.batches import whole_groups
-from crestline.llm.groups import with_group_totals
+from crestline.llm.groups import SaltedGroups
 from crestline.llm.steps import stored
 
 BLOCK_SETS = 512
@@ -64,14 +64,15 @@ def plan_tiles(candidates: DataFrame) -> DataFrame:
         F.greatest(F.max("size"), F.lit(BLOCK_TOKENS // BLOCK_SETS)).alias("load"),
         F.collect_set("bucket").alias("buckets"),
     )
-    blocks = {"blocks": F.ceil(F.sum("load") / BLOCK_TOKENS)}
-    placed = with_group_totals(stored(homes), "home", blocks, "node").select(
+    households = SaltedGroups(stored(homes), "home", spread_by="node")
+    placed = households.rows_with_totals(blocks=F.ceil(F.sum("load") / BLOCK_TOKENS)).select(
         "node",
         F.xxhash64("home", F.pmod("node", "blocks")).alias("block"),
         F.explode("buckets").alias("bucket"),
     )
     return (
-        with_group_totals(placed, "bucket", {"present": F.collect_set("block")}, "node")
+        SaltedGroups(placed, "bucket", spread_by="node")
+        .rows_with_totals(present=F.collect_set("block"))
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("partners"))
     )

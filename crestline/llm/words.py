@@ -88,19 +88,20 @@ class WordCounts:
 def count_words(
     texts: DataFrame, slots: int, unit_bounds: Callable[[Words], np.ndarray] | None = None
 ) -> WordCounts:
-    """Count over every ``text``. A unit is a whole text, unless ``unit_bounds`` cuts them finer."""
+    """Count over every ``text``. Each word is a unit, unless ``unit_bounds`` groups them."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more slot counts the units.
         counts = np.zeros(slots + 1, np.int64)
         for batch in text_batches(batches):
             words = Words.of(batch["text"])
-            bounds = unit_bounds(words) if unit_bounds else words.bounds
-            holders = np.bincount(
-                distinct_within(words.codes, bounds)[0], minlength=len(words.vocabulary)
-            )
+            codes, units = words.codes, len(words.codes)
+            if unit_bounds:
+                codes, bounds = distinct_within(codes, unit_bounds(words))
+                units = len(bounds) - 1
+            holders = np.bincount(codes, minlength=len(words.vocabulary))
             np.add.at(counts, words.vocabulary_hashes % np.uint64(slots), holders)
-            counts[slots] += np.count_nonzero(np.diff(bounds))
+            counts[slots] += units
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used.astype(np.int32), "units": counts[used]})
 
