@@ -118,7 +118,8 @@ def _later_similar_lines(
     def answered(lines: Column) -> Column:
         return F.transform("requests", lambda x: x.withField("text", lines[x["member"]["line"]]))
 
-    fetched = texts.join(join_side(wanted), "doc_key").select(F.inline(let(_lines(), answered)))
+    asked = texts.join(join_side(wanted), "doc_key").dropDuplicates(["doc_key"])
+    fetched = asked.select(F.inline(let(_lines(), answered)))
     tokens = map_texts(F.col("text"), word_lists, "array<bigint>")
     links = link_sets(fetched.withColumns({"tokens": tokens, "weight": F.lit(1)}), threshold)
     return links.where("has_earlier").select(F.col("member").alias("place"))

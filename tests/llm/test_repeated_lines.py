@@ -61,9 +61,9 @@ def test_odd_rows(spark):
         (1, None, None, 0),
         (2, "", "", 0),
         (3, "same line\n\n---\n\n---\nLINE same\r\nown\n", "same line\n\n---\n\n---\nown\n", 1),
-        (4, "repeated row\nown", "repeated row", 1),
-        (4, "repeated row\nown", "repeated row", 1),
-        (5, "own", "", 1),
+        (4, "this row is repeated\nown", "this row is repeated", 1),
+        (4, "this row is repeated\nown", "this row is repeated", 1),
+        (5, "own\nthis row is not repeated", "", 2),
         (6, "echo\n" * 30_000, "echo\n", 29_999),
     ]
     docs = with_clashing_columns(table(spark, [row[:2] for row in before_and_after]))
