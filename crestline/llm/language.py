@@ -45,7 +45,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
-        words = Words.of(texts)
+        words = Words(texts)
         has_letter = _has_letter(words.vocabulary)
         scores = np.zeros((len(words.vocabulary), len(self.languages)), np.float32)
         scores[has_letter] = self._word_scores(words.vocabulary.filter(has_letter))
@@ -167,7 +167,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count per language and word, summing as much within the task as a bounded table holds."""
     pending: list[pa.Table] = []
     for batch in text_batches(batches):
-        words, languages = Words.of(batch["text"]), batch["lang"].dictionary_encode()
+        words, languages = Words(batch["text"]), batch["lang"].dictionary_encode()
         of_word = np.repeat(languages.indices.to_numpy(), np.diff(words.bounds)).astype(np.int64)
         spoken = (of_word << 32 | words.codes)[_has_letter(words.vocabulary)[words.codes]]
         pairs, counts = np.unique(spoken, return_counts=True)

@@ -118,7 +118,7 @@ def drop_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Dat
 
 
 def _gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
+    words = Words(texts)
     grams, bounds = gram_hashes(words.hashes(), words.bounds, n)
     wordless = np.flatnonzero(np.diff(words.bounds) == 0)
     grams[bounds[wordless]] = hash_words(texts.take(wordless))

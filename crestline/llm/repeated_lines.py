@@ -19,7 +19,7 @@ from crestline.llm.groups import SaltedGroups
 from crestline.llm.prefix_filter import SKETCH, candidate_buckets, sketch_sets
 from crestline.llm.set_join import check_threshold, link_sets, plan_tiles
 from crestline.llm.steps import join_side, share, stored, stored_table
-from crestline.llm.words import WordCounts, Words, count_words, hash_words
+from crestline.llm.words import WordCounts, Words, count_words
 
 
 def remove_repeated_lines(
@@ -61,8 +61,8 @@ def _lines() -> Column:
 
 def _word_sets(texts: pa.Array, rarity: WordCounts) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct words: rarest first, ties by hash."""
-    words = Words.of(texts)
-    hashes = hash_words(words.vocabulary)
+    words = Words(texts)
+    hashes = words.vocabulary_hashes
     order = np.lexsort((hashes, rarity.of(hashes)))
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))

@@ -13,56 +13,48 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.llm.arrays import bounds_of, distinct_within
+from crestline.llm.arrays import bounds_of, distinct_within, ranges, scramble
 from crestline.llm.batches import text_batches
 
-_ASCII_FOLDING = bytes(
-    byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ")
-    for byte in range(256)
-)
+_SPACE = ord(" ")
+_ASCII_BREAKS = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
 _OTHER_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\pL\pM\pN\x00-\x7f]"
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    data, bounds = _joined(words)
+    return _hash_spans(data, bounds[:-1], np.diff(bounds) - 1)
 
 
-@dataclass(frozen=True)
 class Words:
-    """The words of several texts, as lists of ``codes`` that point into a ``vocabulary``."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
+    """The words of non-null texts, as lists of ``codes`` that point into a vocabulary."""
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Split non-null texts."""
+    def __init__(self, texts: pa.Array) -> None:
         spaced = pc.replace_substring_regex(texts, _OTHER_BREAKS, r" \1 ")
-        _, offsets, data = spaced.buffers()
-        folded = pa.py_buffer(data.to_pybytes().translate(_ASCII_FOLDING))
-        pieces = pc.ascii_split_whitespace(
-            pa.Array.from_buffers(spaced.type, len(spaced), [None, offsets, folded])
-        )
-        spellings = pieces.flatten().dictionary_encode()
-        # Folding the case of other letters is slow, so it is done once per spelling.
-        lowered = pc.utf8_lower(spellings.dictionary).dictionary_encode()
-        codes = lowered.indices.to_numpy()[spellings.indices.to_numpy()]
-        blanks = np.flatnonzero(codes == lowered.dictionary.index("").as_py())
-        bounds = bounds_of(pieces.value_lengths().to_numpy())
-        return cls(
-            lowered.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds)
-        )
+        data, bounds = _joined(pc.utf8_lower(spaced))
+        self._data = data.translate(_ASCII_BREAKS)
+        in_word = np.frombuffer(self._data, np.uint8) != _SPACE
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+
+        coded = pa.array(_hash_spans(self._data, self._starts, self._lengths)).dictionary_encode()
+        self.vocabulary_hashes, self.codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self.bounds = np.searchsorted(self._starts, bounds)
 
     @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        return hash_words(self.vocabulary)
+    def vocabulary(self) -> pa.Array:
+        """The distinct words, spelled out."""
+        sighting = np.empty(len(self.vocabulary_hashes), np.int64)
+        sighting[self.codes] = np.arange(len(self.codes))
+        starts, lengths = self._starts[sighting], self._lengths[sighting]
+        letters = np.frombuffer(self._data, np.uint8)[ranges(starts, lengths)]
+        offsets = pa.py_buffer(bounds_of(lengths).astype(np.int32))
+        return pa.StringArray.from_buffers(len(sighting), offsets, pa.py_buffer(letters))
 
     def hashes(self) -> np.ndarray:
         """The hash of each word of each text."""
@@ -94,12 +86,12 @@ def count_words(
         # One more slot counts the units.
         counts = np.zeros(slots + 1, np.int64)
         for batch in text_batches(batches):
-            words = Words.of(batch["text"])
+            words = Words(batch["text"])
             codes, units = words.codes, len(words.codes)
             if unit_bounds:
                 codes, bounds = distinct_within(codes, unit_bounds(words))
                 units = len(bounds) - 1
-            holders = np.bincount(codes, minlength=len(words.vocabulary))
+            holders = np.bincount(codes, minlength=len(words.vocabulary_hashes))
             np.add.at(counts, words.vocabulary_hashes % np.uint64(slots), holders)
             counts[slots] += units
         used = np.flatnonzero(counts)
@@ -115,3 +107,25 @@ def count_words(
     counts = np.zeros(slots + 1, np.int64)
     counts[totals["slot"].to_numpy()] = totals["units"].to_numpy()
     return WordCounts(counts[:slots].astype(np.float32), int(counts[slots]))
+
+
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of the texts, each followed by a space, and their bounds."""
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return b" ".join([*encoded, b""]), bounds_of(pc.binary_length(texts).to_numpy() + 1)
+
+
+def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes eight at a time. Most words need only one such step."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+
+    def read(places: np.ndarray, available: np.ndarray) -> np.ndarray:
+        return eights[places] & _FIRST_BYTES.take(available, mode="clip")
+
+    hashes, long = read(starts, lengths), np.flatnonzero(lengths > 8)
+    steps = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, steps), 8 * ranges(1, steps)
+    pieces = read(starts[owners] + skipped, lengths[owners] - skipped)
+    placed = scramble(pieces + scramble(skipped.view(np.uint64)))
+    hashes[long] += np.add.reduceat(placed, bounds_of(steps)[:-1])
+    return scramble(hashes)

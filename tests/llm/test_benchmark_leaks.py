@@ -45,7 +45,7 @@ def test_at_full_rank_the_space_is_that_of_a_dense_svd(spark):
     sought = [draw.sample(vocabulary, 8) for _ in range(3)]
     docs = table(spark, enumerate(map(" ".join, corpus)))
     counts = share(spark, count_words(docs, 1 << 20, passage_bounds))
-    space = fit_latent_space(docs, Words.of(pa.array(map(" ".join, sought))), counts, rank=32)
+    space = fit_latent_space(docs, Words(pa.array(map(" ".join, sought))), counts, rank=32)
 
     holders = Counter(word for words in corpus for word in set(words))
     idf = np.log1p(201 / np.array([holders[word] + 1 for word in vocabulary]))
