@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-They read tables with the columns ``doc_id`` and ``text`` and share these rules:
+They read tables with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text counts as empty, and every text is processed whole, however long it is.
 - An empty table gives an empty result with the usual columns.

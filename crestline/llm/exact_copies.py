@@ -1,6 +1,6 @@
 """Exact copies, found by merging sorted runs of digests up a tree with built-in functions alone.
 
-The rows are dealt to ranks, and each rank sorts its digests into one run. In every round, teams of
+The rows are dealt to ranks, and each rank sorts its digests into one run. At every level, teams of
 ``fan_in`` ranks cut their runs at the same digests and exchange the pieces, and each member merges
 the pieces of one range. So every range of digests climbs its own binomial tree, and no root ever
 holds all of them: a run stays about ``run_length`` long at every level. Equal digests shrink to

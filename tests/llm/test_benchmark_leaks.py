@@ -57,8 +57,8 @@ def test_at_full_rank_the_space_is_that_of_a_dense_svd(spark):
 
     matrix = np.vstack([weighted(corpus), weighted(sought)])[:, columns]
     _, singular_values, directions = np.linalg.svd(matrix, full_matrices=False)
-    expected = idf[columns, None] * directions.T / singular_values
-    assert abs(space.vectors[:-1]) == pytest.approx(abs(expected), abs=0.01)
+    expected = idf[columns, None] * directions.T / np.maximum(singular_values, len(sought) ** -0.5)
+    assert abs(space.vectors[:-1]) == pytest.approx(abs(expected), abs=0.002)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 25_000])
