@@ -13,23 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.llm.arrays import (
-    bounds_of,
-    from_lists,
-    owners_of,
-    range_pairs,
-    ranges,
-    to_lists,
-    unite,
-)
+from crestline.llm.arrays import bounds_of, owners_of, range_pairs, ranges, to_lists, unite
 from crestline.llm.batches import whole_groups
 from crestline.llm.set_join import TOLERANCE, set_digests
 from crestline.llm.steps import join_side
+from crestline.llm.words import WordCounts
 
-SKETCH = "digest binary, size int, prefix array<int>, bitmap array<bigint>"
+SKETCH = "digest binary, size int, prefix array<int>, rare int, bitmap binary"
 
 # A token in more prefixes than twice this is dealt into pieces, which meet two at a time.
 PIECE_SETS = 2048
@@ -39,21 +33,33 @@ PIECE_SETS = 2048
 _BITMAP_CAPACITIES = (64, 176, 416, 928, 1984, 4160)
 
 
-def sketch_sets(tokens: np.ndarray, bounds: np.ndarray, threshold: float) -> pa.StructArray:
-    """What the filters need of each set, whose 64-bit tokens are ordered rarest first."""
+def sketch_sets(
+    tokens: np.ndarray, bounds: np.ndarray, counts: WordCounts, threshold: float
+) -> pa.StructArray:
+    """What the filters need of each set, whose 64-bit tokens are ordered by their ``counts``.
+
+    The first ``rare`` tokens of a prefix occur too seldom in the corpus ever to need splitting.
+    """
     sizes, owners = np.diff(bounds), owners_of(bounds)
     lengths = np.minimum(sizes - _at_least(threshold * sizes) + 1, sizes)
-    prefixes = to_lists(tokens[ranges(bounds[:-1], lengths)].astype(np.int32), bounds_of(lengths))
+    leading = ranges(bounds[:-1], lengths)
+    prefixes = to_lists(tokens[leading].astype(np.int32), bounds_of(lengths))
+    rare = np.bincount(owners[leading], counts.of(tokens[leading]) <= 2 * PIECE_SETS, len(sizes))
 
     widths = 1 << np.searchsorted(_BITMAP_CAPACITIES, sizes)
     starts = bounds_of(widths)
     bitmaps = np.zeros(starts[-1], np.int64)
     bit = (tokens >> np.uint64(32)).view(np.int64)
     np.bitwise_xor.at(bitmaps, starts[owners] + (bit >> 6 & widths[owners] - 1), 1 << (bit & 63))
-    return pa.StructArray.from_arrays(
-        [set_digests(tokens, bounds), sizes.astype(np.int32), prefixes, to_lists(bitmaps, starts)],
-        ["digest", "size", "prefix", "bitmap"],
-    )
+    buffers = [None, pa.py_buffer(8 * starts.astype(np.int32)), pa.py_buffer(bitmaps)]
+    fields = {
+        "digest": set_digests(tokens, bounds),
+        "size": sizes.astype(np.int32),
+        "prefix": prefixes,
+        "rare": rare.astype(np.int32),
+        "bitmap": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+    }
+    return pa.record_batch(fields).to_struct_array()
 
 
 def candidate_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -68,7 +74,8 @@ def candidate_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
 
     postings = sketches.select("node", "size", "bitmap", F.posexplode("prefix"))
     crowded = join_side(
-        postings.groupBy("col")
+        sketches.select(F.explode(F.slice("prefix", F.col("rare") + 1, F.col("size"))))
+        .groupBy("col")
         .agg(F.ceil(F.count("*") / PIECE_SETS).alias("pieces"))
         .where(F.col("pieces") > 2)
     )
@@ -112,8 +119,9 @@ def _surviving_pairs(
     """Pair each of the postings, sorted by cell and size, with earlier ones of its cell."""
     cells, sizes = (postings[name].to_numpy().astype(np.int64) for name in ("cell", "size"))
     tokens_left = sizes - postings["pos"].to_numpy()
-    bitmaps, starts = from_lists(postings["bitmap"])
-    widths = np.diff(starts)
+    widths = pc.binary_length(postings["bitmap"]).to_numpy() // 8
+    starts = bounds_of(widths)
+    bitmaps = np.frombuffer(postings["bitmap"].buffers()[2], np.int64, starts[-1])
 
     # Similar sets share at least this part of their summed sizes.
     shared = threshold / (1 + threshold)

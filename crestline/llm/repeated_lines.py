@@ -21,6 +21,8 @@ from crestline.llm.set_join import check_threshold, link_sets, plan_tiles
 from crestline.llm.steps import join_side, share, stored, stored_table
 from crestline.llm.words import WordCounts, Words, count_words
 
+_SKETCH_FIELDS = ("size", "prefix", "rare", "bitmap")
+
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, count_slots: int = 1 << 20
@@ -75,7 +77,7 @@ def _line_sketches(texts: DataFrame, rarity: Broadcast, threshold: float) -> Dat
 
     def sketch_lines(batch: pa.Array) -> pa.ListArray:
         lines = pc.split_pattern(batch, "\n")
-        sketches = sketch_sets(*_word_sets(lines.flatten(), rarity.value), threshold)
+        sketches = sketch_sets(*_word_sets(lines.flatten(), rarity.value), rarity.value, threshold)
         return to_lists(sketches, lines.offsets.to_numpy())
 
     per_line = F.posexplode(map_texts(F.col("text"), sketch_lines, f"array<struct<{SKETCH}>>"))
@@ -87,13 +89,13 @@ def _line_sketches(texts: DataFrame, rarity: Broadcast, threshold: float) -> Dat
 
 
 def _first_of_each_set(copies: SaltedGroups) -> DataFrame:
-    same_for_all = {name: F.first(name) for name in ("size", "prefix", "bitmap")}
+    same_for_all = {name: F.first(name) for name in _SKETCH_FIELDS}
     return copies.totals(first=F.min("place"), copies=F.count("*"), **same_for_all)
 
 
 def _later_equal_lines(copies: SaltedGroups, distinct: DataFrame) -> DataFrame:
     """The ``place`` of each line that has the same set of words as an earlier one."""
-    repeated = distinct.where(F.col("copies") > 1).drop("size", "prefix", "bitmap")
+    repeated = distinct.where(F.col("copies") > 1).drop(*_SKETCH_FIELDS)
     return copies.rows_with(repeated).where(F.col("place") != F.col("first")).select("place")
 
 

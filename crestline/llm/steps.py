@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestline.operators.joins import byte_size
 from crestline.sources.scratch import materialize, temporary_folder
-from crestline.sources.tables import write_table
+from crestline.sources.tables import read_stored
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,9 +27,11 @@ def stored(rows: DataFrame) -> DataFrame:
 def stored_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep wide rows as Parquet for the length of a block, so each reader picks its columns."""
     with temporary_folder(rows.sparkSession) as folder:
+        path = (folder / "rows").path
         with releasing_shuffles(rows.sparkSession):
-            table = write_table(rows, (folder / "rows").path)
-        yield table
+            # Such rows are mostly hashes, which no dictionary shortens.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        yield read_stored(rows.sparkSession, rows.schema, path)
 
 
 def join_side(rows: DataFrame) -> DataFrame:
