@@ -1,7 +1,8 @@
 """The Jaccard self-join of documents on word n-grams, by MinHash banding.
 
 Documents with equal n-gram sets are joined as one. Only band hashes are shuffled for all sets;
-those that share one are then compared on their full n-gram sets, so no link is false.
+those that share one are then compared on their full n-gram sets, so no link is false. In a crowd
+of near copies, one comparison with a common pattern proves most links at once.
 """
 
 from __future__ import annotations
@@ -16,10 +17,18 @@ from pyspark.sql import functions as F
 
 from crestline.llm.arrays import bounds_of, gram_hashes, owners_of, run_bounds, scramble, to_lists
 from crestline.llm.batches import map_texts
+from crestline.llm.cliques import clique_links, find_cliques
 from crestline.llm.documents import doc_key, keep_documents, readable_text
 from crestline.llm.groups import SaltedGroups
-from crestline.llm.set_join import check_threshold, link_sets, plan_tiles, set_digests
-from crestline.llm.steps import join_side, stored
+from crestline.llm.set_join import (
+    check_threshold,
+    crowded_homes,
+    find_homes,
+    link_sets,
+    plan_tiles,
+    set_digests,
+)
+from crestline.llm.steps import join_side, stored, stored_table
 from crestline.llm.words import Words, hash_words
 from crestline.operators.graphs import connected_components
 from crestline.operators.joins import Lookup
@@ -98,7 +107,7 @@ def join_near_copies(
             F.min("doc_key").alias("doc_key"), F.count("*").alias("copies")
         )
     )
-    classes = Lookup(_classes(sets, stored(_verified_links(texts, sets, n, threshold))))
+    classes = Lookup(_classes(sets, _verified_links(texts, sets, n, threshold)))
 
     key, alone = F.col("doc_key"), F.isnull("class_size")
     leads = key["doc_id"].eqNullSafe(F.col("class_id")) & (key["tag"] == F.col("leader_tag"))
@@ -146,13 +155,19 @@ def _verified_links(texts: DataFrame, sets: DataFrame, n: int, threshold: float)
     postings = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     buckets = SaltedGroups(postings, "bucket", spread_by="node")
     totals = buckets.totals(anchor=F.min("node"), members=F.count("*"))
-    candidates = buckets.rows_with(totals.where(F.col("members") > 1))
+    homes = find_homes(buckets.rows_with(totals.where(F.col("members") > 1)))
     wanted = nodes.select(
         "node", "doc_key", F.col("digest").alias("member"), F.col("copies").alias("weight")
-    ).join(plan_tiles(candidates).hint("merge"), "node")
+    ).join(homes.select("node", "home").hint("merge"), "node")
     fetched = texts.join(join_side(wanted), "doc_key").dropDuplicates(["doc_key"])
     tokens = map_texts(F.col("text"), gram_lists, "array<bigint>")
-    return link_sets(fetched.withColumn("tokens", tokens), threshold)
+
+    with stored_table(fetched.drop("doc_key")) as candidates:
+        crowds = Lookup(crowded_homes(homes)).join(candidates, ["home"])
+        cliques = find_cliques(crowds, tokens, threshold)
+        placed = candidates.join(join_side(plan_tiles(homes, cliques)), "node")
+        compared = link_sets(placed.withColumn("tokens", tokens), threshold).drop("has_earlier")
+        return stored(compared.unionByName(clique_links(cliques)))
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from crestline.llm.documents import doc_key, readable_text, with_findings
 from crestline.llm.expressions import let
 from crestline.llm.groups import SaltedGroups
 from crestline.llm.prefix_filter import SKETCH, candidate_buckets, sketch_sets
-from crestline.llm.set_join import check_threshold, link_sets, plan_tiles
+from crestline.llm.set_join import check_threshold, find_homes, link_sets, plan_tiles
 from crestline.llm.steps import join_side, share, stored, stored_table
 from crestline.llm.words import WordCounts, Words, count_words
 
@@ -109,7 +109,7 @@ def _later_similar_lines(
         return to_lists(tokens.view(np.int64), bounds)
 
     nodes = distinct.withColumn("node", F.xxhash64("digest"))
-    tiles = plan_tiles(candidate_buckets(nodes, threshold))
+    tiles = plan_tiles(find_homes(candidate_buckets(nodes, threshold)))
     request = F.struct(F.col("first").alias("member"), "block", "partners")
     wanted = (
         nodes.join(tiles.hint("merge"), "node")

@@ -53,28 +53,66 @@ def set_digests(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(16), len(bounds) - 1, [None, digests]).cast(pa.binary())
 
 
-def plan_tiles(candidates: DataFrame) -> DataFrame:
-    """Per ``node``: its ``block``, and the ``partners``, the blocks that it has to meet.
+def find_homes(candidates: DataFrame) -> DataFrame:
+    """Per ``node``: its ``buckets``, its ``load``, and a ``home`` that similar sets tend to share.
 
     ``candidates`` has a row for each ``node`` of each ``bucket``, with the ``size`` of the node's
     set and the bucket's least node as ``anchor``. Nodes only route sets, so they may be hashes.
     """
-    homes = candidates.groupBy("node").agg(
-        F.min("anchor").alias("home"),
-        F.greatest(F.max("size"), F.lit(BLOCK_TOKENS // BLOCK_SETS)).alias("load"),
-        F.collect_set("bucket").alias("buckets"),
+    return stored(
+        candidates.groupBy("node").agg(
+            F.min("anchor").alias("home"),
+            F.greatest(F.max("size"), F.lit(BLOCK_TOKENS // BLOCK_SETS)).alias("load"),
+            F.collect_set("bucket").alias("buckets"),
+        )
     )
-    households = SaltedGroups(stored(homes), "home", spread_by="node")
+
+
+def crowded_homes(homes: DataFrame) -> DataFrame:
+    """Each ``home`` whose sets fill more than one block."""
+    loads = homes.groupBy("home").agg(F.sum("load").alias("load"))
+    return loads.where(F.col("load") > BLOCK_TOKENS).select("home")
+
+
+def plan_tiles(homes: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
+    """Per ``node``: its ``block``, and the ``partners``, the blocks that it has to meet.
+
+    ``cliques`` gives a ``clique`` to nodes that are already known to be similar. A clique gets
+    blocks of its own, which never meet each other. A node that has nothing to meet gets no row.
+    """
+    if cliques is None:
+        homes = homes.withColumn("clique", F.lit(None).cast("bigint"))
+    else:
+        homes = stored(homes.join(cliques.select("node", "clique").hint("merge"), "node", "left"))
+    moved = homes.withColumn("home", F.coalesce("clique", "home"))
+    households = SaltedGroups(moved, "home", spread_by="node")
     placed = households.rows_with_totals(blocks=F.ceil(F.sum("load") / BLOCK_TOKENS)).select(
-        "node",
+        *("node", "clique", "blocks"),
         F.xxhash64("home", F.pmod("node", "blocks")).alias("block"),
         F.explode("buckets").alias("bucket"),
     )
+
+    def of_all_buckets(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name)))
+
+    def blocks_of(other: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("bigint"), other["blocks"] - 1)
+        return F.transform(numbers, lambda number: F.xxhash64(other["clique"], number))
+
+    # A bucket lists a clique as one entry, or each member would receive a list of all its blocks.
+    clique = F.col("clique")
+    foreign = F.filter("cliques", lambda other: ~other["clique"].eqNullSafe(clique))
+    partners = F.concat("loose", F.flatten(F.transform(foreign, blocks_of)))
     return (
         SaltedGroups(placed, "bucket", spread_by="node")
-        .rows_with_totals(present=F.collect_set("block"))
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("partners"))
+        .rows_with_totals(
+            loose=F.collect_set(F.when(clique.isNull(), F.col("block"))),
+            cliques=F.collect_set(F.when(clique.isNotNull(), F.struct("clique", "blocks"))),
+        )
+        .groupBy("node", "block", "clique")
+        .agg(*(of_all_buckets(name).alias(name) for name in ("loose", "cliques")))
+        .select("node", "block", partners.alias("partners"))
+        .where(F.size("partners") > 0)
     )
 
 

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from crestline.llm import queries
+from crestline.llm import near_copies, queries
 from crestline.llm.arrays import scramble
 from crestline.llm.near_copies import Banding, drop_near_copies, join_near_copies
+from crestline.llm.set_join import link_sets
 from crestline.sources.tables import read_table
 from tests.llm.corpora import (
     edited,
@@ -59,6 +60,41 @@ def test_matches_all_pairs_when_hot_groups_are_split(spark, as_if_huge):
     assert Counter(row[:5] for row in result.collect()) == classes_by_hand(corpus())
 
 
+@pytest.fixture
+def tile_visits(monkeypatch):
+    """To how many tiles each set is sent."""
+    visits = []
+
+    def counting(sets, threshold):
+        visits.extend(len(row.partners) for row in sets.select("partners").collect())
+        return link_sets(sets, threshold)
+
+    monkeypatch.setattr(near_copies, "link_sets", counting)
+    return visits
+
+
+def test_pages_of_one_template_are_linked_without_meeting(spark, tile_visits):
+    template = " ".join(invent_words(random.Random(4), 60))
+    rows = [(number, f"{template} {number}") for number in range(3000)]
+    result = join_near_copies(table(spark, rows)).collect()
+    assert Counter(row[1:4] for row in result) == {(0, 2999, 3000): 3000}
+    assert tile_visits == []
+
+
+def test_matches_all_pairs_between_cliques_and_their_fringe(spark, as_if_huge, tile_visits):
+    draw = random.Random(5)
+    vocabulary = invent_words(draw, 2000)
+    # The first two templates are just similar enough, so their pages link only in part.
+    templates = [vocabulary[:200], vocabulary[18:218], vocabulary[1000:1200]]
+    texts = [edited(draw, words, 1, vocabulary) for words in templates[:2] for _ in range(70)]
+    texts += [edited(draw, templates[0], edits, vocabulary) for edits in range(2, 12)]
+    texts += [[*templates[2], str(number)] for number in range(60)]
+    rows = list(enumerate(" ".join(words) for words in texts))
+    result = join_near_copies(table(spark, rows))
+    assert Counter(row[:5] for row in result.collect()) == classes_by_hand(rows)
+    assert 0 < len(tile_visits) <= len({text for _, text in rows[:-60]})
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h i j"), (3, "d e f g h i j k")]
     result = join_near_copies(table(spark, rows), n=1, threshold=0.7)
