@@ -63,7 +63,7 @@ def sketch_sets(
 
 
 def candidate_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Buckets for ``plan_tiles`` such that any two similar sets share one.
+    """Buckets for ``find_homes`` such that any two similar sets share one.
 
     ``sketches`` has the fields of ``sketch_sets`` and a ``node`` per set.
     """
