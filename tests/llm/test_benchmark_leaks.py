@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from crestline.llm import queries
 from crestline.llm.benchmark_leaks import (
+    LeakCriteria,
     common_subsequence_length,
     drop_leaks,
     find_leaks,
@@ -21,7 +23,7 @@ from crestline.llm.latent import fit_latent_space, passage_bounds
 from crestline.llm.steps import share
 from crestline.llm.words import Words, count_words, hash_words
 from crestline.sources.tables import read_table
-from tests.llm.corpora import invent_words, prose, table, with_clashing_columns, words_of
+from tests.llm.corpora import edited, invent_words, prose, table, with_clashing_columns, words_of
 from tests.support import bag, plan_of
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -93,6 +95,81 @@ def test_planted_leaks_are_found_and_nothing_else(spark, block_bytes):
     assert {leak for leak in expected if leak[1] % len(forms) == 0} <= found
 
 
+@pytest.fixture(scope="module")
+def full_block():
+    """Made-up items that nearly fill a block, the first 300 short, and prose in the same words."""
+    draw = random.Random(12)
+    words = iter(prose(draw, invent_words(draw, 8000), 300_000))
+    lengths = [draw.randint(5, 8) if i < 300 else draw.randint(30, 60) for i in range(3500)]
+    return [list(islice(words, length)) for length in lengths], list(words)
+
+
+def leaks_in_prose(spark, full_block, planted):
+    """The leaks of each item in a document of its own, where its planted words stand in prose."""
+    items, words = full_block[0], iter(full_block[1])
+    rows = [
+        (i, " ".join([*islice(words, 20 + i % 17), *leak, *islice(words, 30)]))
+        for i, leak in planted.items()
+    ]
+    benchmark = table(spark, [(i, " ".join(x), None) for i, x in enumerate(items)], ITEMS)
+    return find_leaks(table(spark, rows), benchmark).where("doc_id = item_id").collect()
+
+
+def test_no_leak_is_lost_in_a_full_block(spark, full_block):
+    draw, (items, filler) = random.Random(13), full_block
+
+    def reworded(words, share):
+        places = set(draw.sample(range(len(words)), int(share * len(words))))
+        return [draw.choice(filler) if i in places else word for i, word in enumerate(words)]
+
+    forms = [
+        lambda words: words,
+        lambda words: reworded(words, 0.25),
+        lambda words: reworded(words[:-5], 0.5) + words[-5:],
+        lambda words: words[4:17],
+    ]
+    planted = {i: forms[i % 4](items[i]) for i in range(300, 1100)}
+    found = Counter(leak.item_id % 4 for leak in leaks_in_prose(spark, full_block, planted))
+    assert [found[form] for form in range(4)] == [200] * 4
+
+
+@pytest.mark.parametrize("shortest, longest, margin", [(16, 30, 16)])
+def test_leaks_equal_a_check_of_every_stretch(spark, shortest, longest, margin):
+    draw = random.Random(14)
+    vocabulary = invent_words(draw, 150)
+    items = [prose(draw, vocabulary, draw.randint(shortest, longest)) for _ in range(8)]
+    answers = [prose(draw, vocabulary, i % 3) for i in range(8)]
+    texts = [[]]
+    for item, answer in list(zip(items, answers)) * 8:
+        leak = edited(draw, item, draw.randrange(2 * len(item)), vocabulary)
+        before, after = (prose(draw, vocabulary, draw.choice([0, 5, 70])) for _ in range(2))
+        texts.append(before + leak + answer + after)
+
+    def overlaps(item, answer, text):
+        width = len(item) + len(answer) + 2 * (len(item) // 2 + margin)
+        for start in range(max(len(text) - width, 0) + 1):
+            stretch = text[start : start + width]
+            overlap = common_subsequence_length(item, stretch) / len(item)
+            signs = [item[at : at + 13] for at in range(len(item) - 12)]
+            signs += [answer or item[-5:]] * (overlap >= 0.5)
+            spelled = f" {' '.join(stretch)} "
+            if overlap >= 0.7 or any(f" {' '.join(sign)} " in spelled for sign in signs):
+                yield overlap
+
+    expected = [
+        (i, j, max(found))
+        for i, text in enumerate(texts)
+        for j in range(8)
+        if (found := list(overlaps(items[j], answers[j], text)))
+    ]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, zip(range(8), map(" ".join, items), map(" ".join, answers)), ITEMS)
+    # No passage can reach this cosine.
+    leaks = find_leaks(docs, benchmark, LeakCriteria(min_cosine=2))
+    assert sorted(map(tuple, leaks.select("doc_id", "item_id", "overlap").collect())) == expected
+    assert len(expected) >= 20
+
+
 def test_odd_rows(spark, as_if_huge):
     draw = random.Random(11)
     item = "which river of the northern plain freezes first in a long winter"
