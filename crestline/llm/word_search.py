@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +25,39 @@ _PLACE = 0xFFFFFFFF
 
 
 class WordSearch:
-    """Finds all stretches of ``widths`` words with a quote or ``needed`` words of an item.
+    """Finds all stretches of ``widths`` words that hold a quote from an item or enough of it.
 
-    A stretch that lacks at most m words of an item holds k of its m + k rarest ones, so only those
+    Enough is ``share`` of its words, or ``share_with_answer`` and all words of its answer. A
+    stretch that lacks at most m words of an item holds k of its m + k rarest ones, so only those
     are looked up. The counts and k decide how much work that is, and never what is found.
     """
 
     def __init__(
-        self, items: Words, counts: WordCounts, needed: np.ndarray, widths: np.ndarray, quote: int
+        self,
+        items: Words,
+        answers: list[list[int]],
+        counts: WordCounts,
+        widths: np.ndarray,
+        share: float,
+        share_with_answer: float,
+        quote: int,
     ) -> None:
-        self._terms, self._bounds = items.vocabulary_hashes, items.bounds
-        self._widths, self._quote = widths, quote
-        lengths, rarity = np.diff(items.bounds), counts.of(items.hashes())
-        self._rarest_first = items.codes[np.lexsort((rarity, owners_of(items.bounds)))]
-        self._spare, self._least_hits = lengths - needed, 1 + needed // 6
-        probed = self._spare + self._least_hits
+        def rarest_first(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.lexsort((counts.of(hashes), owners_of(bounds)))
+            return np.searchsorted(self._terms, hashes[order]), bounds
+
+        def spare(least: float) -> np.ndarray:
+            return lengths - np.ceil(least * lengths - 1e-9).astype(np.int64).clip(1, lengths)
+
+        lengths, answered = np.diff(items.bounds), np.fromiter(chain(*answers), np.uint64)
+        self._terms, self._widths, self._quote = np.union1d(items.hashes(), answered), widths, quote
+        self._items = rarest_first(items.hashes(), items.bounds)
+        self._answers = rarest_first(answered, bounds_of(list(map(len, answers))))
+        self._spare, self._spare_with_answer = spare(share), spare(min(share, share_with_answer))
+        self._least_hits = 1 + (lengths - self._spare_with_answer) // 6
+        probed = self._spare_with_answer + self._least_hits
         self._probes, self._probe_bounds = distinct_within(
-            self._rarest_first[ranges(items.bounds[:-1], probed)], bounds_of(probed)
+            self._items[0][ranges(items.bounds[:-1], probed)], bounds_of(probed)
         )
         runs, bounds = gram_hashes(items.hashes(), items.bounds, quote)
         order = np.argsort(runs)
@@ -97,14 +114,18 @@ class WordSearch:
         self, words: Words, sightings: np.ndarray, hits: np.ndarray
     ) -> np.ndarray:
         """Look for an item's words around each hit, rarest first, until too many are missing."""
+
+        def holds(codes: np.ndarray, bounds: np.ndarray, spare: np.ndarray) -> np.ndarray:
+            at, ends, left = bounds[items], bounds[items + 1], np.arange(len(hits))
+            while len(left := left[(spare[left] >= 0) & (at[left] + spare[left] < ends[left])]):
+                word = codes[at[left]] << 32
+                following = sightings[np.searchsorted(sightings, word | starts[left])]
+                spare[left] -= following >= word | stops[left]
+                at[left] += 1
+            return spare >= 0
+
         items = hits >> 32
         _, starts, stops = self._around(words, items, hits & _PLACE)
-        spare, at, ends = self._spare[items], self._bounds[items], self._bounds[items + 1]
-        left = np.arange(len(hits))
-        while len(left):
-            word = self._rarest_first[at[left]].astype(np.int64) << 32
-            following = sightings[np.searchsorted(sightings, word | starts[left])]
-            spare[left] -= following >= word | stops[left]
-            at[left] += 1
-            left = left[(spare[left] >= 0) & (at[left] + spare[left] < ends[left])]
-        return hits[spare >= 0]
+        answered = holds(*self._answers, np.zeros_like(hits))
+        allowed = np.where(answered, self._spare_with_answer[items], self._spare[items])
+        return hits[holds(*self._items, allowed)]

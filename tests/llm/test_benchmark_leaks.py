@@ -133,7 +133,20 @@ def test_no_leak_is_lost_in_a_full_block(spark, full_block):
     assert [found[form] for form in range(4)] == [200] * 4
 
 
-@pytest.mark.parametrize("shortest, longest, margin", [(16, 30, 16)])
+def test_short_items_are_found_inside_prose(spark, full_block):
+    leaks = leaks_in_prose(spark, full_block, dict(enumerate(full_block[0][:300])))
+    assert len(leaks) == 300
+    assert all(leak.overlap == 1 and leak.cosine >= 0.7 for leak in leaks)
+
+
+def test_a_close_passage_reveals_a_short_item_that_is_spread_out(spark):
+    items = [(1, " ".join(f"w{i}" for i in range(20)), None), (2, "one two three four five", None)]
+    docs = table(spark, [(1, "one a b c two d e f three g h i four j five k l m")])
+    leaks = find_leaks(docs, table(spark, items, ITEMS))
+    assert [(leak.item_id, leak.overlap) for leak in leaks.collect()] == [(2, 1)]
+
+
+@pytest.mark.parametrize("shortest, longest, margin", [(16, 30, 16), (5, 15, 0)])
 def test_leaks_equal_a_check_of_every_stretch(spark, shortest, longest, margin):
     draw = random.Random(14)
     vocabulary = invent_words(draw, 150)
