@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.llm.arrays import bounds_of, gram_hashes, owners_of, ranges
@@ -81,9 +81,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count words and character n-grams in every ``text`` that has a ``lang``.
 
-    The counts cover all rows, repeated ones too. The model keeps the features whose frequency
-    reaches a floor, which is set so that it cannot exceed ``max_entries`` entries of 16 bytes.
-    Rarer words are scored by their letters. Rows without a language or a letter teach nothing.
+    The counts cover all rows, repeated ones too. The model keeps every feature as long as they
+    fit into ``max_entries`` entries of 16 bytes. Beyond that it keeps the most frequent ones, and
+    rarer words are scored by their letters. Rows without a language or a letter teach nothing.
     """
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +105,13 @@ def train_language_model(
 
     attested = totals.where(F.col("order") == _WHOLE_WORD).collect()
     languages = [row.lang for row in sorted(attested, key=lambda row: (-row.total, row.lang))]
-    # Frequencies sum to 1 per language and order, so few can reach the floor.
-    floor = max(len(languages), 1) * (longest_gram + 1) / max_entries
-    gain = F.log(F.col("n") / F.col("total") / floor).cast("float")
+    frequencies = counts.join(totals, ["lang", "order"]).select(
+        "feature", "lang", (F.col("n") / F.col("total")).alias("frequency")
+    )
+    floor = _floor(frequencies, max_entries)
+    gain = F.log(F.col("frequency") / floor).cast("float")
     entries = (
-        counts.join(totals, ["lang", "order"])
-        .where(gain > 0)
+        frequencies.where(F.col("frequency") > floor)
         .select("feature", "lang", gain.alias("gain"))
         .toArrow()
         .sort_by([("feature", "ascending"), ("lang", "ascending")])
@@ -139,6 +140,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, prediction)
 
 
+def _floor(frequencies: DataFrame, max_entries: int) -> float:
+    """The highest frequency that no longer fits into the table, or half the lowest if all do."""
+    # Different counts add up quickly: n words have fewer than sqrt(2 n) of them.
+    levels = frequencies.groupBy("frequency").count()
+    entries = F.sum("count").over(Window.orderBy(F.desc("frequency")))
+    left_out = F.max(F.when(F.col("entries") > max_entries, F.col("frequency")))
+    floor = F.coalesce(left_out, F.min("frequency") / 2, F.lit(1.0))
+    return levels.withColumn("entries", entries).agg(floor).first()[0]
+
+
 def _has_letter(words: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
 

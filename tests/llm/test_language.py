@@ -24,12 +24,14 @@ def features(word, order):
     return [framed[start : start + order] for start in range(len(framed) - order + 1)]
 
 
-def predictor_by_hand(rows, floor):
+def predictor_by_hand(rows, max_entries):
     counts = defaultdict(Counter)
     for _, text, lang in rows:
         for word in words_of(text):
             for order in range(5):
                 counts[lang, order].update(features(word, order))
+    ranked = sorted((n / x.total() for x in counts.values() for n in x.values()), reverse=True)
+    floor = ranked[max_entries] if len(ranked) > max_entries else ranked[-1] / 2
     gains = defaultdict(Counter)
     for (lang, order), counter in counts.items():
         for feature, count in counter.items():
@@ -51,21 +53,36 @@ def predictor_by_hand(rows, floor):
     return predict
 
 
-def test_backoff_matches_the_restatement(spark):
+@pytest.mark.parametrize("max_entries", [6000, 1000])
+def test_backoff_matches_the_restatement(spark, max_entries):
     draw = random.Random(7)
     vocabularies = {lang: invent_words(draw, 200, letters) for lang, letters in ALPHABETS.items()}
     rows = [(0, " ".join(prose(draw, vocabularies[x], 90)), x) for x in list(ALPHABETS) * 8]
-    model = train_language_model(table(spark, rows, TAGGED), max_entries=6000)
-    assert len(model.features) <= 6000
+    model = train_language_model(table(spark, rows, TAGGED), max_entries=max_entries)
+    assert len(model.features) <= max_entries
 
     mixed = invent_words(draw, 300, "abcdefghijéßz") + vocabularies["aa"] + vocabularies["bb"]
     texts = [" ".join(draw.sample(mixed, draw.randint(2, 4))) for _ in range(200)]
-    predict = predictor_by_hand(rows, floor=3 * 5 / 6000)
+    predict = predictor_by_hand(rows, max_entries)
     for row in identify_languages(table(spark, enumerate(texts)), model).collect():
         lang, score = predict(row.text)
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-5))
 
 
+def test_rare_words_are_kept_while_the_table_has_room(spark):
+    rows = [(1, "abab " * 1000, "aa"), (2, "xyz " * 1000 + "aba", "bb")]
+    counted = {
+        (lang, order, feature)
+        for _, text, lang in rows
+        for word in set(words_of(text))
+        for order in range(5)
+        for feature in features(word, order)
+    }
+    model = train_language_model(table(spark, rows, TAGGED), max_entries=len(counted))
+    assert len(model.features) == len(counted)
+    assert identify_languages(table(spark, [(1, "aba")]), model).first().lang_pred == "bb"
+
+
 def test_odd_rows(spark):
     training = [(1, "abc abd", "zz"), (1, "abc", "zz"), (2, "xyz", "bb"), (3, "abc " * 9, None)]
     model = train_language_model(table(spark, [*training, (4, None, "cc"), (5, "1", "dd")], TAGGED))
