@@ -15,13 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from crestline.llm.arrays import bounds_of, owners_of, ranges
+from crestline.llm.arrays import bounds_of, owners_of, portions, ranges
 
 CHUNK_BYTES, CHUNK_OVERLAP = 384, 16
 
 _PADDING = 0xFF  # UTF-8 never uses this byte.
 _EMBEDDING, _FILTER_BYTES, _FILTERS, _HIDDEN = 8, 4, 32, 24
 _CHUNKS_AT_ONCE = 16
+_SLOPES_AT_ONCE = 4096
 
 
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,18 +96,22 @@ class ByteNet(NamedTuple):
         at_maxima = at_hidden @ self.hidden.T
 
         # Only the bytes under each filter's best place in a chunk have a slope.
-        covered = seen.places[..., None] + np.arange(_FILTER_BYTES)
-        winners = chunks[np.arange(len(chunks))[:, None, None], covered]
-        inputs = self.embedding[winners].reshape(len(chunks), _FILTERS, -1)
         taps = np.arange(_FILTERS * _FILTER_BYTES).reshape(_FILTERS, _FILTER_BYTES)
-        per_byte_and_tap = np.bincount(
-            (winners.astype(np.int64) * taps.size + taps).ravel(),
-            np.repeat(at_maxima.ravel(), _FILTER_BYTES),
-            256 * taps.size,
-        )
+        per_byte_and_tap, at_filters = np.zeros(256 * taps.size), np.zeros_like(self.filters)
+        for start in range(0, len(chunks), _SLOPES_AT_ONCE):
+            part = np.arange(start, min(start + _SLOPES_AT_ONCE, len(chunks)))
+            covered = seen.places[part, :, None] + np.arange(_FILTER_BYTES)
+            winners = chunks[part[:, None, None], covered]
+            inputs = self.embedding[winners].reshape(len(part), _FILTERS, -1)
+            at_filters += np.einsum("cf,cfw->fw", at_maxima[part], inputs)
+            per_byte_and_tap += np.bincount(
+                (winners.astype(np.int64) * taps.size + taps).ravel(),
+                np.repeat(at_maxima[part].ravel(), _FILTER_BYTES),
+                256 * taps.size,
+            )
         return ByteNet(
             per_byte_and_tap.reshape(256, -1) @ self.filters.reshape(-1, _EMBEDDING),
-            np.einsum("cf,cfw->fw", at_maxima, inputs),
+            at_filters,
             at_maxima.sum(axis=0),
             seen.maxima.T @ at_hidden,
             at_hidden.sum(axis=0),
@@ -149,9 +154,7 @@ def fit(
     means, squares = ([np.zeros_like(weights) for weights in net] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = np.concatenate([random.choice(rows, batch // 2) for rows in by_label])
-        chunks = [examples[row] for row in drawn]
-        bounds = bounds_of([len(rows) for rows in chunks])
-        slopes = net.gradient(np.concatenate(chunks), bounds, labels[drawn])
+        slopes = _batch_gradient(net, [examples[row] for row in drawn], labels[drawn])
         rate = 0.02 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(net, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -160,3 +163,13 @@ def fit(
     # Undo the even drawing, so that the output is a probability among the examples as they came.
     odds = np.float32(np.log(len(by_label[1]) / len(by_label[0])))
     return net._replace(output_bias=net.output_bias + odds)
+
+
+def _batch_gradient(net: ByteNet, examples: list[np.ndarray], labels: np.ndarray) -> ByteNet:
+    """The gradient over all examples, taking long ones in turn so that they fit into memory."""
+    lengths, shares = np.array([len(chunks) for chunks in examples]), []
+    for part in portions(lengths, _SLOPES_AT_ONCE):
+        chunks, own = np.concatenate(examples[part]), labels[part]
+        slopes = net.gradient(chunks, bounds_of(lengths[part]), own)
+        shares.append([slope * (len(own) / len(labels)) for slope in slopes])
+    return ByteNet(*map(sum, zip(*shares)))

@@ -17,44 +17,48 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 6000,
-    max_chunks: int = 6,
+    max_bytes: int = 64 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> ByteNet:
     """Learn ``quality``, 0 or 1, from a bounded sample of the documents that ``labels`` names.
 
-    The sample has at most ``max_examples`` documents, picked by a hash of their id, and of each at
-    most ``max_chunks`` chunks, spread evenly from its start to its end. Reruns agree.
+    The sample has at most ``max_examples`` documents, in the order of a hash of their id, and each
+    is learned whole. One whose chunks would take the sample over ``max_bytes`` is passed over.
+    Reruns agree.
 
     Labels that are null or out of range, or whose id is null or unknown, are ignored. An id counts
     once, with its lowest label. Without both labels, all texts get the same score.
     """
 
-    def sample_chunks(texts: pa.Array) -> pa.Array:
+    def all_chunks(texts: pa.Array) -> pa.Array:
         chunks, bounds = chunks_of(texts)
-        picks = (
-            np.linspace(first, stop - 1, min(stop - first, max_chunks)).round().astype(int)
-            for first, stop in zip(bounds, bounds[1:])
-        )
-        return pa.array([chunks[picked].tobytes() for picked in picks], pa.binary())
+        return pa.array([own.tobytes() for own in np.split(chunks, bounds[1:-1])], pa.binary())
 
+    order = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
     chosen = stored(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+        .orderBy(*order)
         .limit(max_examples)
     )
-    sample = (
+    chunked = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("chunks", map_texts(readable_text(), sample_chunks, "binary"))
+        .withColumn("chunks", map_texts(readable_text(), all_chunks, "binary"))
         .groupBy("doc_id", "quality")
         .agg(F.min("chunks").alias("chunks"))
-        .toArrow()
-        .sort_by("doc_id")
     )
+    sizes = chunked.select("doc_id", F.octet_length("chunks")).orderBy(*order)
+    passed_over, room = [], max_bytes
+    for doc_id, size in sizes.collect():
+        if size <= room:
+            room -= size
+        else:
+            passed_over.append(doc_id)
+    sample = chunked.where(~F.col("doc_id").isin(passed_over)).toArrow().sort_by("doc_id")
     examples = [
         np.frombuffer(chunks, np.uint8).reshape(-1, CHUNK_BYTES)
         for chunks in sample["chunks"].to_pylist()

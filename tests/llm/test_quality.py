@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crestline.llm import queries
+from crestline.llm import convnet, queries
 from crestline.llm.convnet import CHUNK_BYTES, CHUNK_OVERLAP, ByteNet, chunks_of
 from crestline.llm.quality import drop_low_quality, score_quality, train_quality_model
 from crestline.sources.tables import read_table
@@ -50,6 +50,39 @@ def test_held_out_accuracy(spark, medium_tables):
     assert result.count() == read_table(spark, medium_tables, "documents").count()
 
 
+def test_junk_in_one_chunk_of_a_long_document_is_learned(spark):
+    draw = random.Random(3)
+    vocabulary = invent_words(draw, 300)
+
+    def text(quality):
+        clean = " ".join(prose(draw, vocabulary, 2000))[:7000]
+        # The junk is made up for the test, and lies in the second of 19 chunks.
+        return clean if quality else clean[:400] + "$#% " * 75 + clean[700:]
+
+    docs = table(spark, [(i, text(i % 2)) for i in range(100)])
+    labels = table(spark, [(i, i % 2) for i in range(60)], LABELS)
+    scored = score_quality(docs.where("doc_id >= 60"), train_quality_model(docs, labels, steps=60))
+    assert sum(row.predicted == row.doc_id % 2 for row in scored.collect()) == 40
+
+
+def test_the_sample_holds_whole_documents_within_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr("crestline.llm.quality.fit", lambda examples, *_: examples)
+    docs = table(spark, [(i, "x" * (3000 if i % 3 else 50_000)) for i in range(12)])
+    labels = table(spark, [(i, i % 2) for i in range(12)], LABELS)
+    examples = train_quality_model(docs, labels, max_bytes=50 * CHUNK_BYTES)
+    assert [len(chunks) for chunks in examples] == [9] * 5
+
+
+def test_fitting_in_portions_changes_no_weight(monkeypatch):
+    draw = np.random.default_rng(1)
+    examples = [draw.integers(32, 127, (size, CHUNK_BYTES), np.uint8) for size in (1, 2, 7, 12)]
+    labels = np.array([0, 1, 0, 1])
+    whole = convnet.fit(examples, labels, steps=3, seed=0)
+    monkeypatch.setattr(convnet, "_SLOPES_AT_ONCE", 5)
+    for weights, expected in zip(convnet.fit(examples, labels, steps=3, seed=0), whole):
+        assert weights == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_and_reruns(spark):
     draw = random.Random(2)
     vocabulary = invent_words(draw, 300)
