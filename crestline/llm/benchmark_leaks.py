@@ -1,9 +1,9 @@
 """Documents that leak benchmark items, word for word or in paraphrase.
 
-An exact search for the items' words finds every stretch that could be a leak, and there the words
-of the document are checked against the item. The cosine in a latent semantic space scores each
-leak, and adds looser ones of short items. It rules nothing out, since it also depends on where
-passages are cut and on the words beside a leak.
+Every passage of the corpus is compared with the passages of every item by its cosine in a latent
+semantic space. Around each close one, the words of the document are checked against the item. The
+cosine also depends on where passages are cut and on the words beside a leak, so an exact search for
+the items' words follows, and adds what the close passages have not shown.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _LEAK_FIELDS = {
     "evidence": pa.string(),
     "overlap": pa.float64(),
     "cosine": pa.float64(),
+    "found_by": pa.string(),
 }
 _ARROW_LEAKS = pa.list_(pa.struct(_LEAK_FIELDS))
 _LEAKS = from_arrow_type(_ARROW_LEAKS).simpleString()
@@ -50,9 +51,9 @@ class LeakCriteria:
     - ``answer``, if it reaches ``min_overlap_with_answer`` and the item's answer stands there too;
     - ``quote``, if ``quote_words`` consecutive words of the item stand there.
 
-    A stretch with evidence is a leak whatever its cosine. The words of an item that is shorter than
-    a passage would line up by chance in so much room, so its stretches have the two extra passages
-    only where a passage reaches ``min_cosine`` in a space of ``rank`` dimensions.
+    Stretches are first taken around the passages that reach ``min_cosine`` with one of the item's,
+    in a space of ``rank`` dimensions. Any other stretch with evidence is a leak too. For an item
+    shorter than a passage those lack the two extra passages, or its words would line up by chance.
 
     An item without an answer is taken as a text to be completed, whose answer is its last
     ``ending_words`` words. Items of fewer than ``min_words`` words turn up by chance, and are not
@@ -76,6 +77,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per input row and item that it leaks, with ``evidence``, ``overlap`` and ``cosine``.
 
+    ``found_by`` is ``cosine`` if a close passage led to the leak, and ``words`` if only the exact
+    search after it did.
+
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. It is sought in blocks of
     about ``block_bytes``, which bounds what is broadcast; each block costs two passes over the
     corpus, neither of which shuffles a text.
@@ -124,14 +128,23 @@ def drop_leaks(
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the table held as bits."""
+    return _subsequence_length(_places(first), len(first), second)
+
+
+def _places(symbols: Sequence[int]) -> dict[int, int]:
+    """For each symbol, a bit for every place at which it stands."""
     places = defaultdict(int)
-    for place, symbol in enumerate(first):
+    for place, symbol in enumerate(symbols):
         places[symbol] |= 1 << place
-    unmatched = every = (1 << len(first)) - 1
-    for held in filter(None, map(places.get, second)):
+    return places
+
+
+def _subsequence_length(places: dict[int, int], length: int, other: Sequence[int]) -> int:
+    unmatched = every = (1 << length) - 1
+    for held in filter(None, map(places.get, other)):
         if matches := unmatched & held:
             unmatched = (unmatched + matches | unmatched - matches) & every
-    return len(first) - unmatched.bit_count()
+    return length - unmatched.bit_count()
 
 
 def _item_blocks(benchmark: DataFrame, min_words: int, block_bytes: int) -> Iterator[pa.Table]:
@@ -164,12 +177,12 @@ def _word_lists(words: Words) -> list[list[int]]:
     return [hashes.tolist() for hashes in np.split(words.hashes(), words.bounds[1:-1])]
 
 
-def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
-    return set(zip(*(words[skip:] for skip in range(length))))
+def _runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skip:] for skip in range(length)))
 
 
 class _ItemIndex:
-    """One block of items, with a search for their words and the vectors of the short ones."""
+    """One block of items, with the vectors of all their passages and a search for their words."""
 
     def __init__(
         self,
@@ -182,12 +195,10 @@ class _ItemIndex:
         self._space, self._criteria = space, criteria
         self._ids, self._words = items["item_id"].to_pylist(), _word_lists(words)
         self._answers = _word_lists(Words(items["answer"].combine_chunks()))
+        self._places: dict[int, dict[int, int]] = {}
+        self._passages = list(space.embed(words))
         lengths = np.diff(words.bounds)
-        short = lengths < PASSAGE_WORDS
-        self._short_items = np.flatnonzero(short)
-        short_texts = items["text"].combine_chunks().take(self._short_items)
-        self._passages = list(space.embed(Words(short_texts))) if short.any() else []
-        slack = np.where(short, 0, PASSAGE_WORDS) + lengths // 2
+        slack = np.where(lengths < PASSAGE_WORDS, 0, PASSAGE_WORDS) + lengths // 2
         self._widths = lengths + list(map(len, self._answers)) + 2 * slack
         self._word_search = WordSearch(
             words,
@@ -204,25 +215,30 @@ class _ItemIndex:
         words = Words(texts)
         hashes = np.split(words.hashes(), words.bounds[1:-1])
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for (text, item, start), cosine in sorted(self._candidates(words).items()):
+
+        def known(text: int, item: int) -> float:
+            return best[text][item][2] if item in best[text] else 0
+
+        closest_first = sorted(self._candidates(words).items(), key=lambda hit: (-hit[1], hit[0]))
+        for (text, item, start), cosine in closest_first:
+            if known(text, item) == 1:
+                continue
             length = len(self._words[item])
             slack = PASSAGE_WORDS + length // 2
             stop = start + length + len(self._answers[item]) + slack
             stretch = hashes[text][max(start - slack, 0) : stop].tolist()
             evidence, overlap = self._check(item, stretch)
-            if evidence and (item not in best[text] or (overlap, cosine) > best[text][item][2:]):
-                best[text][item] = self._ids[item], evidence, overlap, cosine
+            if evidence and overlap > known(text, item):
+                best[text][item] = self._ids[item], evidence, overlap, cosine, "cosine"
+        revealed = {(text, item) for text, found in enumerate(best) for item in found}
         for text, item, start, stop in self._word_search.regions(words):
-            known = best[text][item][2] if item in best[text] else 0
-            if leak := self._best_stretch(item, hashes[text][start:stop], known):
-                best[text][item] = leak
+            if leak := self._best_stretch(item, hashes[text][start:stop], known(text, item)):
+                best[text][item] = *leak, "cosine" if (text, item) in revealed else "words"
         return pa.array([list(found.values()) for found in best], _ARROW_LEAKS)
 
     def _candidates(self, words: Words) -> dict[tuple[int, int, int], float]:
-        """The highest cosine per text, short item and word at which the item would start."""
+        """The highest cosine per text, item and word at which the item would start."""
         found: dict[tuple[int, int, int], float] = {}
-        if not self._passages:
-            return found
         least = self._criteria.min_cosine
         for passages in self._space.embed(words):
             for sought in self._passages:
@@ -231,8 +247,7 @@ class _ItemIndex:
                 rows, there = np.nonzero(cosines[close] >= least)
                 here = close[rows]
                 starts = passages.starts[here] - sought.starts[there]
-                items = self._short_items[sought.texts[there]]
-                places = np.column_stack([passages.texts[here], items, starts])
+                places = np.column_stack([passages.texts[here], sought.texts[there], starts])
                 for place, cosine in zip(map(tuple, places.tolist()), cosines[here, there]):
                     found[place] = max(found.get(place, 0), round(float(cosine), 3))
         return found
@@ -243,7 +258,7 @@ class _ItemIndex:
         No part has more evidence than the whole, so only parts that could do better are halved.
         """
         width, parts, best = self._widths[item], [region], None
-        while parts:
+        while parts and known < 1:
             part = parts.pop()
             evidence, overlap = self._check(item, part.tolist())
             if not evidence or overlap <= known:
@@ -264,7 +279,9 @@ class _ItemIndex:
 
     def _check(self, item: int, stretch: list[int]) -> tuple[str | None, float]:
         criteria, words = self._criteria, self._words[item]
-        common = common_subsequence_length(words, stretch)
+        if item not in self._places:
+            self._places[item] = _places(words)
+        common = _subsequence_length(self._places[item], len(words), stretch)
         overlap = common / len(words)
         if overlap >= criteria.min_overlap:
             return "overlap", overlap
@@ -272,6 +289,6 @@ class _ItemIndex:
         if overlap >= criteria.min_overlap_with_answer and answer in _runs(stretch, len(answer)):
             return "answer", overlap
         quote = criteria.quote_words
-        if common >= quote and _runs(words, quote) & _runs(stretch, quote):
+        if common >= quote and not set(_runs(words, quote)).isdisjoint(_runs(stretch, quote)):
             return "quote", overlap
         return None, overlap

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +73,15 @@ class LatentSpace:
 
         for first in range(0, len(texts), _ROWS_AT_ONCE):
             part = slice(first, min(first + _ROWS_AT_ONCE, len(texts)))
-            sums = sum(self.vectors[column] for column in grid[first : part.stop + 1].T)
-            vectors = sums[:-1] + sums[1:] * continues[part, None]
+            places = grid[first : part.stop + 1].T
+            sums = reduce(iadd, (self.vectors.take(column, axis=0) for column in places))
+            vectors, last = sums[:-1] + sums[1:], np.flatnonzero(~continues[part])
+            vectors[last] = sums[last]
             norms = np.sqrt(np.einsum("pk,pk->p", vectors, vectors))
             kept = (continues[part] | (starts[part] == 0)) & (norms > 0)
-            yield Passages(texts[part][kept], starts[part][kept], vectors[kept] / norms[kept, None])
+            vectors = vectors.compress(kept, axis=0)
+            vectors /= norms[kept, None]
+            yield Passages(texts[part][kept], starts[part][kept], vectors)
 
     def best_cosine(self, sought: np.ndarray, stretch: np.ndarray) -> float:
         """The highest cosine between passages of two lists of word hashes, wherever they start.
@@ -200,5 +206,6 @@ def _sparse_product(
         firsts = bounds[:-1][lengths == length]
         for part in portions(np.full(len(firsts), length), 2 * _ROWS_AT_ONCE):
             cells = firsts[part, None] + np.arange(length)
-            product[rows[firsts[part]]] = (weights[cells][:, None] @ matrix[columns[cells]])[:, 0]
+            factors = matrix.take(columns[cells], axis=0)
+            product[rows[firsts[part]]] = (weights[cells][:, None] @ factors)[:, 0]
     return product

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import islice
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestline.llm import queries
+from crestline.llm import benchmark_leaks, queries
 from crestline.llm.benchmark_leaks import (
     LeakCriteria,
     common_subsequence_length,
@@ -139,6 +140,23 @@ def test_short_items_are_found_inside_prose(spark, full_block):
     assert all(leak.overlap == 1 and leak.cosine >= 0.7 for leak in leaks)
 
 
+def test_close_passages_reveal_long_items_without_the_word_search(spark, full_block, monkeypatch):
+    monkeypatch.setattr(
+        benchmark_leaks, "WordSearch", lambda *_: SimpleNamespace(regions=lambda words: [])
+    )
+    leaks = leaks_in_prose(spark, full_block, {i: full_block[0][i] for i in range(300, 340)})
+    assert len(leaks) == 40
+    assert all(leak.overlap == 1 and leak.cosine >= 0.7 for leak in leaks)
+
+
+@pytest.mark.parametrize("min_cosine, found_by", [(0.7, "cosine"), (2, "words")])
+def test_a_leak_names_the_search_that_found_it(spark, min_cosine, found_by):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs, benchmark = table(spark, [(1, text)]), table(spark, [(1, text, None)], ITEMS)
+    leaks = find_leaks(docs, benchmark, LeakCriteria(min_cosine=min_cosine))
+    assert [leak.found_by for leak in leaks.collect()] == [found_by]
+
+
 def test_a_close_passage_reveals_a_short_item_that_is_spread_out(spark):
     items = [(1, " ".join(f"w{i}" for i in range(20)), None), (2, "one two three four five", None)]
     docs = table(spark, [(1, "one a b c two d e f three g h i four j five k l m")])
