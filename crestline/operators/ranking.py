@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from crestline.functions.times import steps_in
 from crestline.operators.contenders import contenders
+from crestline.operators.joins import Lookup
 from crestline.operators.windows import END, FIRST, LAST, SlidingWindow, count_runs, each_window
 
 # What identifies a row of a ranking.
 RANK_KEY = (END, "row_num")
 
+# More buckets let fewer unlisted rows pass ``contending_counts``. They never change a list.
+_BUCKETS_PER_PLACE = 4
+
 
 def top_n(rows: DataFrame, by: Sequence[str], key: str, n: int, score: str = "cnt") -> DataFrame:
     """Keep the ``n`` best rows of each group and number them as ``row_num``.
@@ -24,6 +28,22 @@ def top_n(rows: DataFrame, by: Sequence[str], key: str, n: int, score: str = "cn
     return _numbered(rows, by, key, n, score, F.row_number())
 
 
+def contending_counts(counts: DataFrame, key: str, n: int) -> DataFrame:
+    """Keep the best ``n`` counts of each window, and only a few others.
+
+    Spark sorts all rows of a task before it cuts them to ``n``, and one split of stored counts can
+    hold tens of millions. So a first scan takes the smallest key per window, count and bucket of
+    keys, which needs no sort. No row behind the ``n``-th of these leaders can be listed.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_PLACE * n))
+    leaders = counts.groupBy(END, "cnt", bucket.alias("bucket")).agg(F.min(key).alias(key))
+    last_places = top_n(leaders, [END], key, n).where(F.col("row_num") == n)
+    bars = Lookup(last_places.select(END, "cnt", key).toDF(END, "bar_cnt", "bar_key"))
+    count, bar = F.col("cnt"), F.col("bar_cnt")
+    behind = (count < bar) | ((count == bar) & (F.col(key) > F.col("bar_key")))
+    return bars.join(counts, [END], "left").where(~behind.eqNullSafe(True)).select(*counts.columns)
+
+
 def top_per_window(
     runs: DataFrame,
     key: str,

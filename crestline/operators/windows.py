@@ -129,21 +129,31 @@ def with_previous_window(spans: DataFrame, window: SlidingWindow) -> DataFrame:
     return spans.select(*_other_columns(spans, FIRST, LAST, "cnt"), F.inline(F.array(now, later)))
 
 
-def sum_spans(spans: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+def sum_spans(
+    spans: DataFrame, keys: Sequence[str], window: SlidingWindow, tasks: int | None = None
+) -> DataFrame:
     """Turn aggregated spans into runs. Every column but the keys and bounds is summed.
 
-    Windows in which all of a key's measures are zero get no run.
+    Windows in which all of a key's measures are zero get no run. ``tasks`` says how many tasks
+    share the sorting, in place of the session's shuffle partitions.
     """
     measures = {name: F.col(name) for name in _other_columns(spans, *keys, FIRST, LAST)}
     steps = _steps(_cut_at_stretches(spans, window), keys, window, measures, measures)
+    if tasks:
+        steps = steps.repartition(tasks, *keys, "stretch")
     return _running_totals(steps, keys, window, list(measures))
 
 
 def count_runs(
-    events: DataFrame, keys: Sequence[str], window: SlidingWindow, **measures: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    tasks: int | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """Runs of the events' count ``cnt`` per key, or of the given additive aggregates."""
-    return sum_spans(as_spans(pane_totals(events, keys, window, **measures), window), keys, window)
+    spans = as_spans(pane_totals(events, keys, window, **measures), window)
+    return sum_spans(spans, keys, window, tasks)
 
 
 def distinct_runs(
@@ -187,10 +197,14 @@ def each_window(spans: DataFrame, window: SlidingWindow) -> DataFrame:
 
 
 def window_counts(
-    events: DataFrame, keys: Sequence[str], window: SlidingWindow, **measures: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    tasks: int | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """One row per window and key with the count ``cnt``, or with the given additive aggregates."""
-    return each_window(count_runs(events, keys, window, **measures), window)
+    return each_window(count_runs(events, keys, window, tasks, **measures), window)
 
 
 def with_window_start(rows: DataFrame, window: SlidingWindow) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.functions.predicates import VIEW, is_item_view
-from crestline.operators.ranking import top_per_window
+from crestline.operators.ranking import contending_counts, top_per_window
+from crestline.operators.shares import task_count
 from crestline.operators.sql import rank_counts_sql, rank_events_sql, rank_runs_sql
 from crestline.operators.windows import END, SlidingWindow, count_runs, each_window, window_counts
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_REPORT, ITEM_WINDOW, TOP_ITEMS
@@ -37,6 +38,8 @@ COUNTS_SCHEMA = f"{END} bigint, item_id bigint, cnt bigint"
 
 _IS_VIEW_SQL = f"behavior = '{VIEW}'"
 
+_LINES_PER_TASK = 500_000
+
 
 def report_items(
     lines: DataFrame,
@@ -78,14 +81,16 @@ def publish_item_counts(
 ) -> DataFrame:
     """Write every item's views per window to ``counts``, offered as ``item_window_counts``."""
     views = BehaviorFeed().events(lines, strict).where(is_item_view())
-    counts = write_window_rows(window_counts(views, ["item_id"], window), output, "counts")
+    tasks = task_count(lines.sparkSession, lines.count(), _LINES_PER_TASK)
+    counts = write_window_rows(window_counts(views, ["item_id"], window, tasks), output, "counts")
     counts.createOrReplaceTempView(COUNTS_VIEW)
     return counts
 
 
 def rank_published_counts(spark: SparkSession, n: int = TOP_ITEMS) -> DataFrame:
     """Rank the view that ``publish_item_counts`` has offered, without going back to the lines."""
-    return spark.sql(rank_counts_sql(COUNTS_VIEW, "item_id", n))
+    counts = contending_counts(spark.table(COUNTS_VIEW), "item_id", n)
+    return spark.sql(rank_counts_sql("{counts}", "item_id", n), counts=counts)
 
 
 def stream_item_reports(
@@ -165,8 +170,9 @@ def stream_ranking_from_counts(counts: DataFrame, output: str, *, n: int = TOP_I
     counts.createOrReplaceTempView(LIVE_COUNTS_VIEW)
 
     def rerank(listed: DataFrame, new: DataFrame) -> DataFrame:
+        at_hand = new.unionByName(listed.drop("row_num"))
         # A micro-batch has a session of its own, in which the view stands for the counts at hand.
-        new.unionByName(listed.drop("row_num")).createOrReplaceTempView(LIVE_COUNTS_VIEW)
+        contending_counts(at_hand, "item_id", n).createOrReplaceTempView(LIVE_COUNTS_VIEW)
         return new.sparkSession.sql(rank_counts_sql(LIVE_COUNTS_VIEW, "item_id", n))
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -93,3 +93,18 @@ def rank_by_hand(counts: Counter, n: int) -> list[tuple]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def sorting_bytes(rows: DataFrame) -> int:
+    """The memory that the sorts of a collected result took, summed over their tasks."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("peakMemory").value() if node.nodeName() == "Sort" else 0
+        children = node.children()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
