@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from crestline.operators.shares import task_count
 from crestline.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -17,13 +18,18 @@ ROWS_PER_SHARD = 50_000
 # Only this many keys are sharded. Any other key has less than a 4,096th of the rows.
 _MOST_HOT_KEYS = 4096
 
+_KEY_SLOTS = 2**18
+
+_HASHED_BYTES_PER_TASK = 4 * 2**20
+
 
 class Lookup:
     """A table with only a few rows per key, stored and measured so that skewed rows can join it."""
 
     def __init__(self, table: DataFrame) -> None:
         self.table = materialize(table)
-        self._is_small = byte_size(self.table) <= BROADCAST_BYTES
+        self._bytes = byte_size(self.table)
+        self._is_small = self._bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or any left join of the rows with the table.
@@ -36,6 +42,19 @@ class Lookup:
         hot = HotKeys(rows, on)
         return hot.scatter(rows).join(hot.replicate(self.table), [*on, "shard"], how).drop("shard")
 
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose key is in the table: a semi join that neither sorts nor holds the rows.
+
+        They stream past a hash table, of which a task has a bounded share unless it is broadcast.
+        """
+        if self._is_small:
+            return self.join(rows, on, "left_semi")
+        hot, keys = HotKeys(rows, on), [*on, "shard"]
+        tasks = task_count(rows.sparkSession, self._bytes, _HASHED_BYTES_PER_TASK)
+        shares = hot.replicate(self.table).repartition(tasks, *keys).hint("shuffle_hash")
+        scattered = hot.scatter(rows).repartition(tasks, *keys)
+        return scattered.join(shares, keys, "left_semi").drop("shard")
+
 
 def byte_size(table: DataFrame) -> int:
     """The size of a table as Spark holds its rows in memory."""
@@ -61,12 +80,12 @@ def _bytes(value: Column, kind: DataType) -> Column:
 class HotKeys:
     """The most frequent keys of a table, each with the number of shards that it needs.
 
-    Keys are held as 64-bit hashes, so the broadcast list has a fixed largest size. Both sides of
-    a join see the same list, so a hash collision merely shards a key that did not need it.
+    Keys are hashed to a fixed number of slots, which bounds the memory for counting them. Both
+    sides of a join see the same list, so a collision merely shards a key that did not need it.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
-        self._key_hash = F.xxhash64(*on)
+        self._key_hash = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
         self._shards = materialize(
             rows.groupBy(self._key_hash.alias("key_hash"))
             .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))

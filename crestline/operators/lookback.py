@@ -31,7 +31,7 @@ def look_back(
         *(slot + lookback_ms, time + (lookback_ms + 1), -count),
     )
     steps = (
-        asked.join(events, keys, "left_semi")
+        asked.matching(events, keys)
         .groupBy(*keys, "time_ms")
         .count()
         .select(*keys, time.alias("latest_ms"), changes.alias("slot", "time_ms", "step"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import BUY, VIEW, is_item_action, is_item_view, present
 from crestline.functions.times import HOUR, event_ms
 from crestline.operators.changes import UPDATE_BEFORE, change_feed, rankings_as_of
+from crestline.operators.joins import Lookup
 from crestline.operators.lookback import look_back
 from crestline.operators.ranking import RANK_KEY, top_per_window
 from crestline.operators.windows import END, SlidingWindow, pane_totals
@@ -137,7 +138,7 @@ def stream_deduplicated_ranking(
         hours = seen.periods_reached(views)
         earlier = seen.reaching(hours).where(F.col("batch") < batch_id)
         is_copy = [views[name].eqNullSafe(earlier[name]) for name in identity]
-        seen.add(views.distinct().join(earlier, is_copy, "left_anti"), batch_id)
+        seen.add(views.distinct().join(earlier, is_copy, "left_anti"), batch_id, views.count())
 
         fresh = seen.reaching(hours).where(F.col("batch") == batch_id)
         panes = pane_totals(fresh, ["item_id", "batch"], window)
@@ -173,16 +174,30 @@ def stream_purchase_matches(
 
     def step(actions: DataFrame, batch_id: int) -> None:
         periods = history.periods_reached(actions)
-        history.add(actions, batch_id)
+        history.add(actions, batch_id, actions.count())
         known = history.reaching(periods).withColumn("time_ms", event_ms())
         purchases, views = (known.where(F.col("behavior") == kind) for kind in (BUY, VIEW))
-        # Only a purchase whose buyer and item occur in this micro-batch can be new or revised.
-        reached = purchases.where(history.is_in(event_ms(), periods)).select(*pair, "time_ms")
-        with cached(reached.distinct().join(actions.select(*pair).distinct(), pair)) as affected:
-            found = look_back(affected, views, pair, lookback_ms)
+        reached = purchases.where(history.is_in(event_ms(), periods))
+        affected = _new_or_revised(reached, actions, pair, batch_id)
+        with cached(affected.select(*pair, "time_ms").distinct()) as probes:
+            found = look_back(probes, views.select(*pair, "time_ms"), pair, lookback_ms)
             with cached(found.toDF(*key, "views", "last_view_ms")) as matches:
                 table.upsert(matches, key, batch_id, table.periods_for(matches))
 
     is_used = is_item_action(VIEW, BUY) & present("user_id")
     actions = events.where(is_used).select(*pair, "behavior", "event_time")
     return StreamJob(folder.spark, [for_each_batch(actions, folder, step)], table.read)
+
+
+def _new_or_revised(
+    purchases: DataFrame, actions: DataFrame, pair: list[str], batch_id: int
+) -> DataFrame:
+    """A micro-batch's own purchases, and earlier ones whose buyer and item occur in its actions.
+
+    Few pairs have a purchase, so the actions are cut down to those before any are held in memory.
+    """
+    is_new = F.col("batch") == batch_id
+    earlier = purchases.where(~is_new)
+    bought = Lookup(earlier.select(*pair).distinct())
+    revisited = bought.matching(actions.select(*pair), pair).distinct()
+    return purchases.where(is_new).unionByName(earlier.join(revisited, pair, "left_semi"))

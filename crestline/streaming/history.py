@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions.times import event_ms, floor_to
+from crestline.operators.shares import task_count
 from crestline.sources.folders import Location
 from crestline.sources.periods import PERIOD, periods_of
 from crestline.sources.tables import read_stored, replace_partitions
 
+EVENTS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class History:
@@ -40,10 +43,19 @@ class History:
         """Whether a time lies in one of the periods."""
         return floor_to(time_ms, self.period_ms).isin(*periods)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """File the rows of a micro-batch, in place of those of an earlier attempt at it."""
+    def add(self, rows: DataFrame, batch_id: int, most_rows: int | None = None) -> None:
+        """File the rows of a micro-batch, in place of those of an earlier attempt at it.
+
+        A task sorts all that it files. For single events, which are many and compress well, give
+        ``most_rows``: they are then shared out by their number instead of their shuffled size.
+        """
         labels = {PERIOD: floor_to(event_ms(), self.period_ms), "batch": F.lit(batch_id)}
-        filed = rows.withColumns(labels).hint("rebalance", PERIOD)
+        filed = rows.withColumns(labels)
+        if most_rows is None:
+            filed = filed.hint("rebalance", PERIOD)
+        else:
+            tasks = task_count(rows.sparkSession, most_rows, EVENTS_PER_TASK)
+            filed = filed.repartitionByRange(tasks, PERIOD, F.xxhash64(*rows.columns))
         replace_partitions(filed, self.folder.path, list(labels))
 
     def reaching(self, periods: Collection[int]) -> DataFrame:
