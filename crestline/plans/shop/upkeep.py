@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import is_item_view
-from crestline.functions.times import event_ms, floor_to
+from crestline.functions.times import event_ms, floor_to, steps_in
 from crestline.operators.joins import Lookup
 from crestline.operators.ranking import RANK_KEY, top_per_window
+from crestline.operators.shares import task_count
 from crestline.operators.windows import (
     END,
     FIRST,
@@ -19,18 +20,22 @@ from crestline.operators.windows import (
     each_window,
     pane_totals,
     spans_after,
+    spans_until,
     sum_spans,
 )
 from crestline.plans.presets import ITEM_DELAY_MS, ITEM_WINDOW, TOP_ITEMS
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.storage import ranking_table, window_table, write_events
 from crestline.sources.folders import Notebook, output_folder
+from crestline.sources.periods import PERIOD
 from crestline.sources.register import DeliveryRegister
 from crestline.sources.scratch import materialize
 from crestline.sources.tables import read_stored, write_table
 
 _DELTAS = f"delivery int, item_id bigint, {FIRST} bigint, {LAST} bigint, cnt bigint"
 
+COUNTS_PER_TASK = 500_000
+
 
 def extract_item_views(events: DataFrame, output: str) -> DataFrame:
     """Write just the item views to ``item_views``, divided by UTC date, for later item jobs."""
@@ -62,13 +67,12 @@ def merge_item_counts(
         return runs.where(F.col("delivery").isin(deliveries))
 
     def add_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
-        return _add_counts(stored, each_window(runs, window))
+        return _add_counts(stored, runs, window, table.period_ms)
 
     def complete(fold: dict) -> None:
         if fold["version"] not in table.merged_versions():
-            runs, length = runs_of(fold["deliveries"]), table.period_ms
-            reached = F.sequence(floor_to(F.col(FIRST), length), LAST, F.lit(length))
-            periods = table.periods_for(runs.select(F.explode(reached).alias(END)))
+            runs = runs_of(fold["deliveries"])
+            periods = table.periods_for(runs.select(_each_period(table.period_ms).alias(END)))
             table.merge(runs, add_runs, fold["version"], periods)
 
     folds = Notebook(folder / "_folds")
@@ -136,16 +140,34 @@ def restate_item_ranking(
     return corrections
 
 
-def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert the counts of deliveries by window and item."""
-    delivery = F.col("delivery")
-    labelled = new.withColumns({"first_delivery": delivery, "last_delivery": delivery})
+def _each_period(period_ms: int) -> Column:
+    """One row for the start of every period in which a span has windows."""
+    return F.explode(F.sequence(floor_to(F.col(FIRST), period_ms), LAST, F.lit(period_ms)))
+
+
+def _add_counts(
+    stored: DataFrame, runs: DataFrame, window: SlidingWindow, period_ms: int
+) -> DataFrame:
+    """Upsert the counts of deliveries by window and item.
+
+    Runs are expanded only after the shuffle, in the task that sums them. Each task has a range of
+    periods and items, and so writes few files. More counts make more tasks, not larger ones.
+    """
+    delivery, end, period = F.col("delivery"), F.col(END), F.col(PERIOD)
+    new = runs.withColumns({"first_delivery": delivery, "last_delivery": delivery}).drop("delivery")
+    spans = stored.withColumns({FIRST: end, LAST: end}).drop(END).unionByName(new)
+    total = spans.agg(F.sum(steps_in(F.col(LAST) - F.col(FIRST), window.slide_ms) + 1)).first()[0]
+    tasks = task_count(spans.sparkSession, total or 0, COUNTS_PER_TASK)
+
+    from_start = spans_after(spans.withColumn(PERIOD, _each_period(period_ms)), window, period - 1)
+    within_periods = spans_until(from_start, window, period + (period_ms - 1))
     return (
-        stored.unionByName(labelled.drop("delivery"))
-        .groupBy(END, "item_id")
+        each_window(within_periods.repartitionByRange(tasks, PERIOD, "item_id"), window)
+        .groupBy(PERIOD, END, "item_id")
         .agg(
             F.sum("cnt").alias("cnt"),
             F.min("first_delivery").alias("first_delivery"),
             F.max("last_delivery").alias("last_delivery"),
         )
+        .drop(PERIOD)
     )

@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crestline.operators.windows import SlidingWindow
+from crestline.plans.shop import upkeep
 from crestline.plans.shop.charts import rank_items
 from crestline.plans.shop.upkeep import merge_item_counts, restate_item_ranking
 from crestline.plans.site import retention
@@ -16,7 +18,7 @@ from crestline.sources.periods import PeriodTable
 from crestline.sources.scratch import scratch_folder, shared_folder
 from crestline.sources.tables import read_table, replace_partitions, write_table
 from tests.samples import ORIGIN_MS
-from tests.support import bag, contents, expected_contents, timed
+from tests.support import bag, contents, count_by_hand, expected_contents, timed
 
 SCHEMA = "at bigint, key string, value int"
 KEYS = ["at", "key"]
@@ -90,6 +92,22 @@ def test_one_late_view_rewrites_nothing(spark, awkward_tables, output):
     assert spark.read.parquet(*files() - before).count() == 2
 
 
+@pytest.mark.parametrize("slide", ["5 minutes", "7 minutes"])
+def test_a_large_merge_is_shared_among_more_tasks(spark, output, monkeypatch, slide):
+    monkeypatch.setattr(upkeep, "COUNTS_PER_TASK", 1000, raising=False)
+    window = SlidingWindow.of("1 hour", slide)
+    views = [(index % 400, "pv", ORIGIN_MS + 20_000 * index, index % 3) for index in range(2000)]
+    views += [(item, behavior, time + 600_000, 3) for item, behavior, time, _ in views[::4]]
+    events = timed(spark, views, LATE_VIEW)
+    merge_item_counts(events.where("delivery = 1"), output, window=window, fold_after=1)
+    merged = merge_item_counts(events, output, window=window, fold_after=1)
+
+    expected = count_by_hand([(item, time) for item, _, time, _ in views], window)
+    assert bag(row[:3] for row in merged.collect()) == bag((*at, n) for at, n in expected.items())
+    per_file = merged.groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < 3000
+
+
 def test_expiry_in_steps_with_a_stop_and_late_requests(spark, small_tables, tmp_path, monkeypatch):
     requests = read_table(spark, small_tables, "access_events")
     log, archive, cutoff = str(tmp_path / "log"), str(tmp_path / "archive"), date(2024, 3, 6)
