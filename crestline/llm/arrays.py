@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 _PAIRS_AT_ONCE = 1 << 18
+_SORTED_AT_ONCE = 1 << 12
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,6 +60,30 @@ def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return tagged & 0xFFFFFFFF, np.searchsorted(tagged, np.arange(len(bounds)) << 32)
 
 
+def stacks(bounds: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Equally long lists and the places of their values, a column for each. None is empty.
+
+    A stack holds at most ``budget`` values, or one longer list.
+    """
+    lengths = np.diff(bounds)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        lists, step = np.flatnonzero(lengths == length), max(budget // length, 1)
+        places = bounds[lists] + np.arange(length)[:, None]
+        for first in range(0, len(lists), step):
+            yield lists[first : first + step], places[:, first : first + step]
+
+
+def tally_within(
+    values: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct value of each list: the list, the value and how often it stands there."""
+    owners, ordered = owners_of(bounds), np.empty_like(values)
+    for _, places in stacks(bounds, _SORTED_AT_ONCE):
+        ordered[places] = np.sort(values[places], axis=0)
+    runs = run_bounds(owners, ordered)
+    return owners[runs[:-1]], ordered[runs[:-1]], np.diff(runs)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers, one to one. The constants are SplitMix64's."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

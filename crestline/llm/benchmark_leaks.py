@@ -244,12 +244,13 @@ class _ItemIndex:
             for sought in self._passages:
                 cosines = passages.vectors @ sought.vectors.T
                 close = np.flatnonzero(cosines.max(axis=1, initial=-1) >= least)
-                rows, there = np.nonzero(cosines[close] >= least)
+                rows, there = np.divmod(np.flatnonzero(cosines[close] >= least), cosines.shape[1])
                 here = close[rows]
                 starts = passages.starts[here] - sought.starts[there]
-                places = np.column_stack([passages.texts[here], sought.texts[there], starts])
-                for place, cosine in zip(map(tuple, places.tolist()), cosines[here, there]):
-                    found[place] = max(found.get(place, 0), round(float(cosine), 3))
+                texts, items = passages.texts[here].tolist(), sought.texts[there].tolist()
+                places = zip(texts, items, starts.tolist())
+                for place, cosine in zip(places, cosines[here, there].tolist()):
+                    found[place] = max(found.get(place, 0), round(cosine, 3))
         return found
 
     def _best_stretch(self, item: int, region: np.ndarray, known: float) -> tuple | None:
@@ -278,17 +279,23 @@ class _ItemIndex:
         return self._answers[item] or self._words[item][-self._criteria.ending_words :]
 
     def _check(self, item: int, stretch: list[int]) -> tuple[str | None, float]:
+        """The stretch's evidence and its overlap, which is 0 without evidence."""
         criteria, words = self._criteria, self._words[item]
         if item not in self._places:
             self._places[item] = _places(words)
-        common = _subsequence_length(self._places[item], len(words), stretch)
+        places, quote = self._places[item], criteria.quote_words
+        # Most stretches lack the words for any evidence, so their order need not be compared.
+        present = sum(map(places.get, places.keys() & stretch))
+        least = min(criteria.min_overlap, criteria.min_overlap_with_answer)
+        if present.bit_count() / len(words) < least and "1" * quote not in f"{present:b}":
+            return None, 0
+        common = _subsequence_length(places, len(words), stretch)
         overlap = common / len(words)
         if overlap >= criteria.min_overlap:
             return "overlap", overlap
         answer = tuple(self._answer(item))
         if overlap >= criteria.min_overlap_with_answer and answer in _runs(stretch, len(answer)):
             return "answer", overlap
-        quote = criteria.quote_words
         if common >= quote and not set(_runs(words, quote)).isdisjoint(_runs(stretch, quote)):
             return "quote", overlap
-        return None, overlap
+        return None, 0

@@ -26,18 +26,21 @@ from crestline.llm.arrays import (
     owners_of,
     portions,
     ranges,
-    run_bounds,
+    stacks,
+    tally_within,
     to_lists,
 )
 from crestline.llm.batches import text_batches
 from crestline.llm.steps import share
-from crestline.llm.words import WordCounts, Words
+from crestline.llm.words import WordCounts, Words, places_among
 
 PASSAGE_WORDS = 16
 
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 1024
+_CELLS_AT_ONCE = 512
+_DENSE_COLUMNS = 64
 
 
 def passage_bounds(words: Words) -> np.ndarray:
@@ -66,7 +69,7 @@ class LatentSpace:
         halves, per_text = _cut(words.bounds, _STRIDE)
         texts, lengths = owners_of(per_text), np.diff(halves)
         grid = np.full((len(texts) + 1, _STRIDE), len(self.terms))
-        columns = _columns(self.terms, words.vocabulary_hashes)[words.codes]
+        columns = places_among(self.terms, words.hashes())
         grid.ravel()[ranges(np.arange(len(texts)) * _STRIDE, lengths)] = columns
         starts = halves[:-1] - words.bounds[texts]
         continues = np.append(texts[1:] == texts[:-1], False)
@@ -94,7 +97,7 @@ class LatentSpace:
         return max(float((first[part] @ second.T).max()) for part in parts)
 
     def _sliding(self, hashes: np.ndarray, width: int) -> np.ndarray:
-        vectors = self.vectors[_columns(self.terms, hashes)]
+        vectors = self.vectors[places_among(self.terms, hashes)]
         sums = sliding_window_view(vectors, min(width, len(hashes)), axis=0).sum(axis=2)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         return sums / np.where(norms > 0, norms, 1)
@@ -136,12 +139,6 @@ def _cut(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, bounds[-1]), bounds_of(counts)
 
 
-def _columns(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where each hash stands among the terms, or the number of terms if it is none of them."""
-    places = np.searchsorted(terms, hashes)
-    return np.where(terms.take(places, mode="clip") == hashes, places, len(terms))
-
-
 def _idf(counts: WordCounts, hashes: np.ndarray) -> np.ndarray:
     return np.log1p((counts.units + 1) / (counts.of(hashes) + 1))
 
@@ -177,19 +174,37 @@ def _corpus_product(
 def _gram_product(
     words: Words, terms: np.ndarray, counts: WordCounts, matrix: np.ndarray
 ) -> np.ndarray:
-    """``A.T @ A @ matrix``, where ``A`` has the TF-IDF rows of the texts' passages."""
-    hashes, bounds = words.vocabulary_hashes, passage_bounds(words)
-    cells, frequencies = np.unique(owners_of(bounds) << 32 | words.codes, return_counts=True)
-    rows, codes = cells >> 32, cells & 0xFFFFFFFF
-    weights = frequencies * _idf(counts, hashes)[codes]
-    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-
-    columns = _columns(terms, hashes)[codes]
+    """``A.T @ A @ matrix``, where ``A`` has the TF-IDF rows of the texts' passages.
+
+    A few common words fill most cells of ``A``, and their columns are cheaper as a dense matrix.
+    """
+    bounds = passage_bounds(words)
+    rows, hashes, frequencies = tally_within(words.hashes(), bounds)
+    weights = frequencies * _idf(counts, hashes)
+    norms = np.sqrt(np.bincount(rows, weights**2))
+
+    columns = places_among(terms, hashes)
     known = np.flatnonzero(columns < len(terms))
-    rows, columns, weights = rows[known], columns[known], weights[known].astype(np.float32)
-    projected = _sparse_product(rows, columns, weights, len(bounds) - 1, matrix)
+    rows, columns = rows[known], columns[known]
+    weights = (weights[known] / norms[rows]).astype(np.float32)
+
+    fullest = np.argsort(np.bincount(columns, minlength=len(terms)))[-_DENSE_COLUMNS:]
+    dense_column = np.full(len(terms), -1)
+    dense_column[fullest] = np.arange(len(fullest))
+    places = dense_column[columns]
+    common, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    dense = np.zeros((len(bounds) - 1, len(fullest)), np.float32)
+    dense[rows[common], places[common]] = weights[common]
+    rows, columns, weights = rows[rare], columns[rare], weights[rare]
+
+    projected = _sparse_product(rows, columns, weights, len(dense), matrix)
+    for first in range(0, len(dense), _ROWS_AT_ONCE):
+        part = slice(first, first + _ROWS_AT_ONCE)
+        projected[part] += dense[part] @ matrix[fullest]
     order = np.argsort(columns << 32 | rows)
-    return _sparse_product(columns[order], rows[order], weights[order], len(terms), projected)
+    product = _sparse_product(columns[order], rows[order], weights[order], len(terms), projected)
+    product[fullest] = dense.T @ projected
+    return product
 
 
 def _sparse_product(
@@ -200,12 +215,7 @@ def _sparse_product(
     Rows with equally many cells are multiplied together, as one stack of small products.
     """
     product = np.zeros((height, matrix.shape[1]), np.float32)
-    bounds = run_bounds(rows)
-    lengths = np.diff(bounds)
-    for length in np.unique(lengths):
-        firsts = bounds[:-1][lengths == length]
-        for part in portions(np.full(len(firsts), length), 2 * _ROWS_AT_ONCE):
-            cells = firsts[part, None] + np.arange(length)
-            factors = matrix.take(columns[cells], axis=0)
-            product[rows[firsts[part]]] = (weights[cells][:, None] @ factors)[:, 0]
+    for stacked, cells in stacks(bounds_of(np.bincount(rows)), _CELLS_AT_ONCE):
+        factors = matrix.take(columns[cells], axis=0)
+        product[stacked] = np.einsum("cr,crk->rk", weights[cells], factors)
     return product

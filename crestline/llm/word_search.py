@@ -6,8 +6,6 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from crestline.llm.arrays import (
     bounds_of,
@@ -17,8 +15,9 @@ from crestline.llm.arrays import (
     portions,
     range_pairs,
     ranges,
+    run_bounds,
 )
-from crestline.llm.words import WordCounts, Words
+from crestline.llm.words import WordCounts, Words, places_among
 
 _HITS_AT_ONCE = 1 << 18
 _PLACE = 0xFFFFFFFF
@@ -56,6 +55,7 @@ class WordSearch:
         self._spare, self._spare_with_answer = spare(share), spare(min(share, share_with_answer))
         self._least_hits = 1 + (lengths - self._spare_with_answer) // 6
         probed = self._spare_with_answer + self._least_hits
+        self._least_hits_unanswered = probed - self._spare
         self._probes, self._probe_bounds = distinct_within(
             self._items[0][ranges(items.bounds[:-1], probed)], bounds_of(probed)
         )
@@ -65,8 +65,10 @@ class WordSearch:
 
     def regions(self, words: Words) -> Iterator[list[int]]:
         """Text, item, first word and end of regions, one of which holds each such stretch."""
-        for search in (self._quotes, self._shared_words):
-            for hits in filter(len, search(words)):
+        codes = places_among(self._terms, words.hashes())
+        known = np.flatnonzero(codes < len(self._terms))
+        for search in (self._quotes(words, known), self._shared_words(words, known, codes[known])):
+            for hits in filter(len, search):
                 items, places = hits >> 32, hits & _PLACE
                 texts, starts, stops = self._around(words, items, places)
                 apart = (items[1:] != items[:-1]) | (starts[1:] >= stops[:-1])
@@ -82,22 +84,27 @@ class WordSearch:
         starts = np.maximum(places - widths + 1, words.bounds[texts])
         return texts, starts, np.minimum(places + widths, words.bounds[texts + 1])
 
-    def _quotes(self, words: Words) -> Iterator[np.ndarray]:
-        """Sorted pairs of an item and a place where a quote from it starts, each as one number."""
-        runs, bounds = gram_hashes(words.hashes(), words.bounds, self._quote)
-        known = np.flatnonzero(pc.is_in(runs, pa.array(self._runs)).to_numpy(zero_copy_only=False))
-        texts = np.searchsorted(bounds, known, "right") - 1
-        places = known - bounds[texts] + words.bounds[texts]
-        first, stop = (np.searchsorted(self._runs, runs[known], side) for side in ("left", "right"))
+    def _quotes(self, words: Words, known: np.ndarray) -> Iterator[np.ndarray]:
+        """Sorted pairs of an item and a place where a quote from it starts, each as one number.
+
+        Words of the items stand at the ``known`` places, so a quote needs an unbroken row of those.
+        """
+        rows = run_bounds(known - np.arange(len(known)), owners_of(words.bounds)[known])
+        long = np.flatnonzero(np.diff(rows) >= self._quote)
+        starts, lengths = known[rows[long]], rows[long + 1] - rows[long]
+        hashes = words.hashes()[ranges(starts, lengths)]
+        runs, bounds = gram_hashes(hashes, bounds_of(lengths), self._quote)
+        quoted = places_among(self._runs, runs) < len(self._runs)
+        runs, places = runs[quoted], ranges(starts, np.diff(bounds))[quoted]
+        first, stop = (np.searchsorted(self._runs, runs, side) for side in ("left", "right"))
         for here, there in range_pairs(first, stop - first):
             yield np.sort(self._run_items[there] << 32 | places[here])
 
-    def _shared_words(self, words: Words) -> Iterator[np.ndarray]:
+    def _shared_words(
+        self, words: Words, known: np.ndarray, codes: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Such pairs for the rare words around which enough of an item's other words stand."""
-        terms = pc.index_in(words.vocabulary_hashes, pa.array(self._terms)).fill_null(-1)
-        codes = terms.to_numpy().astype(np.int64)[words.codes]
-        known = np.flatnonzero(codes >= 0)
-        sightings = np.append(np.sort(codes[known] << 32 | known), len(self._terms) << 32)
+        sightings = np.append(np.sort(codes << 32 | known), len(self._terms) << 32)
         bounds = np.searchsorted(sightings, np.arange(len(self._terms) + 1) << 32)
         firsts, seen = bounds[self._probes], np.diff(bounds)[self._probes]
         owners = owners_of(self._probe_bounds)
@@ -106,9 +113,14 @@ class WordSearch:
             probes = slice(self._probe_bounds[part.start], self._probe_bounds[part.stop])
             items = np.repeat(owners[probes], seen[probes])
             hits = np.sort(items << 32 | sightings[ranges(firsts[probes], seen[probes])] & _PLACE)
-            last = np.arange(len(hits)) + self._least_hits[items] - 1
-            near = (last < len(hits)) & (hits.take(last, mode="clip") - hits < self._widths[items])
-            yield self._with_enough_words(words, sightings, hits[near])
+            yield self._with_enough_words(words, sightings, hits)
+
+    def _crowded(self, hits: np.ndarray, chosen: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Whether the stretch that starts at each chosen hit has its item's ``least`` hits."""
+        firsts = hits[chosen]
+        items = firsts >> 32
+        last = chosen + least[items] - 1
+        return (last < len(hits)) & (hits.take(last, mode="clip") - firsts < self._widths[items])
 
     def _with_enough_words(
         self, words: Words, sightings: np.ndarray, hits: np.ndarray
@@ -124,8 +136,12 @@ class WordSearch:
                 at[left] += 1
             return spare >= 0
 
+        near = np.flatnonzero(self._crowded(hits, np.arange(len(hits)), self._least_hits))
+        needs_answer = ~self._crowded(hits, near, self._least_hits_unanswered)
+        hits = hits[near]
         items = hits >> 32
         _, starts, stops = self._around(words, items, hits & _PLACE)
         answered = holds(*self._answers, np.zeros_like(hits))
         allowed = np.where(answered, self._spare_with_answer[items], self._spare[items])
+        allowed[needs_answer & ~answered] = -1
         return hits[holds(*self._items, allowed)]

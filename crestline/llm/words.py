@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestline.llm.arrays import bounds_of, distinct_within, ranges, scramble
+from crestline.llm.arrays import bounds_of, ranges, scramble, tally_within
 from crestline.llm.batches import text_batches
 
 _SPACE = ord(" ")
@@ -31,8 +31,25 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return _hash_spans(data, bounds[:-1], np.diff(bounds) - 1)
 
 
+def places_among(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands among sorted ones, or the number of those if it is none of them.
+
+    Hashes are spread evenly, so their leading bits lead most to their place without a search.
+    """
+    bits = max(min(16 * len(terms), len(hashes)).bit_length(), 1)
+    shift, padded = np.uint64(64 - bits), np.append(terms, ~np.uint64(0))
+    firsts = bounds_of(np.bincount((terms >> shift).view(np.int64), minlength=1 << bits))
+    places = firsts[(hashes >> shift).view(np.int64)]
+    later = np.flatnonzero(padded[places] < hashes)
+    places[later] = np.searchsorted(terms, hashes[later])
+    return np.where(padded[places] == hashes, places, len(terms))
+
+
 class Words:
-    """The words of non-null texts, as lists of ``codes`` that point into a vocabulary."""
+    """The words of non-null texts, as lists of hashes or of ``codes`` into a vocabulary.
+
+    The vocabulary costs over half as much again as the hashes, so it is built only when asked for.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         spaced = pc.replace_substring_regex(texts, _OTHER_BREAKS, r" \1 ")
@@ -42,10 +59,23 @@ class Words:
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
 
-        coded = pa.array(_hash_spans(self._data, self._starts, self._lengths)).dictionary_encode()
-        self.vocabulary_hashes, self.codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self._hashes = _hash_spans(self._data, self._starts, self._lengths)
         self.bounds = np.searchsorted(self._starts, bounds)
 
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        return pa.array(self._hashes).dictionary_encode()
+
+    @property
+    def codes(self) -> np.ndarray:
+        """The place in the vocabulary of each word of each text."""
+        return self._coded.indices.to_numpy()
+
+    @property
+    def vocabulary_hashes(self) -> np.ndarray:
+        """The hashes of the distinct words."""
+        return self._coded.dictionary.to_numpy()
+
     @cached_property
     def vocabulary(self) -> pa.Array:
         """The distinct words, spelled out."""
@@ -58,7 +88,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """The hash of each word of each text."""
-        return self.vocabulary_hashes[self.codes]
+        return self._hashes
 
 
 @dataclass(frozen=True)
@@ -74,7 +104,7 @@ class WordCounts:
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of the words with the given hashes."""
-        return self.slots[hashes % np.uint64(len(self.slots))]
+        return self.slots[_slots_of(hashes, len(self.slots))]
 
 
 def count_words(
@@ -87,12 +117,11 @@ def count_words(
         counts = np.zeros(slots + 1, np.int64)
         for batch in text_batches(batches):
             words = Words(batch["text"])
-            codes, units = words.codes, len(words.codes)
+            hashes, units = words.hashes(), words.bounds[-1]
             if unit_bounds:
-                codes, bounds = distinct_within(codes, unit_bounds(words))
-                units = len(bounds) - 1
-            holders = np.bincount(codes, minlength=len(words.vocabulary_hashes))
-            np.add.at(counts, words.vocabulary_hashes % np.uint64(slots), holders)
+                bounds = unit_bounds(words)
+                hashes, units = tally_within(hashes, bounds)[1], len(bounds) - 1
+            np.add.at(counts, _slots_of(hashes, slots), 1)
             counts[slots] += units
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used.astype(np.int32), "units": counts[used]})
@@ -109,6 +138,11 @@ def count_words(
     return WordCounts(counts[:slots].astype(np.float32), int(counts[slots]))
 
 
+def _slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """``hashes % slots``, by way of a division, which NumPy does much faster."""
+    return (hashes - hashes // np.uint64(slots) * np.uint64(slots)).view(np.int64)
+
+
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of the texts, each followed by a space, and their bounds."""
     encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)

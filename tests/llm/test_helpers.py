@@ -1,15 +1,17 @@
 """The array and word helpers against plain Python."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestline.llm.arrays import bounds_of, gram_hashes, unite
+from crestline.llm.arrays import bounds_of, gram_hashes, tally_within, unite
 from crestline.llm.batches import whole_groups
 from crestline.llm.latent import passage_bounds
-from crestline.llm.words import Words, count_words, hash_words
+from crestline.llm.words import Words, count_words, hash_words, places_among
 from tests.llm.corpora import table, words_of
 
 quick = settings(deadline=None, database=None, max_examples=150)
@@ -50,6 +52,23 @@ def test_uniting_finds_the_least_of_each_group(pairs):
     assert roots.tolist() == expected
 
 
+@quick
+@given(st.lists(st.lists(st.integers(0, 3), max_size=7), max_size=6))
+def test_tallies_match_a_counter(lists):
+    values = np.array([value for one in lists for value in one], np.uint64)
+    tallies = tally_within(values, bounds_of([len(one) for one in lists]))
+    expected = [(i, *pair) for i, one in enumerate(lists) for pair in sorted(Counter(one).items())]
+    assert list(zip(*tallies)) == expected
+
+
+@quick
+@given(st.lists(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**64 - 1)))
+def test_hashes_are_found_at_their_first_place(terms, others):
+    terms, hashes = sorted(terms), [*others, *terms, 0, 2**64 - 1]
+    places = places_among(np.array(terms, np.uint64), np.array(hashes, np.uint64))
+    assert places.tolist() == [[*terms, value].index(value) for value in hashes]
+
+
 def test_no_group_spans_two_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2], [3], [3, 4, 5])]
     recut = [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"])]
