item_peak_windows: rank without shuffling window rows

Symptom: item_peak_windows wrote and read 321 MB of shuffle for 0.04 GB of input.
Evidence: Runs were expanded to 17.4 million window rows before the ranking shuffle (156 MB), which also scattered each item and each group of ties over all tasks.
Fix: Shuffle pane totals once by ranges of items, whose number grows with the data, then expand, rank and sum up each range in its own task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1289 -> 850 s, shuffle 4.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 747 -> 201 MB; at 6 GB of input CPU 5284 -> 2714 s, shuffle 25.85 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 709 -> 604 MB; with hot keys, at 1 GB of input CPU 924 -> 604 s, shuffle 3.53 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 579 -> 185 MB.

@@ -19,9 +19,12 @@ _RANGES_PER_PARTITION = 4
 _MOST_RANGES = 50_000
 
 
-def range_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into similar ranges, a few per shuffle partition."""
-    ranges = _range_count(rows)
+def range_cuts(rows: DataFrame, column: str, at_least: int = 0) -> list[float]:
+    """Values that cut a numeric column into similar ranges, a few per shuffle partition.
+
+    ``at_least`` asks for more ranges where those would be too large.
+    """
+    ranges = _range_count(rows, at_least)
     shares = [index / ranges for index in range(1, ranges)]
     quantiles = F.percentile_approx(F.col(column).cast("double"), shares, accuracy=4 * ranges)
     return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
@@ -33,6 +36,16 @@ def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     return ranger.transform(rows).withColumn("range", F.col("range").cast("int"))
 
 
+def share_by_range(ranged: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """Give each ``range`` a task. Groups and joins that include it then need no other shuffle.
+
+    Rows without a range join the first. With no nulls for a join to filter out beforehand, all
+    readers of the result can also share this one shuffle.
+    """
+    filled = ranged.withColumn("range", F.zeroifnull("range"))
+    return filled.repartitionById(len(cuts) + 1, "range")
+
+
 def with_earlier_max(
     rows: DataFrame, order: str, value: str, name: str, cuts: Sequence[float]
 ) -> DataFrame:
@@ -56,15 +69,23 @@ def with_earlier_max(
 
 
 def with_full_rank(
-    rows: DataFrame, by: Sequence[str], key: str, cuts: Sequence[float], score: str = "cnt"
+    rows: DataFrame,
+    by: Sequence[str],
+    key: str,
+    cuts: Sequence[float],
+    score: str = "cnt",
+    in_place: bool = False,
 ) -> DataFrame:
     """Number all rows of each group as ``row_num``: higher score first, ties by smaller key.
 
     ``score`` is a count, so a group has few distinct scores, but most keys may tie at 1. Ties are
     therefore split by ranges of the numeric ``key``, and only the sizes of these cells are sorted
     per group.
+
+    Rows that ``share_by_range`` has already divided at these cuts can be ranked ``in_place``. Only
+    the sizes of the cells are shuffled then.
     """
-    ranged = with_range(rows, key, cuts)
+    ranged = rows if in_place else with_range(rows, key, cuts)
     cell = [*by, score, "range"]
     up_to_cell = Window.partitionBy(*by).orderBy(F.desc(score), "range")
     ahead = (
@@ -72,6 +93,9 @@ def with_full_rank(
         .count()
         .select(*cell, (F.sum("count").over(up_to_cell) - F.col("count")).alias("ahead"))
     )
+    if in_place:
+        # The cells grow with the data, and the rows are sorted by cell anyway.
+        ahead = share_by_range(ahead, cuts).hint("merge")
     return (
         ranged.withColumn("row_num", F.row_number().over(Window.partitionBy(*cell).orderBy(key)))
         .join(ahead, cell)
@@ -101,6 +125,6 @@ def with_previous_row(rows: DataFrame) -> DataFrame:
     return linked.where("NOT is_edge").unionByName(edges).drop("is_edge")
 
 
-def _range_count(rows: DataFrame) -> int:
+def _range_count(rows: DataFrame, at_least: int = 0) -> int:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_RANGES_PER_PARTITION * partitions, _MOST_RANGES)
+    return min(max(_RANGES_PER_PARTITION * partitions, at_least), _MOST_RANGES)

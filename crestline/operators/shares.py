@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# For tasks that expand panes into window rows of a few numbers each, and then sort them.
+WINDOW_ROWS_PER_TASK = 1_000_000
+
 
 def task_count(spark: SparkSession, total: int, share: int) -> int:
     """Enough tasks to give each at most ``share`` of the total, and to use the session's cores."""

@@ -149,11 +149,15 @@ def count_runs(
     keys: Sequence[str],
     window: SlidingWindow,
     tasks: int | None = None,
+    totalled: bool = False,
     **measures: Column,
 ) -> DataFrame:
-    """Runs of the events' count ``cnt`` per key, or of the given additive aggregates."""
-    spans = as_spans(pane_totals(events, keys, window, **measures), window)
-    return sum_spans(spans, keys, window, tasks)
+    """Runs of the events' count ``cnt`` per key, or of the given additive aggregates.
+
+    Rows from ``pane_totals`` are ``totalled`` already, and bring their measures as columns.
+    """
+    panes = events if totalled else pane_totals(events, keys, window, **measures)
+    return sum_spans(as_spans(panes, window), keys, window, tasks)
 
 
 def distinct_runs(

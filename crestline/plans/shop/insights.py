@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline.functions.predicates import (
@@ -19,16 +19,17 @@ from crestline.functions.times import DAY, event_ms, floor_to
 from crestline.operators.changes import spells
 from crestline.operators.contenders import contenders
 from crestline.operators.joins import Lookup
-from crestline.operators.ordering import range_cuts, with_full_rank
+from crestline.operators.ordering import range_cuts, share_by_range, with_full_rank, with_range
 from crestline.operators.ranking import top_n, top_per_window
+from crestline.operators.shares import WINDOW_ROWS_PER_TASK, task_count
 from crestline.operators.sketches import count_quantiles
 from crestline.operators.windows import (
     END,
-    FIRST,
     SlidingWindow,
     count_runs,
     distinct_runs,
     each_window,
+    pane_totals,
     window_counts,
 )
 from crestline.plans.presets import ITEM_WINDOW, TOP_ITEMS
@@ -70,19 +71,28 @@ def top_spells(
 
 
 def peak_windows(events: DataFrame, *, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
-    """Every viewed item's earliest busiest window, and the best rank that it had in any window."""
+    """Every viewed item's earliest busiest window, and the best rank that it had in any window.
+
+    Pane totals are shared out by ranges of items, and a task expands, ranks and sums up its own
+    items. However often an item is viewed, it brings no more than a row per window to its task.
+    """
     views = events.where(is_item_view())
-    runs = materialize(count_runs(views, ["item_id"], window))
-    peaks = top_n(runs, ["item_id"], FIRST, 1).select(
-        "item_id", F.col("cnt").alias("peak_cnt"), F.col(FIRST).alias("peak_end_ms")
+    panes = materialize(pane_totals(views, ["item_id"], window))
+    tasks = task_count(events.sparkSession, panes.count() * window.overlap, WINDOW_ROWS_PER_TASK)
+    cuts = range_cuts(panes, "item_id", at_least=tasks)
+    shared = share_by_range(with_range(panes, "item_id", cuts), cuts)
+    runs = count_runs(shared, ["item_id", "range"], window, totalled=True)
+    ranks = with_full_rank(each_window(runs, window), [END], "item_id", cuts, in_place=True)
+    # For each count that an item reaches: when it first does, and the best rank that it gives.
+    levels = (
+        ranks.groupBy("item_id", "range", "cnt")
+        .agg(F.min(END).alias("peak_end_ms"), F.min("row_num").alias("best_rank"))
+        .withColumn("best_rank", F.min("best_rank").over(Window.partitionBy("item_id")))
     )
-    ranks = with_full_rank(each_window(runs, window), [END], "item_id", range_cuts(runs, "item_id"))
-    return (
-        views.groupBy("item_id")
-        .agg(F.count("*").alias("views"))
-        .join(peaks, "item_id")
-        .join(ranks.groupBy("item_id").agg(F.min("row_num").alias("best_rank")), "item_id")
+    peaks = top_n(levels, ["item_id"], "peak_end_ms", 1).select(
+        "item_id", F.col("cnt").alias("peak_cnt"), "peak_end_ms", "best_rank"
     )
+    return views.groupBy("item_id").agg(F.count("*").alias("views")).join(peaks, "item_id")
 
 
 def shop_traffic(

@@ -108,3 +108,20 @@ def sorting_bytes(rows: DataFrame) -> int:
         return own + sum(below(children.apply(index)) for index in range(children.size()))
 
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The number of rows and of partitions of each shuffle that a collected result wrote."""
+
+    def below(node) -> Iterator[tuple[int, int]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        elif node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+        children = node.children()
+        for index in range(children.size()):
+            yield from below(children.apply(index))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
