item_rank_changelog_stream: recount after one shuffle of panes

Symptom: item_rank_changelog_stream wrote 330 MB and read 326 MB of shuffle for 0.04 GB of input.
Evidence: The recount shuffled pane totals (24 MB), their steps (50 MB) and then 17.8 million window rows (204 MB), only to sum each item's counts over the deliveries.
Fix: Share the pane totals out once by stretch of time and item, to tasks whose number follows the panes, and expand, sum and cut the lists there; top_items_dedup_stream uses the same recount.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1390 -> 978 s, shuffle 4.03 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 5918 -> 2879 s, shuffle 23.42 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 5.46 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1292 -> 896 s, shuffle 3.51 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -28,6 +28,9 @@ FIRST = "first_end_ms"
 LAST = "last_end_ms"
 END = "window_end_ms"
 
+# The stretch of time and the hash of the key, by which ``counts_in_shares`` divides its work.
+SHARE = ("share_stretch", "share_hash")
+
 # Running sums restart after this many window lengths, which bounds the rows sorted per key.
 _WINDOWS_PER_STRETCH = 64
 
@@ -205,10 +208,35 @@ def window_counts(
     keys: Sequence[str],
     window: SlidingWindow,
     tasks: int | None = None,
+    totalled: bool = False,
     **measures: Column,
 ) -> DataFrame:
     """One row per window and key with the count ``cnt``, or with the given additive aggregates."""
-    return each_window(count_runs(events, keys, window, tasks, **measures), window)
+    return each_window(count_runs(events, keys, window, tasks, totalled, **measures), window)
+
+
+def counts_in_shares(
+    panes: DataFrame, key: str, window: SlidingWindow, tasks: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``window_counts`` of stored pane totals, made in tasks with equally many panes.
+
+    A task holds some of the keys over a stretch of time, or neighbouring stretches if they are
+    quiet. The ``SHARE`` columns say which, so groups that include them need no further shuffle.
+    """
+
+    def stretch_of(end: Column) -> Column:
+        return floor_to(end, window.stretch_ms, origin=window.size_ms)
+
+    stretch, key_hash = SHARE
+    first, last = stretch_of(window.first_end(event_ms())), stretch_of(window.last_end(event_ms()))
+    shared = (
+        panes.withColumn(stretch, F.explode(F.sequence(first, last, F.lit(window.stretch_ms))))
+        .repartitionByRange(tasks, stretch, F.xxhash64(key))
+        .withColumn(key_hash, F.xxhash64(key))
+    )
+    counts = window_counts(shared, [key, *by, *SHARE], window, totalled=True)
+    # A pane whose windows lie in two stretches went to both, and each keeps its own windows.
+    return counts.where(stretch_of(F.col(END)) == F.col(stretch))
 
 
 def with_window_start(rows: DataFrame, window: SlidingWindow) -> DataFrame:

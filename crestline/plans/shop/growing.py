@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from crestline.functions.predicates import present
 from crestline.functions.times import HOUR
 from crestline.operators.ranking import RANK_KEY
-from crestline.operators.windows import END, SlidingWindow, window_counts
+from crestline.operators.shares import WINDOW_ROWS_PER_TASK, task_count
+from crestline.operators.windows import END, SHARE, SlidingWindow, counts_in_shares
 from crestline.plans.storage import ranking_table
 from crestline.sources.folders import Location
 from crestline.sources.scratch import cached
@@ -41,11 +42,15 @@ class GrowingRanking:
         earlier = self._history.reaching(periods).where(F.col("batch") < batch_id).drop("batch")
         known = earlier.join(panes.select("item_id").distinct(), "item_id", "left_semi")
         both = panes.unionByName(known, allowMissingColumns=True)
-        so_far = F.sum("cnt").over(Window.partitionBy(END, "item_id").orderBy(version))
+        # A task sorts its window rows twice: here to sum the versions, and later to cut the lists.
+        most_sorted = 2 * (panes.count() + earlier.count()) * self._window.overlap
+        tasks = task_count(panes.sparkSession, most_sorted, WINDOW_ROWS_PER_TASK)
+        so_far = F.sum("cnt").over(Window.partitionBy("item_id", END, *SHARE).orderBy(version))
         totals = (
-            window_counts(both, ["item_id", version], self._window, cnt=F.sum("cnt"))
+            counts_in_shares(both, "item_id", self._window, tasks, by=[version])
             .withColumn("cnt", so_far)
             .where(present(version))
+            .drop(*SHARE)
         )
         edges = (start + step for start in periods for step in (0, self._history.period_ms - 1))
         listed = self.table.read({edge - edge % self.table.period_ms for edge in edges})
