page_window_counts: bound the rows that one task sorts

Symptom: page_window_counts held 491 MB in one task and began to spill on 0.01 GB of input.
Evidence: The writer sorts its rows by date, and Spark sized its 8 tasks by a 20 MB shuffle that then expands to 23.2 million rows.
Fix: Store and measure the pane totals, and share them by stretch of time and URL among as many tasks as their expanded rows need, so that each sorts a bounded amount and writes few dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 482 -> 586 s, shuffle 0.29 -> 0.24 GB, spill 1.44 -> 0.00 GB, read 0.66 -> 0.28 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 990 -> 236 MB; at 6 GB of input CPU 1993 -> 2035 s, shuffle 1.60 -> 1.29 GB, spill 9.07 -> 0.00 GB, read 5.28 -> 1.63 GB, longest task 91 -> 19 s, peak JVM execution memory of a task 3926 -> 269 MB; with hot keys, at 1 GB of input CPU 428 -> 497 s, shuffle 0.25 -> 0.20 GB, spill 0.74 -> 0.00 GB, read 0.55 -> 0.24 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 990 -> 237 MB.

@@ -12,18 +12,25 @@ from crestline.functions.times import MINUTE, event_ms, floor_to
 from crestline.functions.urls import ASSET_ENDINGS, is_asset, normalized_path, site_section
 from crestline.operators.changes import spells
 from crestline.operators.contenders import contenders
-from crestline.operators.joins import Lookup
+from crestline.operators.joins import Lookup, byte_size
 from crestline.operators.ranking import top_keys, top_per_window
+from crestline.operators.shares import task_count
 from crestline.operators.windows import (
     END,
     FIRST,
     LAST,
+    SHARE,
     SlidingWindow,
+    counts_in_shares,
     distinct_runs,
+    pane_totals,
     window_counts,
 )
 from crestline.plans.presets import PAGE_WINDOW, TOP_PAGES
 from crestline.plans.storage import write_events, write_window_rows
+from crestline.sources.scratch import materialize
+
+_WRITTEN_BYTES_PER_TASK = 128 * 2**20
 
 
 def extract_page_views(
@@ -43,8 +50,15 @@ def publish_page_counts(
     window: SlidingWindow = PAGE_WINDOW,
     asset_endings: Sequence[str] = ASSET_ENDINGS,
 ) -> DataFrame:
-    """Write every page's views per window to ``counts``, as a base for dashboards."""
-    counts = window_counts(requests.where(is_page_view(asset_endings)), ["url"], window)
+    """Write every page's views per window to ``counts``, as a base for dashboards.
+
+    A task sorts all that it writes by date, and a pane can become a row in each of its windows.
+    The tasks are therefore sized by those rows, of which the small shuffle tells Spark nothing.
+    """
+    panes = materialize(pane_totals(requests.where(is_page_view(asset_endings)), ["url"], window))
+    most_bytes = byte_size(panes) * window.overlap
+    tasks = task_count(requests.sparkSession, most_bytes, _WRITTEN_BYTES_PER_TASK)
+    counts = counts_in_shares(panes, "url", window, tasks).drop(*SHARE)
     return write_window_rows(counts, output, "counts")
 
 
